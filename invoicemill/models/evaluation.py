@@ -1,0 +1,16 @@
+"""Reporting how well a model does on rows that it has not learned from."""
+
+import logging
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+from invoicemill.sources import files
+
+log = logging.getLogger(__name__)
+
+
+def report_quality(spark: SparkSession, folder: str, metrics: Mapping[str, object]) -> None:
+    """Log the metrics, and keep them beside the model as `quality.json`."""
+    log.info("quality of %s: %s", folder, metrics)
+    files.write_json(spark, f"{folder}/quality.json", metrics)

@@ -1,0 +1,40 @@
+"""What the linear models share: features as labels, and their way into MLlib."""
+
+from collections.abc import Iterable
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from invoicemill.functions.amounts import finite
+from invoicemill.session import checkpoint
+
+HASHED_FEATURES = 2**15
+
+
+def magnitude(amount: str, steps: int = 2) -> Column:
+    """An amount's class on a logarithmic scale; null unless it is finite and at least 0."""
+    value = finite(amount)
+    return F.when(value >= 0, F.floor(F.log1p(value) * steps)).cast("string")
+
+
+def crossed(*labels: Column) -> Column:
+    """One label for a combination of labels."""
+    return F.concat_ws("/", *labels)
+
+
+def fit_on_cells(cells: DataFrame, labels: Iterable[str], estimator: Estimator) -> PipelineModel:
+    """Fit an estimator on one indicator per value of each label column.
+
+    Hashing needs no vocabulary: a null or unseen value simply adds nothing to a prediction.
+    """
+    hasher = FeatureHasher(inputCols=list(labels), outputCol="features")
+    stages = [hasher.setNumFeatures(HASHED_FEATURES), estimator]
+    return Pipeline(stages=stages).fit(checkpoint(cells))
+
+
+def store_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a model, and return it as loaded: without the training data that a fresh one drags."""
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)

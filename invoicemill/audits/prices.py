@@ -2,7 +2,7 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions.amounts import is_finite
@@ -25,10 +25,11 @@ def price_outliers(invoices: DataFrame, fence: float = 3.0, min_prices: int = 8)
     priced = _priced(invoices)
     price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
     quartiles = describe(priced, [PRODUCT], price, q1=0.25, q3=0.75)
+    quartiles = quartiles.where(F.col("value_count") >= min_prices).select(PRODUCT, q1, q3)
     margin = (q3 - q1) * fence
     side = F.when(price < q1 - margin, "low").when(price > q3 + margin, "high")
     return (
-        salted_join(priced, quartiles.where(F.col("value_count") >= min_prices), [PRODUCT])
+        salted_join(priced, quartiles, [PRODUCT])
         .select(KEY, PRODUCT, "unity_price", q1, q3, side.alias("side"))
         .where(F.isnotnull("side"))
     )
@@ -42,40 +43,41 @@ def clipped_prices(invoices: DataFrame, deviations: float = 3.0, slack: float =
     only on the products that the pass before has not settled.
     """
     price, copies = F.col("price"), F.col("count")
-    histogram = checkpoint(_priced(invoices).groupBy(PRODUCT, "price").count())
-    hot_products = HotKeys.find(histogram, [PRODUCT])
 
-    def within_reach(name: str):
+    def mean_of(value: Column) -> Column:
+        return F.sum(copies * value) / F.sum(copies)
+
+    def within_reach(name: str) -> Column:
         return F.abs(F.col(name) - F.col("mean_price")) <= F.col("reach")
 
     # Measuring from the last mean keeps the variance accurate where prices are large and close.
     offset = price - F.col("mean_price")
-    shift = F.sum(copies * offset) / F.sum(copies)
-    variance = F.greatest(F.sum(copies * offset**2) / F.sum(copies) - shift**2, F.lit(0.0))
-    is_kept = price.between(F.col("low_price"), F.col("high_price")) & within_reach("price")
-    is_settled = within_reach("low_price") & within_reach("high_price")
-    summary = [
-        (F.sum(copies * price) / F.sum(copies)).alias("mean_price"),
-        F.min(price).alias("low_price"),
-        F.max(price).alias("high_price"),
-    ]
+    variance = F.greatest(mean_of(offset**2) - mean_of(offset) ** 2, F.lit(0.0))
+    mean_price = mean_of(price).alias("mean_price")
     measures = [
         F.sum(copies).alias("kept_rows"),
+        mean_price,
+        F.min(price).alias("low_price"),
+        F.max(price).alias("high_price"),
         (F.sqrt(variance) * deviations + slack).alias("reach"),
-        *summary,
     ]
+    is_kept = within_reach("price")
+    has_one_price = F.col("low_price") == F.col("high_price")
+    is_settled = has_one_price | (within_reach("low_price") & within_reach("high_price"))
 
-    unsettled = histogram.groupBy(PRODUCT).agg(
-        F.sum(copies).alias("all_rows"), F.lit(float("inf")).alias("reach"), *summary
-    )
+    histogram = checkpoint(_priced(invoices).groupBy(PRODUCT, "price").count())
+    hot_products = HotKeys.find(histogram, [PRODUCT])
+    at_first = histogram.groupBy(PRODUCT).agg(F.sum(copies).alias("all_rows"), mean_price)
+    kept = hot_products.join(histogram, at_first)
     settled = []
     for passes in itertools.count():
-        kept = hot_products.join(histogram, unsettled).where(is_kept)
         products = checkpoint(kept.groupBy(PRODUCT, "all_rows").agg(*measures))
         settled.append(products.where(is_settled).withColumn("rounds", F.lit(passes)))
-        unsettled = products.where(~is_settled)
+        unsettled = products.where(~is_settled).select(PRODUCT, "all_rows", "mean_price", "reach")
         if unsettled.isEmpty():
             break
+        kept = hot_products.join(kept.select(histogram.columns), unsettled)
+        kept = checkpoint(kept.where(is_kept))
     removed = (F.col("all_rows") - F.col("kept_rows")).alias("removed_rows")
     return union_all(settled).select(
         PRODUCT, "kept_rows", removed, "rounds", "mean_price", "low_price", "high_price"

@@ -10,7 +10,8 @@ _WITH_FRACTION = rf"\A{_BLANKS}([+-]?)(?=\.?\d)(\d*)\.\d*{_BLANKS}\z"
 
 _YEAR = r"[+-]?\d+"
 _DATE = rf"{_YEAR}-\d+-\d+"
-# The shapes of a readable time, commonest first, each with how it is spelled out in full.
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d\z"
+# The shapes of a readable time, each with how it is spelled out in full.
 # Always naming a zone keeps the session's own zone out of the result.
 _TIME_SHAPES = (
     (rf"({_DATE}[ T]\d+:\d+)", "$1:00Z"),
@@ -32,7 +33,8 @@ def parse_text(raw: Column) -> Column:
 def parse_int(raw: Column) -> Column:
     """Signed digits with any fraction cut off. Exponents, suffixes and overflow are unreadable."""
     sign_zero_digits = "$10$2"
-    return F.regexp_replace(raw, _WITH_FRACTION, sign_zero_digits).try_cast("int")
+    cut_off = F.regexp_replace(raw, _WITH_FRACTION, sign_zero_digits)
+    return F.when(raw.contains("."), cut_off).otherwise(raw).try_cast("int")
 
 
 def parse_float(raw: Column) -> Column:
@@ -50,7 +52,8 @@ def parse_timestamp(raw: Column) -> Column:
 
     A missing month or day is 1. Slashed and impossible dates and bare times are unreadable.
     """
-    spellings = []
+    # Nearly all rows have one shape, which is three times as fast to complete without a rewrite.
+    spellings = [F.when(raw.rlike(_USUAL_TIME), F.concat(raw, F.lit(":00Z")))]
     for shape, in_full in _TIME_SHAPES:
         pattern = rf"\A{_BLANKS}{shape}{_BLANKS}\z"
         spellings.append(F.when(raw.rlike(pattern), F.regexp_replace(raw, pattern, in_full)))

@@ -10,6 +10,7 @@ from invoicemill.operators.rules import row_rules
 from invoicemill.operators.validation import repeated_keys, valid_invoices
 from invoicemill.plans.validate import screen
 from invoicemill.schemas import INT, INVOICE_SCHEMA, KEY, concat_schemas, schema_of
+from invoicemill.session import run_concurrently, scratch_table
 from invoicemill.sources import files
 from invoicemill.sources.layers import read_layer, replace_partitions
 from invoicemill.sources.quarantine import Quarantine
@@ -29,12 +30,20 @@ def append_delivery(
     """
     sets = Quarantine(spark, quarantine)
     stored = read_layer(spark, processed, finished=False)
-    valid = screen(read_layer(spark, delivery), sets, run_time)
-    # The layer is far larger than a delivery. Only its keys are read, and only once: the
-    # clashes that they yield are all that the second step needs.
-    clashes = valid.join(stored.select(KEY), KEY)
-    clashes = sets.replace_set(clashes, run_time, ALREADY_STORED)
-    valid.join(clashes, KEY, "left_anti").write.parquet(processed, mode="append")
+    delivered = read_layer(spark, delivery)
+    # Only the keys of the large layer are read, and only once: the few clashes serve both writes.
+    clashing_keys = stored.select(KEY).join(delivered.select(KEY).distinct(), KEY, "left_semi")
+    valid, clashes = run_concurrently(
+        spark, [lambda: screen(delivered, sets, run_time), lambda: scratch_table(clashing_keys)]
+    )
+    known, new = (valid.join(clashes, KEY, how) for how in ("left_semi", "left_anti"))
+    run_concurrently(
+        spark,
+        [
+            lambda: sets.replace_set(known, run_time, ALREADY_STORED),
+            lambda: new.write.parquet(processed, mode="append"),
+        ],
+    )
     return read_layer(spark, processed)
 
 

@@ -2,16 +2,17 @@
 
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicemill.operators import corrections
 from invoicemill.operators.frames import join_on
-from invoicemill.operators.gold import GOLD_TABLES, GoldTable, with_group_keys
-from invoicemill.operators.skew import salted_join
+from invoicemill.operators.gold import TABLES_BY_KEYS, measure_groups, with_group_keys
+from invoicemill.operators.skew import HotKeys
 from invoicemill.schemas import CORRECTION_SCHEMA, KEY, TOTAL
-from invoicemill.session import checkpoint, run_concurrently
+from invoicemill.session import checkpoint, run_concurrently, scratch_table
 from invoicemill.sources.layers import is_finished, read_layer, write_layer
 
 GOLD_INPUTS = (
@@ -40,21 +41,29 @@ def refresh_gold(
     invoices = read_layer(spark, processed).select(*GOLD_INPUTS)
     entries = corrections.sound_entries(read_layer(spark, log, CORRECTION_SCHEMA), run_time)
     entries = entries.select("change_id", "changed_at", "is_deleted", *GOLD_INPUTS)
-    latest = checkpoint(corrections.latest_entries(entries))
+    latest = scratch_table(corrections.latest_entries(entries))
     corrected = with_group_keys(corrections.apply_entries(invoices, latest))
 
     # An entry that has since been overruled may have moved its invoice in an earlier refresh.
     entered = entries.where(~F.col("is_deleted")).select(*GOLD_INPUTS)
-    moves = checkpoint(with_group_keys(invoices.join(latest, KEY, "left_semi").union(entered)))
-
-    def refresh(table: GoldTable) -> DataFrame:
-        path = f"{gold}/{table.name}"
-        if not is_finished(spark, path):
-            return write_layer(table.build(corrected), path)
-        touched = moves.select(*table.keys).distinct()
-        untouched = join_on(read_layer(spark, path, table.schema), touched, table.keys, "left_anti")
-        summed_anew = table.build(salted_join(corrected, touched, table.keys, "left_semi"))
-        return write_layer(checkpoint(untouched.union(summed_anew)), path)
-
-    refreshed = run_concurrently(spark, (partial(refresh, table) for table in GOLD_TABLES))
-    return {table.name: rows for table, rows in zip(GOLD_TABLES, refreshed)}
+    moves = with_group_keys(invoices.join(latest, KEY, "left_semi").union(entered))
+    moves = checkpoint(moves.select(*chain(*TABLES_BY_KEYS)))
+
+    def refresh(keys: tuple[str, ...]) -> dict[str, DataFrame]:
+        touched = scratch_table(moves.select(*keys).distinct())
+        hot_groups = HotKeys.find(with_group_keys(invoices), keys)
+        members = hot_groups.join(corrected, touched, "left_semi")
+        measured = checkpoint(measure_groups(members, keys))
+        refreshed = {}
+        for table in TABLES_BY_KEYS[keys]:
+            path = f"{gold}/{table.name}"
+            if is_finished(spark, path):
+                others = join_on(read_layer(spark, path, table.schema), touched, keys, "left_anti")
+                rows = checkpoint(others.union(table.select(measured)))
+            else:
+                rows = table.build(corrected)
+            refreshed[table.name] = write_layer(rows, path)
+        return refreshed
+
+    written = run_concurrently(spark, (partial(refresh, keys) for keys in TABLES_BY_KEYS))
+    return {name: rows for tables in written for name, rows in tables.items()}

@@ -14,9 +14,8 @@ from invoicemill.functions.text import folded
 from invoicemill.models import categories, forecast, recommendations, return_risk, shipping_cost
 from invoicemill.models.anomalies import anomaly_scores
 from invoicemill.models.baskets import frequent_sets
-from invoicemill.models.evaluation import report_quality
-from invoicemill.models.features import store_model
 from invoicemill.models.segments import Segmentation, customer_measures
+from invoicemill.models.storage import report_quality
 from invoicemill.schemas import KEY
 from invoicemill.session import checkpoint, run_concurrently, work_folder
 from invoicemill.sources.datasets import AS_OF, PREPROCESSED, PROCESSED, read_table
@@ -46,7 +45,8 @@ def return_risk_model(
     folder = folder or work_folder(spark, "return_risk")
     labelled = read_table(spark, data_dir, PREPROCESSED).where(F.isnotnull("is_returned"))
     is_later = _dated_from(hold_out_from)
-    model = store_model(return_risk.train(labelled.where(~is_later)), f"{folder}/model")
+    model = return_risk.train(labelled.where(~is_later))
+    model.save(spark, f"{folder}/model.json")
     later = labelled.where(is_later & (F.col("date_of_invoice") <= utc.instant(run_time)))
     scored = return_risk.score(later, model)
     report_quality(spark, folder, return_risk.quality(scored))
@@ -63,7 +63,8 @@ def impute_shipping_cost(
     folder = folder or work_folder(spark, "shipping_cost")
     cost = finite("shipping_cost")
     training, others = _split(read_table(spark, data_dir, PROCESSED), cost, hold_out_from)
-    model = store_model(shipping_cost.train(training), f"{folder}/model")
+    model = shipping_cost.train(training)
+    model.save(spark, f"{folder}/model.json")
     estimated = shipping_cost.estimate(others, model)
     report_quality(spark, folder, shipping_cost.quality(estimated, training))
     row_kind = F.when(cost.isNull(), "missing").otherwise("held_out").alias("row_kind")

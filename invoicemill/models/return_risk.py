@@ -4,59 +4,47 @@ It learns from unvalidated rows, since validation removes nearly all returns. Qu
 are left out: their sign gives a credit note away.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+import math
+
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
 from invoicemill.functions.text import folded
-from invoicemill.models.features import fit_on_cells, magnitude
+from invoicemill.models.additive import AdditiveModel, Cells, magnitude
 
-# The penalty on squared coefficients, in rows' worth of evidence.
-PRIOR_STRENGTH = 3.0
+# The penalty on squared effects, in rows' worth of evidence.
+PRIOR_STRENGTH = 50.0
 RISK_STEPS = 10_000
 
 
 def _features() -> dict[str, Column]:
     discount = F.col("percentage_discount")
     return {
-        "_category": folded("category"),
-        "_channel": folded("slaes_channel"),
-        "_carrier": folded("shipment_provider"),
-        "_discount": F.when(discount.between(0, 1), F.floor(discount * 10)).cast("string"),
-        "_price": magnitude("unity_price"),
-        "_time_of_day": F.floor(utc.hour("date_of_invoice") / 3).cast("string"),
-        "_weekend": (F.weekday(utc.day("date_of_invoice")) >= 5).cast("string"),
+        "category": folded("category"),
+        "channel": folded("slaes_channel"),
+        "carrier": folded("shipment_provider"),
+        "discount_tenths": F.when(discount.between(0, 1), F.floor(discount * 10)).cast("string"),
+        "price_class": magnitude("unity_price"),
+        "eighth_of_day": F.floor(utc.hour("date_of_invoice") / 3).cast("string"),
+        "weekend": (F.weekday(utc.day("date_of_invoice")) >= 5).cast("string"),
     }
 
 
-def train(invoices: DataFrame) -> PipelineModel:
-    """Fit the model on the rows whose `is_returned` is known."""
-    features = _features()
-    # One return and one sale without features keep the fit defined on any input.
-    prior = invoices.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1L AS count")
-    cells = (
-        invoices.where(F.isnotnull("is_returned"))
-        .withColumns(features)
-        .groupBy(*features, F.col("is_returned").cast("long").alias("label"))
-        .count()
-        .unionByName(prior, allowMissingColumns=True)
-    )
-    regression = LogisticRegression(
-        weightCol="count",
-        regParam=PRIOR_STRENGTH / (invoices.count() + 2),
-        standardization=False,
-        tol=1e-4,
-    )
-    return fit_on_cells(cells, features, regression)
+def train(invoices: DataFrame) -> AdditiveModel:
+    """Fit the log-odds of a return on the rows whose `is_returned` is known."""
+    cells = Cells.gather(invoices, _features(), F.col("is_returned").cast("double"))
+    if not cells.varies:
+        returns = cells.mean * cells.rows
+        return AdditiveModel(math.log((returns + 1) / (cells.rows - returns + 1)), {})
+    penalty = PRIOR_STRENGTH / cells.rows
+    return cells.fit(GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3))
 
 
-def score(invoices: DataFrame, model: PipelineModel) -> DataFrame:
+def score(invoices: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add `return_risk`, a probability, to every row."""
-    scored = model.transform(invoices.withColumns(_features()))
-    return scored.select(*invoices.columns, vector_to_array("probability")[1].alias("return_risk"))
+    return invoices.withColumn("return_risk", 1 / (1 + F.exp(-model.predict(_features()))))
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:

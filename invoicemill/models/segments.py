@@ -1,18 +1,18 @@
 """Customer segments by k-means on recency, frequency and revenue."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import finite
+from invoicemill.models.storage import SmallModel
 from invoicemill.schemas import TOTAL
 from invoicemill.session import checkpoint, run_concurrently
-from invoicemill.sources import files
 
 MEASURES = ("recency_days", "num_orders", "total_revenue")
 CELLS_PER_DEVIATION = 10
@@ -41,7 +41,7 @@ def _point(means: list[float], scales: list[float]) -> list[Column]:
 
 
 @dataclass(frozen=True)
-class Segmentation:
+class Segmentation(SmallModel):
     """How ln(1 + x) of each measure is centred and scaled, and the segments' centres."""
 
     means: list[float]
@@ -90,10 +90,3 @@ class Segmentation:
         )
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return customers.withColumns(axes).withColumn("segment", nearest.cast("int")).drop(*axes)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Segmentation":
-        return cls(**files.read_json(spark, path))

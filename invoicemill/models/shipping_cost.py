@@ -4,16 +4,15 @@ A tariff adds up charges for the carrier, the lane, the priority and the load, a
 linear regression. The load is told by the product's category and the quantity.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions.amounts import finite
 from invoicemill.functions.text import folded
-from invoicemill.models.features import crossed, fit_on_cells, magnitude
+from invoicemill.models.additive import AdditiveModel, Cells, magnitude
 
-# The penalty on squared coefficients, in rows' worth of evidence.
+# The penalty on squared effects, in rows' worth of evidence.
 PRIOR_STRENGTH = 10.0
 
 
@@ -21,44 +20,29 @@ def _features() -> dict[str, Column]:
     origin, destination = folded("warehouse_location"), folded("country")
     goods, units = folded("category"), magnitude("quantity")
     return {
-        "_carrier": folded("shipment_provider"),
-        "_priority": F.col("order_priority").cast("string"),
-        "_origin": origin,
-        "_destination": destination,
-        "_lane": crossed(origin, destination),
-        "_goods": goods,
-        "_units": units,
-        "_load": crossed(goods, units),
+        "carrier": folded("shipment_provider"),
+        "priority": F.col("order_priority").cast("string"),
+        "origin": origin,
+        "destination": destination,
+        "lane": F.concat(origin, F.lit(" to "), destination),
+        "goods": goods,
+        "units_class": units,
+        "load": F.concat(goods, F.lit(" in class "), units),
     }
 
 
-def train(invoices: DataFrame) -> PipelineModel:
-    """Fit the model on the rows with a finite shipping cost."""
-    features = _features()
-    cost = finite("shipping_cost")
-    # A nearly weightless cost of zero keeps the fit defined where no cost is known.
-    prior = invoices.sparkSession.range(1, numPartitions=1).selectExpr("0D label", "1e-9 weight")
-    cells = (
-        invoices.where(cost.isNotNull())
-        .withColumns(features)
-        .groupBy(*features)
-        .agg(F.avg(cost).alias("label"), F.count("*").alias("weight"))
-        .unionByName(prior, allowMissingColumns=True)
-    )
-    regression = LinearRegression(
-        weightCol="weight",
-        regParam=PRIOR_STRENGTH / (invoices.count() + 1),
-        standardization=False,
-        solver="l-bfgs",
-        tol=1e-4,
-    )
-    return fit_on_cells(cells, features, regression)
+def train(invoices: DataFrame) -> AdditiveModel:
+    """Fit the tariff on the rows with a finite shipping cost."""
+    cells = Cells.gather(invoices, _features(), finite("shipping_cost"))
+    if not cells.varies:
+        return AdditiveModel(cells.mean, {})
+    penalty = PRIOR_STRENGTH / cells.rows
+    return cells.fit(LinearRegression(solver="normal", regParam=penalty, standardization=False))
 
 
-def estimate(invoices: DataFrame, model: PipelineModel) -> DataFrame:
+def estimate(invoices: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add `estimated_cost`, which is never null or negative, to every row."""
-    estimated = F.greatest("prediction", F.lit(0.0)).alias("estimated_cost")
-    return model.transform(invoices.withColumns(_features())).select(*invoices.columns, estimated)
+    return invoices.withColumn("estimated_cost", F.greatest(model.predict(_features()), F.lit(0.0)))
 
 
 def quality(estimated: DataFrame, training: DataFrame) -> dict[str, float | None]:

@@ -1 +1 @@
-"""Transformations from DataFrame to DataFrame. They take no paths and write no tables."""
+"""Transformations from DataFrame to DataFrame. They know no paths."""

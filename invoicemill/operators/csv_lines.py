@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions.csv_fields import field_value, is_unclosed, split_fields
-from invoicemill.operators.skew import HotKeys
+from invoicemill.operators.skew import salted_join
 from invoicemill.schemas import RAW_COLUMNS
 
 HEADER_REPORT_COLUMNS = (
@@ -68,9 +68,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def _below_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines with content after each header, with that header's columns and their `fields`."""
     return (
-        HotKeys.find(lines, ["file_id"])
-        .join(lines.where(_has_content()), headers)
-        .where(F.col("line_no") > F.col("header_no"))
+        salted_join(lines, headers, ["file_id"])
+        .where(_has_content() & (F.col("line_no") > F.col("header_no")))
         .withColumn("fields", split_fields(F.col("line_text")))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.operators.frames import join_on
+from invoicemill.session import run_concurrently, scratch_table
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_024
@@ -62,5 +63,11 @@ class HotKeys:
 def salted_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Find the hot keys of `rows`, at the cost of scanning the key columns, and join on them."""
-    return HotKeys.find(rows, keys).join(rows, facts, how)
+    """Find the hot keys of `rows`, at the cost of scanning the key columns, and join on them.
+
+    Meanwhile `facts` is computed and stored, so it should hold only the columns that are needed.
+    """
+    hot_keys, stored = run_concurrently(
+        rows.sparkSession, [lambda: HotKeys.find(rows, keys), lambda: scratch_table(facts)]
+    )
+    return hot_keys.join(rows, stored, how)

@@ -52,6 +52,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, whose true size Spark knows when it plans a join.
+
+    Use it for the small side of a join: Spark then broadcasts it if it is under the session's
+    threshold, before the large side has been shuffled in vain, and shuffles both if it is not.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "scratch")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that one fills the tail of another.
 

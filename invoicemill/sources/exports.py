@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from invoicemill.schemas import RAW_SCHEMA, conform
+from invoicemill.schemas import CSV_LINE_SCHEMA, RAW_SCHEMA, conform
 from invoicemill.session import checkpoint
 
 
@@ -18,19 +18,25 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files below a folder: `file_id` (the path), `line_no` from 1, `line_text`.
+    """Every line of the files below a folder, as `file_id` (the path), `line_no` and `line_text`.
 
-    Large files are read in parallel blocks. A line's number is its place in its block plus the
-    number of lines in the file's earlier blocks.
+    Large files are read in parallel blocks, so `line_no` only orders a file's lines: it is a pair
+    of the block and a position. `number_lines` turns it into the number that an editor shows.
     """
-    blocks = checkpoint(
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    place = F.struct(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    # Positions depend on how blocks are packed into tasks, so all readers must see the same scan.
+    return checkpoint(lines.select("_metadata.file_path", place, "value")).toDF(
+        *CSV_LINE_SCHEMA.names
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of `read_lines` from 1 in each file, without gathering any file."""
+    blocks = lines.select("file_id", "line_no.*", "line_text")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     offsets = (
         blocks.groupBy("file_id", "block")

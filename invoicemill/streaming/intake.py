@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoicemill.operators.preprocess import type_invoices
+from invoicemill.functions import utc
+from invoicemill.operators.frames import join_on
+from invoicemill.operators.preprocess import type_invoices, typed_value
 from invoicemill.operators.rules import offenders, row_rules
 from invoicemill.schemas import RAW_COLUMNS
+from invoicemill.session import scratch_table
+from invoicemill.sources import files
 from invoicemill.sources.quarantine import LABEL_SCHEMA, run_date_column
-from invoicemill.streaming.runtime import batch_time, writer_for
+from invoicemill.streaming.runtime import batch_time, for_each_batch, writer_for
 
 
 def start_preprocessing(
@@ -38,7 +42,27 @@ def start_quarantining(
 def start_dropping_resent_rows(
     bronze: DataFrame, first_seen: str, state: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each raw row the first time that its 17 values are seen, however late a copy comes."""
-    digest = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS)), 256))
-    unseen = bronze.withColumn("digest", digest).dropDuplicates(["digest"]).select(*RAW_COLUMNS)
-    return writer_for(unseen, state, every).start(first_seen, format="parquet")
+    """Append each raw row the first time that its 17 values are seen, however late a copy comes.
+
+    The output is its own memory, so a batch that runs twice adds nothing twice. It is kept in
+    folders by invoice month: a copy has the date of its original, so a batch looks only at the
+    months that it names. Spark's streaming `dropDuplicates` would instead hold every row ever
+    seen in its state, and send all copies of a row to one task.
+    """
+
+    def append_unseen(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        unseen = batch.distinct()
+        if files.exists(spark, first_seen):
+            unseen = scratch_table(unseen)
+            months = [row[0] for row in unseen.select("invoice_month").distinct().collect()]
+            stored = spark.read.schema(batch.schema).parquet(first_seen)
+            nearby = stored.where(F.col("invoice_month").isin(months))
+            copies = scratch_table(join_on(nearby, unseen, batch.columns, "left_semi"))
+            unseen = join_on(unseen, copies, batch.columns, "left_anti")
+        writer = unseen.hint("rebalance", "invoice_month").write
+        writer.parquet(first_seen, mode="append", partitionBy="invoice_month")
+
+    sold = utc.day(typed_value("invoicedate"))
+    month = F.zeroifnull(F.year(sold) * 100 + F.month(sold)).alias("invoice_month")
+    return for_each_batch(bronze.select(*RAW_COLUMNS, month), append_unseen, state, every)

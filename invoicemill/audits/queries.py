@@ -1,4 +1,4 @@
-"""The audits, run on a dataset folder."""
+"""The audits, run on a dataset."""
 
 from datetime import datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.audits import billing, labels, prices, raw_export, rejections, trends
 from invoicemill.operators import csv_lines
+from invoicemill.plans.preprocess import quarantine_malformed
 from invoicemill.session import work_folder
 from invoicemill.sources.datasets import (
     AS_OF,
@@ -13,111 +14,109 @@ from invoicemill.sources.datasets import (
     CSV_LINES,
     PREPROCESSED,
     PROCESSED,
+    Dataset,
     read_table,
 )
-from invoicemill.sources.quarantine import Quarantine
 
 
-def csv_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_check(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """How each export file's header departs from the expected columns."""
-    headers = csv_lines.file_headers(read_table(spark, data_dir, CSV_LINES))
+    headers = csv_lines.file_headers(read_table(spark, dataset, CSV_LINES))
     return headers.select(*csv_lines.HEADER_REPORT_COLUMNS)
 
 
 def csv_malformed_lines(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The quarantine set of CSV lines that a tolerant read would pad, cut or misread."""
-    lines = read_table(spark, data_dir, CSV_LINES)
-    malformed = csv_lines.malformed_lines(lines, csv_lines.file_headers(lines))
-    quarantine = Quarantine(spark, work_folder(spark, "quarantine"))
-    return quarantine.replace_set(malformed, run_time, "malformed_line")
+    lines = read_table(spark, dataset, CSV_LINES)
+    return quarantine_malformed(lines, work_folder(spark, "quarantine"), run_time)
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """A profile of every raw column."""
-    return raw_export.column_profile(read_table(spark, data_dir, BRONZE))
+    return raw_export.column_profile(read_table(spark, dataset, BRONZE))
 
 
-def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_loss_report(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The raw values that typing cannot read."""
-    return raw_export.conversion_losses(read_table(spark, data_dir, BRONZE))
+    return raw_export.conversion_losses(read_table(spark, dataset, BRONZE))
 
 
-def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_number_gaps(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The ranges of invoice numbers that never arrived."""
-    return raw_export.number_gaps(read_table(spark, data_dir, BRONZE))
+    return raw_export.number_gaps(read_table(spark, dataset, BRONZE))
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """How late raw rows come, per day of arrival."""
-    return raw_export.late_arrivals(read_table(spark, data_dir, BRONZE))
+    return raw_export.late_arrivals(read_table(spark, dataset, BRONZE))
 
 
 def rejected_rows_with_reasons(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """Every row that validation removes, with the rules it breaks."""
-    return rejections.rejected_rows(read_table(spark, data_dir, PREPROCESSED), run_time)
+    return rejections.rejected_rows(read_table(spark, dataset, PREPROCESSED), run_time)
 
 
 def layer_reconciliation(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The rows and money that validation keeps, and those that each rule takes away."""
-    return rejections.reconciliation(read_table(spark, data_dir, PREPROCESSED), run_time)
+    return rejections.reconciliation(read_table(spark, dataset, PREPROCESSED), run_time)
 
 
 def rule_scorecard_by_month(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """How often each rule fires, per month and warehouse."""
-    return rejections.rule_scorecard(read_table(spark, data_dir, PREPROCESSED), run_time)
+    return rejections.rule_scorecard(read_table(spark, dataset, PREPROCESSED), run_time)
 
 
 def return_rate_lost_in_validation(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """Each product's return rate before and after validation."""
-    invoices = read_table(spark, data_dir, PREPROCESSED)
+    invoices = read_table(spark, dataset, PREPROCESSED)
     return rejections.return_rates_before_and_after(invoices, run_time)
 
 
-def duplicate_key_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_diagnosis(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Why each repeated invoice number repeats."""
-    return rejections.diagnose_repeated_keys(read_table(spark, data_dir, PREPROCESSED))
+    return rejections.diagnose_repeated_keys(read_table(spark, dataset, PREPROCESSED))
 
 
-def suspected_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspected_double_billing(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Sales billed again within ten minutes under a new number."""
-    return billing.double_billings(read_table(spark, data_dir, PROCESSED))
+    return billing.double_billings(read_table(spark, dataset, PROCESSED))
 
 
-def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_returns_to_sales(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Each credit note with the sale that it most likely refunds."""
-    return billing.match_credit_notes(read_table(spark, data_dir, PREPROCESSED))
+    return billing.match_credit_notes(read_table(spark, dataset, PREPROCESSED))
 
 
-def price_outliers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers_by_product(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Validated invoices priced far from their product's usual price."""
-    return prices.price_outliers(read_table(spark, data_dir, PROCESSED))
+    return prices.price_outliers(read_table(spark, dataset, PROCESSED))
 
 
-def clipped_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_price_baseline(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Each product's normal price range, once all outliers are removed."""
-    return prices.clipped_prices(read_table(spark, data_dir, PROCESSED))
+    return prices.clipped_prices(read_table(spark, dataset, PROCESSED))
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_anomalies(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Each day's orders against the four weeks before."""
-    return trends.daily_volumes(read_table(spark, data_dir, PROCESSED))
+    return trends.daily_volumes(read_table(spark, dataset, PROCESSED))
 
 
-def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mix_drift(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """How the mix of categories, countries, payments, channels and carriers shifts by month."""
-    return trends.mix_drift(read_table(spark, data_dir, PROCESSED))
+    return trends.mix_drift(read_table(spark, dataset, PROCESSED))
 
 
-def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_labels(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The standard spelling for every spelling of a label."""
-    return labels.standard_spellings(read_table(spark, data_dir, PROCESSED))
+    return labels.standard_spellings(read_table(spark, dataset, PROCESSED))

@@ -1,6 +1,6 @@
 """Comparing and listing labels."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,12 @@ def composed(text: ColumnOrName) -> Column:
     return F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")(text)
 
 
+def digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of several texts. Their lengths go first, which tells null from empty."""
+    lengths = (F.coalesce(F.octet_length(name), F.lit(-1)).cast("string") for name in columns)
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *columns), 256))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in the order given, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

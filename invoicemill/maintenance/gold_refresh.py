@@ -1,30 +1,46 @@
-"""Bringing the gold tables up to date after corrections."""
+"""Bringing the gold tables up to date after corrections, without summing the invoices again.
 
+Beside the tables lie ledgers: counts and sums per group, from which an invoice can be taken out
+as well as put in. Subtracting from a single sum could neither undo a NaN nor restore the digits
+that a huge wrong total has pushed out. So a group has a ledger line for each band of magnitude,
+and for NaN, the infinities and null; a line that loses its last invoice goes as a whole.
+"""
+
+import hashlib
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoicemill.functions.amounts import finite, is_finite, sum_or_zero
 from invoicemill.operators import corrections
-from invoicemill.operators.frames import join_on
-from invoicemill.operators.gold import TABLES_BY_KEYS, measure_groups, with_group_keys
-from invoicemill.operators.skew import HotKeys
+from invoicemill.operators.frames import join_on, union_all
+from invoicemill.operators.gold import GOLD_INPUTS, TABLES_BY_KEYS, with_group_keys
 from invoicemill.schemas import CORRECTION_SCHEMA, KEY, TOTAL
 from invoicemill.session import checkpoint, run_concurrently, scratch_table
+from invoicemill.sources import files
 from invoicemill.sources.layers import is_finished, read_layer, write_layer
 
-GOLD_INPUTS = (
-    KEY,
-    "category",
-    "fkid_customer",
-    "date_of_invoice",
-    "product_sku",
-    "quantity",
-    "is_returned",
-    TOTAL,
-)
+# The totals of one band are within a factor of e**4, about 55, of each other.
+BAND_WIDTH = 4
+
+
+def build_refreshable_gold(spark: SparkSession, processed: str, gold: str) -> None:
+    """Replace the five gold tables, and the ledgers from which they can be refreshed."""
+    files.require_apart(spark, processed, gold)
+    invoices = read_layer(spark, processed)
+    counted = _weighted(invoices, 1)
+
+    def build(keys: tuple[str, ...]) -> None:
+        measured = _measure(write_layer(_ledger(counted, keys), _ledger_path(gold, keys)), keys)
+        for table in TABLES_BY_KEYS[keys]:
+            write_layer(table.select(measured), f"{gold}/{table.name}")
+
+    files.write_json(spark, _source_path(gold), None)
+    run_concurrently(spark, (partial(build, keys) for keys in TABLES_BY_KEYS))
+    files.write_json(spark, _source_path(gold), _fingerprint(invoices))
 
 
 def refresh_gold(
@@ -32,38 +48,107 @@ def refresh_gold(
 ) -> dict[str, DataFrame]:
     """Update the groups of the gold tables that a correction enters or leaves.
 
-    `processed` is the layer that the tables were built from, and `log` holds all corrections
-    since. A touched group is summed anew from its invoices: subtracting the old values could
-    neither undo a NaN nor restore the digits that a huge wrong total has pushed out. All other
-    rows are carried over as stored. A table that a stopped run left unfinished is rebuilt whole.
-    Returns the tables as stored, by name.
+    `log` holds all corrections since `build_refreshable_gold`. The layer is scanned once, for the
+    old values of the corrected invoices. The ledgers are never changed, so a second refresh gives
+    the same tables. Untouched rows are carried over as stored, unless a stopped refresh left
+    their table unfinished. Returns the tables as stored, by name.
     """
-    invoices = read_layer(spark, processed).select(*GOLD_INPUTS)
-    entries = corrections.sound_entries(read_layer(spark, log, CORRECTION_SCHEMA), run_time)
-    entries = entries.select("change_id", "changed_at", "is_deleted", *GOLD_INPUTS)
-    latest = scratch_table(corrections.latest_entries(entries))
-    corrected = with_group_keys(corrections.apply_entries(invoices, latest))
-
-    # An entry that has since been overruled may have moved its invoice in an earlier refresh.
-    entered = entries.where(~F.col("is_deleted")).select(*GOLD_INPUTS)
-    moves = with_group_keys(invoices.join(latest, KEY, "left_semi").union(entered))
-    moves = checkpoint(moves.select(*chain(*TABLES_BY_KEYS)))
+    invoices = read_layer(spark, processed)
+    source = _source_path(gold)
+    if not files.exists(spark, source) or files.read_json(spark, source) != _fingerprint(invoices):
+        raise ValueError(f"{gold} has no ledgers of the present {processed}; build them first")
+    moves = _moves(invoices, read_layer(spark, log, CORRECTION_SCHEMA), run_time)
 
     def refresh(keys: tuple[str, ...]) -> dict[str, DataFrame]:
-        touched = scratch_table(moves.select(*keys).distinct())
-        hot_groups = HotKeys.find(with_group_keys(invoices), keys)
-        members = hot_groups.join(corrected, touched, "left_semi")
-        measured = checkpoint(measure_groups(members, keys))
+        changes = scratch_table(_ledger(moves, keys))
+        ledger = spark.read.schema(changes.schema).parquet(_ledger_path(gold, keys))
+        touched = changes.select(*keys)
         refreshed = {}
         for table in TABLES_BY_KEYS[keys]:
             path = f"{gold}/{table.name}"
             if is_finished(spark, path):
-                others = join_on(read_layer(spark, path, table.schema), touched, keys, "left_anti")
-                rows = checkpoint(others.union(table.select(measured)))
+                lines = join_on(ledger, touched, keys, "left_semi").union(changes)
+                stored = spark.read.schema(table.schema).parquet(path)
+                others = join_on(stored, touched, keys, "left_anti")
+                rows = checkpoint(others.union(table.select(_measure(lines, keys))))
             else:
-                rows = table.build(corrected)
+                rows = table.select(_measure(ledger.union(changes), keys))
             refreshed[table.name] = write_layer(rows, path)
         return refreshed
 
     written = run_concurrently(spark, (partial(refresh, keys) for keys in TABLES_BY_KEYS))
     return {name: rows for tables in written for name, rows in tables.items()}
+
+
+def _ledger_path(gold: str, keys: Sequence[str]) -> str:
+    return f"{gold}/ledgers/by_{'_and_'.join(keys)}"
+
+
+def _source_path(gold: str) -> str:
+    return f"{gold}/ledgers/source.json"
+
+
+def _fingerprint(layer: DataFrame) -> str:
+    """Changes whenever Spark writes to the layer, as it never uses a file name twice."""
+    return hashlib.sha256("\n".join(sorted(layer.inputFiles())).encode()).hexdigest()
+
+
+def _weighted(invoices: DataFrame, weight: int) -> DataFrame:
+    return invoices.select(*GOLD_INPUTS, F.lit(weight).cast("long").alias("weight"))
+
+
+def _moves(invoices: DataFrame, log: DataFrame, run_time: datetime) -> DataFrame:
+    """The corrected invoices as they were, with weight -1, and as they are, with weight 1.
+
+    An entry that has been overruled weighs 0. It marks the groups to which an earlier refresh may
+    have moved its invoice.
+    """
+    entries = corrections.sound_entries(log, run_time)
+    entries = entries.select("change_id", "changed_at", "is_deleted", KEY, *GOLD_INPUTS)
+    latest = scratch_table(corrections.latest_entries(entries))
+    stands = ~F.col("is_deleted")
+    moves = [
+        _weighted(invoices.join(latest, KEY, "left_semi"), -1),
+        _weighted(latest.where(stands), 1),
+        _weighted(entries.where(stands), 0),
+    ]
+    return scratch_table(union_all(moves))
+
+
+def _ledger(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lines of each group. A total that is not a finite number is its own `band`."""
+    weight = F.col("weight")
+    band = F.coalesce(F.rint(F.log1p(F.abs(finite(TOTAL))) / BAND_WIDTH), TOTAL)
+    return (
+        with_group_keys(weighted)
+        .groupBy(*keys, band.alias("band"))
+        .agg(
+            F.sum(weight).alias("orders"),
+            F.sum(weight * finite(TOTAL)).alias("sales"),
+            F.sum(F.when(F.isnotnull("quantity"), weight)).alias("orders_with_units"),
+            F.sum(weight * F.col("quantity")).alias("units"),
+            F.sum(F.when(F.col("is_returned"), weight)).alias("returns"),
+        )
+    )
+
+
+def _measure(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ledger lines as `measure_groups` would give them. A group has a few hundred at most."""
+    sums = [F.sum(name).alias(name) for name in lines.columns if name not in (*keys, "band")]
+    sales = F.sum(F.when(is_finite("band"), F.col("sales")).otherwise(F.col("band")))
+    orders_with_total = F.sum(F.when(F.isnotnull("band"), F.col("orders")))
+    return (
+        lines.repartition(*keys)
+        .groupBy(*keys, "band")
+        .agg(*sums)
+        .where(F.col("orders") > 0)
+        .groupBy(*keys)
+        .agg(
+            sales.alias("sales_total"),
+            F.try_divide(sales, orders_with_total).alias("sales_mean"),
+            F.when(F.sum("orders_with_units") > 0, F.sum("units")).alias("units"),
+            F.sum("orders").alias("num_orders"),
+            sum_or_zero("returns").alias("returns"),
+        )
+        .withColumn("return_rate", F.try_divide("returns", "num_orders"))
+    )

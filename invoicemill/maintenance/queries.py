@@ -1,4 +1,4 @@
-"""The maintenance jobs, run on a dataset folder. A job that changes a table works on a copy."""
+"""The maintenance jobs, run on a dataset. A job that changes a table works on a copy."""
 
 from datetime import date, datetime
 
@@ -6,100 +6,101 @@ from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.maintenance.corrected_table import upsert_corrections
 from invoicemill.maintenance.deliveries import append_delivery, backfill, store_by_month
-from invoicemill.maintenance.gold_refresh import refresh_gold
+from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh_gold
 from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
 from invoicemill.operators import corrections
-from invoicemill.plans.aggregate import aggregate, stack_gold_tables
+from invoicemill.plans.aggregate import stack_gold_tables
 from invoicemill.session import work_folder
 from invoicemill.sources.datasets import (
     AS_OF,
     CORRECTIONS,
     PREPROCESSED,
     PROCESSED,
+    Dataset,
     read_table,
     table_path,
 )
 from invoicemill.sources.layers import write_layer
 
 
-def rebalance_layer_files(spark: SparkSession, data_dir: str, num_files: int = 8) -> DataFrame:
+def rebalance_layer_files(spark: SparkSession, dataset: Dataset, num_files: int = 8) -> DataFrame:
     """The typed invoices rewritten as evenly filled files, each row with its file's number."""
-    source = table_path(data_dir, PREPROCESSED)
+    source = table_path(dataset, PREPROCESSED)
     return rebalance(spark, source, work_folder(spark, "rebalanced"), num_files)
 
 
 def append_new_invoices(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The processed layer after the typed invoices were added to it as a new delivery."""
     lake = work_folder(spark, "lake")
-    write_layer(read_table(spark, data_dir, PROCESSED), f"{lake}/processed")
-    delivery = table_path(data_dir, PREPROCESSED)
+    write_layer(read_table(spark, dataset, PROCESSED), f"{lake}/processed")
+    delivery = table_path(dataset, PREPROCESSED)
     return append_delivery(spark, delivery, f"{lake}/processed", f"{lake}/quarantine", run_time)
 
 
 def backfill_months(
     spark: SparkSession,
-    data_dir: str,
+    dataset: Dataset,
     first_month: date = date(2024, 3, 1),
     last_month: date = date(2024, 5, 1),
     run_time: datetime = AS_OF,
 ) -> DataFrame:
     """The processed layer after a range of its months was replaced from the typed invoices."""
     layer = work_folder(spark, "monthly")
-    store_by_month(spark, table_path(data_dir, PROCESSED), layer)
-    delivery = table_path(data_dir, PREPROCESSED)
+    store_by_month(spark, table_path(dataset, PROCESSED), layer)
+    delivery = table_path(dataset, PREPROCESSED)
     return backfill(spark, delivery, layer, first_month, last_month, run_time)
 
 
 def upsert_invoice_corrections(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The stored invoices after the sound corrections were merged into them."""
     lake = work_folder(spark, "lake")
     return upsert_corrections(
         spark,
-        processed=table_path(data_dir, PROCESSED),
-        log=table_path(data_dir, CORRECTIONS),
+        processed=table_path(dataset, PROCESSED),
+        log=table_path(dataset, CORRECTIONS),
         table=f"{lake}/corrected",
         quarantine=f"{lake}/quarantine",
         run_time=run_time,
     )
 
 
-def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_version_history(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The stored audit trail of every state that an invoice has had."""
     history = corrections.version_history(
-        read_table(spark, data_dir, PROCESSED), read_table(spark, data_dir, CORRECTIONS)
+        read_table(spark, dataset, PROCESSED), read_table(spark, dataset, CORRECTIONS)
     )
     return write_layer(history, work_folder(spark, "invoice_history"))
 
 
-def publish_diff(spark: SparkSession, data_dir: str, run_time: datetime = AS_OF) -> DataFrame:
+def publish_diff(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
     """The invoices that the pending corrections would add, remove or change."""
-    entries = corrections.sound_entries(read_table(spark, data_dir, CORRECTIONS), run_time)
-    invoices = read_table(spark, data_dir, PROCESSED)
+    entries = corrections.sound_entries(read_table(spark, dataset, CORRECTIONS), run_time)
+    invoices = read_table(spark, dataset, PROCESSED)
     return corrections.differences(invoices, corrections.latest_entries(entries))
 
 
 def incremental_gold_refresh(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The five gold tables in one layout, built first and then refreshed from the corrections."""
-    processed, gold = table_path(data_dir, PROCESSED), work_folder(spark, "gold")
-    aggregate(spark, processed, gold)
-    log = table_path(data_dir, CORRECTIONS)
+    processed, gold = table_path(dataset, PROCESSED), work_folder(spark, "gold")
+    build_refreshable_gold(spark, processed, gold)
+    log = table_path(dataset, CORRECTIONS)
     return stack_gold_tables(refresh_gold(spark, processed, log, gold, run_time))
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, run_time: datetime = AS_OF) -> DataFrame:
+def quarantine_replay(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
     """What becomes of each rejected invoice once its corrections are applied."""
     lake = work_folder(spark, "lake")
     return replay_rejected(
         spark,
-        preprocessed=table_path(data_dir, PREPROCESSED),
-        log=table_path(data_dir, CORRECTIONS),
+        preprocessed=table_path(dataset, PREPROCESSED),
+        log=table_path(dataset, CORRECTIONS),
         released=f"{lake}/released",
         quarantine=f"{lake}/quarantine",
         run_time=run_time,

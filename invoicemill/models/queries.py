@@ -1,4 +1,4 @@
-"""The models, learned from the earlier invoices of a dataset folder and tried on the later ones.
+"""The models, learned from the earlier invoices of a dataset and tried on the later ones.
 
 Each stores its model and a `quality.json` in `folder`, or else in a new work folder.
 """
@@ -18,7 +18,7 @@ from invoicemill.models.segments import Segmentation, customer_measures
 from invoicemill.models.storage import report_quality
 from invoicemill.schemas import KEY
 from invoicemill.session import checkpoint, run_concurrently, work_folder
-from invoicemill.sources.datasets import AS_OF, PREPROCESSED, PROCESSED, read_table
+from invoicemill.sources.datasets import AS_OF, PREPROCESSED, PROCESSED, Dataset, read_table
 from invoicemill.sources.layers import write_layer
 
 HOLD_OUT_FROM = datetime(2025, 7, 1, tzinfo=UTC)
@@ -36,14 +36,14 @@ def _split(invoices: DataFrame, known: Column, hold_out_from: datetime) -> list[
 
 def return_risk_model(
     spark: SparkSession,
-    data_dir: str,
+    dataset: Dataset,
     hold_out_from: datetime = HOLD_OUT_FROM,
     run_time: datetime = AS_OF,
     folder: str | None = None,
 ) -> DataFrame:
     """The risk of being a return for each later row, learned from the earlier ones."""
     folder = folder or work_folder(spark, "return_risk")
-    labelled = read_table(spark, data_dir, PREPROCESSED).where(F.isnotnull("is_returned"))
+    labelled = read_table(spark, dataset, PREPROCESSED).where(F.isnotnull("is_returned"))
     is_later = _dated_from(hold_out_from)
     model = return_risk.train(labelled.where(~is_later))
     model.save(spark, f"{folder}/model.json")
@@ -55,14 +55,14 @@ def return_risk_model(
 
 def impute_shipping_cost(
     spark: SparkSession,
-    data_dir: str,
+    dataset: Dataset,
     hold_out_from: datetime = HOLD_OUT_FROM,
     folder: str | None = None,
 ) -> DataFrame:
     """An estimate for each missing shipping cost, and for each held-out one as a check."""
     folder = folder or work_folder(spark, "shipping_cost")
     cost = finite("shipping_cost")
-    training, others = _split(read_table(spark, data_dir, PROCESSED), cost, hold_out_from)
+    training, others = _split(read_table(spark, dataset, PROCESSED), cost, hold_out_from)
     model = shipping_cost.train(training)
     model.save(spark, f"{folder}/model.json")
     estimated = shipping_cost.estimate(others, model)
@@ -73,13 +73,13 @@ def impute_shipping_cost(
 
 def impute_category(
     spark: SparkSession,
-    data_dir: str,
+    dataset: Dataset,
     hold_out_from: datetime = HOLD_OUT_FROM,
     folder: str | None = None,
 ) -> DataFrame:
     """A category for each described invoice that lacks one, and for each held-out one."""
     folder = folder or work_folder(spark, "categories")
-    described = read_table(spark, data_dir, PROCESSED).where(F.trim("product_description") != "")
+    described = read_table(spark, dataset, PROCESSED).where(F.trim("product_description") != "")
     known = folded("category")
     training, others = _split(described, known, hold_out_from)
     model = write_layer(categories.train(training), f"{folder}/model")
@@ -91,11 +91,11 @@ def impute_category(
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF, folder: str | None = None
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF, folder: str | None = None
 ) -> DataFrame:
     """Each customer's recency, frequency and revenue, and one of five segments."""
     folder = folder or work_folder(spark, "segments")
-    customers = checkpoint(customer_measures(read_table(spark, data_dir, PROCESSED), run_time))
+    customers = checkpoint(customer_measures(read_table(spark, dataset, PROCESSED), run_time))
     segmentation = Segmentation.fit(customers)
     segmentation.save(spark, f"{folder}/model.json")
     return segmentation.assign(customers)
@@ -103,14 +103,14 @@ def customer_segments(
 
 def daily_order_forecast(
     spark: SparkSession,
-    data_dir: str,
+    dataset: Dataset,
     start: date = date(2025, 10, 1),
     end: date = date(2025, 12, 31),
     folder: str | None = None,
 ) -> DataFrame:
     """Forecast and actual orders per category for each day of a quarter."""
     folder = folder or work_folder(spark, "forecast")
-    orders = checkpoint(forecast.daily_orders(read_table(spark, data_dir, PROCESSED)))
+    orders = checkpoint(forecast.daily_orders(read_table(spark, dataset, PROCESSED)))
     forecasts = write_layer(forecast.forecast(orders, start, end), f"{folder}/forecast")
     report_quality(spark, folder, forecast.quality(forecasts))
     return forecasts.drop("baseline_orders")
@@ -118,13 +118,13 @@ def daily_order_forecast(
 
 def product_recommendations(
     spark: SparkSession,
-    data_dir: str,
+    dataset: Dataset,
     hold_out_from: datetime = HOLD_OUT_FROM,
     folder: str | None = None,
 ) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
     folder = folder or work_folder(spark, "recommendations")
-    invoices = read_table(spark, data_dir, PROCESSED)
+    invoices = read_table(spark, dataset, PROCESSED)
     is_later = _dated_from(hold_out_from)
     later = invoices.where(is_later)
     bought = checkpoint(recommendations.purchases(invoices.where(~is_later)))
@@ -142,11 +142,11 @@ def product_recommendations(
     return recommended
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Sets of two to four products that are often bought together."""
-    return frequent_sets(read_table(spark, data_dir, PREPROCESSED))
+    return frequent_sets(read_table(spark, dataset, PREPROCESSED))
 
 
-def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_anomaly_scores(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """All validated invoices, ranked by how unusual they are."""
-    return anomaly_scores(read_table(spark, data_dir, PROCESSED))
+    return anomaly_scores(read_table(spark, dataset, PROCESSED))

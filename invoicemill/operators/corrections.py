@@ -11,6 +11,7 @@ from invoicemill.functions import utc
 from invoicemill.functions.text import names_where
 from invoicemill.operators.rules import fault_rules, is_faulty, offenders
 from invoicemill.operators.running import count_before, group_sum, min_before, with_running
+from invoicemill.operators.skew import HotKeys
 from invoicemill.schemas import CORRECTION_SCHEMA, INVOICE_COLUMNS, KEY, TOTAL
 
 REFUSED_PREFIX = "correction_"
@@ -49,12 +50,6 @@ def latest_entries(log: DataFrame) -> DataFrame:
     return latest.select(KEY, "entry.*").select(log.columns)
 
 
-def apply_entries(invoices: DataFrame, latest: DataFrame) -> DataFrame:
-    """The invoices once each invoice's one entry in `latest` has replaced, added or removed it."""
-    corrected = latest.where(~F.col("is_deleted")).select(invoices.columns)
-    return corrected.unionByName(invoices.join(latest, KEY, "left_anti"))
-
-
 def merge_entries(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """Of two tables with one entry per invoice, the later entry for each; ties go to `stored`."""
 
@@ -95,7 +90,7 @@ def version_history(invoices: DataFrame, log: DataFrame) -> DataFrame:
     """Every state that each invoice has had, numbered from 1, with the span in which it held."""
     versions = with_running(
         as_entries(invoices).unionByName(log.distinct()),
-        keys=[KEY],
+        keys=HotKeys.find(log, [KEY]),
         order=[F.desc_nulls_last("changed_at"), F.desc("change_id")],
         versions=group_sum(F.lit(1)),
         newer_versions=count_before(),

@@ -11,6 +11,16 @@ from invoicemill.functions import utc
 from invoicemill.schemas import DOUBLE, INT, LONG, STRING, TOTAL, schema_of
 
 BY_MONTH = ("year", "month")
+# The invoice columns that any gold table draws on.
+GOLD_INPUTS = (
+    "category",
+    "fkid_customer",
+    "date_of_invoice",
+    "product_sku",
+    "quantity",
+    "is_returned",
+    TOTAL,
+)
 MEASURE_TYPES = {
     "sales_total": DOUBLE,
     "sales_mean": DOUBLE,

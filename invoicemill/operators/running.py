@@ -60,15 +60,20 @@ def group_sum(value: ColumnOrName) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str] | HotKeys,
+    order: Sequence[ColumnOrName],
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates along `order` in each group of `keys`; no keys make one group.
 
-    With keys, `rows` is read more than once, so checkpoint it if it is costly to compute.
+    Plain keys cost a further read of `rows`, to find the hot ones. If `rows` is costly to
+    compute, checkpoint it, or find its `HotKeys` in its source.
     """
     if not keys:
         return _in_slices(rows, F.lit(0), order, columns)
-    is_hot = HotKeys.find(rows, keys).is_hot
+    hot_keys = keys if isinstance(keys, HotKeys) else HotKeys.find(rows, keys)
+    keys, is_hot = hot_keys.keys, hot_keys.is_hot
     if is_hot is None:
         return _in_one_window(rows, keys, order, columns)
     ordinary = _in_one_window(rows.where(~is_hot), keys, order, columns)

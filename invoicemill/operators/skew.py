@@ -14,6 +14,24 @@ MAX_HOT_KEYS = 1_024
 _SIGHTINGS_OF_A_HOT_KEY = 20
 
 
+def heaviest_values(rows: DataFrame, value: Column) -> list:
+    """Values that stand on very many rows, judged by a thin sample as range partitions are.
+
+    Each was seen many times, so it certainly repeats. At most `MAX_HOT_KEYS` are fetched; a value
+    beyond them holds less than that fraction of the rows.
+    """
+    heaviest = (
+        rows.select(value.alias("value"))
+        .sample(min(1.0, _SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS), seed=0)
+        .groupBy("value")
+        .count()
+        .where(F.isnotnull("value") & (F.col("count") >= _SIGHTINGS_OF_A_HOT_KEY))
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    return [row.value for row in heaviest]
+
+
 @dataclass(frozen=True, eq=False)
 class HotKeys:
     """The values of some key columns that get special treatment; `is_hot` is None if none do.
@@ -26,22 +44,9 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate the heaviest keys from a thin sample, as Spark does for range partitions.
-
-        At most `MAX_HOT_KEYS` hashes are fetched. A key beyond them holds less than that
-        fraction of the rows, and takes the ordinary path.
-        """
+        """The heaviest keys of `rows`, known by their hashes. Others take the ordinary path."""
         fingerprint = F.xxhash64(*keys)
-        heaviest = (
-            rows.select(*keys)
-            .sample(min(1.0, _SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS), seed=0)
-            .groupBy(fingerprint.alias("fingerprint"))
-            .count()
-            .where(F.col("count") >= _SIGHTINGS_OF_A_HOT_KEY)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
-        fingerprints = [row.fingerprint for row in heaviest]
+        fingerprints = heaviest_values(rows, fingerprint)
         return cls(keys, fingerprint.isin(fingerprints) if fingerprints else None)
 
     def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:

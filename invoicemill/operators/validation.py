@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
 from invoicemill.operators.rules import Rule, is_faulty, is_rejected
-from invoicemill.operators.skew import HotKeys, salted_join
+from invoicemill.operators.skew import heaviest_values, salted_join
 from invoicemill.schemas import KEY
 
 
@@ -36,8 +36,18 @@ def valid_invoices(
     """
     if repeated is None:
         repeated = repeated_keys(invoices)
-    sound = invoices.where(~is_rejected(rules))
-    return HotKeys.find(invoices, [KEY]).join(sound, repeated, "left_anti")
+    return candidates(invoices, rules).join(repeated, KEY, "left_anti")
+
+
+def candidates(invoices: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that are valid unless their number turns out to repeat.
+
+    A placeholder number that stands on a large share of the rows is known to repeat. Its rows go
+    at the scan with the faulty ones, and leave no hot key for the join that follows.
+    """
+    key = F.col(KEY)
+    placeholders = heaviest_values(invoices, key)
+    return invoices.where(key.isNotNull() & ~key.isin(placeholders) & ~is_rejected(rules))
 
 
 def mark_repeated(invoices: DataFrame) -> DataFrame:

@@ -6,33 +6,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.operators.frames import union_all
-from invoicemill.operators.gold import GOLD_TABLES, TABLES_BY_KEYS, measure_groups
-from invoicemill.session import checkpoint, run_concurrently
+from invoicemill.operators.gold import GOLD_INPUTS, GOLD_TABLES, TABLES_BY_KEYS, measure_groups
+from invoicemill.session import cached, checkpoint, run_concurrently
+from invoicemill.sources.files import require_apart
 from invoicemill.sources.layers import read_layer, write_layer
 
 
-def aggregate(spark: SparkSession, processed: str, gold: str) -> dict[str, DataFrame]:
+def aggregate(
+    spark: SparkSession, processed: str, gold: str, cache: bool = False
+) -> dict[str, DataFrame]:
     """Replace the five gold tables, each in the folder of its name below `gold`.
 
-    The layer is not cached: each aggregation scans only its own two to four columns.
-    Returns the tables as stored, by name.
+    Each aggregation scans only its own two to four columns, so to `cache` the layer pays only
+    where storage is slow. Returns the tables as stored, by name.
     """
-    invoices = read_layer(spark, processed)
-
-    def write_tables(keys: tuple[str, ...]) -> dict[str, DataFrame]:
-        tables = TABLES_BY_KEYS[keys]
-        measured = measure_groups(invoices, keys)
-        if len(tables) > 1:
-            measured = checkpoint(measured)
-        return {
-            table.name: write_layer(table.select(measured), f"{gold}/{table.name}")
-            for table in tables
-        }
-
-    written = run_concurrently(spark, (partial(write_tables, keys) for keys in TABLES_BY_KEYS))
+    require_apart(spark, processed, gold)
+    with cached(read_layer(spark, processed).select(*GOLD_INPUTS), cache) as invoices:
+        jobs = (partial(_write_tables, invoices, keys, gold) for keys in TABLES_BY_KEYS)
+        written = run_concurrently(spark, jobs)
     return {name: rows for tables in written for name, rows in tables.items()}
 
 
+def _write_tables(invoices: DataFrame, keys: tuple[str, ...], gold: str) -> dict[str, DataFrame]:
+    """Write the tables with these keys out of one aggregation."""
+    tables = TABLES_BY_KEYS[keys]
+    measured = measure_groups(invoices, keys)
+    if len(tables) > 1:
+        measured = checkpoint(measured)
+    return {
+        table.name: write_layer(table.select(measured), f"{gold}/{table.name}") for table in tables
+    }
+
+
 def stack_gold_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all five gold tables in one frame, labelled by `gold_table` and `group_key`."""
     return union_all(table.stacked(tables[table.name]) for table in GOLD_TABLES)

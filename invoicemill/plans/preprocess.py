@@ -1,13 +1,18 @@
 """First job: from CSV exports to the typed, still unchecked, preprocessed layer."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.operators import csv_lines
 from invoicemill.operators.preprocess import type_invoices
 from invoicemill.session import checkpoint
-from invoicemill.sources.exports import read_export, read_lines
+from invoicemill.sources.exports import number_lines, read_export, read_lines
 from invoicemill.sources.files import require_apart
 from invoicemill.sources.layers import write_layer
+from invoicemill.sources.quarantine import Quarantine
+
+MALFORMED_LINE = "malformed_line"
 
 
 def preprocess(
@@ -38,3 +43,18 @@ def preprocess_drop(
     """Type a folder of CSV files, each by its own header, and report the files refused."""
     require_apart(spark, folder, preprocessed)
     return write_layer(type_invoices(read_drop(spark, folder, refused_report)), preprocessed)
+
+
+def quarantine_malformed(lines: DataFrame, quarantine: str, run_time: datetime) -> DataFrame:
+    """Write the set of lines that a tolerant read would pad, cut or misread, and return it."""
+    malformed = csv_lines.malformed_lines(lines, csv_lines.file_headers(lines))
+    sets = Quarantine(lines.sparkSession, quarantine)
+    return sets.replace_set(malformed, run_time, MALFORMED_LINE)
+
+
+def inspect_drop(
+    spark: SparkSession, folder: str, quarantine: str, run_time: datetime
+) -> DataFrame:
+    """Quarantine the malformed lines of a folder of CSV files, with their path and line number."""
+    require_apart(spark, folder, quarantine)
+    return quarantine_malformed(number_lines(read_lines(spark, folder)), quarantine, run_time)

@@ -1,4 +1,4 @@
-"""The batch jobs, run on a dataset folder. Each returns what it stored, as read back."""
+"""The batch jobs, run on a dataset. Each returns what it stored, as read back."""
 
 import uuid
 from datetime import datetime, timedelta
@@ -19,6 +19,7 @@ from invoicemill.sources.datasets import (
     PREPROCESSED,
     PROCESSED,
     QUALITY_RULES,
+    Dataset,
     read_table,
     table_path,
 )
@@ -37,23 +38,23 @@ def _new_quarantine(spark: SparkSession) -> Quarantine:
     return Quarantine(spark, work_folder(spark, "quarantine"))
 
 
-def validate_invoices(spark: SparkSession, data_dir: str, run_time: datetime = AS_OF) -> DataFrame:
+def validate_invoices(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
     """The processed layer: the typed invoices that pass validation."""
     lake = work_folder(spark, "lake")
-    source = table_path(data_dir, PREPROCESSED)
+    source = table_path(dataset, PREPROCESSED)
     return validate(spark, source, f"{lake}/processed", f"{lake}/quarantine", run_time)
 
 
-def quarantine_sets(spark: SparkSession, data_dir: str, run_time: datetime = AS_OF) -> DataFrame:
+def quarantine_sets(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
     """All seven quarantine sets of one run, labelled by run date and rule."""
     quarantine = _new_quarantine(spark)
-    invoices = read_table(spark, data_dir, PREPROCESSED)
+    invoices = read_table(spark, dataset, PREPROCESSED)
     quarantine_offenders(invoices, rules.row_rules(run_time), quarantine, run_time)
     return quarantine.read_invoices()
 
 
 def validate_rerun_same_day(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The quarantine's set sizes after runs on two days and a rerun of the second on clean data."""
     lake = work_folder(spark, "lake")
@@ -61,77 +62,77 @@ def validate_rerun_same_day(
     day_before = run_time - timedelta(days=1)
     runs = ((PREPROCESSED, day_before), (PREPROCESSED, run_time), (PROCESSED, run_time))
     for table, moment in runs:
-        validate(spark, table_path(data_dir, table), f"{lake}/processed", quarantine.root, moment)
+        validate(spark, table_path(dataset, table), f"{lake}/processed", quarantine.root, moment)
     return quarantine.set_sizes([day_before, run_time], rules.RULE_NAMES)
 
 
-def _one_set(spark: SparkSession, data_dir: str, run_time: datetime, rule_name: str) -> DataFrame:
-    invoices = read_table(spark, data_dir, PREPROCESSED)
+def _one_set(spark: SparkSession, dataset: Dataset, run_time: datetime, rule_name: str) -> DataFrame:
+    invoices = read_table(spark, dataset, PREPROCESSED)
     return quarantine_rule(invoices, _new_quarantine(spark), run_time, rule_name)
 
 
-def null_invoice_rows(spark: SparkSession, data_dir: str, run_time: datetime = AS_OF) -> DataFrame:
+def null_invoice_rows(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
     """The quarantine set of rows without an invoice number."""
-    return _one_set(spark, data_dir, run_time, rules.MISSING_KEY)
+    return _one_set(spark, dataset, run_time, rules.MISSING_KEY)
 
 
 def null_mandatory_rows(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The quarantine set of rows that lack a mandatory field."""
-    return _one_set(spark, data_dir, run_time, rules.MISSING_FIELD)
+    return _one_set(spark, dataset, run_time, rules.MISSING_FIELD)
 
 
 def duplicate_invoice_keys(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The quarantine set of invoice numbers that stand on several rows."""
-    return _one_set(spark, data_dir, run_time, rules.REPEATED_KEY)
+    return _one_set(spark, dataset, run_time, rules.REPEATED_KEY)
 
 
 def wrong_discount_rows(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The quarantine set of rows whose discount lies outside 0 to 1."""
-    return _one_set(spark, data_dir, run_time, rules.WRONG_DISCOUNT)
+    return _one_set(spark, dataset, run_time, rules.WRONG_DISCOUNT)
 
 
 def negative_value_rows(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The quarantine set of rows with a negative quantity, price, discount or shipping cost."""
-    return _one_set(spark, data_dir, run_time, rules.NEGATIVE_VALUE)
+    return _one_set(spark, dataset, run_time, rules.NEGATIVE_VALUE)
 
 
-def future_dated_rows(spark: SparkSession, data_dir: str, run_time: datetime = AS_OF) -> DataFrame:
+def future_dated_rows(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
     """The quarantine set of rows dated after the run time."""
-    return _one_set(spark, data_dir, run_time, rules.FUTURE_DATE)
+    return _one_set(spark, dataset, run_time, rules.FUTURE_DATE)
 
 
 def inconsistent_return_rows(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The quarantine set of returned rows whose quantity is not negative."""
-    return _one_set(spark, data_dir, run_time, rules.INCONSISTENT_RETURN)
+    return _one_set(spark, dataset, run_time, rules.INCONSISTENT_RETURN)
 
 
 def invalid_invoice_keys(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The invoice numbers that validation rejects."""
-    invoices = read_table(spark, data_dir, PREPROCESSED)
+    invoices = read_table(spark, dataset, PREPROCESSED)
     return invalid_keys(invoices, run_time).select(KEY).toDF(INVALID_KEY)
 
 
 def configured_rule_checks(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """How many typed invoices break each rule of the users' rule table."""
     lake = work_folder(spark, "lake")
     return check_configured_rules(
         spark,
-        layer=table_path(data_dir, PREPROCESSED),
-        rule_table=table_path(data_dir, QUALITY_RULES),
+        layer=table_path(dataset, PREPROCESSED),
+        rule_table=table_path(dataset, QUALITY_RULES),
         kept=f"{lake}/kept",
         quarantine=f"{lake}/quarantine",
         run_time=run_time,
@@ -139,52 +140,52 @@ def configured_rule_checks(
 
 
 def validate_multi_line_invoices(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The totals of the invoices that pass validation as a whole."""
-    source = table_path(data_dir, PREPROCESSED)
+    source = table_path(dataset, PREPROCESSED)
     return validate_whole_invoices(spark, source, work_folder(spark, "quarantine"), run_time)
 
 
-def _one_gold_table(spark: SparkSession, data_dir: str, table: gold.GoldTable) -> DataFrame:
-    invoices = read_table(spark, data_dir, PROCESSED)
+def _one_gold_table(spark: SparkSession, dataset: Dataset, table: gold.GoldTable) -> DataFrame:
+    invoices = read_table(spark, dataset, PROCESSED)
     return write_layer(table.build(invoices), work_folder(spark, table.name))
 
 
-def total_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_sales_by_category(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The gold table of sales and units per category."""
-    return _one_gold_table(spark, data_dir, gold.SALES_BY_CATEGORY)
+    return _one_gold_table(spark, dataset, gold.SALES_BY_CATEGORY)
 
 
-def avg_order_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_order_by_customer(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The gold table of average order value, orders and revenue per customer."""
-    return _one_gold_table(spark, data_dir, gold.ORDERS_BY_CUSTOMER)
+    return _one_gold_table(spark, dataset, gold.ORDERS_BY_CUSTOMER)
 
 
-def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_month(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The gold table of sales and average order value per month."""
-    return _one_gold_table(spark, data_dir, gold.SALES_BY_MONTH)
+    return _one_gold_table(spark, dataset, gold.SALES_BY_MONTH)
 
 
-def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_product(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The gold table of units and sales per product."""
-    return _one_gold_table(spark, data_dir, gold.SALES_BY_PRODUCT)
+    return _one_gold_table(spark, dataset, gold.SALES_BY_PRODUCT)
 
 
-def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_by_product(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The gold table of returns, orders and return rate per product."""
-    return _one_gold_table(spark, data_dir, gold.RETURNS_BY_PRODUCT)
+    return _one_gold_table(spark, dataset, gold.RETURNS_BY_PRODUCT)
 
 
-def aggregate_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregate_gold_tables(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The rows of all five gold tables in one layout."""
-    tables = aggregate(spark, table_path(data_dir, PROCESSED), work_folder(spark, "gold"))
+    tables = aggregate(spark, table_path(dataset, PROCESSED), work_folder(spark, "gold"))
     return stack_gold_tables(tables)
 
 
-def publish_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_warehouse_tables(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Row counts and control totals of the invoices and gold tables once they are published."""
-    processed, gold_root = table_path(data_dir, PROCESSED), work_folder(spark, "gold")
+    processed, gold_root = table_path(dataset, PROCESSED), work_folder(spark, "gold")
     warehouse = trial_warehouse(spark)
     aggregate(spark, processed, gold_root)
     publish(spark, processed, gold_root, warehouse)

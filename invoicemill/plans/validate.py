@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.operators.rules import REPEATED_KEY, Rule, offenders, row_rules
-from invoicemill.operators.validation import repeated_keys, valid_invoices
+from invoicemill.operators.validation import candidates, repeated_keys
 from invoicemill.schemas import INVALID_KEY, KEY
-from invoicemill.session import run_concurrently
+from invoicemill.session import cached, run_concurrently
 from invoicemill.sources.files import require_apart
 from invoicemill.sources.layers import read_layer, write_layer
 from invoicemill.sources.quarantine import Quarantine
@@ -55,8 +55,14 @@ def screen(
 ) -> DataFrame:
     """Quarantine the offenders among `invoices`, and return the valid ones."""
     rules = [*row_rules(run_time), *extra_rules]
-    repeated = quarantine_offenders(invoices, rules, quarantine, run_time)
-    return valid_invoices(invoices, rules, repeated)
+    repeated, sound = run_concurrently(
+        invoices.sparkSession,
+        [
+            lambda: quarantine_offenders(invoices, rules, quarantine, run_time),
+            lambda: candidates(invoices, rules),
+        ],
+    )
+    return sound.join(repeated, KEY, "left_anti")
 
 
 def validate(
@@ -66,8 +72,15 @@ def validate(
     quarantine: str,
     run_time: datetime,
     num_files: int | None = None,
+    cache: bool = False,
 ) -> DataFrame:
-    """Replace the day's quarantine sets and the processed layer from the preprocessed layer."""
+    """Replace the day's quarantine sets and the processed layer from the preprocessed layer.
+
+    The layer is read twice in full. To `cache` it pays only where storage is slow.
+    """
     require_apart(spark, preprocessed, processed)
-    valid = screen(read_layer(spark, preprocessed), Quarantine(spark, quarantine), run_time)
-    return write_layer(valid, processed, num_files)
+    require_apart(spark, preprocessed, quarantine)
+    require_apart(spark, quarantine, processed)
+    with cached(read_layer(spark, preprocessed), cache) as invoices:
+        valid = screen(invoices, Quarantine(spark, quarantine), run_time)
+        return write_layer(valid, processed, num_files)

@@ -1,65 +1,65 @@
-"""The sales reports, run on the validated invoices of a dataset folder."""
+"""The sales reports, run on the validated invoices of a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.reports import customers, products, sales
 from invoicemill.session import work_folder
-from invoicemill.sources.datasets import PROCESSED, read_table
+from invoicemill.sources.datasets import PROCESSED, Dataset, read_table
 from invoicemill.sources.layers import write_layer
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The stored gold table of sales by year, category, country and channel, with subtotals."""
-    cube = sales.cube(read_table(spark, data_dir, PROCESSED))
+    cube = sales.cube(read_table(spark, dataset, PROCESSED))
     return write_layer(cube, work_folder(spark, "sales_cube"))
 
 
-def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales_growth(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Each category's monthly sales against the month and the year before."""
-    return sales.monthly_growth(read_table(spark, data_dir, PROCESSED))
+    return sales.monthly_growth(read_table(spark, dataset, PROCESSED))
 
 
-def net_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_sales_restatement(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Monthly sales with the discount subtracted, beside the stored totals."""
-    return sales.net_sales(read_table(spark, data_dir, PROCESSED))
+    return sales.net_sales(read_table(spark, dataset, PROCESSED))
 
 
-def discount_response_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_response_by_category(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """How many more units an order holds as its discount rises, per category."""
-    return sales.discount_response(read_table(spark, data_dir, PROCESSED))
+    return sales.discount_response(read_table(spark, dataset, PROCESSED))
 
 
-def shipping_cost_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_cost_by_route(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Shipping costs per carrier, warehouse, destination and priority."""
-    return sales.route_costs(read_table(spark, data_dir, PROCESSED))
+    return sales.route_costs(read_table(spark, dataset, PROCESSED))
 
 
-def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_dimension(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The stored table of one master record per product."""
-    records = products.master_records(read_table(spark, data_dir, PROCESSED))
+    records = products.master_records(read_table(spark, dataset, PROCESSED))
     return write_layer(records, work_folder(spark, "product_dimension"))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The ten best-selling products of each category."""
-    return products.best_sellers(read_table(spark, data_dir, PROCESSED))
+    return products.best_sellers(read_table(spark, dataset, PROCESSED))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """All products in classes A, B and C by their cumulative share of sales."""
-    return products.abc_classes(read_table(spark, data_dir, PROCESSED))
+    return products.abc_classes(read_table(spark, dataset, PROCESSED))
 
 
-def sku_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_alias_groups(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The stock codes of relisted products, grouped through shared descriptions."""
-    return products.alias_groups(read_table(spark, data_dir, PROCESSED))
+    return products.alias_groups(read_table(spark, dataset, PROCESSED))
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Every customer's scores from 1 to 5 on recency, frequency and revenue."""
-    return customers.rfm_scores(read_table(spark, data_dir, PROCESSED))
+    return customers.rfm_scores(read_table(spark, dataset, PROCESSED))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Returning customers and their spending, by the month of their first order."""
-    return customers.retention(read_table(spark, data_dir, PROCESSED))
+    return customers.retention(read_table(spark, dataset, PROCESSED))

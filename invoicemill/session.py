@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,6 +26,19 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings on which the session is silent."""
+    ours = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in ours:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in ours:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -64,11 +78,32 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame, wanted: bool = True) -> Iterator[DataFrame]:
+    """Hold `rows` in the executors' memory and disks for the length of the block, if `wanted`.
+
+    The lineage stays, so the part of a lost executor is simply read again.
+    """
+    if not wanted:
+        yield rows
+        return
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rows.unpersist()
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that one fills the tail of another.
 
     Every job has ended when this returns or raises, so none writes behind the caller's back.
     """
+
+    def run(job: Callable[[], object]) -> object:
+        # Spark looks up some settings and data sources in the session of the calling thread.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return job()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
     return [future.result() for future in futures]

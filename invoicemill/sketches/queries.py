@@ -1,4 +1,4 @@
-"""The summaries and samples, run on a dataset folder."""
+"""The summaries and samples, run on a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,33 +8,33 @@ from invoicemill.sketches.frequent_keys import frequent_keys
 from invoicemill.sketches.key_filter import screen_keys, store_key_filter
 from invoicemill.sketches.order_values import order_value_quantiles
 from invoicemill.sketches.sampling import stratified_sample
-from invoicemill.sources.datasets import BRONZE, PREPROCESSED, PROCESSED, read_table
+from invoicemill.sources.datasets import BRONZE, PREPROCESSED, PROCESSED, Dataset, read_table
 from invoicemill.sources.layers import write_layer
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Distinct customers and products by month, by year and overall, from stored summaries."""
-    summaries = monthly_summaries(read_table(spark, data_dir, PROCESSED))
+    summaries = monthly_summaries(read_table(spark, dataset, PROCESSED))
     return roll_up(write_layer(summaries, work_folder(spark, "monthly_summaries")))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The median and the tails of order value per category."""
-    return order_value_quantiles(read_table(spark, data_dir, PROCESSED))
+    return order_value_quantiles(read_table(spark, dataset, PROCESSED))
 
 
-def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_keys(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Invoice numbers, products and customers on at least 0.2% of the raw rows."""
-    return frequent_keys(read_table(spark, data_dir, BRONZE))
+    return frequent_keys(read_table(spark, dataset, BRONZE))
 
 
-def approx_published_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_published_key_screen(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The numbers of the typed invoices, and whether each may be published already."""
     key_filter = work_folder(spark, "published_keys")
-    store_key_filter(read_table(spark, data_dir, PROCESSED), key_filter)
-    return screen_keys(read_table(spark, data_dir, PREPROCESSED), key_filter)
+    store_key_filter(read_table(spark, dataset, PROCESSED), key_filter)
+    return screen_keys(read_table(spark, dataset, PREPROCESSED), key_filter)
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """A weighted sample of validated invoices in which small categories are well represented."""
-    return stratified_sample(read_table(spark, data_dir, PROCESSED))
+    return stratified_sample(read_table(spark, dataset, PROCESSED))

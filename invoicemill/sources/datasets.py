@@ -1,9 +1,10 @@
-"""A dataset: one folder that holds the standard tables, each as `<name>.parquet`.
+"""A dataset: the standard tables, in one folder as `<name>.parquet` or each at its own path.
 
-The `queries` module of each package runs that package's work on such a folder. The dataset is
-only read; whatever a query stores goes to a new folder below `spark.checkpoint.dir`.
+The `queries` module of each package runs that package's work on a dataset. The dataset is only
+read; whatever a query stores goes to a new folder below `spark.checkpoint.dir`.
 """
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from invoicemill import schemas
 from invoicemill.sources.layers import read_layer
 
+Dataset = str | Mapping[str, str]
+
 # The moment at which a dataset is judged, unless the caller names another.
 AS_OF = datetime(2026, 1, 1, tzinfo=UTC)
 
@@ -31,11 +34,15 @@ TABLE_SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_path(dataset: Dataset, table: str) -> str:
     """Where a table of the dataset lies; it may be one file or a folder of files."""
-    return f"{data_dir}/{table}.parquet"
+    if not isinstance(dataset, Mapping):
+        return f"{dataset}/{table}.parquet"
+    if table not in dataset:
+        raise ValueError(f"the dataset names no path for the table {table}")
+    return dataset[table]
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, dataset: Dataset, table: str) -> DataFrame:
     """A table of the dataset, checked against its declared schema."""
-    return read_layer(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+    return read_layer(spark, table_path(dataset, table), TABLE_SCHEMAS[table])

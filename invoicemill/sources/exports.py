@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from invoicemill.schemas import CSV_LINE_SCHEMA, RAW_SCHEMA, conform
-from invoicemill.session import checkpoint
+from invoicemill.session import scratch_table
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -29,9 +29,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
     )
     # Positions depend on how blocks are packed into tasks, so all readers must see the same scan.
-    return checkpoint(lines.select("_metadata.file_path", place, "value")).toDF(
-        *CSV_LINE_SCHEMA.names
-    )
+    placed = lines.select("_metadata.file_path", place, "value")
+    return scratch_table(placed.toDF(*CSV_LINE_SCHEMA.names))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet layers: checked reads, and writes that replace all or some of what is stored."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -10,6 +11,8 @@ from invoicemill.schemas import INVOICE_SCHEMA, conform
 from invoicemill.session import run_concurrently
 from invoicemill.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class UnfinishedLayerError(RuntimeError):
     """A layer is still being written, or its writer stopped midway."""
@@ -29,7 +32,9 @@ def read_layer(
     """
     if finished and files.exists(spark, f"{path}/_temporary"):
         raise UnfinishedLayerError(f"{path} holds a write that has not been committed")
-    return conform(spark.read.parquet(path), schema, path)
+    stored = spark.read.parquet(path)
+    log.info("reading %s as %s", path, stored.schema.simpleString())
+    return conform(stored, schema, path)
 
 
 def write_layer(rows: DataFrame, path: str, num_files: int | None = None) -> DataFrame:
@@ -37,6 +42,7 @@ def write_layer(rows: DataFrame, path: str, num_files: int | None = None) -> Dat
 
     The rows stay in their partitions, unless `num_files` asks to deal them out evenly.
     """
+    log.info("writing %s", path)
     writer = rows.write
     if num_files is not None:
         writer = rows.repartition(num_files).write.option("maxRecordsPerFile", 0)

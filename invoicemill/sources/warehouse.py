@@ -1,13 +1,18 @@
 """Warehouses that tables are published to. A reload replaces rows and keeps the table."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.schemas import SchemaError
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse(Protocol):
     """Tables named by schema and table."""
@@ -22,6 +27,15 @@ class Warehouse(Protocol):
         """The table's rows."""
 
 
+def _lined_up(rows: DataFrame, target: DataFrame, name: str) -> DataFrame:
+    """An insert goes by position, so put the columns into the target's order by name."""
+    held = {column.lower(): column for column in rows.columns}
+    missing = [column for column in target.columns if column.lower() not in held]
+    if missing:
+        raise SchemaError(f"{name} has columns that the source lacks: {', '.join(missing)}")
+    return rows.select([held[column.lower()] for column in target.columns])
+
+
 @dataclass(frozen=True)
 class CatalogWarehouse:
     """Tables in a Spark catalog.
@@ -40,14 +54,17 @@ class CatalogWarehouse:
     def prepare(self, rows: DataFrame, schema: str, table: str) -> None:
         name = self.table_name(schema, table)
         if self.spark.catalog.tableExists(name):
-            self._in_table_order(rows, name)
+            _lined_up(rows, self.read(schema, table), name)
         elif not self.spark.catalog.databaseExists(self.prefix + schema):
             self._create_schema(schema)
 
     def replace_rows(self, rows: DataFrame, schema: str, table: str) -> None:
         name = self.table_name(schema, table)
         if self.spark.catalog.tableExists(name):
-            self._in_table_order(rows, name).write.insertInto(name, overwrite=True)
+            _lined_up(rows, self.read(schema, table), name).write.insertInto(name, overwrite=True)
+        elif self.location:
+            # Without a metastore, a new session meets the files of tables that it does not know.
+            rows.write.saveAsTable(name, mode="overwrite", path=f"{self.location}/{schema}/{table}")
         else:
             rows.write.saveAsTable(name)
 
@@ -62,15 +79,6 @@ class CatalogWarehouse:
             arguments["location"] = f"{self.location}/{schema}"
         self.spark.sql(statement, arguments)
 
-    def _in_table_order(self, rows: DataFrame, name: str) -> DataFrame:
-        """An insert goes by position, so line the columns up by name first."""
-        wanted = self.spark.table(name).columns
-        held = {column.lower(): column for column in rows.columns}
-        missing = [column for column in wanted if column.lower() not in held]
-        if missing:
-            raise SchemaError(f"{name} has columns that the source lacks: {', '.join(missing)}")
-        return rows.select([held[column.lower()] for column in wanted])
-
 
 @dataclass(frozen=True)
 class ConnectorWarehouse:
@@ -86,15 +94,25 @@ class ConnectorWarehouse:
     prefix: str = ""
 
     def prepare(self, rows: DataFrame, schema: str, table: str) -> None:
-        """Nothing to do: the connector creates tables, and matches columns, as it loads."""
+        self._fitted(rows, schema, table)
 
     def replace_rows(self, rows: DataFrame, schema: str, table: str) -> None:
         keep_table = {"truncate": "true"} if self.connector == "jdbc" else {}
         options = keep_table | self._options(schema, table)
-        rows.write.format(self.connector).options(**options).save(mode="overwrite")
+        writer = self._fitted(rows, schema, table).write
+        writer.format(self.connector).options(**options).save(mode="overwrite")
 
     def read(self, schema: str, table: str) -> DataFrame:
         return self.spark.read.format(self.connector).options(**self._options(schema, table)).load()
 
+    def _fitted(self, rows: DataFrame, schema: str, table: str) -> DataFrame:
+        try:
+            target = self.read(schema, table)
+        except (Py4JJavaError, PySparkException):
+            # Connectors share no error for a missing table. Any other cause stops the load, too.
+            log.info("%s.%s cannot be read, and is taken to be new", schema, table)
+            return rows
+        return _lined_up(rows, target, f"{schema}.{table}")
+
     def _options(self, schema: str, table: str) -> dict[str, str]:
         return {**self.options, "dbtable": f"{self.prefix}{schema}.{table}"}

@@ -15,25 +15,27 @@ from invoicemill.streaming.runtime import batch_time, for_each_batch
 
 def start_correcting(
     log: DataFrame,
-    table: CorrectedTable,
+    processed: str,
+    table: str,
     quarantine: str,
     state: str,
     run_time: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add sound entries to the corrected table as they arrive, and quarantine the faulty ones.
+    """Add arriving entries to the corrected table of a layer, and quarantine the faulty ones.
 
     The table orders entries by their own stamps, so a late or repeated batch does no harm.
     """
 
     def apply_batch(entries: DataFrame, batch: int) -> None:
         spark, now = entries.sparkSession, F.col("checked_at")
+        corrected = CorrectedTable(spark, processed, table)
         refused = refused_entries(entries, now)
         run_concurrently(
             spark,
             [
                 lambda: Quarantine(spark, quarantine).replace_batch(refused, batch),
-                lambda: table.add(sound_entries(entries, now).drop("checked_at")),
+                lambda: corrected.add(sound_entries(entries, now).drop("checked_at")),
             ],
         )
 

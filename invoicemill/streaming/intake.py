@@ -1,20 +1,20 @@
 """Streams that append: typing raw rows, dropping resent ones, and quarantining offenders."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoicemill.functions import utc
-from invoicemill.operators.frames import join_on
-from invoicemill.operators.preprocess import type_invoices, typed_value
+from invoicemill.functions.text import digest
+from invoicemill.operators.preprocess import type_invoices
 from invoicemill.operators.rules import offenders, row_rules
 from invoicemill.schemas import RAW_COLUMNS
-from invoicemill.session import scratch_table
-from invoicemill.sources import files
+from invoicemill.session import unless_set
 from invoicemill.sources.quarantine import LABEL_SCHEMA, run_date_column
-from invoicemill.streaming.runtime import batch_time, for_each_batch, writer_for
+from invoicemill.streaming.runtime import STATE_ON_DISK, batch_time, writer_for
 
 
 def start_preprocessing(
@@ -44,25 +44,16 @@ def start_dropping_resent_rows(
 ) -> StreamingQuery:
     """Append each raw row the first time that its 17 values are seen, however late a copy comes.
 
-    The output is its own memory, so a batch that runs twice adds nothing twice. It is kept in
-    folders by invoice month: a copy has the date of its original, so a batch looks only at the
-    months that it names. Spark's streaming `dropDuplicates` would instead hold every row ever
-    seen in its state, and send all copies of a row to one task.
+    The stream remembers a 32-byte digest of each row, in RocksDB unless the session names another
+    store, so a batch costs what its own rows do however long the history is.
     """
 
-    def append_unseen(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        unseen = batch.distinct()
-        if files.exists(spark, first_seen):
-            unseen = scratch_table(unseen)
-            months = [row[0] for row in unseen.select("invoice_month").distinct().collect()]
-            stored = spark.read.schema(batch.schema).parquet(first_seen)
-            nearby = stored.where(F.col("invoice_month").isin(months))
-            copies = scratch_table(join_on(nearby, unseen, batch.columns, "left_semi"))
-            unseen = join_on(unseen, copies, batch.columns, "left_anti")
-        writer = unseen.hint("rebalance", "invoice_month").write
-        writer.parquet(first_seen, mode="append", partitionBy="invoice_month")
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
 
-    sold = utc.day(typed_value("invoicedate"))
-    month = F.zeroifnull(F.year(sold) * 100 + F.month(sold)).alias("invoice_month")
-    return for_each_batch(bronze.select(*RAW_COLUMNS, month), append_unseen, state, every)
+    rows = bronze.select(*RAW_COLUMNS, digest(RAW_COLUMNS).alias("digest"))
+    # A stream's `dropDuplicates` shuffles every copy, and would send a flood of them to one task.
+    unseen = rows.mapInArrow(without_nearby_copies, rows.schema).dropDuplicates(["digest"])
+    with unless_set(bronze.sparkSession, STATE_ON_DISK):
+        return writer_for(unseen.drop("digest"), state, every).start(first_seen, format="parquet")

@@ -1,4 +1,4 @@
-"""The streams, run over the files of a dataset folder until they have caught up."""
+"""The streams, run over the files of a dataset until they have caught up."""
 
 from datetime import datetime
 
@@ -15,6 +15,7 @@ from invoicemill.sources.datasets import (
     PREPROCESSED,
     PROCESSED,
     TABLE_SCHEMAS,
+    Dataset,
     table_path,
 )
 from invoicemill.sources.quarantine import Quarantine
@@ -24,65 +25,66 @@ from invoicemill.streaming.live_lake import LiveLake, start_live_lake
 from invoicemill.streaming.runtime import arriving
 
 
-def _open(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str, str]:
+def _open(spark: SparkSession, dataset: Dataset, table: str) -> tuple[DataFrame, str, str]:
     """A table as a stream, with new folders for the output and for the stream's state."""
-    stream = arriving(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+    stream = arriving(spark, table_path(dataset, table), TABLE_SCHEMAS[table])
     folder = work_folder(spark, "stream")
     return stream, f"{folder}/output", f"{folder}/state"
 
 
-def stream_preprocess_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_preprocess_invoices(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The preprocessed layer, typed as the raw rows arrive."""
-    bronze, layer, state = _open(spark, data_dir, BRONZE)
+    bronze, layer, state = _open(spark, dataset, BRONZE)
     intake.start_preprocessing(bronze, layer, state).awaitTermination()
     return spark.read.schema(concat_schemas(INVOICE_SCHEMA, ARRIVAL_SCHEMA)).parquet(layer)
 
 
 def stream_quarantine_rows(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The six row-level quarantine sets, filled as the typed invoices arrive."""
-    invoices, root, state = _open(spark, data_dir, PREPROCESSED)
+    invoices, root, state = _open(spark, dataset, PREPROCESSED)
     intake.start_quarantining(invoices, root, state, run_time).awaitTermination()
     return Quarantine(spark, root).read_columns(INVOICE_SCHEMA).drop("data_date")
 
 
-def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_rows(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The raw rows without their resent copies."""
-    bronze, layer, state = _open(spark, data_dir, BRONZE)
+    bronze, layer, state = _open(spark, dataset, BRONZE)
     intake.start_dropping_resent_rows(bronze, layer, state).awaitTermination()
     return spark.read.schema(RAW_SCHEMA).parquet(layer)
 
 
-def stream_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_by_month(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The gold table of monthly sales, kept current as validated invoices arrive."""
-    invoices, table, state = _open(spark, data_dir, PROCESSED)
+    invoices, table, state = _open(spark, dataset, PROCESSED)
     totals.start_monthly_sales(invoices, table, state).awaitTermination()
     return spark.read.schema(SALES_BY_MONTH.schema).parquet(table)
 
 
-def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_alerts(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Fault counts and alerts for sliding day-long spans of the raw stream."""
-    bronze, table, state = _open(spark, data_dir, BRONZE)
+    bronze, table, state = _open(spark, dataset, BRONZE)
     totals.start_quality_alerts(bronze, table, state).awaitTermination()
     return spark.read.parquet(table)
 
 
 def stream_bronze_to_gold(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """Sales per category of the raw rows that are still valid when the stream has caught up."""
-    bronze, root, state = _open(spark, data_dir, BRONZE)
+    bronze, root, state = _open(spark, dataset, BRONZE)
     lake = LiveLake.under(root)
     start_live_lake(bronze, lake, state, run_time).awaitTermination()
     return spark.read.parquet(lake.category_sales)
 
 
 def stream_upsert_corrections(
-    spark: SparkSession, data_dir: str, run_time: datetime = AS_OF
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The published invoices after the correction log was applied as a stream."""
-    log, root, state = _open(spark, data_dir, CORRECTIONS)
-    table = CorrectedTable(spark, table_path(data_dir, PROCESSED), f"{root}/corrected")
-    start_correcting(log, table, f"{root}/quarantine", state, run_time).awaitTermination()
-    return table.read()
+    log, root, state = _open(spark, dataset, CORRECTIONS)
+    processed, table = table_path(dataset, PROCESSED), f"{root}/corrected"
+    stream = start_correcting(log, processed, table, f"{root}/quarantine", state, run_time)
+    stream.awaitTermination()
+    return CorrectedTable(spark, processed, table).read()

@@ -8,12 +8,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from invoicemill.functions import utc
+from invoicemill.schemas import RAW_SCHEMA
 from invoicemill.sources import files
 from invoicemill.sources.layers import write_layer
 
+FILES_PER_BATCH = 10_000
+# For state that grows with the data, and would not fit the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land at `path`, as a stream. A backlog is taken in bounded batches."""
     if files.is_file(spark, path):
@@ -24,6 +34,18 @@ def arriving(
     return reader.parquet(path)
 
 
+def arriving_exports(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The CSV exports that land in a folder, as a stream of raw rows with their `received_at`.
+
+    A file whose header is not that of the raw columns, in their order, stops the stream.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    exports = reader.csv(folder, header=True, enforceSchema=False)
+    return exports.select("*", F.col("_metadata.file_modification_time").alias("received_at"))
+
+
 def batch_time(run_time: utc.Moment | None) -> Column:
     """The given run time, or else the time of each batch, which stays the same on a replay."""
     return F.current_timestamp() if run_time is None else utc.instant(run_time)

@@ -44,12 +44,12 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
     assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}"
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, dataset: str) -> pa.Table:
     """Run a statement over the tables of a dataset folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, table))
+            path = Path(table_path(dataset, table))
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [str(files)])
         return connection.sql(statement).to_arrow_table()
@@ -61,9 +61,9 @@ def _type_name(kind: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(kind) and kind.tz else str(kind)
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, statement: str, dataset: str) -> None:
     """The same column names, column types and rows as the statement gives."""
-    expected = run_sql(statement, data_dir)
+    expected = run_sql(statement, dataset)
     schema = actual.limit(0).toArrow().schema
     ours, theirs = ([(f.name, _type_name(f.type)) for f in s] for s in (schema, expected.schema))
     assert ours == theirs, f"{ours} != {theirs}"

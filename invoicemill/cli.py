@@ -17,6 +17,7 @@ from invoicemill.maintenance.deliveries import append_delivery, backfill, store_
 from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh_gold
 from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
+from invoicemill.models import scoring
 from invoicemill.plans.aggregate import aggregate
 from invoicemill.plans.configured_rules import check_configured_rules
 from invoicemill.plans.full_run import Lake, resume, run_all
@@ -51,6 +52,10 @@ JOBS = {
     "build-gold": build_refreshable_gold,
     "refresh-gold": refresh_gold,
     "rebalance": rebalance,
+    "score-returns": scoring.score_returns,
+    "estimate-shipping": scoring.estimate_shipping,
+    "predict-categories": scoring.predict_categories,
+    "assign-segments": scoring.assign_segments,
     "stream-preprocess": intake.start_preprocessing,
     "stream-drop-resent": intake.start_dropping_resent_rows,
     "stream-quarantine": intake.start_quarantining,
@@ -137,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--dataset", help="a folder that holds the tables as <table>.parquet")
     _add_pairs(query, "--table", "TABLE=PATH", f"where one lies: {', '.join(TABLE_SCHEMAS)}")
     query.add_argument("--output", help="replace this Parquet folder with the rows")
+    query.add_argument("--folder", help="where a query that learns a model keeps it")
     _add_run_time(query)
     return parser
 
@@ -167,15 +173,15 @@ def _run_query(spark: SparkSession, given: argparse.Namespace) -> None:
     query = all_queries()[given.name]
     tables = {name: table_path(given.dataset, name) for name in TABLE_SCHEMAS if given.dataset}
     tables |= dict(given.table)
-    timing = {}
-    if "run_time" in inspect.signature(query).parameters:
-        timing["run_time"] = given.run_time or datetime.now(UTC)
+    offered = {"run_time": given.run_time or datetime.now(UTC), "folder": given.folder}
+    taken = inspect.signature(query).parameters
+    options = {name: value for name, value in offered.items() if name in taken}
     if not given.output:
-        query(spark, tables, **timing).show()
+        query(spark, tables, **options).show()
         return
     for path in tables.values():
         require_apart(spark, path, given.output)
-    write_layer(query(spark, tables, **timing), given.output)
+    write_layer(query(spark, tables, **options), given.output)
 
 
 def execute(spark: SparkSession, given: argparse.Namespace) -> None:

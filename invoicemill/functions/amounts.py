@@ -12,7 +12,7 @@ RANKING_DECIMALS = 6
 
 def is_finite(amount: ColumnOrName) -> Column:
     """False for NaN, which Spark orders above infinity, and for infinities; null for null."""
-    return F.abs(amount) < math.inf
+    return F.abs(as_column(amount).cast("double")) < math.inf
 
 
 def finite(amount: ColumnOrName) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from invoicemill.operators import corrections
 from invoicemill.operators.rules import fault_rules
 from invoicemill.schemas import CORRECTION_SCHEMA, INVOICE_COLUMNS
-from invoicemill.session import run_concurrently
+from invoicemill.session import run_concurrently, scratch_table
 from invoicemill.sources import files
-from invoicemill.sources.layers import read_layer, write_layer
+from invoicemill.sources.layers import append_layer, read_layer, write_layer
 from invoicemill.sources.quarantine import Quarantine
 
 
@@ -45,7 +45,7 @@ class CorrectedTable:
     def add(self, entries: DataFrame) -> None:
         """Take in entries at the cost of their own size, and merge once enough are waiting."""
         version = self.version()
-        corrections.latest_entries(entries).write.parquet(self._pending(version), mode="append")
+        append_layer(corrections.latest_entries(entries), self._pending(version))
         pending = files.size_in_bytes(self.spark, self._pending(version))
         snapshot = files.size_in_bytes(self.spark, self._snapshot(version))
         if pending > self.max_pending_share * snapshot:
@@ -73,7 +73,7 @@ class CorrectedTable:
             new = waiting if new is None else waiting.unionByName(new)
         if new is None:
             return stored
-        return corrections.merge_entries(stored, corrections.latest_entries(new))
+        return corrections.merge_entries(stored, scratch_table(corrections.latest_entries(new)))
 
 
 def upsert_corrections(

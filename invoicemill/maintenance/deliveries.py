@@ -6,20 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
+from invoicemill.operators.gold import BY_MONTH
 from invoicemill.operators.rules import row_rules
 from invoicemill.operators.validation import repeated_keys, valid_invoices
 from invoicemill.plans.validate import screen
 from invoicemill.schemas import INT, INVOICE_SCHEMA, KEY, concat_schemas, schema_of
 from invoicemill.session import run_concurrently, scratch_table
 from invoicemill.sources import files
-from invoicemill.sources.layers import read_layer, replace_partitions
+from invoicemill.sources.layers import append_layer, read_layer, replace_partitions
 from invoicemill.sources.quarantine import Quarantine
 
 ALREADY_STORED = "already_stored"
-MONTH_FOLDERS = ["year", "month"]
 MONTHLY_SCHEMA = concat_schemas(INVOICE_SCHEMA, schema_of(year=INT, month=INT))
 
 
+def _is_by_month(spark: SparkSession, layer: str) -> bool:
+    return any(name.startswith("year=") for name in files.list_names(spark, layer))
+
+
+def _by_month(invoices: DataFrame) -> DataFrame:
+    """Gather each month into few tasks, and so few files; Spark splits a month that is large."""
+    months = invoices.withColumns(utc.year_and_month("date_of_invoice"))
+    return months.hint("rebalance", *BY_MONTH)
+
+
+def add_invoices(invoices: DataFrame, layer: str) -> None:
+    """Append invoices to a layer, into its month folders if it has them."""
+    if _is_by_month(invoices.sparkSession, layer):
+        append_layer(_by_month(invoices), layer, BY_MONTH)
+    else:
+        append_layer(invoices, layer)
+
+
 def append_delivery(
     spark: SparkSession, delivery: str, processed: str, quarantine: str, run_time: datetime
 ) -> DataFrame:
@@ -41,25 +59,23 @@ def append_delivery(
         spark,
         [
             lambda: sets.replace_set(known, run_time, ALREADY_STORED),
-            lambda: new.write.parquet(processed, mode="append"),
+            lambda: add_invoices(new, processed),
         ],
     )
     return read_layer(spark, processed)
 
 
-def _by_month(invoices: DataFrame) -> DataFrame:
-    """Gather each month into few tasks, and so few files; Spark splits a month that is large."""
-    months = invoices.withColumns(utc.year_and_month("date_of_invoice"))
-    return months.hint("rebalance", *MONTH_FOLDERS)
-
-
 def store_by_month(spark: SparkSession, processed: str, monthly_layer: str) -> None:
     """Copy a layer into folders by UTC year and month. Undated rows get a folder of their own."""
     files.require_apart(spark, processed, monthly_layer)
-    writer = _by_month(read_layer(spark, processed)).write.partitionBy(MONTH_FOLDERS)
+    writer = _by_month(read_layer(spark, processed)).write.partitionBy(*BY_MONTH)
     writer.option("partitionOverwriteMode", "static").parquet(monthly_layer, mode="overwrite")
 
 
+def _year_and_month(months_since_year_zero: int) -> tuple[int, int]:
+    return months_since_year_zero // 12, months_since_year_zero % 12 + 1
+
+
 def backfill(
     spark: SparkSession,
     delivery: str,
@@ -81,11 +97,13 @@ def backfill(
         raise ValueError(f"{monthly_layer} is not stored by month")
     in_range = (F.col("year") * 12 + F.col("month") - 1).between(first, last)
 
-    rows = read_layer(spark, delivery).withColumns(utc.year_and_month("date_of_invoice"))
-    valid = valid_invoices(rows.where(in_range), row_rules(run_time), repeated_keys(rows))
+    rows = read_layer(spark, delivery)
+    start, end = (utc.instant(datetime(*_year_and_month(n), 1)) for n in (first, last + 1))
+    dated_in_range = (F.col("date_of_invoice") >= start) & (F.col("date_of_invoice") < end)
+    valid = valid_invoices(rows.where(dated_in_range), row_rules(run_time), repeated_keys(rows))
     reader = spark.read.schema(MONTHLY_SCHEMA)
     remaining = reader.parquet(monthly_layer).where(~in_range | F.isnull("year"))
     incoming = _by_month(valid.join(remaining, KEY, "left_anti"))
-    months = [(number // 12, number % 12 + 1) for number in range(first, last + 1)]
-    replace_partitions(incoming, monthly_layer, MONTH_FOLDERS, months)
-    return reader.parquet(monthly_layer).drop(*MONTH_FOLDERS)
+    months = map(_year_and_month, range(first, last + 1))
+    replace_partitions(incoming, monthly_layer, BY_MONTH, months)
+    return reader.parquet(monthly_layer).drop(*BY_MONTH)

@@ -11,7 +11,7 @@ from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
 from invoicemill.operators import corrections
 from invoicemill.plans.aggregate import stack_gold_tables
-from invoicemill.session import work_folder
+from invoicemill.session import scratch_table, work_folder
 from invoicemill.sources.datasets import (
     AS_OF,
     CORRECTIONS,
@@ -80,8 +80,8 @@ def invoice_version_history(spark: SparkSession, dataset: Dataset) -> DataFrame:
 def publish_diff(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
     """The invoices that the pending corrections would add, remove or change."""
     entries = corrections.sound_entries(read_table(spark, dataset, CORRECTIONS), run_time)
-    invoices = read_table(spark, dataset, PROCESSED)
-    return corrections.differences(invoices, corrections.latest_entries(entries))
+    latest = scratch_table(corrections.latest_entries(entries))
+    return corrections.differences(read_table(spark, dataset, PROCESSED), latest)
 
 
 def incremental_gold_refresh(

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoicemill.maintenance.deliveries import add_invoices
 from invoicemill.operators.corrections import latest_entries
 from invoicemill.operators.rules import is_faulty
 from invoicemill.operators.skew import salted_join
@@ -53,7 +54,7 @@ def replay_rejected(
         new = rows_judged(RELEASED)
         if files.exists(spark, released):
             new = new.join(spark.read.schema(INVOICE_SCHEMA).parquet(released), KEY, "left_anti")
-        new.write.parquet(released, mode="append")
+        add_invoices(new, released)
 
     def keep_waiting() -> None:
         rows = salted_join(invoices, rows_judged(WAITING).select(KEY), [KEY], "left_semi")

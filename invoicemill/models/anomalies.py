@@ -16,13 +16,13 @@ from invoicemill.operators.running import count_before, with_running
 from invoicemill.operators.skew import HotKeys
 from invoicemill.reports.sales import ROUTE
 from invoicemill.schemas import KEY
-from invoicemill.session import checkpoint, run_concurrently
+from invoicemill.session import run_concurrently, scratch_table
 
 # The columns that make invoices peers, and the aspects that such peers should agree in.
 PEERS = {
+    ROUTE: ("shipping",),
     ("product_sku",): ("price", "discount"),
     ("fkid_customer",): ("units", "spending"),
-    ROUTE: ("shipping",),
 }
 MIN_VARIANCE = 1e-6
 
@@ -49,7 +49,7 @@ def _learn(
         ).alias(f"{name}_peers")
         for name in aspects
     ]
-    groups = checkpoint(invoices.groupBy(*keys).agg(*sums))
+    groups = scratch_table(invoices.groupBy(*keys).agg(*sums))
     spreads = groups.agg(*(_spread(F.col(f"{name}_peers")) for name in aspects)).first()
     surprises = {name: _surprise(name, *spread) for name, spread in zip(aspects, spreads)}
     return HotKeys.find(invoices, keys), groups, surprises
@@ -100,5 +100,6 @@ def anomaly_scores(invoices: DataFrame) -> DataFrame:
         F.when(largest["size"] > 0, largest["aspect"]).alias("main_reason"),
         *(comparable(name).alias(f"{name}_surprise") for name in aspects),
     )
-    ranked = with_running(scored, [], [F.desc("anomaly_score"), KEY], odder=count_before())
+    order = [F.desc("anomaly_score"), KEY]
+    ranked = with_running(scratch_table(scored), [], order, odder=count_before())
     return ranked.select(KEY, (F.col("odder") + 1).alias("anomaly_rank"), *scored.columns[1:])

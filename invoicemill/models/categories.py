@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from invoicemill.functions.groups import commonest
 from invoicemill.functions.text import folded
 from invoicemill.operators.skew import salted_join
+from invoicemill.schemas import DOUBLE, STRING, schema_of
 from invoicemill.session import checkpoint
 
 DESCRIPTION = "product_description"
+MODEL_SCHEMA = schema_of(word=STRING, category=STRING, weight=DOUBLE)
 SMOOTHING = 0.001
 
 

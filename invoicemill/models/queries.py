@@ -46,7 +46,7 @@ def return_risk_model(
     labelled = read_table(spark, dataset, PREPROCESSED).where(F.isnotnull("is_returned"))
     is_later = _dated_from(hold_out_from)
     model = return_risk.train(labelled.where(~is_later))
-    model.save(spark, f"{folder}/model.json")
+    model.save(spark, folder)
     later = labelled.where(is_later & (F.col("date_of_invoice") <= utc.instant(run_time)))
     scored = return_risk.score(later, model)
     report_quality(spark, folder, return_risk.quality(scored))
@@ -64,7 +64,7 @@ def impute_shipping_cost(
     cost = finite("shipping_cost")
     training, others = _split(read_table(spark, dataset, PROCESSED), cost, hold_out_from)
     model = shipping_cost.train(training)
-    model.save(spark, f"{folder}/model.json")
+    model.save(spark, folder)
     estimated = shipping_cost.estimate(others, model)
     report_quality(spark, folder, shipping_cost.quality(estimated, training))
     row_kind = F.when(cost.isNull(), "missing").otherwise("held_out").alias("row_kind")
@@ -97,7 +97,7 @@ def customer_segments(
     folder = folder or work_folder(spark, "segments")
     customers = checkpoint(customer_measures(read_table(spark, dataset, PROCESSED), run_time))
     segmentation = Segmentation.fit(customers)
-    segmentation.save(spark, f"{folder}/model.json")
+    segmentation.save(spark, folder)
     return segmentation.assign(customers)
 
 

@@ -15,12 +15,12 @@ log = logging.getLogger(__name__)
 class SmallModel:
     """For dataclasses of a few numbers, which are stored as JSON that people can read."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.write_json(spark, f"{folder}/model.json", asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**files.read_json(spark, path))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(**files.read_json(spark, f"{folder}/model.json"))
 
 
 def report_quality(spark: SparkSession, folder: str, metrics: Mapping[str, object]) -> None:

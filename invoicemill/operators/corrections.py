@@ -13,6 +13,7 @@ from invoicemill.operators.rules import fault_rules, is_faulty, offenders
 from invoicemill.operators.running import count_before, group_sum, min_before, with_running
 from invoicemill.operators.skew import HotKeys
 from invoicemill.schemas import CORRECTION_SCHEMA, INVOICE_COLUMNS, KEY, TOTAL
+from invoicemill.session import run_concurrently, scratch_table
 
 REFUSED_PREFIX = "correction_"
 
@@ -64,7 +65,9 @@ def merge_entries(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
 def differences(invoices: DataFrame, latest: DataFrame) -> DataFrame:
     """The invoices that `latest` would add, remove or change, and in which columns."""
-    before = invoices.select(KEY, F.struct(*INVOICE_COLUMNS).alias("old"))
+    # Unlike the outer join below, this one can spare the large table a shuffle.
+    corrected = invoices.join(latest, KEY, "left_semi")
+    before = corrected.select(KEY, F.struct(*INVOICE_COLUMNS).alias("old"))
     existed, withdrawn = F.isnotnull("old"), F.col("is_deleted")
     changed = names_where({name: ~F.equal_null(name, f"old.{name}") for name in INVOICE_COLUMNS})
     kind = (
@@ -87,21 +90,39 @@ def differences(invoices: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def version_history(invoices: DataFrame, log: DataFrame) -> DataFrame:
-    """Every state that each invoice has had, numbered from 1, with the span in which it held."""
-    versions = with_running(
-        as_entries(invoices).unionByName(log.distinct()),
-        keys=HotKeys.find(log, [KEY]),
+    """Every state that each invoice has had, numbered from 1, with the span in which it held.
+
+    Only the log is put in order, with the bare keys of its originals to take the first places.
+    The originals themselves, far more, just look up when they were first changed.
+    """
+    first_changes, hot_keys = run_concurrently(
+        log.sparkSession,
+        [
+            lambda: scratch_table(log.groupBy(KEY).agg(F.min("changed_at").alias("valid_to"))),
+            lambda: HotKeys.find(log, [KEY]),
+        ],
+    )
+    originals = as_entries(invoices).join(first_changes, KEY, "left")
+    corrected_keys = invoices.select(KEY).join(first_changes, KEY, "left_semi")
+    entries = with_running(
+        log.distinct().unionByName(corrected_keys, allowMissingColumns=True),
+        hot_keys,
         order=[F.desc_nulls_last("changed_at"), F.desc("change_id")],
         versions=group_sum(F.lit(1)),
         newer_versions=count_before(),
         valid_to=min_before("changed_at"),
-    )
-    return versions.select(
-        (F.col("versions") - F.col("newer_versions")).cast("int").alias("version_no"),
-        "change_id",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        "is_deleted",
-        (F.col("newer_versions") == 0).alias("is_current"),
-        *INVOICE_COLUMNS,
-    )
+    ).where(F.isnotnull("change_id"))
+
+    def numbered(versions: DataFrame, number: Column) -> DataFrame:
+        return versions.select(
+            number.cast("int").alias("version_no"),
+            "change_id",
+            F.col("changed_at").alias("valid_from"),
+            "valid_to",
+            "is_deleted",
+            F.isnull("valid_to").alias("is_current"),
+            *INVOICE_COLUMNS,
+        )
+
+    place = F.col("versions") - F.col("newer_versions")
+    return numbered(originals, F.lit(1)).union(numbered(entries, place))

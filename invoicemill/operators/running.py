@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from invoicemill.functions import ColumnOrName
 from invoicemill.operators.skew import HotKeys
-from invoicemill.session import checkpoint
+from invoicemill.session import checkpoint, shuffle_partitions
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,10 +96,11 @@ def _in_one_window(
 def _in_slices(
     rows: DataFrame, group: Column, order: Sequence[ColumnOrName], columns: Mapping[str, Running]
 ) -> DataFrame:
+    slices = shuffle_partitions(rows.sparkSession)
     # The partition of origin parts rows that tie; the checkpoint pins the sampled boundaries.
     sliced = checkpoint(
         rows.withColumns({"_group": group, "_slice": F.spark_partition_id()})
-        .repartitionByRange("_group", *order, "_slice")
+        .repartitionByRange(slices, "_group", *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
     )
     # One row per slice and group: no more than the shuffle partitions plus `MAX_HOT_KEYS`.
@@ -116,7 +117,8 @@ def _in_slices(
         if not run.whole_group
     }
     return (
-        sliced.join(F.broadcast(carried), ["_group", "_slice"])
+        sliced.repartitionById(slices, "_slice")
+        .join(F.broadcast(carried), ["_group", "_slice"])
         .withColumns(merged)
         .drop("_group", "_slice")
     )

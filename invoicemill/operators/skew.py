@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.operators.frames import join_on
-from invoicemill.session import run_concurrently, scratch_table
+from invoicemill.session import run_concurrently, scratch_table, shuffle_partitions
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_024
@@ -58,7 +58,7 @@ class HotKeys:
         """
         if self.is_hot is None:
             return join_on(rows, facts, self.keys, how)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(rows.sparkSession)
         spread = F.when(self.is_hot, salts).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
         facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))

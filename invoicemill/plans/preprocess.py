@@ -27,7 +27,7 @@ def read_drop(spark: SparkSession, folder: str, refused_report: str) -> DataFram
     """The raw rows of CSV files whose headers may differ, each with its file's path as `file_id`.
 
     A file whose header lacks or repeats a raw column gives no rows; it is listed, with the
-    reason, in a table at `refused_report`.
+    reason, in a table at `refused_report`. A file of zero bytes is passed over.
     """
     require_apart(spark, folder, refused_report)
     lines = read_lines(spark, folder)

@@ -1,11 +1,12 @@
 """Sales by period, category and route."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import finite, finite_sum, sum_or_zero
-from invoicemill.functions.text import names_where
 from invoicemill.operators.quantiles import describe
 from invoicemill.schemas import TOTAL
 
@@ -16,23 +17,34 @@ ROUTE = ("shipment_provider", "warehouse_location", "country", "order_priority")
 def cube(invoices: DataFrame) -> DataFrame:
     """Orders, exact distinct customers and sales for every subset of `CUBE_DIMENSIONS`.
 
-    The invoices are summed per customer and cell first, so only those sums are multiplied by 16.
+    A `cube` with a distinct count would shuffle every customer's cells 16 times over. Here they
+    are brought together once, and multiplied and counted where they then lie. Even the largest
+    customer has fewer cells than the result has rows.
     """
-    per_customer = (
+    customer = "fkid_customer"
+    subsets = [
+        ",".join(subset)
+        for size in range(len(CUBE_DIMENSIONS) + 1)
+        for subset in combinations(CUBE_DIMENSIONS, size)
+    ]
+    in_subset = {
+        name: F.when(F.col("grouped_by").contains(name), F.col(name)) for name in CUBE_DIMENSIONS
+    }
+    return (
         invoices.withColumns(utc.year_and_month("date_of_invoice"))
-        .groupBy(*CUBE_DIMENSIONS, "fkid_customer")
+        .groupBy(customer, *CUBE_DIMENSIONS)
         .agg(F.count("*").alias("orders"), finite_sum(TOTAL).alias("sales"))
-    )
-    grouped_by = names_where({name: F.grouping(name) == 0 for name in CUBE_DIMENSIONS})
-    return (
-        per_customer.cube(*CUBE_DIMENSIONS)
+        .repartition(customer)
+        .withColumn("grouped_by", F.explode(F.lit(subsets)))
+        .withColumns(in_subset)
+        .groupBy(customer, "grouped_by", *CUBE_DIMENSIONS)
+        .agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
+        .groupBy("grouped_by", *CUBE_DIMENSIONS)
         .agg(
-            grouped_by.alias("grouped_by"),
             F.sum("orders").alias("num_orders"),
-            F.count_distinct("fkid_customer").alias("customers"),
+            F.count(customer).alias("customers"),
             F.sum("sales").alias("total_sales"),
         )
-        .select("grouped_by", *CUBE_DIMENSIONS, "num_orders", "customers", "total_sales")
     )
 
 
@@ -47,7 +59,7 @@ def monthly_growth(invoices: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("category").orderBy(F.col("year") * 12 + F.col("month"))
     within_year = Window.partitionBy("category", "year").orderBy("month")
 
-    def ratio(months_back: int):
+    def ratio(months_back: int) -> Column:
         earlier = F.sum("monthly_sales").over(by_month.rangeBetween(-months_back, -months_back))
         return F.try_divide("monthly_sales", earlier)
 

@@ -19,6 +19,8 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
         "spark.sql.session.timeZone": "UTC",
         # Unlike the legacy INT96, this type has statistics, so date filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Lets Spark clear away the checkpoints of an iterating job as it goes.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column costs several calls into the JVM.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -39,6 +41,11 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts into which the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

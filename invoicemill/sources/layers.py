@@ -1,6 +1,7 @@
 """Parquet layers: checked reads, and writes that replace all or some of what is stored."""
 
 import logging
+import secrets
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -50,6 +51,16 @@ def write_layer(rows: DataFrame, path: str, num_files: int | None = None) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_layer(rows: DataFrame, path: str, partition_columns: Sequence[str] = ()) -> None:
+    """Add `rows` to a layer as further files.
+
+    Hadoop commits all finished task output that it finds under a job's attempt number, also that
+    of a killed job. A number of its own keeps this write from adding such rows a second time.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, mode="append", partitionBy=list(partition_columns))
+
+
 def write_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace the partition folders that `rows` falls into, and leave all others alone."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")

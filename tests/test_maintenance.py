@@ -14,7 +14,7 @@ from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh
 from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
 from invoicemill.operators.gold import GOLD_TABLES, SALES_BY_CATEGORY
-from invoicemill.schemas import CORRECTION_SCHEMA, KEY, TOTAL
+from invoicemill.schemas import CORRECTION_SCHEMA, KEY
 from invoicemill.sources.quarantine import Quarantine
 from tests.building import RUN_TIME, at, correction, frame, invoice, store, withdrawal
 from tests.comparing import assert_rows
@@ -45,6 +45,25 @@ def test_a_delivery_is_appended_once_beside_the_old_files(spark, tmp_path, quara
     assert before.items() <= data_files(layer).items()
 
 
+def test_the_leftovers_of_a_killed_append_are_not_added_too(spark, tmp_path, quarantine):
+    layer = tmp_path / "processed"
+    store(layer / "old.parquet", [invoice("1")])
+    store(layer / "_temporary/0/task_202601010000_0001_m_000000/part.parquet", [invoice("2")])
+    delivery = store(tmp_path / "delivery.parquet", [invoice("2")])
+    after = append_delivery(spark, delivery, str(layer), quarantine.root, RUN_TIME)
+    assert_rows(after.select(KEY), [("1",), ("2",)])
+
+
+def test_a_delivery_follows_a_layout_by_month(spark, tmp_path, quarantine):
+    layer = str(tmp_path / "monthly")
+    store_by_month(spark, store(tmp_path / "processed.parquet", [invoice("1")]), layer)
+    rows = [invoice("2", date_of_invoice=at("2025-01-01"))]
+    delivery = store(tmp_path / "delivery.parquet", rows)
+    append_delivery(spark, delivery, layer, quarantine.root, RUN_TIME)
+    months = spark.read.parquet(layer).select(KEY, "year", "month")
+    assert_rows(months, [("1", 2024, 3), ("2", 2025, 1)])
+
+
 def test_a_backfill_touches_only_its_months(spark, tmp_path, foreign_session):
     def sold(key, day, **changes):
         return invoice(key, date_of_invoice=day and at(day), **changes)
@@ -202,6 +221,6 @@ class TestGoldRefresh:
         assert_rows(sales, SALES_BY_CATEGORY.build(frame(spark, self.UNCHANGED + self.WITHDRAWN)))
 
     def test_ledgers_of_an_earlier_layer_are_refused(self, tmp_path, refresh):
-        store(tmp_path / "processed/b.parquet", [invoice("11", **{TOTAL: 1.0})])
+        store(tmp_path / "processed/b.parquet", [invoice("11")])
         with pytest.raises(ValueError, match="build them first"):
             refresh([])

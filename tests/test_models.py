@@ -9,14 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from invoicemill.models import queries, recommendations, return_risk, shipping_cost
-from invoicemill.models.additive import AdditiveModel
+from invoicemill.models import queries, recommendations, scoring
 from invoicemill.models.anomalies import anomaly_scores
 from invoicemill.models.baskets import frequent_sets
-from invoicemill.models.segments import MEASURES, Segmentation
+from invoicemill.models.segments import MEASURES
 from invoicemill.schemas import KEY, TOTAL
-from invoicemill.sources.datasets import PREPROCESSED, PROCESSED, read_table
-from tests.building import at, frame, invoice, store
+from invoicemill.sources.datasets import PREPROCESSED, PROCESSED, read_table, table_path
+from tests.building import RUN_TIME, at, frame, invoice, store
 from tests.comparing import assert_rows, rows_of, run_sql
 
 LATER = "date_of_invoice >= '2025-07-01'"
@@ -26,6 +25,19 @@ def reported(folder) -> dict:
     return json.loads((folder / "quality.json").read_text())
 
 
+def scored_later(spark, job, folder, column: str) -> list:
+    """What the model stored in a folder says of a delivery of rows unlike any that it has seen."""
+    strangers = [
+        {},
+        invoice(category="Unseen", unity_price=math.nan, percentage_discount=9.0),
+        invoice(country="Unseen", product_description="zither", quantity=-(2**31)),
+    ]
+    delivery = store(folder / "delivery.parquet", strangers)
+    answers = job(spark, str(folder), delivery, str(folder / "scored")).select(column)
+    assert answers.count() == len(strangers)
+    return [answer for (answer,) in rows_of(answers)]
+
+
 def altered(spark, dataset, table, path, where, **changes) -> dict[str, str]:
     """A dataset of one table in which some rows have other values."""
     rows = read_table(spark, dataset, table)
@@ -46,10 +58,8 @@ class TestReturnRisk:
         assert area >= 0.62 and abs(scored.return_risk.mean() - returned.mean()) <= 0.03
         assert reported(tmp_path)["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
-        model = AdditiveModel.load(spark, str(tmp_path / "model.json"))
-        strangers = [{}, invoice(category="Unseen", unity_price=math.nan, percentage_discount=9.0)]
-        risks = return_risk.score(frame(spark, strangers), model).select("return_risk")
-        assert all(0 < risk < 1 for (risk,) in rows_of(risks))
+        risks = scored_later(spark, scoring.score_returns, tmp_path, "return_risk")
+        assert all(0 < risk < 1 for risk in risks)
 
     def test_it_ignores_what_gives_a_return_away(self, spark, awkward_dataset, tmp_path):
         changes = {"is_returned": f"is_returned != ({LATER})", "quantity": "-1", TOTAL: "0"}
@@ -77,10 +87,8 @@ class TestShippingCost:
         assert error <= 0.6 * (held_out.shipping_cost - mean).abs().mean()
         assert reported(tmp_path)["mean_absolute_error"] == pytest.approx(error)
 
-        model = AdditiveModel.load(spark, str(tmp_path / "model.json"))
-        strangers = frame(spark, [{}, invoice(country="Unseen", quantity=-(2**31))])
-        costs = shipping_cost.estimate(strangers, model).select("estimated_cost")
-        assert all(0 <= cost < math.inf for (cost,) in rows_of(costs))
+        costs = scored_later(spark, scoring.estimate_shipping, tmp_path, "estimated_cost")
+        assert all(0 <= cost < math.inf for cost in costs)
 
     def test_it_does_not_see_held_out_costs(self, spark, awkward_dataset, tmp_path):
         changes = {"shipping_cost": "shipping_cost * 9", TOTAL: "0"}
@@ -101,6 +109,8 @@ class TestCategories:
         held_out = predicted.dropna().toPandas()
         accuracy = (held_out.known_category == held_out.predicted_category).mean()
         assert accuracy >= 0.8 and reported(tmp_path)["accuracy"] == pytest.approx(accuracy)
+        guesses = scored_later(spark, scoring.predict_categories, tmp_path, "predicted_category")
+        assert set(guesses) <= set(held_out.known_category)
 
     def test_every_description_gets_a_known_category(self, spark, as_if_large, tmp_path):
         def sold(key, description, category, day="2024-01-01"):
@@ -140,8 +150,9 @@ class TestSegments:
         distances = ((points[:, None] - centres) ** 2).sum(2)
         assert (distances.argmin(1) == segments).mean() >= 0.97
         assert distances[np.arange(len(points)), segments].sum() <= 0.4 * (points**2).sum()
-        stored = Segmentation.load(spark, str(tmp_path / "model.json"))
-        assert_rows(stored.assign(segmented.drop("segment")), segmented)
+        layer, output = table_path(large_dataset, PROCESSED), str(tmp_path / "assigned")
+        assigned = scoring.assign_segments(spark, str(tmp_path), layer, output, RUN_TIME)
+        assert_rows(assigned, segmented)
 
     def test_the_measures_of_odd_rows(self, spark, foreign_session, awkward_dataset):
         statement = """

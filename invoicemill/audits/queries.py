@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemill.audits import billing, labels, prices, raw_export, rejections, trends
+from invoicemill.audits import billing, labels, plausibility, prices, raw_export, rejections, trends
 from invoicemill.operators import csv_lines
 from invoicemill.plans.preprocess import quarantine_malformed
 from invoicemill.session import work_folder
@@ -43,6 +43,11 @@ def conversion_loss_report(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return raw_export.conversion_losses(read_table(spark, dataset, BRONZE))
 
 
+def mendable_raw_values(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """The raw values that typing cannot read, and what mending would make of each."""
+    return raw_export.proposed_mends(read_table(spark, dataset, BRONZE))
+
+
 def invoice_number_gaps(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The ranges of invoice numbers that never arrived."""
     return raw_export.number_gaps(read_table(spark, dataset, BRONZE))
@@ -120,3 +125,19 @@ def monthly_mix_drift(spark: SparkSession, dataset: Dataset) -> DataFrame:
 def standardize_labels(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The standard spelling for every spelling of a label."""
     return labels.standard_spellings(read_table(spark, dataset, PROCESSED))
+
+
+def misdated_invoices(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """Validated invoices dated over 30 days away from those with neighbouring numbers."""
+    return plausibility.misdated(read_table(spark, dataset, PROCESSED))
+
+
+def leading_digit_audit(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """How well the first digits of each warehouse's amounts follow Benford's law."""
+    return plausibility.leading_digits(read_table(spark, dataset, PROCESSED))
+
+
+def delivery_drift_check(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """The columns in which the typed invoices, as a delivery, are unlike the validated ones."""
+    delivery = read_table(spark, dataset, PREPROCESSED)
+    return plausibility.delivery_drift(delivery, read_table(spark, dataset, PROCESSED))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import sum_or_zero
 from invoicemill.functions.groups import commonest
+from invoicemill.operators.mending import MENDS, mend
 from invoicemill.operators.preprocess import READERS, typed_value
 from invoicemill.operators.running import max_before, with_running
 from invoicemill.schemas import RAW_COLUMNS
@@ -51,6 +52,18 @@ def conversion_losses(raw: DataFrame) -> DataFrame:
     )
 
 
+def proposed_mends(raw: DataFrame) -> DataFrame:
+    """The `conversion_losses`, each with the readable `mended_value` that it would get, or null."""
+    losses = conversion_losses(raw).withColumns(dict.fromkeys(MENDS, F.col("raw_value")))
+    mended = [
+        F.when((F.col("column_name") == name) & typed_value(name).isNotNull(), F.col(name))
+        for name in MENDS
+    ]
+    return mend(losses).select(
+        "column_name", "raw_value", F.coalesce(*mended).alias("mended_value"), "row_count"
+    )
+
+
 def number_gaps(raw: DataFrame) -> DataFrame:
     """The runs of invoice numbers that are absent between two that occur.
 

@@ -1,9 +1,7 @@
 """The quality rules for typed invoices. A comparison with null breaks no rule."""
 
-import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +52,12 @@ class Rule:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of any number of conditions."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """The disjunction of any number of conditions, by halves so that it never nests deeply."""
+    conditions = list(conditions)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
 
 
 def is_wrong_discount(discount: Column) -> Column:

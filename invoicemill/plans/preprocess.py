@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemill.operators import csv_lines
+from invoicemill.operators import csv_lines, mending
 from invoicemill.operators.preprocess import type_invoices
 from invoicemill.session import checkpoint
 from invoicemill.sources.exports import number_lines, read_export, read_lines
@@ -16,11 +16,19 @@ MALFORMED_LINE = "malformed_line"
 
 
 def preprocess(
-    spark: SparkSession, export: str, preprocessed: str, num_files: int | None = None
+    spark: SparkSession,
+    export: str,
+    preprocessed: str,
+    num_files: int | None = None,
+    mend: bool = False,
 ) -> DataFrame:
-    """Type a CSV export and replace the preprocessed layer with it. Bad text becomes null."""
+    """Type a CSV export and replace the preprocessed layer with it. Bad text becomes null.
+
+    With `mend`, texts such as `12,50` and `3 pcs` are first rewritten so that they can be read.
+    """
     require_apart(spark, export, preprocessed)
-    return write_layer(type_invoices(read_export(spark, export)), preprocessed, num_files)
+    raw = read_export(spark, export)
+    return write_layer(type_invoices(mending.mend(raw) if mend else raw), preprocessed, num_files)
 
 
 def read_drop(spark: SparkSession, folder: str, refused_report: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Fourth job: load the validated invoices and the gold tables into the warehouse."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -13,6 +14,8 @@ from invoicemill.session import run_concurrently
 from invoicemill.sources.layers import read_layer
 from invoicemill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Where the warehouse keeps the invoices (schema and table) and the gold tables (schema).
 INVOICES_TABLE = ("sales", "invoices")
 GOLD_SCHEMA = "insights"
@@ -24,6 +27,7 @@ def load_tables(
     """Replace the rows of tables named by schema and table; of none if one cannot take them."""
     for name, rows in tables.items():
         warehouse.prepare(rows, *name)
+    log.info("loading %s", ", ".join(map(".".join, tables)))
     run_concurrently(
         spark, (partial(warehouse.replace_rows, rows, *name) for name, rows in tables.items())
     )

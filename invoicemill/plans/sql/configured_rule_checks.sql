@@ -10,7 +10,7 @@ WITH numbered AS MATERIALIZED (
 ), cells AS (
     UNPIVOT numbered ON COLUMNS(* EXCLUDE (row_id)) INTO NAME target_column VALUE cell
 ), rules AS (
-    SELECT quality_rules.*, coalesce(
+    SELECT quality_rules.* REPLACE (nullif(min_value, 'NaN') AS min_value), coalesce(
         CASE
             WHEN check_kind = 'not_null' THEN column_type IS NOT NULL
             WHEN check_kind = 'range' THEN column_type IN ('INTEGER', 'FLOAT', 'DOUBLE')

@@ -1,5 +1,7 @@
 """Customers: how they compare with each other, and how long they stay."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,3 +91,25 @@ def retention(invoices: DataFrame) -> DataFrame:
             "revenue",
         )
     )
+
+
+def overdue(
+    invoices: DataFrame, as_of: datetime, min_orders: int = 5, gaps: float = 3.0, min_days: int = 30
+) -> DataFrame:
+    """Regular customers who have been silent for `gaps` times their usual pause between orders."""
+    now = utc.instant(as_of)
+    day = utc.day("date_of_invoice")
+    silence = F.col("silent_days")
+    return (
+        _dated_orders(invoices)
+        .where(F.col("date_of_invoice") <= now)
+        .groupBy(CUSTOMER)
+        .agg(
+            F.count("*").alias("num_orders"),
+            finite_sum(TOTAL).alias("total_revenue"),
+            F.try_divide(F.datediff(F.max(day), F.min(day)), F.count("*") - 1).alias("usual_days"),
+            F.datediff(utc.day(now), F.max(day)).alias("silent_days"),
+        )
+        .where((F.col("num_orders") >= min_orders) & (silence >= min_days))
+        .where(silence > F.col("usual_days") * gaps)
+    )

@@ -1,10 +1,12 @@
 """The sales reports, run on the validated invoices of a dataset."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.reports import customers, products, sales
 from invoicemill.session import work_folder
-from invoicemill.sources.datasets import PROCESSED, Dataset, read_table
+from invoicemill.sources.datasets import AS_OF, PROCESSED, Dataset, read_table
 from invoicemill.sources.layers import write_layer
 
 
@@ -50,6 +52,11 @@ def product_abc_classes(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return products.abc_classes(read_table(spark, dataset, PROCESSED))
 
 
+def price_index_by_category(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """Each category's monthly price level, measured on products sold in consecutive months."""
+    return products.price_index(read_table(spark, dataset, PROCESSED))
+
+
 def sku_alias_groups(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The stock codes of relisted products, grouped through shared descriptions."""
     return products.alias_groups(read_table(spark, dataset, PROCESSED))
@@ -63,3 +70,10 @@ def customer_rfm_scores(spark: SparkSession, dataset: Dataset) -> DataFrame:
 def cohort_retention(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Returning customers and their spending, by the month of their first order."""
     return customers.retention(read_table(spark, dataset, PROCESSED))
+
+
+def overdue_customers(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
+    """Regular customers who have not ordered for three times their usual pause."""
+    return customers.overdue(read_table(spark, dataset, PROCESSED), run_time)

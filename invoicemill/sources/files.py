@@ -65,13 +65,14 @@ def read_json(spark: SparkSession, path: str):
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target whose replacement would destroy or pollute the source."""
-    shorter, longer = sorted((_qualified(spark, source), _qualified(spark, target)), key=len)
+    shorter, longer = sorted((qualified(spark, path) + "/" for path in (source, target)), key=len)
     if longer.startswith(shorter):
         raise ValueError(f"the target {target} overlaps the source {source}")
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString().rstrip("/") + "/"

@@ -57,12 +57,14 @@ def append_layer(rows: DataFrame, path: str, partition_columns: Sequence[str] =
     Hadoop commits all finished task output that it finds under a job's attempt number, also that
     of a killed job. A number of its own keeps this write from adding such rows a second time.
     """
+    log.info("appending to %s", path)
     writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.parquet(path, mode="append", partitionBy=list(partition_columns))
 
 
 def write_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace the partition folders that `rows` falls into, and leave all others alone."""
+    log.info("writing partitions of %s", path)
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.schemas import SchemaError
+from invoicemill.sources.files import qualified
 
 log = logging.getLogger(__name__)
 
@@ -64,19 +65,23 @@ class CatalogWarehouse:
             _lined_up(rows, self.read(schema, table), name).write.insertInto(name, overwrite=True)
         elif self.location:
             # Without a metastore, a new session meets the files of tables that it does not know.
-            rows.write.saveAsTable(name, mode="overwrite", path=f"{self.location}/{schema}/{table}")
+            rows.write.saveAsTable(name, mode="overwrite", path=f"{self._folder(schema)}/{table}")
         else:
             rows.write.saveAsTable(name)
 
     def read(self, schema: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(schema, table))
 
+    def _folder(self, schema: str) -> str:
+        # The catalog would take a relative path to lie in its own warehouse folder.
+        return qualified(self.spark, f"{self.location}/{schema}")
+
     def _create_schema(self, schema: str) -> None:
         statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)"
         arguments = {"name": self.prefix + schema}
         if self.location:
             statement += " LOCATION :location"
-            arguments["location"] = f"{self.location}/{schema}"
+            arguments["location"] = self._folder(schema)
         self.spark.sql(statement, arguments)
 
 

@@ -65,6 +65,23 @@ def test_an_export_is_read_by_header_name_and_replaces_the_layer(spark, tmp_path
     assert_rows(stored, frame(spark, [invoice("1"), invoice("2")]))
 
 
+def test_mending_reads_flawed_values_as_they_were_meant(spark, tmp_path):
+    flaws = {
+        "quantity": "4 Pcs",
+        "invoicedate": "3/9/2024 14:05",
+        "unitprice": "$2.50",
+        "discount": "50%",
+        "shippingcost": '"3,00"',
+        "returnstatus": " not returned",
+        "orderpriority": "LOW ",
+    }
+    export = tmp_path / "export.csv"
+    export.write_text(csv_text([raw_row("1", **flaws), raw_row("2", shippingcost='"3,000"')]))
+    typed = preprocess(spark, str(export), str(tmp_path / "layer"), mend=True)
+    unclear = invoice("2", shipping_cost=None, total_cost_invoice=None)
+    assert_rows(typed, frame(spark, [invoice("1"), unclear]))
+
+
 def test_short_and_long_lines_are_padded_and_cut(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text(csv_text([raw_row("long")]).rstrip() + ",surplus\nshort,B\n")

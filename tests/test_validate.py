@@ -150,6 +150,12 @@ def test_configured_rules_follow_their_table(spark, tmp_path, quarantine):
     assert quarantine.read_set(RUN_TIME, "configured_1").isEmpty()
 
 
+def test_hundreds_of_rules_are_checked_in_one_pass(spark, tmp_path, quarantine):
+    settings = [AT_MOST_100 | {"rule_id": n, "max_value": 897.0 + n} for n in range(300)]
+    counts = _check(spark, tmp_path, quarantine, settings)
+    assert_rows(counts, [(n, True, int(n < 3), 0) for n in range(300)])
+
+
 def test_an_oversized_rule_table_is_refused_not_cut(spark, tmp_path, quarantine, monkeypatch):
     monkeypatch.setattr(configured_rules, "MAX_RULES", 1)
     with pytest.raises(ValueError, match="at most"):

@@ -1,5 +1,8 @@
 WITH amounts AS (
-    SELECT warehouse_location, unity_price::DOUBLE * quantity AS gross, unnest(range(1, 10)) AS digit
+    SELECT
+        warehouse_location,
+        unity_price::DOUBLE * quantity AS gross,
+        unnest(range(1, 10)) AS digit
     FROM processed_invoices
     WHERE gross BETWEEN 1 AND 1e18
 ), digits AS (

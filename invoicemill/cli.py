@@ -93,7 +93,9 @@ def _summary(function: Callable) -> str:
 
 
 def _add_pairs(command: argparse.ArgumentParser, flag: str, form: str, text: str) -> None:
-    command.add_argument(flag, type=assignment, action="append", default=[], metavar=form, help=text)
+    command.add_argument(
+        flag, type=assignment, action="append", default=[], metavar=form, help=text
+    )
 
 
 def _add_run_time(command: argparse.ArgumentParser) -> None:

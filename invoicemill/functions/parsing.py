@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLANKS = r"[\x00-\x20]*"
+_BLANKS = r"[\x00-\x20\x7f]*"
 _WITH_FRACTION = rf"\A{_BLANKS}([+-]?)(?=\.?\d)(\d*)\.\d*{_BLANKS}\z"
 
 _YEAR = r"[+-]?\d+"

@@ -94,7 +94,9 @@ def incremental_gold_refresh(
     return stack_gold_tables(refresh_gold(spark, processed, log, gold, run_time))
 
 
-def quarantine_replay(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
+def quarantine_replay(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
     """What becomes of each rejected invoice once its corrections are applied."""
     lake = work_folder(spark, "lake")
     return replay_rejected(

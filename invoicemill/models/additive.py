@@ -58,8 +58,9 @@ class Cells:
             .agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
             .select(F.array_compact(terms).alias("terms"), "label", "weight")
         )
+        label, weight = F.col("label"), F.col("weight")
         count, total, varies = table.agg(
-            F.sum("weight"), F.sum(F.col("label") * F.col("weight")), F.min("label") < F.max("label")
+            F.sum(weight), F.sum(label * weight), F.min(label) < F.max(label)
         ).first()
         return cls(table, count or 0, total / count if count else 0.0, bool(varies))
 

@@ -94,9 +94,10 @@ def _pick(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
     taste = F.when(F.isnull("shelf"), GENERAL_TASTE).otherwise(F.col("orders"))
 
     # A customer who owns millions of products is walked past them in chunks, by many tasks.
+    starts = F.sequence(F.lit(0), F.col("depth") - 1, F.lit(CHUNK))
     last_place = F.least(F.col("start") + CHUNK, F.col("depth")) - 1
     places = (
-        visits.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(CHUNK))))
+        visits.withColumn("start", F.explode(starts))
         .repartition(CUSTOMER, "start")
         .select(CUSTOMER, "shelf", taste, F.explode(F.sequence("start", last_place)))
         .toDF(CUSTOMER, "shelf", "taste", "place")

@@ -38,7 +38,9 @@ def _new_quarantine(spark: SparkSession) -> Quarantine:
     return Quarantine(spark, work_folder(spark, "quarantine"))
 
 
-def validate_invoices(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
+def validate_invoices(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
     """The processed layer: the typed invoices that pass validation."""
     lake = work_folder(spark, "lake")
     source = table_path(dataset, PREPROCESSED)
@@ -66,12 +68,16 @@ def validate_rerun_same_day(
     return quarantine.set_sizes([day_before, run_time], rules.RULE_NAMES)
 
 
-def _one_set(spark: SparkSession, dataset: Dataset, run_time: datetime, rule_name: str) -> DataFrame:
+def _one_set(
+    spark: SparkSession, dataset: Dataset, run_time: datetime, rule_name: str
+) -> DataFrame:
     invoices = read_table(spark, dataset, PREPROCESSED)
     return quarantine_rule(invoices, _new_quarantine(spark), run_time, rule_name)
 
 
-def null_invoice_rows(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
+def null_invoice_rows(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
     """The quarantine set of rows without an invoice number."""
     return _one_set(spark, dataset, run_time, rules.MISSING_KEY)
 
@@ -104,7 +110,9 @@ def negative_value_rows(
     return _one_set(spark, dataset, run_time, rules.NEGATIVE_VALUE)
 
 
-def future_dated_rows(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
+def future_dated_rows(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
     """The quarantine set of rows dated after the run time."""
     return _one_set(spark, dataset, run_time, rules.FUTURE_DATE)
 

@@ -5,12 +5,15 @@ WITH texts AS (
     SELECT *,
         regexp_extract(
             trim(invoicedate),
-            '^(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T](\d\d?:\d\d?)(:\d\d?(?:\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?)?)?$',
+            '^(\d{4})(?:-(\d\d?)(?:-(\d\d?)'
+                || '(?:[ T](\d\d?:\d\d?)(:\d\d?(?:\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?)?)?$',
             ['year', 'month', 'day', 'time', 'seconds', 'zone']
         ) AS dated,
         [
             regexp_extract(
-                trim(text), '^([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN$|Infinity$))[dDfF]?$', 1
+                trim(text),
+                '^([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN$|Infinity$))[dDfF]?$',
+                1
             )
             FOR text IN [unitprice, quantity, discount, shippingcost]
         ] AS numbers

@@ -31,11 +31,11 @@ RAW_NUMBERS += ["3 pcs", "12,50", "15%", "NaN", "Infinity", "-0", "2147483648",
 RAW_NUMBERS += ["-$9.99", "€1,5", "1,000", " 12.5 % ", "FREE", "none", "9999999999 pcs"]
 RAW_TIMES = [None, "", "2024", "2024-03", "2024-3-9", " 2024-03-09 14:05 ", "2024-03-09T14:05:06Z"]
 RAW_TIMES += ["2024-03-31 23:30:00-05:00", "2024-03-09 14:05+02:00", "2024-03-09 14:05:06.25"]
-RAW_TIMES += ["2024-02-30", "2024-03-09 25:00", "3/9/2024 14:05", "10:30", "2099-01-01", "1969-12-31"]
-RAW_TIMES += ["13/1/2024", "2/29/2024"]
+RAW_TIMES += ["2024-02-30", "2024-03-09 25:00", "3/9/2024 14:05", "10:30", "2099-01-01"]
+RAW_TIMES += ["1969-12-31", "13/1/2024", "2/29/2024"]
 RAW_KEYS = [None, "", "0", "007", " 64 ", "63", "128", "INV-5", "9" * 18, "9" * 19, "-3", "١٢"]
-CSV_FIELDS = ["", '""', '"a,b"', '"a\\"b"', '"a""b"', '"a"b', 'a"b', '"a\\\\"', '"a\\n"', " x ", '"']
-CSV_FIELDS += ['"open', '"open\\', ' "a"', '"a" ', "é😀", '"' + "long, " * 3000 + '"']
+CSV_FIELDS = ["", '""', '"a,b"', '"a\\"b"', '"a""b"', '"a"b', 'a"b', '"a\\\\"', '"a\\n"', " x "]
+CSV_FIELDS += ['"', '"open', '"open\\', ' "a"', '"a" ', "é😀", '"' + "long, " * 3000 + '"']
 
 
 def _sometimes(dice: random.Random, usual: object, odd: list) -> object:

@@ -1,13 +1,14 @@
 """Signs that invoices which pass every rule are nevertheless not what they should be."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoicemill.audits.labels import LABEL_COLUMNS
 from invoicemill.functions import utc
-from invoicemill.functions.amounts import comparable, finite, is_finite
+from invoicemill.functions.amounts import comparable, finite, is_finite, sum_or_zero
 from invoicemill.operators.rules import NON_NEGATIVE_COLUMNS
 from invoicemill.schemas import KEY
 
@@ -72,24 +73,22 @@ def delivery_drift(delivery: DataFrame, published: DataFrame, max_drift: float =
     `drift` is the share of the delivery's rows that would have to change for the mixes to agree.
     Amounts are compared by sign and power of two, so a feed that turns to cents stands out.
     """
-    classes = {name: F.col(name).cast("string") for name in (*LABEL_COLUMNS, "order_priority")}
-    for name in NON_NEGATIVE_COLUMNS:
-        power = F.floor(comparable(F.log2(F.abs(finite(name)))))
-        size = F.concat_ws(" ", F.signum(name).cast("int"), power)
-        classes[name] = F.when(is_finite(name), size).when(F.isnotnull(name), "not finite")
     both = delivery.withColumn("is_new", F.lit(True)).unionByName(
         published.withColumn("is_new", F.lit(False))
     )
+
+    def share(is_new: bool, table: DataFrame) -> Column:
+        rows = sum_or_zero(F.when(F.col("is_new") == is_new, F.col("count")))
+        return F.try_divide(rows, F.lit(table.count()))
+
     new, old = F.col("new_share"), F.col("old_share")
     is_null = F.isnull("value")
+    labels = _counted_values(both, [*LABEL_COLUMNS, "order_priority"], "string")
+    amounts = _counted_values(both, NON_NEGATIVE_COLUMNS, "double")
     return (
-        both.withColumns(classes)
-        .unpivot("is_new", list(classes), "column_name", "value")
+        labels.union(amounts.withColumn("value", _size_class("value")))
         .groupBy("column_name", "value")
-        .agg(
-            F.try_divide(F.count_if("is_new"), F.lit(delivery.count())).alias("new_share"),
-            F.try_divide(F.count_if(~F.col("is_new")), F.lit(published.count())).alias("old_share"),
-        )
+        .agg(share(True, delivery).alias("new_share"), share(False, published).alias("old_share"))
         .groupBy("column_name")
         .agg(
             F.sum(new * is_null.cast("int")).alias("delivery_null_share"),
@@ -99,3 +98,15 @@ def delivery_drift(delivery: DataFrame, published: DataFrame, max_drift: float =
         )
         .withColumn("is_suspect", comparable("drift") > max_drift)
     )
+
+
+def _counted_values(rows: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    values = [F.col(name).cast(kind).alias(name) for name in columns]
+    stacked = rows.unpivot("is_new", values, "column_name", "value")
+    return stacked.groupBy("is_new", "column_name", "value").count()
+
+
+def _size_class(amount: str) -> Column:
+    power = F.floor(comparable(F.log2(F.abs(finite(amount)))))
+    size = F.concat_ws(" ", F.signum(amount).cast("int"), power)
+    return F.when(is_finite(amount), size).when(F.isnotnull(amount), "not finite")

@@ -19,12 +19,16 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """What a written field holds, without enclosing quotes and escapes; null if it is empty."""
+def split_values(line: Column) -> Column:
+    """What the line's fields hold, without enclosing quotes and escapes."""
+    unquoted = F.transform(split_fields(line), _unquoted)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def _unquoted(field: Column) -> Column:
     enclosed = rf'(?s)\A"({_INSIDE_QUOTES})"?\z'
-    unquoted = F.regexp_replace(F.regexp_extract(field, enclosed, 1), r'\\(["\\])', "$1")
-    value = F.when(field.startswith('"') & field.rlike(enclosed), unquoted).otherwise(field)
-    return F.nullif(value, F.lit(""))
+    inside = F.regexp_replace(F.regexp_extract(field, enclosed, 1), r'\\(["\\])', "$1")
+    return F.when(field.startswith('"') & field.rlike(enclosed), inside).otherwise(field)
 
 
 def is_unclosed(field: Column) -> Column:

@@ -8,21 +8,9 @@ from pyspark.sql import functions as F
 _BLANKS = r"[\x00-\x20\x7f]*"
 _WITH_FRACTION = rf"\A{_BLANKS}([+-]?)(?=\.?\d)(\d*)\.\d*{_BLANKS}\z"
 
-_YEAR = r"[+-]?\d+"
-_DATE = rf"{_YEAR}-\d+-\d+"
 _USUAL_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d\z"
-# The shapes of a readable time, each with how it is spelled out in full.
-# Always naming a zone keeps the session's own zone out of the result.
-_TIME_SHAPES = (
-    (rf"({_DATE}[ T]\d+:\d+)", "$1:00Z"),
-    (rf"({_DATE}[ T]\d+:\d+:[\d.]+)", "$1Z"),
-    (rf"({_DATE}[ T]\d+:\d+:.+)", "$1"),
-    (rf"({_DATE}[ T]\d+:\d+)([^\d.].*)", "$1:00$2"),
-    (rf"({_DATE}[ T]\d+)", "$1:00:00Z"),
-    (rf"({_DATE})", "$1 00:00:00Z"),
-    (rf"({_YEAR}-\d+)", "$1-01 00:00:00Z"),
-    (rf"({_YEAR})", "$1-01-01 00:00:00Z"),
-)
+_TEXT_AFTER_TIME = rf"\d[ T]\d+:[\d:.]++(?!{_BLANKS}\z)"
+_TIME_WITHOUT_SECONDS = r"\d[ T]\d+:\d++(?![:.])"
 
 
 def parse_text(raw: Column) -> Column:
@@ -52,12 +40,14 @@ def parse_timestamp(raw: Column) -> Column:
 
     A missing month or day is 1. Slashed and impossible dates and bare times are unreadable.
     """
-    # Nearly all rows have one shape, which is three times as fast to complete without a rewrite.
-    spellings = [F.when(raw.rlike(_USUAL_TIME), F.concat(raw, F.lit(":00Z")))]
-    for shape, in_full in _TIME_SHAPES:
-        pattern = rf"\A{_BLANKS}{shape}{_BLANKS}\z"
-        spellings.append(F.when(raw.rlike(pattern), F.regexp_replace(raw, pattern, in_full)))
-    return F.coalesce(*spellings).try_cast("timestamp_ltz")
+    # Every spelling names a zone, which keeps the session's own out of the result. The first
+    # branch is only a short cut for the shape that nearly all rows have.
+    with_zone = (
+        F.when(raw.rlike(_USUAL_TIME), F.concat(raw, F.lit(":00Z")))
+        .when(raw.rlike(_TEXT_AFTER_TIME), F.regexp_replace(raw, _TIME_WITHOUT_SECONDS, "$0:00"))
+        .otherwise(F.concat(raw.try_cast("timestamp_ntz").cast("string"), F.lit("Z")))
+    )
+    return with_zone.try_cast("timestamp_ltz")
 
 
 def parse_label(raw: Column, meanings: Mapping[str, object]) -> Column:

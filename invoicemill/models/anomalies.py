@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoicemill.functions.amounts import comparable, finite
+from invoicemill.functions import ColumnOrName, as_column
+from invoicemill.functions.amounts import RANKING_DECIMALS, finite
 from invoicemill.operators.running import count_before, with_running
 from invoicemill.operators.skew import HotKeys
 from invoicemill.reports.sales import ROUTE
@@ -75,6 +76,11 @@ def _surprise(aspect: str, mean: float, within: float, between: float) -> Column
     return F.zeroifnull((value - expected) / F.sqrt(within * (1 + 1 / evidence)))
 
 
+def _rounded(value: ColumnOrName) -> Column:
+    """Spark's `round` goes through decimal text, which is too slow for every row."""
+    return F.rint(as_column(value) * 10**RANKING_DECIMALS) / 10**RANKING_DECIMALS
+
+
 def anomaly_scores(invoices: DataFrame) -> DataFrame:
     """Every invoice with its `anomaly_score`, its `anomaly_rank` from 1, and what makes it odd.
 
@@ -96,9 +102,9 @@ def anomaly_scores(invoices: DataFrame) -> DataFrame:
     )
     scored = scored.select(
         KEY,
-        comparable(F.sqrt(sum(F.col(name) ** 2 for name in aspects))).alias("anomaly_score"),
+        _rounded(F.sqrt(sum(F.col(name) ** 2 for name in aspects))).alias("anomaly_score"),
         F.when(largest["size"] > 0, largest["aspect"]).alias("main_reason"),
-        *(comparable(name).alias(f"{name}_surprise") for name in aspects),
+        *(_rounded(name).alias(f"{name}_surprise") for name in aspects),
     )
     order = [F.desc("anomaly_score"), KEY]
     ranked = with_running(scratch_table(scored), [], order, odder=count_before())

@@ -7,7 +7,8 @@ read by its own header, and a file of any size is spread over many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoicemill.functions.csv_fields import field_value, is_unclosed, split_fields
+from invoicemill.functions.csv_fields import is_unclosed, split_fields, split_values
+from invoicemill.functions.parsing import parse_text
 from invoicemill.operators.skew import salted_join
 from invoicemill.schemas import RAW_COLUMNS
 
@@ -40,7 +41,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     repeated = F.filter(
         expected, lambda name: F.size(names) - F.size(F.array_remove(names, name)) > 1
     )
-    header_fields = split_fields(F.coalesce("header.line_text", F.lit("")))
+    header_names = split_values(F.coalesce("header.line_text", F.lit("")))
     return (
         lines.groupBy("file_id")
         .agg(
@@ -52,7 +53,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             "data_lines",
             F.col("header.line_no").alias("header_no"),
             F.col("header.line_text").alias("header_text"),
-            F.transform(header_fields, lambda field: F.lower(field_value(field))).alias("names"),
+            F.transform(header_names, lambda name: F.lower(parse_text(name))).alias("names"),
         )
         .withColumns(
             {
@@ -66,12 +67,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _below_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines with content after each header, with that header's columns and their `fields`."""
-    return (
-        salted_join(lines, headers, ["file_id"])
-        .where(_has_content() & (F.col("line_no") > F.col("header_no")))
-        .withColumn("fields", split_fields(F.col("line_text")))
-    )
+    """The lines with content after each header, with that header's columns."""
+    is_data = _has_content() & (F.col("line_no") > F.col("header_no"))
+    return salted_join(lines, headers, ["file_id"]).where(is_data)
 
 
 def records(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -83,14 +81,12 @@ def records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.lit(list(RAW_COLUMNS)), lambda name: F.array_position("names", name).cast("int")
     )
     layouts = headers.where("accepted").select("file_id", "header_no", positions.alias("positions"))
-    written = _below_header(lines, layouts).select(
-        "file_id",
-        *(
-            F.try_element_at("fields", F.get("positions", index)).alias(name)
-            for index, name in enumerate(RAW_COLUMNS)
-        ),
-    )
-    return written.withColumns({name: field_value(F.col(name)) for name in RAW_COLUMNS})
+    columns = [
+        parse_text(F.try_element_at("values", F.get("positions", index))).alias(name)
+        for index, name in enumerate(RAW_COLUMNS)
+    ]
+    split = _below_header(lines, layouts).withColumn("values", split_values(F.col("line_text")))
+    return split.select("file_id", *columns)
 
 
 def malformed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -107,6 +103,7 @@ def malformed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     return (
         _below_header(lines, widths)
+        .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("field_count", F.size("fields"))
         # A filter on a plain column would be inlined, and split the line once for each test.
         .withColumn("problem", F.explode(F.array(problem)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from invoicemill.functions.groups import disagrees
 from invoicemill.operators.rules import MISSING_KEY, is_faulty
 from invoicemill.operators.skew import salted_join
+from invoicemill.operators.validation import mark_repeated
 from invoicemill.plans.validate import quarantine_rule
 from invoicemill.schemas import KEY, TOTAL
 from invoicemill.session import checkpoint, run_concurrently
@@ -15,12 +16,13 @@ from invoicemill.sources.layers import read_layer
 from invoicemill.sources.quarantine import Quarantine
 
 REFUSED_INVOICE = "refused_invoice"
+FAULTY_LINE = "faulty_line"
 
 
 def judge_invoices(rows: DataFrame, run_time: datetime) -> DataFrame:
     """One row of totals per invoice number, with its `refusal` or null. Copies are one line."""
     refusal = (
-        F.when(F.bool_or(is_faulty(run_time)), "faulty_line")
+        F.when(F.bool_or(is_faulty(run_time)), FAULTY_LINE)
         .when(disagrees("fkid_customer"), "several_customers")
         .when(disagrees("date_of_invoice"), "several_dates")
     )
@@ -45,17 +47,30 @@ def validate_whole_invoices(
     """Total the invoices whose lines are sound and agree in customer and date.
 
     The rows of all other invoices are quarantined with their `refusal`, and so are rows without
-    a number.
+    a number. Most invoices have a single row, and are judged by it without being grouped.
     """
     rows = read_layer(spark, preprocessed)
-    judged = checkpoint(judge_invoices(rows, run_time))
-    refusals = judged.where(F.isnotnull("refusal")).select(KEY, "refusal")
+    marked = mark_repeated(rows).where(F.isnotnull(KEY))
+    single = marked.where(F.isnull("is_repeated")).drop("is_repeated")
+    several = checkpoint(marked.where("is_repeated").drop("is_repeated"))
+    judged = checkpoint(judge_invoices(several, run_time))
+
+    def quarantine_refused() -> None:
+        refusals = judged.where(F.isnotnull("refusal")).select(KEY, "refusal")
+        faulty = single.where(is_faulty(run_time)).withColumn("refusal", F.lit(FAULTY_LINE))
+        refused = salted_join(several, refusals, [KEY]).unionByName(faulty)
+        sets.replace_set(refused, run_time, REFUSED_INVOICE)
+
     sets = Quarantine(spark, quarantine)
     run_concurrently(
-        spark,
-        [
-            lambda: sets.replace_set(salted_join(rows, refusals, [KEY]), run_time, REFUSED_INVOICE),
-            lambda: quarantine_rule(rows, sets, run_time, MISSING_KEY),
-        ],
+        spark, [quarantine_refused, lambda: quarantine_rule(rows, sets, run_time, MISSING_KEY)]
+    )
+    accepted = single.where(~is_faulty(run_time)).select(
+        KEY,
+        "fkid_customer",
+        "date_of_invoice",
+        F.lit(1).alias("line_count"),
+        F.col("quantity").alias("total_quantity"),
+        F.col(TOTAL).alias("invoice_total"),
     )
-    return judged.where(F.isnull("refusal")).drop("refusal")
+    return judged.where(F.isnull("refusal")).drop("refusal").unionByName(accepted)

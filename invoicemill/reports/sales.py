@@ -1,7 +1,5 @@
 """Sales by period, category and route."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,29 +20,32 @@ def cube(invoices: DataFrame) -> DataFrame:
     customer has fewer cells than the result has rows.
     """
     customer = "fkid_customer"
-    subsets = [
-        ",".join(subset)
-        for size in range(len(CUBE_DIMENSIONS) + 1)
-        for subset in combinations(CUBE_DIMENSIONS, size)
+    # Bit n of a subset's number says whether it holds dimension n.
+    subset_names = [
+        ",".join(name for bit, name in enumerate(CUBE_DIMENSIONS) if subset >> bit & 1)
+        for subset in range(2 ** len(CUBE_DIMENSIONS))
     ]
     in_subset = {
-        name: F.when(F.col("grouped_by").contains(name), F.col(name)) for name in CUBE_DIMENSIONS
+        name: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name))
+        for bit, name in enumerate(CUBE_DIMENSIONS)
     }
     return (
         invoices.withColumns(utc.year_and_month("date_of_invoice"))
         .groupBy(customer, *CUBE_DIMENSIONS)
         .agg(F.count("*").alias("orders"), finite_sum(TOTAL).alias("sales"))
         .repartition(customer)
-        .withColumn("grouped_by", F.explode(F.lit(subsets)))
+        .withColumn("subset", F.explode(F.lit(list(range(len(subset_names))))))
         .withColumns(in_subset)
-        .groupBy(customer, "grouped_by", *CUBE_DIMENSIONS)
+        .groupBy(customer, "subset", *CUBE_DIMENSIONS)
         .agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
-        .groupBy("grouped_by", *CUBE_DIMENSIONS)
+        .groupBy("subset", *CUBE_DIMENSIONS)
         .agg(
             F.sum("orders").alias("num_orders"),
             F.count(customer).alias("customers"),
             F.sum("sales").alias("total_sales"),
         )
+        .select(F.get(F.lit(subset_names), "subset").alias("grouped_by"), "*")
+        .drop("subset")
     )
 
 

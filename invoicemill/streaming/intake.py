@@ -1,11 +1,11 @@
 """Streams that append: typing raw rows, dropping resent ones, and quarantining offenders."""
 
-from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from invoicemill.functions.text import digest
@@ -48,12 +48,14 @@ def start_dropping_resent_rows(
     store, so a batch costs what its own rows do however long the history is.
     """
 
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
+    @F.arrow_udf("boolean")
+    def is_first_nearby(digests: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(digests, digests), pa.array(range(len(digests))))
 
     rows = bronze.select(*RAW_COLUMNS, digest(RAW_COLUMNS).alias("digest"))
     # A stream's `dropDuplicates` shuffles every copy, and would send a flood of them to one task.
-    unseen = rows.mapInArrow(without_nearby_copies, rows.schema).dropDuplicates(["digest"])
+    # So each task first keeps one copy per Arrow batch; only the digests go to Python for that.
+    thinned = rows.where(is_first_nearby.asNondeterministic()("digest"))
+    unseen = thinned.dropDuplicates(["digest"])
     with unless_set(bronze.sparkSession, STATE_ON_DISK):
         return writer_for(unseen.drop("digest"), state, every).start(first_seen, format="parquet")

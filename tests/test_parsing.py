@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from invoicemill.functions import parsing
-from invoicemill.functions.csv_fields import field_value, is_unclosed, split_fields
+from invoicemill.functions.csv_fields import is_unclosed, split_fields, split_values
 from tests.comparing import assert_rows
 
 BLANKS = ["", " ", "\t", "\x7f"]
@@ -59,7 +59,7 @@ def read_by_hand(line: str) -> tuple[list[str | None], bool]:
 
 def test_every_short_line_of_commas_quotes_and_backslashes(spark):
     lines = texts(spark, *[["", "a", ",", '"', "\\"]] * 6).distinct()
-    fields = split_fields(F.col("text"))
-    is_open = is_unclosed(F.element_at(fields, -1))
-    read = lines.select("text", F.transform(fields, field_value), is_open)
+    text = F.col("text")
+    is_open = is_unclosed(F.element_at(split_fields(text), -1))
+    read = lines.select(text, F.transform(split_values(text), parsing.parse_text), is_open)
     assert_rows(read, [(row.text, *read_by_hand(row.text)) for row in lines.collect()])

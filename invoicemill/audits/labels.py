@@ -4,15 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoicemill.functions.text import composed
-
-LABEL_COLUMNS = (
-    "category",
-    "country",
-    "payment_method",
-    "slaes_channel",
-    "shipment_provider",
-    "warehouse_location",
-)
+from invoicemill.schemas import LABEL_COLUMNS
 
 
 def standard_spellings(invoices: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame:

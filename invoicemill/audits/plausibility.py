@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from invoicemill.audits.labels import LABEL_COLUMNS
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import comparable, finite, is_finite, sum_or_zero
 from invoicemill.operators.rules import NON_NEGATIVE_COLUMNS
-from invoicemill.schemas import KEY
+from invoicemill.schemas import KEY, LABEL_COLUMNS
 
 NUMBERS_PER_BLOCK = 100
 # Nigrini's limits (2012) on the mean absolute deviation of first digits from Benford's law.

@@ -4,7 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemill.audits import billing, labels, plausibility, prices, raw_export, rejections, trends
+from invoicemill.audits import (
+    billing,
+    hotspots,
+    labels,
+    plausibility,
+    prices,
+    raw_export,
+    rejections,
+    trends,
+)
 from invoicemill.operators import csv_lines
 from invoicemill.plans.preprocess import quarantine_malformed
 from invoicemill.session import work_folder
@@ -79,6 +88,11 @@ def rule_scorecard_by_month(
     return rejections.rule_scorecard(read_table(spark, dataset, PREPROCESSED), run_time)
 
 
+def fault_hotspots(spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF) -> DataFrame:
+    """The days, warehouses, channels and payment methods in which each rule fires the most."""
+    return hotspots.fault_hotspots(read_table(spark, dataset, PREPROCESSED), run_time)
+
+
 def return_rate_lost_in_validation(
     spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
@@ -104,7 +118,8 @@ def match_returns_to_sales(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 def price_outliers_by_product(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Validated invoices priced far from their product's usual price."""
-    return prices.price_outliers(read_table(spark, dataset, PROCESSED))
+    invoices = read_table(spark, dataset, PROCESSED)
+    return prices.PriceRanges.learn(invoices).outliers(invoices)
 
 
 def clipped_price_baseline(spark: SparkSession, dataset: Dataset) -> DataFrame:

@@ -17,13 +17,17 @@ from invoicemill.maintenance.deliveries import append_delivery, backfill, store_
 from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh_gold
 from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
+from invoicemill.maintenance.retention import forget_lapsed
 from invoicemill.models import scoring
 from invoicemill.plans.aggregate import aggregate
 from invoicemill.plans.configured_rules import check_configured_rules
 from invoicemill.plans.full_run import Lake, resume, run_all
 from invoicemill.plans.preprocess import inspect_drop, preprocess, preprocess_drop
 from invoicemill.plans.publish import publish
+from invoicemill.plans.star_schema import build_star
+from invoicemill.plans.suggested_rules import suggest_rules
 from invoicemill.plans.validate import validate
+from invoicemill.plans.verify import verify_published
 from invoicemill.session import build_session
 from invoicemill.sources.datasets import TABLE_SCHEMAS, table_path
 from invoicemill.sources.files import require_apart
@@ -32,6 +36,7 @@ from invoicemill.sources.warehouse import CatalogWarehouse, ConnectorWarehouse,
 from invoicemill.streaming import intake, totals
 from invoicemill.streaming.corrections import start_correcting
 from invoicemill.streaming.live_lake import LiveLake, start_live_lake
+from invoicemill.streaming.prices import start_price_alerts
 from invoicemill.streaming.runtime import arriving, arriving_exports
 
 JOBS = {
@@ -41,8 +46,11 @@ JOBS = {
     "publish": publish,
     "run": run_all,
     "resume": resume,
+    "verify": verify_published,
+    "build-star": build_star,
     "preprocess-drop": preprocess_drop,
     "inspect-drop": inspect_drop,
+    "suggest-rules": suggest_rules,
     "check-rules": check_configured_rules,
     "append": append_delivery,
     "store-by-month": store_by_month,
@@ -52,6 +60,7 @@ JOBS = {
     "build-gold": build_refreshable_gold,
     "refresh-gold": refresh_gold,
     "rebalance": rebalance,
+    "forget-lapsed": forget_lapsed,
     "score-returns": scoring.score_returns,
     "estimate-shipping": scoring.estimate_shipping,
     "predict-categories": scoring.predict_categories,
@@ -61,6 +70,7 @@ JOBS = {
     "stream-quarantine": intake.start_quarantining,
     "stream-monthly-sales": totals.start_monthly_sales,
     "stream-alerts": totals.start_quality_alerts,
+    "stream-prices": start_price_alerts,
     "stream-lake": start_live_lake,
     "stream-correct": start_correcting,
 }
@@ -85,7 +95,14 @@ def assignment(text: str) -> tuple[str, str]:
 
 
 # How the text of an argument is read, by the type of its parameter.
-READERS = {int: int, int | None: int, date: month, Lake: Lake.under, LiveLake: LiveLake.under}
+READERS = {
+    int: int,
+    int | None: int,
+    float: float,
+    date: month,
+    Lake: Lake.under,
+    LiveLake: LiveLake.under,
+}
 
 
 def _summary(function: Callable) -> str:

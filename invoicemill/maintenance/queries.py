@@ -9,6 +9,8 @@ from invoicemill.maintenance.deliveries import append_delivery, backfill, store_
 from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh_gold
 from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
+from invoicemill.maintenance.restatements import restated_sales
+from invoicemill.maintenance.retention import forget_lapsed
 from invoicemill.operators import corrections
 from invoicemill.plans.aggregate import stack_gold_tables
 from invoicemill.session import scratch_table, work_folder
@@ -107,3 +109,19 @@ def quarantine_replay(
         quarantine=f"{lake}/quarantine",
         run_time=run_time,
     )
+
+
+def sales_restated_by_day(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
+    """Each month's orders and sales as first reported, and after each day of corrections."""
+    log = read_table(spark, dataset, CORRECTIONS)
+    return restated_sales(read_table(spark, dataset, PROCESSED), log, run_time)
+
+
+def forget_lapsed_customers(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
+    """The processed layer without the numbers of customers who have not ordered for two years."""
+    source = table_path(dataset, PROCESSED)
+    return forget_lapsed(spark, source, work_folder(spark, "processed"), run_time)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.operators.skew import salted_join
-from invoicemill.schemas import KEY
+from invoicemill.schemas import KEY, PRODUCT
 from invoicemill.session import checkpoint
 
 BASKET = [KEY, "date_of_invoice"]
-PRODUCT = "product_sku"
 
 
 def frequent_sets(

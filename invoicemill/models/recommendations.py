@@ -17,9 +17,9 @@ from invoicemill.functions.groups import commonest
 from invoicemill.functions.text import folded
 from invoicemill.operators.running import count_before, group_sum, with_running
 from invoicemill.operators.skew import HotKeys, salted_join
+from invoicemill.schemas import CUSTOMER, PRODUCT
 from invoicemill.session import checkpoint
 
-CUSTOMER, PRODUCT = "fkid_customer", "product_sku"
 HALF_LIFE_DAYS = 180
 # How many of a customer's own orders the taste of all customers is worth.
 GENERAL_TASTE = 2

@@ -12,11 +12,16 @@ from invoicemill.plans.preprocess import preprocess
 from invoicemill.plans.publish import publish
 from invoicemill.plans.validate import validate
 from invoicemill.sources import files
+from invoicemill.sources.layers import read_layer
 from invoicemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class TooManyRejectedError(RuntimeError):
+    """Validation removed so much of an export that the rest should not be published."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """Where a run keeps its layers, and the file that records how far it came."""
@@ -40,29 +45,47 @@ class Lake:
 
 
 def run_all(
-    spark: SparkSession, export: str, lake: Lake, warehouse: Warehouse, run_time: datetime
+    spark: SparkSession,
+    export: str,
+    lake: Lake,
+    warehouse: Warehouse,
+    run_time: datetime,
+    max_rejected_share: float = 1.0,
 ) -> None:
-    """Preprocess, validate, aggregate and publish an export."""
+    """Preprocess, validate, aggregate and publish an export.
+
+    If validation removes more than `max_rejected_share` of the rows, the run stops there, and the
+    gold tables and the warehouse stay as they were.
+    """
     progress = {"export": export, "run_time": utc.aware(run_time).isoformat(), "finished": []}
-    files.write_json(spark, lake.progress, progress)
+    files.write_json(spark, lake.progress, progress | {"max_rejected_share": max_rejected_share})
     resume(spark, lake, warehouse)
 
 
-def resume(spark: SparkSession, lake: Lake, warehouse: Warehouse) -> None:
+def resume(
+    spark: SparkSession, lake: Lake, warehouse: Warehouse, accept_rejections: bool = False
+) -> None:
     """Finish the lake's last run from the stage at which it stopped, under its own run time.
 
-    Every stage replaces its outputs, so the leftovers of a stopped stage do no harm.
+    Every stage replaces its outputs, so the leftovers of a stopped stage do no harm. With
+    `accept_rejections`, the run goes on however many rows validation has removed.
     """
     if not files.exists(spark, lake.progress):
         raise FileNotFoundError(f"no run is recorded at {lake.progress}")
     progress = files.read_json(spark, lake.progress)
     run_time = datetime.fromisoformat(progress["run_time"])
+
+    def aggregate_unless_too_few() -> None:
+        if not accept_rejections:
+            _check_rejected_share(spark, lake, progress["max_rejected_share"])
+        aggregate(spark, lake.processed, lake.gold)
+
     stages = {
         "preprocess": lambda: preprocess(spark, progress["export"], lake.preprocessed),
         "validate": lambda: validate(
             spark, lake.preprocessed, lake.processed, lake.quarantine, run_time
         ),
-        "aggregate": lambda: aggregate(spark, lake.processed, lake.gold),
+        "aggregate": aggregate_unless_too_few,
         "publish": lambda: publish(spark, lake.processed, lake.gold, warehouse),
     }
     for name, stage in stages.items():
@@ -71,3 +94,13 @@ def resume(spark: SparkSession, lake: Lake, warehouse: Warehouse) -> None:
             stage()
             progress["finished"].append(name)
             files.write_json(spark, lake.progress, progress)
+
+
+def _check_rejected_share(spark: SparkSession, lake: Lake, limit: float) -> None:
+    if limit >= 1:
+        return
+    typed, valid = (read_layer(spark, path).count() for path in (lake.preprocessed, lake.processed))
+    if typed - valid > limit * typed:
+        raise TooManyRejectedError(
+            f"{typed - valid} of {typed} rows were rejected; see the sets in {lake.quarantine}"
+        )

@@ -33,17 +33,23 @@ def load_tables(
     )
 
 
+def read_sources(
+    spark: SparkSession, processed: str, gold: str
+) -> dict[tuple[str, str], DataFrame]:
+    """What the lake holds for each of the six warehouse tables, by schema and table."""
+    readers = {INVOICES_TABLE: partial(read_layer, spark, processed)}
+    for table in GOLD_TABLES:
+        path = f"{gold}/{table.name}"
+        readers[GOLD_SCHEMA, table.name] = partial(read_layer, spark, path, table.schema)
+    return dict(zip(readers, run_concurrently(spark, readers.values())))
+
+
 def publish(spark: SparkSession, processed: str, gold: str, warehouse: Warehouse) -> None:
     """Replace the rows of the six warehouse tables from the processed layer and the gold tables.
 
     Nothing is loaded unless all six sources are finished and have their declared columns.
     """
-    readers = {INVOICES_TABLE: partial(read_layer, spark, processed)}
-    for table in GOLD_TABLES:
-        path = f"{gold}/{table.name}"
-        readers[GOLD_SCHEMA, table.name] = partial(read_layer, spark, path, table.schema)
-    sources = run_concurrently(spark, readers.values())
-    load_tables(spark, dict(zip(readers, sources)), warehouse)
+    load_tables(spark, read_sources(spark, processed, gold), warehouse)
 
 
 def published_gold_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

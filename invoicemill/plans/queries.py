@@ -10,7 +10,10 @@ from invoicemill.operators.validation import invalid_keys
 from invoicemill.plans.aggregate import aggregate, stack_gold_tables
 from invoicemill.plans.configured_rules import check_configured_rules
 from invoicemill.plans.publish import control_totals, publish
+from invoicemill.plans.star_schema import build_star
+from invoicemill.plans.suggested_rules import suggest_rules
 from invoicemill.plans.validate import quarantine_offenders, quarantine_rule, validate
+from invoicemill.plans.verify import compare_published
 from invoicemill.plans.whole_invoices import validate_whole_invoices
 from invoicemill.schemas import INVALID_KEY, KEY
 from invoicemill.session import work_folder
@@ -147,6 +150,11 @@ def configured_rule_checks(
     )
 
 
+def suggested_quality_rules(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """A draft of the users' rule table, learned from the validated invoices."""
+    return suggest_rules(spark, table_path(dataset, PROCESSED), work_folder(spark, "rules"))
+
+
 def validate_multi_line_invoices(
     spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
 ) -> DataFrame:
@@ -191,10 +199,25 @@ def aggregate_gold_tables(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return stack_gold_tables(tables)
 
 
-def publish_warehouse_tables(spark: SparkSession, dataset: Dataset) -> DataFrame:
-    """Row counts and control totals of the invoices and gold tables once they are published."""
+def _published(spark: SparkSession, dataset: Dataset) -> tuple[str, str, CatalogWarehouse]:
     processed, gold_root = table_path(dataset, PROCESSED), work_folder(spark, "gold")
     warehouse = trial_warehouse(spark)
     aggregate(spark, processed, gold_root)
     publish(spark, processed, gold_root, warehouse)
+    return processed, gold_root, warehouse
+
+
+def publish_warehouse_tables(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """Row counts and control totals of the invoices and gold tables once they are published."""
+    _, _, warehouse = _published(spark, dataset)
     return control_totals(warehouse)
+
+
+def verify_published_tables(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """Whether each table, once it is published, holds exactly the rows of its source."""
+    return compare_published(spark, *_published(spark, dataset))
+
+
+def sales_fact_table(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """The stored fact table of a star schema over the validated invoices."""
+    return build_star(spark, table_path(dataset, PROCESSED), work_folder(spark, "star"))

@@ -1,18 +1,17 @@
 """Customers: how they compare with each other, and how long they stay."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
-from invoicemill.functions.amounts import comparable, finite_sum
+from invoicemill.functions.amounts import comparable, finite_sum, sum_or_zero
 from invoicemill.operators.running import group_sum, sum_before, with_running
-from invoicemill.schemas import TOTAL
+from invoicemill.schemas import CUSTOMER, TOTAL
 from invoicemill.session import checkpoint
 
-CUSTOMER = "fkid_customer"
-
 
 def _dated_orders(invoices: DataFrame) -> DataFrame:
     return invoices.where(F.isnotnull(CUSTOMER) & F.isnotnull("date_of_invoice"))
@@ -113,3 +112,32 @@ def overdue(
         .where((F.col("num_orders") >= min_orders) & (silence >= min_days))
         .where(silence > F.col("usual_days") * gaps)
     )
+
+
+def active_customers(
+    invoices: DataFrame, as_of: datetime, spans: Sequence[int] = (1, 7, 30)
+) -> DataFrame:
+    """For each day up to `as_of`: exactly how many customers ordered in the last `spans` of days.
+
+    On any day a customer counts once, by their latest order. So an order day stands for the days
+    until the customer's next, and those are spelled out only after the customers are counted.
+    """
+    longest, order_day, age = max(spans), F.col("order_day"), F.col("age")
+    next_order_day = F.lead(order_day).over(Window.partitionBy(CUSTOMER).orderBy(order_day))
+    return (
+        _dated_orders(invoices)
+        .select(CUSTOMER, utc.day("date_of_invoice").alias("order_day"))
+        .distinct()
+        .withColumn("days", F.least(F.datediff(next_order_day, order_day), F.lit(longest)))
+        .groupBy(order_day, "days")
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        .groupBy(F.date_add(order_day, age).alias("report_day"))
+        .agg(
+            *(
+                sum_or_zero(F.when(age < span, F.col("count"))).alias(f"active_{span}_days")
+                for span in spans
+            )
+        )
+        .where(F.col("report_day") <= utc.day(utc.instant(as_of)))
+    )

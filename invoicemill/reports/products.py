@@ -10,11 +10,9 @@ from invoicemill.functions.text import folded
 from invoicemill.operators.components import connected_components
 from invoicemill.operators.running import count_before, group_sum, sum_before, with_running
 from invoicemill.operators.skew import salted_join
-from invoicemill.schemas import KEY, TOTAL
+from invoicemill.schemas import KEY, PRODUCT, TOTAL
 from invoicemill.session import checkpoint
 
-PRODUCT = "product_sku"
-
 
 def _with_product(invoices: DataFrame) -> DataFrame:
     return invoices.where(F.isnotnull(PRODUCT))

@@ -21,6 +21,11 @@ def monthly_sales_growth(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return sales.monthly_growth(read_table(spark, dataset, PROCESSED))
 
 
+def sales_bridge_by_category(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """Each category's yearly change in sales, split into volume, price, new and lost products."""
+    return sales.sales_bridge(read_table(spark, dataset, PROCESSED))
+
+
 def net_sales_restatement(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Monthly sales with the discount subtracted, beside the stored totals."""
     return sales.net_sales(read_table(spark, dataset, PROCESSED))
@@ -77,3 +82,10 @@ def overdue_customers(
 ) -> DataFrame:
     """Regular customers who have not ordered for three times their usual pause."""
     return customers.overdue(read_table(spark, dataset, PROCESSED), run_time)
+
+
+def rolling_active_customers(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
+    """For each day, the exact numbers of customers of the last 1, 7 and 30 days."""
+    return customers.active_customers(read_table(spark, dataset, PROCESSED), run_time)

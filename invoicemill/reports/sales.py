@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import finite, finite_sum, sum_or_zero
 from invoicemill.operators.quantiles import describe
-from invoicemill.schemas import TOTAL
+from invoicemill.schemas import CUSTOMER, PRODUCT, TOTAL
 
 CUBE_DIMENSIONS = ("year", "category", "country", "slaes_channel")
 ROUTE = ("shipment_provider", "warehouse_location", "country", "order_priority")
@@ -19,7 +19,6 @@ def cube(invoices: DataFrame) -> DataFrame:
     are brought together once, and multiplied and counted where they then lie. Even the largest
     customer has fewer cells than the result has rows.
     """
-    customer = "fkid_customer"
     # Bit n of a subset's number says whether it holds dimension n.
     subset_names = [
         ",".join(name for bit, name in enumerate(CUBE_DIMENSIONS) if subset >> bit & 1)
@@ -31,17 +30,17 @@ def cube(invoices: DataFrame) -> DataFrame:
     }
     return (
         invoices.withColumns(utc.year_and_month("date_of_invoice"))
-        .groupBy(customer, *CUBE_DIMENSIONS)
+        .groupBy(CUSTOMER, *CUBE_DIMENSIONS)
         .agg(F.count("*").alias("orders"), finite_sum(TOTAL).alias("sales"))
-        .repartition(customer)
+        .repartition(CUSTOMER)
         .withColumn("subset", F.explode(F.lit(list(range(len(subset_names))))))
         .withColumns(in_subset)
-        .groupBy(customer, "subset", *CUBE_DIMENSIONS)
+        .groupBy(CUSTOMER, "subset", *CUBE_DIMENSIONS)
         .agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
         .groupBy("subset", *CUBE_DIMENSIONS)
         .agg(
             F.sum("orders").alias("num_orders"),
-            F.count(customer).alias("customers"),
+            F.count(CUSTOMER).alias("customers"),
             F.sum("sales").alias("total_sales"),
         )
         .select(F.get(F.lit(subset_names), "subset").alias("grouped_by"), "*")
@@ -73,6 +72,45 @@ def monthly_growth(invoices: DataFrame) -> DataFrame:
     )
 
 
+def sales_bridge(invoices: DataFrame) -> DataFrame:
+    """Why each category's gross sales differ from those of the year before.
+
+    The four effects add up to the difference. Of a product sold in both years, the change in
+    units at the old mean price is `volume_effect`, and the rest is `price_effect`.
+    """
+    price = finite("unity_price")
+    is_sale = F.isnotnull(PRODUCT) & F.isnotnull("date_of_invoice") & (F.col("quantity") > 0)
+    # A year's figures stand once in their own row, and once in that of the year after.
+    pairs = (
+        invoices.where(is_sale & price.isNotNull())
+        .groupBy("category", PRODUCT, F.year(utc.day("date_of_invoice")).alias("year"))
+        .agg(F.sum("quantity").alias("units"), F.sum(price * F.col("quantity")).alias("sales"))
+        .withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy("category", PRODUCT, (F.col("year") + F.col("lag")).alias("year"))
+        .agg(
+            *(
+                F.sum(F.when(F.col("lag") == lag, F.col(measure))).alias(f"{measure}_{period}")
+                for lag, period in enumerate(("now", "before"))
+                for measure in ("units", "sales")
+            )
+        )
+    )
+    now, before = F.col("sales_now"), F.col("sales_before")
+    at_old_price = F.col("units_now") * (before / F.col("units_before"))
+    return (
+        pairs.groupBy("category", "year")
+        .agg(
+            F.sum(before).alias("sales_before"),
+            sum_or_zero(at_old_price - before).alias("volume_effect"),
+            sum_or_zero(now - at_old_price).alias("price_effect"),
+            sum_or_zero(F.when(before.isNull(), now)).alias("new_products_effect"),
+            sum_or_zero(F.when(now.isNull(), -before)).alias("lost_products_effect"),
+            F.sum(now).alias("sales_now"),
+        )
+        .where(before.isNotNull() & now.isNotNull())
+    )
+
+
 def net_sales(invoices: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Monthly sales per category with the discount subtracted, beside the stored totals.
 

@@ -73,7 +73,18 @@ INVOICE_SCHEMA = schema_of(
 )
 INVOICE_COLUMNS = tuple(INVOICE_SCHEMA.names)
 KEY = "pkid_invoice"
+CUSTOMER = "fkid_customer"
+PRODUCT = "product_sku"
 TOTAL = "total_cost_invoice"
+# The text columns that hold one of a few labels, unless it is misspelled.
+LABEL_COLUMNS = (
+    "category",
+    "country",
+    "payment_method",
+    "slaes_channel",
+    "shipment_provider",
+    "warehouse_location",
+)
 
 # The one column of a list of rejected invoice numbers.
 INVALID_KEY = "pkid_invoice_unvalid"

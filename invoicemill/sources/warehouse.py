@@ -14,6 +14,9 @@ from invoicemill.sources.files import qualified
 
 log = logging.getLogger(__name__)
 
+# Keep the table on a reload, and spare the database a connection from every core of the cluster.
+JDBC_LOAD_DEFAULTS = {"truncate": "true", "numPartitions": "64", "batchsize": "10000"}
+
 
 class Warehouse(Protocol):
     """Tables named by schema and table."""
@@ -89,8 +92,9 @@ class CatalogWarehouse:
 class ConnectorWarehouse:
     """Tables behind JDBC, or behind any Spark connector that names its target in `dbtable`.
 
-    `options` holds the connection settings. JDBC is told to truncate instead of dropping the
-    table; for another connector, add its own switch for that. The schemas must exist.
+    `options` holds the connection settings, and may override `JDBC_LOAD_DEFAULTS`. Another
+    connector needs its own switch to truncate a table instead of dropping it. The schemas must
+    exist.
     """
 
     spark: SparkSession
@@ -102,8 +106,8 @@ class ConnectorWarehouse:
         self._fitted(rows, schema, table)
 
     def replace_rows(self, rows: DataFrame, schema: str, table: str) -> None:
-        keep_table = {"truncate": "true"} if self.connector == "jdbc" else {}
-        options = keep_table | self._options(schema, table)
+        defaults = JDBC_LOAD_DEFAULTS if self.connector == "jdbc" else {}
+        options = defaults | self._options(schema, table)
         writer = self._fitted(rows, schema, table).write
         writer.format(self.connector).options(**options).save(mode="overwrite")
 

@@ -22,6 +22,7 @@ from invoicemill.sources.quarantine import Quarantine
 from invoicemill.streaming import intake, totals
 from invoicemill.streaming.corrections import start_correcting
 from invoicemill.streaming.live_lake import LiveLake, start_live_lake
+from invoicemill.streaming.prices import start_price_alerts
 from invoicemill.streaming.runtime import arriving
 
 
@@ -88,3 +89,10 @@ def stream_upsert_corrections(
     stream = start_correcting(log, processed, table, f"{root}/quarantine", state, run_time)
     stream.awaitTermination()
     return CorrectedTable(spark, processed, table).read()
+
+
+def stream_price_alerts(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """Arriving typed invoices that are priced far from what the validated ones paid."""
+    invoices, alerts, state = _open(spark, dataset, PREPROCESSED)
+    start_price_alerts(invoices, table_path(dataset, PROCESSED), alerts, state).awaitTermination()
+    return spark.read.parquet(alerts)

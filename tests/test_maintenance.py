@@ -13,6 +13,8 @@ from invoicemill.maintenance.deliveries import append_delivery, backfill, store_
 from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh_gold
 from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
+from invoicemill.maintenance.restatements import restated_sales
+from invoicemill.maintenance.retention import FORGOTTEN, forget_lapsed
 from invoicemill.operators.gold import GOLD_TABLES, SALES_BY_CATEGORY
 from invoicemill.schemas import CORRECTION_SCHEMA, KEY
 from invoicemill.sources.quarantine import Quarantine
@@ -224,3 +226,37 @@ class TestGoldRefresh:
         store(tmp_path / "processed/b.parquet", [invoice("11")])
         with pytest.raises(ValueError, match="build them first"):
             refresh([])
+
+
+def test_a_moved_invoice_restates_both_its_months(spark):
+    log = [
+        correction(1, "1", day=2, total_cost_invoice=99.0),
+        correction(2, "1", day=2, date_of_invoice=at("2024-04-01"), total_cost_invoice=5.0),
+        correction(3, "2", day=3, quantity=-1),
+        withdrawal(4, "1", day=4),
+    ]
+    invoices = frame(spark, [invoice("1"), invoice("2")])
+    assert_rows(
+        restated_sales(invoices, frame(spark, log, CORRECTION_SCHEMA), RUN_TIME),
+        [
+            (2024, 3, None, 2, 16.0, 2, 16.0),
+            (2024, 3, date(2026, 1, 2), -1, -8.0, 1, 8.0),
+            (2024, 4, date(2026, 1, 2), 1, 5.0, 1, 5.0),
+            (2024, 4, date(2026, 1, 4), -1, -5.0, 0, 0.0),
+        ],
+    )
+
+
+def test_only_customers_who_have_lapsed_are_forgotten(spark, tmp_path):
+    orders = [
+        ("gone", at("2020-01-01"), FORGOTTEN),
+        ("gone", None, FORGOTTEN),
+        ("back", at("2020-01-01"), "back"),
+        ("back", at("2025-01-01"), "back"),
+        ("undated", None, "undated"),
+        (None, at("2020-01-01"), None),
+    ]
+    before = [invoice(fkid_customer=who, date_of_invoice=when) for who, when, _ in orders]
+    after = [invoice(fkid_customer=who, date_of_invoice=when) for _, when, who in orders]
+    layer = store(tmp_path / "layer.parquet", before)
+    assert_rows(forget_lapsed(spark, layer, str(tmp_path / "kept"), RUN_TIME), frame(spark, after))

@@ -5,6 +5,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -16,9 +17,11 @@ from pyspark.sql.types import StructType
 from invoicemill.operators.gold import GOLD_TABLES
 from invoicemill.plans import validate as validate_module
 from invoicemill.plans.aggregate import aggregate
-from invoicemill.plans.full_run import Lake, resume, run_all
+from invoicemill.plans.full_run import Lake, TooManyRejectedError, resume, run_all
 from invoicemill.plans.publish import INVOICES_TABLE, control_totals, load_tables, publish
 from invoicemill.plans.queries import trial_warehouse
+from invoicemill.plans.star_schema import DIMENSIONS, build_star
+from invoicemill.plans.verify import WarehouseMismatchError, verify_published
 from invoicemill.schemas import INVOICE_COLUMNS, KEY, TOTAL, SchemaError
 from invoicemill.sources.layers import UnfinishedLayerError
 from invoicemill.sources.quarantine import Quarantine
@@ -107,6 +110,40 @@ def test_nothing_is_published_beside_an_unfinished_layer(spark, layers, warehous
     assert not spark.catalog.tableExists(warehouse.table_name(*INVOICES_TABLE))
 
 
+@pytest.mark.parametrize(
+    "edited",
+    [
+        INVOICES[1:],
+        [*INVOICES, INVOICES[0], INVOICES[0]],
+        [*INVOICES[1:], invoice("1", country="xland")],
+        [*INVOICES[:3], INVOICES[3] | {"product_sku": "mug", "product_description": None}],
+    ],
+    ids=["lost row", "copies", "other case", "shifted null"],
+)
+def test_an_edited_table_fails_verification(spark, layers, warehouse, edited):
+    publish(spark, *layers, warehouse)
+    load_tables(spark, {INVOICES_TABLE: frame(spark, edited)}, warehouse)
+    with pytest.raises(WarehouseMismatchError, match=": sales.invoices$"):
+        verify_published(spark, *layers, warehouse)
+
+
+def test_a_table_with_wider_types_passes_verification(spark, layers, warehouse):
+    wider = frame(spark, []).withColumn("unity_price", F.col("unity_price").cast("double"))
+    load_tables(spark, {INVOICES_TABLE: wider}, warehouse)
+    publish(spark, *layers, warehouse)
+    verify_published(spark, *layers, warehouse)
+
+
+def test_a_star_gives_its_invoices_back_and_keeps_its_keys(spark, as_if_large, tmp_path):
+    star = str(tmp_path / "star")
+    first = build_star(spark, store(tmp_path / "first.parquet", INVOICES[:1]), star).collect()
+    facts = build_star(spark, store(tmp_path / "second.parquet", INVOICES), star)
+    assert facts.where(f"{KEY} = '1'").collect() == first
+    for dimension in DIMENSIONS:
+        facts = facts.join(spark.read.parquet(f"{star}/{dimension.name}"), dimension.key)
+    assert_rows(facts.select(*INVOICE_COLUMNS), frame(spark, INVOICES))
+
+
 def _file_connector() -> type[DataSource]:
     """A made-up connector that keeps each table as a JSON file."""
 
@@ -174,6 +211,19 @@ def test_a_stopped_run_goes_on_without_its_export(spark, tmp_path, warehouse, mo
     assert_rows(labelled, [("26-01-01", "wrong_discount", "3")])
 
 
+def test_a_mostly_rejected_export_waits_for_approval(spark, tmp_path, warehouse):
+    export = tmp_path / "export.csv"
+    export.write_text(csv_text([raw_row("1"), raw_row("2"), raw_row("2")]))
+    lake = Lake.under(str(tmp_path / "lake"))
+    with pytest.raises(TooManyRejectedError, match="2 of 3"):
+        run_all(spark, str(export), lake, warehouse, RUN_TIME, max_rejected_share=0.5)
+    with pytest.raises(TooManyRejectedError):
+        resume(spark, lake, warehouse)
+    assert not Path(lake.gold).exists()
+    resume(spark, lake, warehouse, accept_rejections=True)
+    assert_rows(warehouse.read(*INVOICES_TABLE).select(KEY), [("1",)])
+
+
 def test_there_is_nothing_to_resume_in_a_new_lake(spark, tmp_path, warehouse):
     with pytest.raises(FileNotFoundError):
         resume(spark, Lake.under(str(tmp_path)), warehouse)

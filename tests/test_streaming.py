@@ -25,6 +25,7 @@ from invoicemill.sources.quarantine import Quarantine
 from invoicemill.streaming import intake, live_lake, totals
 from invoicemill.streaming.corrections import start_correcting
 from invoicemill.streaming.live_lake import LiveLake, start_live_lake
+from invoicemill.streaming.prices import start_price_alerts
 from invoicemill.streaming.runtime import STATE_ON_DISK, arriving, arriving_exports
 from tests.building import RUN_TIME, csv_text, frame, invoice, raw_row, store
 from tests.comparing import assert_matches_sql, assert_rows
@@ -77,6 +78,13 @@ def test_the_quarantine_survives_restarts(spark, feed, awkward_dataset, tmp_path
     assert_matches_sql(of_the_day, definition("stream_quarantine_rows"), awkward_dataset)
 
 
+def test_price_alerts_survive_restarts(spark, feed, awkward_dataset, tmp_path):
+    processed, alerts = table_path(awkward_dataset, PROCESSED), str(tmp_path / "alerts")
+    feed(PREPROCESSED, lambda rows, state: start_price_alerts(rows, processed, alerts, state))
+    raised = spark.read.parquet(alerts)
+    assert_matches_sql(raised, definition("stream_price_alerts"), awkward_dataset)
+
+
 def test_corrections_survive_restarts_and_disorder(spark, feed, awkward_dataset, tmp_path):
     processed, table = table_path(awkward_dataset, PROCESSED), str(tmp_path / "corrected")
     sets = str(tmp_path / "quarantine")

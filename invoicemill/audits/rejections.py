@@ -12,7 +12,8 @@ from invoicemill.functions.text import names_where
 from invoicemill.operators.rules import REPEATED_KEY, RULE_NAMES, Rule, is_rejected, row_rules
 from invoicemill.operators.skew import salted_join
 from invoicemill.operators.validation import mark_repeated, repeated_keys
-from invoicemill.schemas import INVOICE_COLUMNS, KEY, TOTAL
+from invoicemill.schemas import INVOICE_COLUMNS, KEY, PRODUCT, TOTAL
+from invoicemill.session import checkpoint
 
 
 def _all_rules(run_time: datetime) -> list[Rule]:
@@ -87,21 +88,19 @@ def return_rates_before_and_after(invoices: DataFrame, run_time: datetime) -> Da
             returns.alias(f"{scope}_returns"),
             F.try_divide(returns, rows).alias(f"{scope}_rate"),
         ]
-    return mark_repeated(invoices).groupBy("product_sku").agg(*measures)
+    return mark_repeated(invoices).groupBy(PRODUCT).agg(*measures)
 
 
 def diagnose_repeated_keys(invoices: DataFrame) -> DataFrame:
     """Why each repeated number repeats: a resent copy, reuse, several lines or a conflict."""
     fields = [name for name in INVOICE_COLUMNS if name != KEY]
-    versions = (
-        salted_join(invoices, repeated_keys(invoices).dropna(), [KEY], "left_semi")
-        .groupBy(*INVOICE_COLUMNS)
-        .count()
-    )
+    repeats = salted_join(invoices, repeated_keys(invoices).dropna(), [KEY], "left_semi")
+    versions = checkpoint(repeats.groupBy(*INVOICE_COLUMNS).count())
+    # Beside a distinct count, the least and greatest of every field would be shuffled per product.
+    products = versions.groupBy(KEY).agg(F.count_distinct(F.struct(PRODUCT)).alias("products"))
     by_key = versions.groupBy(KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),
-        F.count_distinct(F.struct("product_sku")).alias("products"),
         F.struct(*(disagrees(name).alias(name) for name in fields)).alias("differs"),
     )
     diagnosis = (
@@ -111,7 +110,7 @@ def diagnose_repeated_keys(invoices: DataFrame) -> DataFrame:
         .otherwise("conflicting")
     )
     differing = names_where({name: F.col(f"differs.{name}") for name in fields})
-    return by_key.select(
+    return by_key.join(products, KEY).select(
         KEY,
         "row_count",
         "distinct_rows",

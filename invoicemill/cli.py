@@ -13,7 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from invoicemill import schemas
 from invoicemill.catalog import all_queries
 from invoicemill.maintenance.corrected_table import upsert_corrections
-from invoicemill.maintenance.deliveries import append_delivery, backfill, store_by_month
+from invoicemill.maintenance.deliveries import (
+    append_delivery,
+    backfill,
+    store_by_key,
+    store_by_month,
+)
 from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh_gold
 from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
@@ -21,17 +26,17 @@ from invoicemill.maintenance.retention import forget_lapsed
 from invoicemill.models import scoring
 from invoicemill.plans.aggregate import aggregate
 from invoicemill.plans.configured_rules import check_configured_rules
-from invoicemill.plans.full_run import Lake, resume, run_all
+from invoicemill.plans.full_run import Lake, TooManyRejectedError, resume, run_all
 from invoicemill.plans.preprocess import inspect_drop, preprocess, preprocess_drop
 from invoicemill.plans.publish import publish
 from invoicemill.plans.star_schema import build_star
 from invoicemill.plans.suggested_rules import suggest_rules
 from invoicemill.plans.validate import validate
-from invoicemill.plans.verify import verify_published
+from invoicemill.plans.verify import WarehouseMismatchError, verify_published
 from invoicemill.session import build_session
 from invoicemill.sources.datasets import TABLE_SCHEMAS, table_path
 from invoicemill.sources.files import require_apart
-from invoicemill.sources.layers import write_layer
+from invoicemill.sources.layers import UnfinishedLayerError, write_layer
 from invoicemill.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, Warehouse
 from invoicemill.streaming import intake, totals
 from invoicemill.streaming.corrections import start_correcting
@@ -53,6 +58,7 @@ JOBS = {
     "suggest-rules": suggest_rules,
     "check-rules": check_configured_rules,
     "append": append_delivery,
+    "store-by-key": store_by_key,
     "store-by-month": store_by_month,
     "backfill": backfill,
     "correct": upsert_corrections,
@@ -75,6 +81,9 @@ JOBS = {
     "stream-correct": start_correcting,
 }
 
+# Findings about the data, which end a command with their message and no traceback.
+REFUSALS = (schemas.SchemaError, TooManyRejectedError, UnfinishedLayerError, WarehouseMismatchError)
+
 # What a stream reads, by the name of its parameter.
 STREAM_SCHEMAS = {
     "bronze": schemas.BRONZE_SCHEMA,
@@ -225,4 +234,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("invoicemill").setLevel(logging.INFO)
     with build_session(f"invoicemill {given.command}", dict(given.conf)) as spark:
-        execute(spark, given)
+        try:
+            execute(spark, given)
+        except REFUSALS as refusal:
+            raise SystemExit(f"invoicemill: {refusal}") from refusal

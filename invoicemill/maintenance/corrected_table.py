@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from invoicemill.operators import corrections
 from invoicemill.operators.rules import fault_rules
-from invoicemill.schemas import CORRECTION_SCHEMA, INVOICE_COLUMNS
+from invoicemill.schemas import CORRECTION_SCHEMA, INVOICE_COLUMNS, KEY
 from invoicemill.session import run_concurrently, scratch_table
-from invoicemill.sources import files
+from invoicemill.sources import files, keyed
 from invoicemill.sources.layers import append_layer, read_layer, write_layer
 from invoicemill.sources.quarantine import Quarantine
 
@@ -23,7 +23,7 @@ class CorrectedTable:
     older entry which comes later changes nothing. Snapshots take turns in two folders, and a file
     in `versions` names a new one only once it is complete: a stop midway loses nothing. Entries
     too few to be worth a snapshot wait beside it, and count as soon as they are added.
-    There may be one writer at a time.
+    Snapshots are laid out by key if the origin is. There may be one writer at a time.
     """
 
     spark: SparkSession
@@ -39,7 +39,11 @@ class CorrectedTable:
     def merge(self, entries: DataFrame | None = None) -> None:
         """Write a new snapshot that takes in the waiting entries and these."""
         version = self.version()
-        write_layer(self._entries(version, entries), self._snapshot(version + 1))
+        merged, snapshot = self._entries(version, entries), self._snapshot(version + 1)
+        if buckets := keyed.bucket_count(self.spark, self._snapshot(version)):
+            keyed.replace(merged, snapshot, buckets)
+        else:
+            write_layer(merged, snapshot)
         files.write_json(self.spark, f"{self.path}/versions/{version + 1}", {})
 
     def add(self, entries: DataFrame) -> None:
@@ -63,17 +67,20 @@ class CorrectedTable:
         return f"{self.path}/pending-{version}"
 
     def _entries(self, version: int, new: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(CORRECTION_SCHEMA)
+        snapshot, pending = self._snapshot(version), self._pending(version)
         if version:
-            stored = reader.parquet(self._snapshot(version))
+            stored = keyed.read(self.spark, snapshot, CORRECTION_SCHEMA)
         else:
-            stored = corrections.as_entries(read_layer(self.spark, self.origin))
-        if files.exists(self.spark, self._pending(version)):
-            waiting = reader.parquet(self._pending(version))
+            stored = corrections.as_entries(read_layer(self.spark, snapshot))
+        if files.exists(self.spark, pending):
+            waiting = self.spark.read.schema(CORRECTION_SCHEMA).parquet(pending)
             new = waiting if new is None else waiting.unionByName(new)
         if new is None:
             return stored
-        return corrections.merge_entries(stored, scratch_table(corrections.latest_entries(new)))
+        latest = scratch_table(corrections.latest_entries(new))
+        if buckets := keyed.bucket_count(self.spark, snapshot):
+            latest = latest.repartition(buckets, KEY)
+        return corrections.merge_entries(stored, latest)
 
 
 def upsert_corrections(

@@ -12,7 +12,7 @@ from invoicemill.operators.validation import repeated_keys, valid_invoices
 from invoicemill.plans.validate import screen
 from invoicemill.schemas import INT, INVOICE_SCHEMA, KEY, concat_schemas, schema_of
 from invoicemill.session import run_concurrently, scratch_table
-from invoicemill.sources import files
+from invoicemill.sources import files, keyed
 from invoicemill.sources.layers import append_layer, read_layer, replace_partitions
 from invoicemill.sources.quarantine import Quarantine
 
@@ -31,9 +31,11 @@ def _by_month(invoices: DataFrame) -> DataFrame:
 
 
 def add_invoices(invoices: DataFrame, layer: str) -> None:
-    """Append invoices to a layer, into its month folders if it has them."""
+    """Append invoices to a layer, into its month folders or its buckets if it has them."""
     if _is_by_month(invoices.sparkSession, layer):
         append_layer(_by_month(invoices), layer, BY_MONTH)
+    elif buckets := keyed.bucket_count(invoices.sparkSession, layer):
+        keyed.append(invoices, layer, buckets)
     else:
         append_layer(invoices, layer)
 
@@ -65,6 +67,12 @@ def append_delivery(
     return read_layer(spark, processed)
 
 
+def store_by_key(spark: SparkSession, processed: str, keyed_layer: str) -> None:
+    """Copy a layer into buckets by invoice number, so that later changes need not shuffle it."""
+    files.require_apart(spark, processed, keyed_layer)
+    keyed.lay_out(read_layer(spark, processed), keyed_layer)
+
+
 def store_by_month(spark: SparkSession, processed: str, monthly_layer: str) -> None:
     """Copy a layer into folders by UTC year and month. Undated rows get a folder of their own."""
     files.require_apart(spark, processed, monthly_layer)

@@ -12,7 +12,7 @@ from invoicemill.operators.skew import salted_join
 from invoicemill.operators.validation import invalid_keys
 from invoicemill.schemas import CORRECTION_SCHEMA, INVOICE_COLUMNS, INVOICE_SCHEMA, KEY, TOTAL
 from invoicemill.session import checkpoint, run_concurrently
-from invoicemill.sources import files
+from invoicemill.sources import files, keyed
 from invoicemill.sources.layers import read_layer
 from invoicemill.sources.quarantine import Quarantine
 
@@ -53,7 +53,7 @@ def replay_rejected(
     def release() -> None:
         new = rows_judged(RELEASED)
         if files.exists(spark, released):
-            new = new.join(spark.read.schema(INVOICE_SCHEMA).parquet(released), KEY, "left_anti")
+            new = new.join(keyed.read(spark, released, INVOICE_SCHEMA), KEY, "left_anti")
         add_invoices(new, released)
 
     def keep_waiting() -> None:

@@ -25,7 +25,10 @@ def magnitude(amount: str) -> Column:
 
 @dataclass(frozen=True)
 class AdditiveModel(SmallModel):
-    """An intercept, and an effect by feature and label."""
+    """An intercept, and an effect by feature and label.
+
+    Spark searches a map from its start, so the commonest labels come first.
+    """
 
     intercept: float
     effects: dict[str, dict[str, float]]
@@ -71,7 +74,7 @@ class Cells:
         indicators = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
         fitted = regression.setWeightCol("weight").fit(indicators.transform(self.table))
         effects = {}
-        for term, coefficient in sorted(zip(terms, fitted.coefficients.toArray().tolist())):
+        for term, coefficient in zip(terms, fitted.coefficients.toArray().tolist()):
             feature, _, label = term.partition("=")
             effects.setdefault(feature, {})[label] = coefficient
         return AdditiveModel(fitted.intercept, effects)

@@ -7,9 +7,9 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoicemill.operators.skew import salted_join
+from invoicemill.operators.skew import HotKeys, salted_join
 from invoicemill.schemas import KEY, PRODUCT
-from invoicemill.session import checkpoint
+from invoicemill.session import checkpoint, scratch_table
 
 BASKET = [KEY, "date_of_invoice"]
 
@@ -24,10 +24,11 @@ def frequent_sets(
     would otherwise bring all of its subsets. A basket is gathered only after its rare products
     are gone, which leaves no more than the mean basket size divided by `min_support`.
     """
-    lines = checkpoint(invoices.select(*BASKET, PRODUCT).dropna().distinct())
-    mixed = lines.groupBy(BASKET).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    lines = checkpoint(salted_join(lines, mixed, BASKET, "left_semi"))
-    all_baskets = lines.select(BASKET).distinct().count()
+    rows = invoices.select(*BASKET, PRODUCT).dropna()
+    products_differ = (F.min(PRODUCT) != F.max(PRODUCT)).alias("is_mixed")
+    mixed = scratch_table(rows.groupBy(BASKET).agg(products_differ).where("is_mixed"))
+    lines = checkpoint(HotKeys.find(rows, BASKET).join(rows, mixed, "left_semi").distinct())
+    all_baskets = mixed.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
 
     frequent = lines.groupBy(PRODUCT).count().where(F.col("count") >= needed)

@@ -1,6 +1,6 @@
 """The models, learned from the earlier invoices of a dataset and tried on the later ones.
 
-Each stores its model and a `quality.json` in `folder`, or else in a new work folder.
+Each stores what it has learned and a `quality.json` in `folder`, or else in a new work folder.
 """
 
 from datetime import UTC, date, datetime
@@ -48,9 +48,10 @@ def return_risk_model(
     model = return_risk.train(labelled.where(~is_later))
     model.save(spark, folder)
     later = labelled.where(is_later & (F.col("date_of_invoice") <= utc.instant(run_time)))
-    scored = return_risk.score(later, model)
+    columns = [KEY, "date_of_invoice", "is_returned", "return_risk"]
+    scored = write_layer(return_risk.score(later, model).select(columns), f"{folder}/scores")
     report_quality(spark, folder, return_risk.quality(scored))
-    return scored.select(KEY, "date_of_invoice", "is_returned", "return_risk")
+    return scored
 
 
 def impute_shipping_cost(
@@ -65,10 +66,13 @@ def impute_shipping_cost(
     training, others = _split(read_table(spark, dataset, PROCESSED), cost, hold_out_from)
     model = shipping_cost.train(training)
     model.save(spark, folder)
-    estimated = shipping_cost.estimate(others, model)
-    report_quality(spark, folder, shipping_cost.quality(estimated, training))
     row_kind = F.when(cost.isNull(), "missing").otherwise("held_out").alias("row_kind")
-    return estimated.select(KEY, row_kind, "shipping_cost", "estimated_cost")
+    columns = [KEY, row_kind, "shipping_cost", "estimated_cost"]
+    estimated = write_layer(
+        shipping_cost.estimate(others, model).select(columns), f"{folder}/estimates"
+    )
+    report_quality(spark, folder, shipping_cost.quality(estimated, training))
+    return estimated
 
 
 def impute_category(
@@ -134,7 +138,7 @@ def product_recommendations(
             lambda: write_layer(
                 recommendations.recommend(bought, hold_out_from), f"{folder}/recommendations"
             ),
-            lambda: recommendations.count_hits(recommendations.most_bought(bought), later),
+            lambda: recommendations.count_baseline_hits(bought, later),
         ],
     )
     hits = recommendations.count_hits(recommended, later)

@@ -15,10 +15,16 @@ from invoicemill.functions import utc
 from invoicemill.functions.amounts import comparable
 from invoicemill.functions.groups import commonest
 from invoicemill.functions.text import folded
-from invoicemill.operators.running import count_before, group_sum, with_running
+from invoicemill.operators.running import (
+    count_before,
+    group_sum,
+    max_before,
+    sum_before,
+    with_running,
+)
 from invoicemill.operators.skew import HotKeys, salted_join
 from invoicemill.schemas import CUSTOMER, PRODUCT
-from invoicemill.session import checkpoint
+from invoicemill.session import checkpoint, scratch_table, shuffle_partitions
 
 HALF_LIFE_DAYS = 180
 # How many of a customer's own orders the taste of all customers is worth.
@@ -42,8 +48,54 @@ def purchases(invoices: DataFrame) -> DataFrame:
 
 def recommend(bought: DataFrame, as_of: datetime, count: int = 10) -> DataFrame:
     """For each customer in `purchases`, the `count` likeliest products that they do not own."""
+    shelves = checkpoint(_shelves(bought, as_of))
+    places = _places_to_look_at(bought, shelves, count)
+    offers = HotKeys(["shelf", "place"], is_hot=F.col("place") < FRONT).join(places, shelves)
+    # Rounding drops the last digits, which depend on the order in which popularity was added up.
+    score = F.rint(F.sum("score") * 1e12).alias("score")
+    scores = (
+        offers.select(CUSTOMER, PRODUCT, (F.col("taste") * F.col("chance")).alias("score"))
+        .unionByName(bought.select(CUSTOMER, PRODUCT, "orders"), allowMissingColumns=True)
+        .groupBy(CUSTOMER, PRODUCT)
+        .agg(score, F.count("orders").alias("owned"))
+        .where(F.col("owned") == 0)
+    )
+    best = _first_per_customer(scores, [F.desc("score"), F.col(PRODUCT)], count)
+    return best.select(CUSTOMER, "list_rank", PRODUCT)
+
+
+def count_hits(recommended: DataFrame, later_invoices: DataFrame) -> int:
+    """How many recommendations were bought afterwards."""
+    bought = later_invoices.select(CUSTOMER, PRODUCT).distinct()
+    return recommended.join(bought, [CUSTOMER, PRODUCT]).count()
+
+
+def count_baseline_hits(bought: DataFrame, later_invoices: DataFrame, count: int = 10) -> int:
+    """The hits from offering each customer the `count` unowned products with the most buyers.
+
+    No list is made: a product is on it if, of those that rank higher, few enough are not owned.
+    """
+    buyers = bought.groupBy(PRODUCT).count()
+    ranking = with_running(buyers, [], [F.desc("count"), PRODUCT], place=count_before())
+    later = later_invoices.select(CUSTOMER, PRODUCT, F.lit(0)).dropna().distinct()
+    pairs = bought.select(CUSTOMER, PRODUCT, F.lit(1).alias("owned")).union(later)
+    placed = with_running(
+        HotKeys.find(bought, [PRODUCT]).join(pairs, scratch_table(ranking.drop("count"))),
+        HotKeys.find(bought, [CUSTOMER]),
+        order=["place", F.desc("owned")],
+        owned_above=sum_before("owned"),
+        last_owned_place=max_before(F.when(F.col("owned") == 1, F.col("place"))),
+        all_owned=group_sum("owned"),
+    )
+    is_new = (F.col("owned") == 0) & ~F.equal_null("place", "last_owned_place")
+    is_listed = (F.col("all_owned") > 0) & (F.col("place") - F.col("owned_above") < count)
+    return placed.where(is_new & is_listed).count()
+
+
+def _shelves(bought: DataFrame, as_of: datetime) -> DataFrame:
+    """Each product's `place` and `chance` on its two shelves. The general `shelf` is null."""
     age = F.datediff(utc.day(utc.instant(as_of)), utc.day("last_bought"))
-    products = (
+    products = checkpoint(
         bought.groupBy(PRODUCT, folded("category").alias("category"))
         .agg(F.sum(F.pow(0.5, age / HALF_LIFE_DAYS)).alias("popularity"))
         .groupBy(PRODUCT)
@@ -51,39 +103,25 @@ def recommend(bought: DataFrame, as_of: datetime, count: int = 10) -> DataFrame:
             F.coalesce(commonest("category", "popularity"), F.lit("")).alias("category"),
             F.sum("popularity").alias("popularity"),
         )
-        .withColumn("shelf", F.explode(F.array("category", F.lit(None))))
+        .select(F.explode(F.array("category", F.lit(None))).alias("shelf"), PRODUCT, "popularity")
     )
-    return _pick(bought, products, count)
-
-
-def most_bought(bought: DataFrame, count: int = 10) -> DataFrame:
-    """The baseline: for each customer, the products with the most buyers that they do not own."""
-    products = bought.groupBy(PRODUCT).agg(F.count("*").alias("popularity"))
-    return _pick(bought, products.withColumn("shelf", F.lit(None).cast("string")), count)
-
-
-def count_hits(recommended: DataFrame, later_invoices: DataFrame) -> int:
-    """How many recommendations were bought afterwards."""
-    bought = later_invoices.select(CUSTOMER, PRODUCT).distinct()
-    return recommended.join(bought, [CUSTOMER, PRODUCT]).count()
-
+    placed = with_running(
+        products,
+        keys=["shelf"],
+        order=[comparable("popularity").desc(), PRODUCT],
+        place=count_before(),
+        shelf_popularity=group_sum("popularity"),
+    )
+    chance = F.try_divide("popularity", "shelf_popularity").alias("chance")
+    return placed.select("shelf", "place", PRODUCT, chance)
 
-def _pick(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Rank unowned products by their chance on a customer's shelves; the general shelf is null."""
-    shelves = checkpoint(
-        with_running(
-            checkpoint(products.select("shelf", PRODUCT, "popularity")),
-            keys=["shelf"],
-            order=[comparable("popularity").desc(), PRODUCT],
-            place=count_before(),
-            shelf_popularity=group_sum("popularity"),
-        ).select("shelf", "place", PRODUCT, F.try_divide("popularity", "shelf_popularity"))
-    ).toDF("shelf", "place", PRODUCT, "chance")
 
+def _places_to_look_at(bought: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """On each customer's two shelves, enough places to hold `count` products that they lack."""
     owned_in_front = F.count_if(F.col("place") < FRONT)
     owned_in_the_way = F.when(owned_in_front + count <= FRONT, owned_in_front)
     visits = (
-        salted_join(bought, shelves, [PRODUCT])
+        salted_join(bought, shelves.drop("chance"), [PRODUCT])
         .groupBy(CUSTOMER, "shelf")
         .agg(
             F.sum("orders").alias("orders"),
@@ -96,21 +134,12 @@ def _pick(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
     # A customer who owns millions of products is walked past them in chunks, by many tasks.
     starts = F.sequence(F.lit(0), F.col("depth") - 1, F.lit(CHUNK))
     last_place = F.least(F.col("start") + CHUNK, F.col("depth")) - 1
-    places = (
+    return (
         visits.withColumn("start", F.explode(starts))
-        .repartition(CUSTOMER, "start")
+        .repartition(shuffle_partitions(bought.sparkSession), CUSTOMER, "start")
         .select(CUSTOMER, "shelf", taste, F.explode(F.sequence("start", last_place)))
         .toDF(CUSTOMER, "shelf", "taste", "place")
     )
-    scores = (
-        HotKeys(["shelf", "place"], is_hot=F.col("place") < FRONT)
-        .join(places, shelves)
-        .groupBy(CUSTOMER, PRODUCT)
-        .agg(F.round(F.sum(F.col("taste") * F.col("chance")), 12).alias("score"))
-        .join(bought, [CUSTOMER, PRODUCT], "left_anti")
-    )
-    best = _first_per_customer(scores, [F.desc("score"), F.col(PRODUCT)], count)
-    return best.select(CUSTOMER, "list_rank", PRODUCT)
 
 
 def _first_per_customer(rows: DataFrame, order: list[Column], count: int) -> DataFrame:

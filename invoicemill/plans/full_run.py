@@ -51,14 +51,21 @@ def run_all(
     warehouse: Warehouse,
     run_time: datetime,
     max_rejected_share: float = 1.0,
+    by_key: bool = False,
 ) -> None:
     """Preprocess, validate, aggregate and publish an export.
 
     If validation removes more than `max_rejected_share` of the rows, the run stops there, and the
-    gold tables and the warehouse stay as they were.
+    gold tables and the warehouse stay as they were. `by_key` is passed on to `validate`.
     """
-    progress = {"export": export, "run_time": utc.aware(run_time).isoformat(), "finished": []}
-    files.write_json(spark, lake.progress, progress | {"max_rejected_share": max_rejected_share})
+    progress = {
+        "export": export,
+        "run_time": utc.aware(run_time).isoformat(),
+        "max_rejected_share": max_rejected_share,
+        "by_key": by_key,
+        "finished": [],
+    }
+    files.write_json(spark, lake.progress, progress)
     resume(spark, lake, warehouse)
 
 
@@ -74,6 +81,7 @@ def resume(
         raise FileNotFoundError(f"no run is recorded at {lake.progress}")
     progress = files.read_json(spark, lake.progress)
     run_time = datetime.fromisoformat(progress["run_time"])
+    layers = lake.preprocessed, lake.processed, lake.quarantine
 
     def aggregate_unless_too_few() -> None:
         if not accept_rejections:
@@ -82,9 +90,7 @@ def resume(
 
     stages = {
         "preprocess": lambda: preprocess(spark, progress["export"], lake.preprocessed),
-        "validate": lambda: validate(
-            spark, lake.preprocessed, lake.processed, lake.quarantine, run_time
-        ),
+        "validate": lambda: validate(spark, *layers, run_time, by_key=progress["by_key"]),
         "aggregate": aggregate_unless_too_few,
         "publish": lambda: publish(spark, lake.processed, lake.gold, warehouse),
     }

@@ -9,6 +9,7 @@ from invoicemill.operators.rules import REPEATED_KEY, Rule, offenders, row_rules
 from invoicemill.operators.validation import candidates, repeated_keys
 from invoicemill.schemas import INVALID_KEY, KEY
 from invoicemill.session import cached, run_concurrently
+from invoicemill.sources import keyed
 from invoicemill.sources.files import require_apart
 from invoicemill.sources.layers import read_layer, write_layer
 from invoicemill.sources.quarantine import Quarantine
@@ -73,14 +74,20 @@ def validate(
     run_time: datetime,
     num_files: int | None = None,
     cache: bool = False,
+    by_key: bool = False,
 ) -> DataFrame:
     """Replace the day's quarantine sets and the processed layer from the preprocessed layer.
 
-    The layer is read twice in full. To `cache` it pays only where storage is slow.
+    The layer is read twice in full. To `cache` it pays only where storage is slow. An output
+    laid out `by_key` is not shuffled again when deliveries and corrections are joined to it.
     """
+    if by_key and num_files is not None:
+        raise ValueError("a layer by key has one file per shuffle partition, not `num_files`")
     require_apart(spark, preprocessed, processed)
     require_apart(spark, preprocessed, quarantine)
     require_apart(spark, quarantine, processed)
     with cached(read_layer(spark, preprocessed), cache) as invoices:
         valid = screen(invoices, Quarantine(spark, quarantine), run_time)
+        if by_key:
+            return keyed.lay_out(valid, processed)
         return write_layer(valid, processed, num_files)

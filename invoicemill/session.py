@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +29,25 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
 
 
 @contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings on which the session is silent."""
-    ours = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in ours:
-        spark.conf.set(name, settings[name])
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in ours:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for the length of a block, those settings on which the session is silent."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    return with_settings(spark, {name: settings[name] for name in unset})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

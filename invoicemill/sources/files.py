@@ -1,6 +1,7 @@
 """Marker files and listings on whichever file system a path names, through Spark's own client."""
 
 import json
+import secrets
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +77,12 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     shorter, longer = sorted((qualified(spark, path) + "/" for path in (source, target)), key=len)
     if longer.startswith(shorter):
         raise ValueError(f"the target {target} overlaps the source {source}")
+
+
+def own_attempt() -> dict[str, str]:
+    """The options with which an append commits no files but its own.
+
+    Hadoop commits all finished task output that it finds under a job's attempt number, also that
+    of a killed job. A number of its own keeps a write from adding such rows a second time.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}

@@ -1,7 +1,6 @@
 """Parquet layers: checked reads, and writes that replace all or some of what is stored."""
 
 import logging
-import secrets
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from invoicemill.schemas import INVOICE_SCHEMA, conform
 from invoicemill.session import run_concurrently
-from invoicemill.sources import files
+from invoicemill.sources import files, keyed
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +34,8 @@ def read_layer(
         raise UnfinishedLayerError(f"{path} holds a write that has not been committed")
     stored = spark.read.parquet(path)
     log.info("reading %s as %s", path, stored.schema.simpleString())
+    if keyed.bucket_count(spark, path):
+        stored = keyed.read(spark, path, stored.schema)
     return conform(stored, schema, path)
 
 
@@ -52,13 +53,9 @@ def write_layer(rows: DataFrame, path: str, num_files: int | None = None) -> Dat
 
 
 def append_layer(rows: DataFrame, path: str, partition_columns: Sequence[str] = ()) -> None:
-    """Add `rows` to a layer as further files.
-
-    Hadoop commits all finished task output that it finds under a job's attempt number, also that
-    of a killed job. A number of its own keeps this write from adding such rows a second time.
-    """
+    """Add `rows` to a layer as further files."""
     log.info("appending to %s", path)
-    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer = rows.write.options(**files.own_attempt())
     writer.parquet(path, mode="append", partitionBy=list(partition_columns))
 
 

@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from invoicemill.functions import utc
 from invoicemill.schemas import RAW_SCHEMA
+from invoicemill.session import shuffle_partitions, with_settings
 from invoicemill.sources import files
 from invoicemill.sources.layers import write_layer
 
 FILES_PER_BATCH = 10_000
+# Each shuffle partition commits a state store of its own in every batch, however little it holds.
+MAX_STORES_FOR_SMALL_STATE = 16
 # For state that grows with the data, and would not fit the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,4 +75,6 @@ def for_each_batch(
 def keep_table(totals: DataFrame, table: str, state: str, every: str | None) -> StreamingQuery:
     """Rewrite a table after each batch from an aggregate whose size the calendar bounds."""
     writer = writer_for(totals, state, every).outputMode("complete")
-    return writer.foreachBatch(lambda rows, _: write_layer(rows, table)).start()
+    stores = min(shuffle_partitions(totals.sparkSession), MAX_STORES_FOR_SMALL_STATE)
+    with with_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(stores)}):
+        return writer.foreachBatch(lambda rows, _: write_layer(rows, table)).start()

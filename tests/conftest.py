@@ -1,13 +1,12 @@
 """One Spark session for all tests, the datasets, and settings that no result may depend on."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from invoicemill.operators import skew
-from invoicemill.session import SHARED_FOLDER_SETTING
+from invoicemill.session import SHARED_FOLDER_SETTING, with_settings
 from tests.awkward_data import write_awkward_dataset, write_empty_dataset
 
 
@@ -51,21 +50,11 @@ def empty_dataset(tmp_path_factory) -> str:
     return write_empty_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@contextmanager
-def _changed(spark: SparkSession, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture
 def foreign_session(spark):
     """A session far from UTC and without ANSI mode."""
     settings = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
-    with _changed(spark, settings):
+    with with_settings(spark, settings):
         yield
 
 
@@ -78,5 +67,5 @@ def as_if_large(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "4",
     }
-    with _changed(spark, settings):
+    with with_settings(spark, settings):
         yield

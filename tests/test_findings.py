@@ -78,7 +78,12 @@ def test_a_mistyped_year_is_found_by_its_neighbours(spark, usual_invoices):
 
 
 def test_the_effects_of_a_bridge_lead_from_one_year_to_the_next(spark):
-    sales = [("A", 2023, 10, 2.0), ("A", 2024, 12, 3.0), ("old", 2023, 1, 7.0), ("new", 2024, 5, 1.0)]
+    sales = [
+        ("kept", 2023, 10, 2.0),
+        ("kept", 2024, 12, 3.0),
+        ("lost", 2023, 1, 7.0),
+        ("new", 2024, 5, 1.0),
+    ]
     rows = [
         invoice(product_sku=sku, date_of_invoice=at(f"{year}-06-01"), quantity=n, unity_price=price)
         for sku, year, n, price in sales

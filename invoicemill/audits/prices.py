@@ -1,7 +1,6 @@
 """Unit prices that do not fit their product."""
 
 import itertools
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from invoicemill.operators.frames import union_all
 from invoicemill.operators.quantiles import describe
 from invoicemill.operators.skew import HotKeys
 from invoicemill.schemas import KEY, PRODUCT
-from invoicemill.session import checkpoint, run_concurrently, scratch_table
+from invoicemill.session import checkpoint, scratch_table
 
 
 def _priced(invoices: DataFrame) -> DataFrame:
@@ -19,36 +18,25 @@ def _priced(invoices: DataFrame) -> DataFrame:
     return priced.withColumn("price", F.col("unity_price").cast("double"))
 
 
-@dataclass(frozen=True, eq=False)
-class PriceRanges:
-    """The quartiles `q1` and `q3` of each product's prices, and the products that sell the most."""
-
-    quartiles: DataFrame
-    hot_products: HotKeys
-
-    @classmethod
-    def learn(cls, invoices: DataFrame, min_prices: int = 8) -> "PriceRanges":
-        """The exact quartiles of the products that have at least `min_prices` finite prices."""
-        priced = _priced(invoices)
-
-        def quartiles() -> DataFrame:
-            products = describe(priced, [PRODUCT], F.col("price"), q1=0.25, q3=0.75)
-            well_known = products.where(F.col("value_count") >= min_prices)
-            return scratch_table(well_known.select(PRODUCT, "q1", "q3"))
-
-        jobs = [quartiles, lambda: HotKeys.find(priced, [PRODUCT])]
-        return cls(*run_concurrently(invoices.sparkSession, jobs))
-
-    def outliers(self, invoices: DataFrame, fence: float = 3.0) -> DataFrame:
-        """Invoices, batch or stream, over `fence` interquartile ranges outside the quartiles."""
-        price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
-        margin = (q3 - q1) * fence
-        side = F.when(price < q1 - margin, "low").when(price > q3 + margin, "high")
-        return (
-            self.hot_products.join(_priced(invoices), self.quartiles)
-            .select(KEY, PRODUCT, "unity_price", q1, q3, side.alias("side"))
-            .where(F.isnotnull("side"))
-        )
+def price_quartiles(invoices: DataFrame, min_prices: int = 8) -> DataFrame:
+    """The stored exact quartiles `q1` and `q3` of each product with `min_prices` finite prices."""
+    products = describe(_priced(invoices), [PRODUCT], F.col("price"), q1=0.25, q3=0.75)
+    well_known = products.where(F.col("value_count") >= min_prices)
+    return scratch_table(well_known.select(PRODUCT, "q1", "q3"))
+
+
+def price_outliers(invoices: DataFrame, quartiles: DataFrame, fence: float = 3.0) -> DataFrame:
+    """Invoices priced more than `fence` interquartile ranges outside their product's quartiles."""
+    priced = _priced(invoices)
+    price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
+    margin = (q3 - q1) * fence
+    side = F.when(price < q1 - margin, "low").when(price > q3 + margin, "high")
+    return (
+        HotKeys.find(priced, [PRODUCT])
+        .join(priced, quartiles)
+        .select(KEY, PRODUCT, "unity_price", q1, q3, side.alias("side"))
+        .where(F.isnotnull("side"))
+    )
 
 
 def clipped_prices(invoices: DataFrame, deviations: float = 3.0, slack: float = 0.001) -> DataFrame:

@@ -119,7 +119,7 @@ def match_returns_to_sales(spark: SparkSession, dataset: Dataset) -> DataFrame:
 def price_outliers_by_product(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Validated invoices priced far from their product's usual price."""
     invoices = read_table(spark, dataset, PROCESSED)
-    return prices.PriceRanges.learn(invoices).outliers(invoices)
+    return prices.price_outliers(invoices, prices.price_quartiles(invoices))
 
 
 def clipped_price_baseline(spark: SparkSession, dataset: Dataset) -> DataFrame:

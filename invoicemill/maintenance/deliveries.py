@@ -64,7 +64,7 @@ def append_delivery(
             lambda: add_invoices(new, processed),
         ],
     )
-    return read_layer(spark, processed)
+    return read_layer(spark, processed, finished=False)
 
 
 def store_by_key(spark: SparkSession, processed: str, keyed_layer: str) -> None:

@@ -38,7 +38,10 @@ def connected_components(ties: DataFrame) -> DataFrame:
 
 
 def _follow(merges: list[DataFrame]) -> DataFrame:
-    """Where the nodes of the first step end up, working back from the last and smallest step."""
+    """Where the nodes of the first step end up, working back from the last and smallest step.
+
+    Nothing relies on the partitioning of these joins, so Spark is free to split a huge component.
+    """
     *earlier, ends = merges
     for merge in reversed(earlier):
         ends = merge.join(ends.toDF("component", "end"), "component", "left").select(

@@ -46,6 +46,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Write a small JSON file, replacing an earlier one."""
     system, location = _resolve(spark, path)

@@ -63,6 +63,7 @@ def _note_path(path: str) -> str:
 def _as_table(spark: SparkSession, path: str, schema: StructType, buckets: int) -> Iterator[str]:
     table = f"invoicemill_{uuid.uuid4().hex}"
     options = ", ".join(f"'{name}' '{value}'" for name, value in files.own_attempt().items())
+    files.make_folder(spark, path)
     spark.sql(
         f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet OPTIONS ({options}) "
         f"CLUSTERED BY ({KEY}) INTO {buckets:d} BUCKETS LOCATION :location",

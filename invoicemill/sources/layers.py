@@ -23,6 +23,15 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
+def _has_uncommitted_write(spark: SparkSession, path: str) -> bool:
+    attempts = f"{path}/_temporary"
+    if not files.exists(spark, attempts):
+        return False
+    # A task that was given up for lost can outlive its job, and bring back the job's folder.
+    is_left_by_straggler = is_finished(spark, path) and files.list_names(spark, attempts) == ["0"]
+    return not is_left_by_straggler
+
+
 def read_layer(
     spark: SparkSession, path: str, schema: StructType = INVOICE_SCHEMA, finished: bool = True
 ) -> DataFrame:
@@ -30,7 +39,7 @@ def read_layer(
 
     A layer with an uncommitted write is refused, unless the caller is there to finish it.
     """
-    if finished and files.exists(spark, f"{path}/_temporary"):
+    if finished and _has_uncommitted_write(spark, path):
         raise UnfinishedLayerError(f"{path} holds a write that has not been committed")
     stored = spark.read.parquet(path)
     log.info("reading %s as %s", path, stored.schema.simpleString())
@@ -78,13 +87,14 @@ def replace_partitions(
         "/".join([path, *(f"{column}={value}" for column, value in zip(columns, values))])
         for values in partitions
     ]
-    old_files = {folder: files.any_entry(spark, folder) for folder in folders}
+    old_files = [files.any_entry(spark, folder) for folder in folders]
     write_partitions(rows, path, columns)
 
-    nothing = rows.drop(*columns).limit(0)
+    def was_written(folder: str, old_file: str | None) -> bool:
+        if old_file is None:
+            return files.any_entry(spark, folder) is not None
+        return not files.exists(spark, old_file)
 
-    def empty_unless_replaced(folder: str, old_file: str | None) -> None:
-        if files.exists(spark, old_file) if old_file else not files.any_entry(spark, folder):
-            nothing.write.parquet(folder, mode="overwrite")
-
-    run_concurrently(spark, (partial(empty_unless_replaced, *each) for each in old_files.items()))
+    nothing = rows.drop(*columns).limit(0)
+    missed = [folder for folder, old in zip(folders, old_files) if not was_written(folder, old)]
+    run_concurrently(spark, (partial(write_layer, nothing, folder) for folder in missed))

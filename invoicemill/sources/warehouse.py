@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.schemas import SchemaError
 from invoicemill.sources.files import qualified
+from invoicemill.sources.layers import is_finished
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,8 @@ class CatalogWarehouse:
     """Tables in a Spark catalog.
 
     `prefix` goes before each schema name, as in `staging_` or `my_catalog.`. New schemas are
-    put below `location`, or where the catalog chooses.
+    put below `location`, or where the catalog chooses. A session without a metastore starts with
+    an empty catalog, and finds the tables of earlier sessions by their folders below `location`.
     """
 
     spark: SparkSession
@@ -56,30 +58,43 @@ class CatalogWarehouse:
         return f"{self.prefix}{schema}.{table}"
 
     def prepare(self, rows: DataFrame, schema: str, table: str) -> None:
-        name = self.table_name(schema, table)
-        if self.spark.catalog.tableExists(name):
-            _lined_up(rows, self.read(schema, table), name)
-        elif not self.spark.catalog.databaseExists(self.prefix + schema):
+        if self._find(schema, table):
+            _lined_up(rows, self.read(schema, table), self.table_name(schema, table))
+        else:
             self._create_schema(schema)
 
     def replace_rows(self, rows: DataFrame, schema: str, table: str) -> None:
         name = self.table_name(schema, table)
-        if self.spark.catalog.tableExists(name):
+        if self._find(schema, table):
             _lined_up(rows, self.read(schema, table), name).write.insertInto(name, overwrite=True)
         elif self.location:
-            # Without a metastore, a new session meets the files of tables that it does not know.
+            # The folder may hold the leftovers of a load that was stopped.
             rows.write.saveAsTable(name, mode="overwrite", path=f"{self._folder(schema)}/{table}")
         else:
             rows.write.saveAsTable(name)
 
     def read(self, schema: str, table: str) -> DataFrame:
+        self._find(schema, table)
         return self.spark.table(self.table_name(schema, table))
 
+    def _find(self, schema: str, table: str) -> bool:
+        """Whether a table exists. One that the catalog has forgotten is entered again."""
+        name = self.table_name(schema, table)
+        if self.spark.catalog.tableExists(name):
+            return True
+        if not (self.location and is_finished(self.spark, f"{self.location}/{schema}/{table}")):
+            return False
+        self._create_schema(schema)
+        self.spark.catalog.createTable(name, f"{self._folder(schema)}/{table}")
+        return True
+
     def _folder(self, schema: str) -> str:
         # The catalog would take a relative path to lie in its own warehouse folder.
         return qualified(self.spark, f"{self.location}/{schema}")
 
     def _create_schema(self, schema: str) -> None:
+        if self.spark.catalog.databaseExists(self.prefix + schema):
+            return
         statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)"
         arguments = {"name": self.prefix + schema}
         if self.location:

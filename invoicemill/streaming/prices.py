@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from invoicemill.audits.prices import PriceRanges
-from invoicemill.sources.layers import read_layer
-from invoicemill.streaming.runtime import writer_for
+from invoicemill.audits.prices import price_outliers, price_quartiles
+from invoicemill.schemas import KEY, PRODUCT
+from invoicemill.sources.layers import read_layer, write_layer
+from invoicemill.streaming.runtime import for_each_batch
 
 
 def start_price_alerts(
     invoices: DataFrame, processed: str, alerts: str, state: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving invoice that is priced far from its product's usual range, once.
+    """Note each arriving invoice that is priced far from its product's usual range, once.
 
-    The ranges are learned from the processed layer whenever the stream starts.
+    The ranges are learned from the processed layer whenever the stream starts. Each batch fills a
+    folder below `alerts`, which a replay replaces, and is salted by its own best sellers.
     """
-    ranges = PriceRanges.learn(read_layer(invoices.sparkSession, processed))
-    return writer_for(ranges.outliers(invoices), state, every).start(alerts, format="parquet")
+    quartiles = price_quartiles(read_layer(invoices.sparkSession, processed))
+
+    def screen_batch(rows: DataFrame, batch: int) -> None:
+        write_layer(price_outliers(rows, quartiles), f"{alerts}/batch={batch}")
+
+    return for_each_batch(invoices.select(KEY, PRODUCT, "unity_price"), screen_batch, state, every)

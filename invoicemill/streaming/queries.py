@@ -95,4 +95,4 @@ def stream_price_alerts(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Arriving typed invoices that are priced far from what the validated ones paid."""
     invoices, alerts, state = _open(spark, dataset, PREPROCESSED)
     start_price_alerts(invoices, table_path(dataset, PROCESSED), alerts, state).awaitTermination()
-    return spark.read.parquet(alerts)
+    return spark.read.parquet(alerts).drop("batch")

@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -94,6 +95,15 @@ def test_a_reload_keeps_the_table_and_its_column_order(spark, warehouse):
     assert_rows(reloaded.select(*INVOICE_COLUMNS), frame(spark, INVOICES))
 
 
+def test_a_catalog_that_has_forgotten_its_tables_finds_them_again(spark, layers, warehouse):
+    stale = frame(spark, [invoice("9")]).select(*reversed(INVOICE_COLUMNS))
+    load_tables(spark, {INVOICES_TABLE: stale}, warehouse)
+    second, third = (replace(trial_warehouse(spark), location=warehouse.location) for _ in range(2))
+    publish(spark, *layers, second)
+    verify_published(spark, *layers, third)
+    assert third.read(*INVOICES_TABLE).columns == stale.columns
+
+
 def test_a_source_without_a_column_changes_no_table(spark, warehouse):
     old, new = frame(spark, [invoice("old")]), frame(spark, [invoice("new")])
     load_tables(spark, {("sales", "a"): old, ("sales", "b"): old}, warehouse)
@@ -110,6 +120,12 @@ def test_nothing_is_published_beside_an_unfinished_layer(spark, layers, warehous
     assert not spark.catalog.tableExists(warehouse.table_name(*INVOICES_TABLE))
 
 
+def test_the_output_of_a_straggler_neither_stops_nor_enters_a_load(spark, layers, warehouse):
+    store(Path(layers[1], "sales_by_month/_temporary/0/_temporary/attempt_1/part.parquet"), [{}])
+    publish(spark, *layers, warehouse)
+    assert_rows(warehouse.read("insights", "sales_by_month"), GOLD["sales_by_month"])
+
+
 @pytest.mark.parametrize(
     "edited",
     [

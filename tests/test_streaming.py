@@ -81,7 +81,7 @@ def test_the_quarantine_survives_restarts(spark, feed, awkward_dataset, tmp_path
 def test_price_alerts_survive_restarts(spark, feed, awkward_dataset, tmp_path):
     processed, alerts = table_path(awkward_dataset, PROCESSED), str(tmp_path / "alerts")
     feed(PREPROCESSED, lambda rows, state: start_price_alerts(rows, processed, alerts, state))
-    raised = spark.read.parquet(alerts)
+    raised = spark.read.parquet(alerts).drop("batch")
     assert_matches_sql(raised, definition("stream_price_alerts"), awkward_dataset)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import finite_sum, sum_or_zero
 from invoicemill.schemas import TOTAL
+from invoicemill.session import checkpoint
 
 MIX_COLUMNS = ("category", "country", "payment_method", "slaes_channel", "shipment_provider")
 
@@ -13,16 +14,17 @@ MIX_COLUMNS = ("category", "country", "payment_method", "slaes_channel", "shipme
 def daily_volumes(invoices: DataFrame, baseline_days: int = 28) -> DataFrame:
     """Every day's orders against the mean of the days before: `surge`, `drop` or `normal`."""
     day, lag, orders = F.col("invoice_day"), F.col("lag"), F.col("num_orders")
-    dated = invoices.select(utc.day("date_of_invoice").alias("invoice_day"), TOTAL)
-    dated = dated.where(day.isNotNull())
-    calendar = dated.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(
+    days = checkpoint(
+        invoices.where(F.isnotnull("date_of_invoice"))
+        .groupBy(utc.day("date_of_invoice").alias("invoice_day"))
+        .agg(F.count("*").alias("num_orders"), finite_sum(TOTAL).alias("day_sales"))
+    )
+    calendar = days.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(
         F.posexplode("days").alias("days_before", "invoice_day")
     )
     # Each day hands its count on to the days whose baseline it is part of.
     volumes = (
-        dated.groupBy(day)
-        .agg(F.count("*").alias("num_orders"), finite_sum(TOTAL).alias("day_sales"))
-        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+        days.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
         .groupBy(F.date_add(day, lag).alias("invoice_day"))
         .agg(
             F.sum(F.when(lag == 0, orders)).alias("num_orders"),
@@ -45,10 +47,16 @@ def daily_volumes(invoices: DataFrame, baseline_days: int = 28) -> DataFrame:
 
 def mix_drift(invoices: DataFrame, columns: tuple[str, ...] = MIX_COLUMNS) -> DataFrame:
     """How far each column's mix of values moved since the month before: 0 not at all, 1 wholly."""
-    dated = invoices.select(utc.month_start("date_of_invoice").alias("period"), *columns)
-    dated = dated.where(F.isnotnull("period"))
-    values = dated.unpivot("period", list(columns), "column_name", "value")
-    months = _with_month_before(dated).toDF("period", "month_now", "month_before")
+    values = checkpoint(
+        invoices.where(F.isnotnull("date_of_invoice"))
+        .withColumn("period", utc.month_start("date_of_invoice"))
+        .unpivot("period", list(columns), "column_name", "value")
+        .groupBy("period", "column_name", "value")
+        .count()
+    )
+    # Every column counts every row once, so any one of them gives the size of each month.
+    one_column = values.where(F.col("column_name") == columns[0])
+    months = _with_month_before(one_column).toDF("period", "month_now", "month_before")
     now, before = F.col("rows_now"), F.col("rows_before")
     shift = F.try_divide(now, "month_now") - F.try_divide(before, "month_before")
     return (
@@ -64,13 +72,11 @@ def mix_drift(invoices: DataFrame, columns: tuple[str, ...] = MIX_COLUMNS) -> Da
     )
 
 
-def _with_month_before(rows: DataFrame, *keys: str) -> DataFrame:
+def _with_month_before(counts: DataFrame, *keys: str) -> DataFrame:
     """The rows of each key in a month (`rows_now`) and in the month before (`rows_before`)."""
     lag, count = F.col("lag"), F.col("count")
     return (
-        rows.groupBy("period", *keys)
-        .count()
-        .withColumn("lag", F.explode(F.lit([0, 1])))
+        counts.withColumn("lag", F.explode(F.lit([0, 1])))
         .groupBy(F.add_months("period", lag).alias("period"), *keys)
         .agg(
             sum_or_zero(F.when(lag == 0, count)).alias("rows_now"),

@@ -71,13 +71,13 @@ def with_running(
     compute, checkpoint it, or find its `HotKeys` in its source.
     """
     if not keys:
-        return _in_slices(rows, F.lit(0), order, columns)
+        return _in_slices(rows, [], order, columns)
     hot_keys = keys if isinstance(keys, HotKeys) else HotKeys.find(rows, keys)
     keys, is_hot = hot_keys.keys, hot_keys.is_hot
     if is_hot is None:
         return _in_one_window(rows, keys, order, columns)
     ordinary = _in_one_window(rows.where(~is_hot), keys, order, columns)
-    return ordinary.unionByName(_in_slices(rows.where(is_hot), F.struct(*keys), order, columns))
+    return ordinary.unionByName(_in_slices(rows.where(is_hot), keys, order, columns))
 
 
 def _in_one_window(
@@ -94,15 +94,22 @@ def _in_one_window(
 
 
 def _in_slices(
-    rows: DataFrame, group: Column, order: Sequence[ColumnOrName], columns: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Mapping[str, Running],
 ) -> DataFrame:
     slices = shuffle_partitions(rows.sparkSession)
-    # The partition of origin parts rows that tie; the checkpoint pins the sampled boundaries.
-    sliced = checkpoint(
-        rows.withColumns({"_group": group, "_slice": F.spark_partition_id()})
-        .repartitionByRange(slices, "_group", *order, "_slice")
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    group = F.struct(*keys) if keys else F.lit(0)
+    # The partition of origin parts rows that tie.
+    marked = rows.withColumns({"_group": group, "_slice": F.spark_partition_id()})
+    if keys:
+        ranges = marked.repartitionByRange(slices, "_group", *order, "_slice")
+    else:
+        # Unlike a hot group, a whole table may be small, so Spark is free to merge its slices.
+        ranges = marked.repartitionByRange(*order, "_slice")
+    # The checkpoint pins the boundaries, which Spark draws from a sample.
+    sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
     # One row per slice and group: no more than the shuffle partitions plus `MAX_HOT_KEYS`.
     across = Window.partitionBy("_group").orderBy("_slice")
     carried = (

@@ -5,13 +5,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from invoicemill.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+_scratch_owner: ContextVar[str | None] = ContextVar("scratch_owner", default=None)
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. No result depends on these settings."""
@@ -87,11 +92,43 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     Use it for the small side of a join: Spark then broadcasts it if it is under the session's
     threshold, before the large side has been shuffled in vain, and shuffles both if it is not.
+    The table lives as long as the innermost `scratch_scope`, or for good if there is none.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "scratch")
+    return _stored_at(_scratch_path(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Own the scratch tables made within the block, and remove them when it ends.
+
+    They go to a folder that is made for this block alone. Frames that read them must have been
+    written or fetched by then.
+    """
+    folder = work_folder(spark, "scope")
+    token = _scratch_owner.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_owner.reset(token)
+        system, location = files.resolve(spark, folder)
+        system.delete(location, True)
+
+
+def scratch_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns as a scratch table, and remove those that it made on the way."""
+    path = _scratch_path(spark)
+    with scratch_scope(spark):
+        return _stored_at(path, build())
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    owner = _scratch_owner.get()
+    return f"{owner}/{uuid.uuid4().hex}" if owner else work_folder(spark, "scratch")
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -114,8 +151,10 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]])
 
     Every job has ended when this returns or raises, so none writes behind the caller's back.
     """
+    owner = _scratch_owner.get()
 
     def run(job: Callable[[], object]) -> object:
+        _scratch_owner.set(owner)
         # Spark looks up some settings and data sources in the session of the calling thread.
         spark._jsparkSession.setActiveSession(spark._jsparkSession)
         return job()

@@ -288,6 +288,9 @@ def _search_collection(
         pieces, copies = _part_copies(pa.concat_tables([*held, table]))
         held = [pieces]
         yield copies
+    pieces = _with_rivals(pieces, width)
+    if not len(pieces):
+        return
     content = pieces["piece"].combine_chunks().dictionary_encode()
     number = content.indices.to_numpy()
     ranks = np.empty(len(content.dictionary), np.int64)
@@ -298,6 +301,14 @@ def _search_collection(
     yield pa.table(spans, _SPAN_COLUMNS).filter(last[number] >= 0)
 
 
+def _with_rivals(pieces: pa.Table, width: int) -> pa.Table:
+    """The pieces whose anchor a different piece has too. No other can share a window with one."""
+    content = pieces["piece"].combine_chunks().dictionary_encode()
+    data, offsets = arrays.flat_bytes(content.dictionary)
+    anchor, number = _anchors(data, width)[offsets[:-1]], content.indices.to_numpy()
+    return pieces.take(_compare_sightings(anchor[number], number)[1])
+
+
 def _repeated_windows(
     pieces: pa.Array, ranks: np.ndarray, width: int, folder: str
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,10 @@ from invoicemill.llm.arrays import (
 from invoicemill.session import scratch_result, scratch_scope, shuffle_partitions, unless_set
 
 _CELLS_PER_BLOCK = 1 << 15
-_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
@@ -87,13 +90,13 @@ def scratch_steps(spark: SparkSession) -> Iterator[None]:
 
     A step's shuffle files go as soon as its table is written, and the tables at the end.
     """
-    with unless_set(spark, _FREE_SHUFFLES_AT_ONCE), scratch_scope(spark):
+    with unless_set(spark, _SPARING_DISK), scratch_scope(spark):
         yield
 
 
 def in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Run `build` as `scratch_steps`, and keep only what it returns, as a scratch table."""
-    with unless_set(spark, _FREE_SHUFFLES_AT_ONCE):
+    with unless_set(spark, _SPARING_DISK):
         return scratch_result(spark, build)
 
 

@@ -10,6 +10,7 @@ and the worst of a toxic one is toxic; training alternates between finding those
 fitting the machine to them (Andrews, Tsochantaridis and Hofmann, 2002).
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -165,18 +166,20 @@ def _spaced_out(words: pa.Array, tokens: np.ndarray) -> tuple[pa.Array, np.ndarr
 def _telling_words(sample: DataFrame, limit: int) -> list[str]:
     """Words that stand in toxic texts and hardly in clean ones, chosen to cover all toxic texts.
 
-    A text counts for less with every chosen word that it has, and a word that is worth less than
-    one text is taken for chance.
+    A text counts for less with every chosen word that it has. A word whose record may be chance
+    qualifies only by texts that no other word explains.
     """
     candidates = _candidate_words(sample, limit * _CANDIDATES_PER_LANDMARK)
-    texts = candidates["texts"].combine_chunks()
-    owner, text = arrays.owners_of(arrays.list_lengths(texts)), texts.flatten().to_numpy()
-    distinct, text = np.unique(text, return_inverse=True)
-    worth, trust, chosen = np.ones(len(distinct)), candidates["trust"].to_numpy().copy(), []
+    texts, evidence = candidates["texts"].combine_chunks(), candidates["evidence"].to_numpy()
+    owner = arrays.owners_of(arrays.list_lengths(texts))
+    distinct, text = np.unique(texts.flatten().to_numpy(), return_inverse=True)
+    trust, is_sure = evidence / arrays.list_lengths(texts), evidence > _chance_evidence(sample)
+    worth, chosen = np.ones(len(distinct)), []
     for _ in range(min(limit, len(candidates))):
-        gains = trust * np.bincount(owner, worth[text])
+        explains = trust * np.bincount(owner, worth[text] == 1) >= min(1, len(distinct) / 100)
+        gains = (is_sure | explains) * trust * np.bincount(owner, worth[text])
         best = int(gains.argmax())
-        if gains[best] < min(1.0, len(distinct) / 100):
+        if not gains[best]:
             break
         chosen.append(candidates["word"][best].as_py())
         trust[best] = 0
@@ -184,8 +187,17 @@ def _telling_words(sample: DataFrame, limit: int) -> list[str]:
     return chosen
 
 
+def _chance_evidence(sample: DataFrame) -> float:
+    """In how many toxic texts, and no clean one, the luckiest harmless word is to be expected."""
+    size, label = F.octet_length("text"), F.col("label")
+    totals = sample.agg(F.sum(size * label), F.sum(size), F.sum(label), F.count("*")).first()
+    toxic_bytes, all_bytes, toxic_texts, all_texts = (total or 0 for total in totals)
+    toxic_share = max((toxic_bytes + 1) / (all_bytes + 2), (toxic_texts + 1) / (all_texts + 2))
+    return math.log(all_bytes + 1) / -math.log(toxic_share)
+
+
 def _candidate_words(sample: DataFrame, limit: int) -> pa.Table:
-    """The likeliest insults, each with the toxic `texts` that have it, and the `trust` in it.
+    """The likeliest insults, each with the toxic `texts` that have it, and their `evidence`.
 
     An insult turns up in ever new sentences, unlike the rare words of a much copied toxic text.
     """
@@ -205,7 +217,7 @@ def _candidate_words(sample: DataFrame, limit: int) -> pa.Table:
         .where(contexts > 3 * clean)
         .orderBy(F.desc(evidence), "word")
         .limit(limit)
-        .select("word", "texts", (evidence / F.size("texts")).alias("trust"))
+        .select("word", "texts", evidence.alias("evidence"))
         .toArrow()
     )
 

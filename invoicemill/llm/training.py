@@ -49,10 +49,11 @@ class Calibration:
     def fit(cls, values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Calibration":
         """Platt's method: the labels are softened, so that separable values give a finite slope.
 
-        Without any value the probability is 0.5.
+        Both are softened alike, which leaves 0.5 midway between separable classes however rare one
+        is. Without any value the probability is 0.5.
         """
-        ones = np.count_nonzero(labels)
-        targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
+        doubt = 1 / (len(labels) + 2)
+        targets = np.where(labels == 1, 1 - doubt, doubt)
         inputs = np.column_stack([values, np.ones(len(values))])
 
         def loss(line: np.ndarray) -> float:

@@ -1,20 +1,25 @@
-"""Regressions that add up one effect for each feature's label, such as carrier plus priority."""
+"""Regressions that add up one effect for each feature's label, such as carrier plus priority.
 
-import json
-from collections.abc import Mapping
+They are fitted by backfitting: each feature in turn takes up what the others leave unexplained,
+which is one aggregation by its label. The effects are a table, so there may be any number of them.
+"""
+
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicemill.functions.amounts import finite
-from invoicemill.models.storage import SmallModel
-from invoicemill.session import checkpoint
+from invoicemill.operators.frames import union_all
+from invoicemill.schemas import DOUBLE, STRING, schema_of
+from invoicemill.session import scratch_result, scratch_table
+from invoicemill.sources import files
+from invoicemill.sources.layers import read_layer, write_layer
 
-# The size of a model. Should the data hold more labels, the rarest share the neutral effect 0.
-MAX_EFFECTS = 1_000
+EFFECT_SCHEMA = schema_of(feature=STRING, label=STRING, effect=DOUBLE)
+MAX_SWEEPS = 30
 
 
 def magnitude(amount: str) -> Column:
@@ -24,57 +29,104 @@ def magnitude(amount: str) -> Column:
 
 
 @dataclass(frozen=True)
-class AdditiveModel(SmallModel):
-    """An intercept, and an effect by feature and label.
+class Family:
+    """How a sum of effects gives an expected value, and how a fit of such values proceeds."""
 
-    Spark searches a map from its start, so the commonest labels come first.
-    """
+    expected: Callable[[Column], Column]
+    variance: Callable[[Column], Column]
+    intercept: Callable[[float, int], float]
+    longest_step: float
 
-    intercept: float
-    effects: dict[str, dict[str, float]]
 
-    def predict(self, features: Mapping[str, Column]) -> Column:
-        """The sum of a row's effects. A null or unseen label adds nothing."""
-        total = F.lit(self.intercept)
-        for feature, effects in self.effects.items():
-            lookup = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")
-            total += F.zeroifnull(F.try_element_at(lookup, features[feature]))
-        return total
+LINEAR = Family(lambda x: x, lambda _: F.lit(1.0), lambda total, n: total / max(n, 1), math.inf)
+LOGISTIC = Family(
+    expected=lambda log_odds: 1 / (1 + F.exp(-log_odds)),
+    variance=lambda risk: risk * (1 - risk),
+    intercept=lambda ones, n: math.log((ones + 1) / (n - ones + 1)),
+    longest_step=1.5,
+)
 
 
 @dataclass(frozen=True, eq=False)
-class Cells:
-    """Training rows, merged where all their labels agree. A fit on these equals one on the rows."""
+class AdditiveModel:
+    """An intercept, and the `effects` by feature and label."""
 
-    table: DataFrame
-    rows: int
-    mean: float
-    varies: bool
+    intercept: float
+    effects: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Mapping[str, Column],
+        target: Column,
+        family: Family,
+        penalty: float,
+        tolerance: float = 0.01,
+    ) -> "AdditiveModel":
+        """Fit the rows whose target is not null, with a `penalty` on squared effects.
+
+        The fit ends when a sweep over all features lowers the squared error by less than the share
+        `tolerance`. Rows whose labels all agree are first merged into one cell.
+        """
+        rows = rows.select(*(label.alias(name) for name, label in features.items()), target)
+        rows = rows.toDF(*features, "target").where(F.isnotnull("target"))
+        sums = [F.sum("target"), F.sum(F.col("target") ** 2), F.count("*")]
+        total, squares, count = (value or 0 for value in rows.agg(*sums).first())
+        intercept = float(family.intercept(total, count))
+        expected = family.expected(intercept + sum(F.col(f"of_{name}") for name in features))
+
+        def backfit() -> DataFrame:
+            cells = rows.groupBy(*features).agg(sums[0].alias("total"), sums[2].alias("rows"))
+            cells = scratch_table(cells.withColumns({f"of_{x}": F.lit(0.0) for x in features}))
+            excess = F.sum(expected * (F.col("rows") * expected - 2 * F.col("total")))
+            effects, error = {}, math.inf
+            for _ in range(MAX_SWEEPS):
+                for name in features:
+                    effects[name] = scratch_table(_refit(cells, name, expected, family, penalty))
+                    cells = _with_effect(cells, F.col(name), effects[name], f"of_{name}")
+                cells = scratch_table(cells)
+                before, error = error, squares + (cells.agg(excess).first()[0] or 0)
+                if error <= 1e-12 * squares or error >= (1 - tolerance) * before:
+                    break
+            return union_all(effects.values()).hint("rebalance")
+
+        return cls(intercept, scratch_result(rows.sparkSession, backfit))
+
+    def predict(self, rows: DataFrame, features: Mapping[str, Column], output: str) -> DataFrame:
+        """Add the sum of each row's effects as `output`. A null or unseen label adds nothing."""
+        rows = rows.withColumn(output, F.lit(self.intercept))
+        for name, label in features.items():
+            effects = self.effects.where(F.col("feature") == name)
+            rows = _with_effect(rows, label, effects, "_part")
+            rows = rows.withColumn(output, F.col(output) + F.col("_part")).drop("_part")
+        return rows
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_layer(self.effects, f"{folder}/effects")
+        files.write_json(spark, f"{folder}/model.json", {"intercept": self.intercept})
 
     @classmethod
-    def gather(cls, rows: DataFrame, features: Mapping[str, Column], target: Column) -> "Cells":
-        """Sum up the rows whose target is not null."""
-        terms = F.array(*(F.concat(F.lit(f"{name}="), name) for name in features))
-        table = checkpoint(
-            rows.where(target.isNotNull())
-            .groupBy(*(label.alias(name) for name, label in features.items()))
-            .agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-            .select(F.array_compact(terms).alias("terms"), "label", "weight")
-        )
-        label, weight = F.col("label"), F.col("weight")
-        count, total, varies = table.agg(
-            F.sum(weight), F.sum(label * weight), F.min(label) < F.max(label)
-        ).first()
-        return cls(table, count or 0, total / count if count else 0.0, bool(varies))
-
-    def fit(self, regression: LinearRegression | GeneralizedLinearRegression) -> AdditiveModel:
-        """Let MLlib fit one coefficient per label."""
-        usage = self.table.select(F.explode("terms").alias("term"), "weight").groupBy("term").sum()
-        terms = [row.term for row in usage.orderBy(F.desc("sum(weight)"), "term").take(MAX_EFFECTS)]
-        indicators = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-        fitted = regression.setWeightCol("weight").fit(indicators.transform(self.table))
-        effects = {}
-        for term, coefficient in zip(terms, fitted.coefficients.toArray().tolist()):
-            feature, _, label = term.partition("=")
-            effects.setdefault(feature, {})[label] = coefficient
-        return AdditiveModel(fitted.intercept, effects)
+    def load(cls, spark: SparkSession, folder: str) -> "AdditiveModel":
+        intercept = files.read_json(spark, f"{folder}/model.json")["intercept"]
+        return cls(intercept, read_layer(spark, f"{folder}/effects", EFFECT_SCHEMA))
+
+
+def _refit(
+    cells: DataFrame, feature: str, expected: Column, family: Family, penalty: float
+) -> DataFrame:
+    """A feature's effects after one step of Newton's method, with all others held still."""
+    effect, limit = F.max(f"of_{feature}"), F.lit(family.longest_step)
+    slope = F.sum(F.col("total") - F.col("rows") * expected) - penalty * effect
+    step = slope / (F.sum(F.col("rows") * family.variance(expected)) + penalty)
+    return (
+        cells.where(F.isnotnull(feature))
+        .groupBy(F.lit(feature).alias("feature"), F.col(feature).alias("label"))
+        .agg((effect + F.greatest(-limit, F.least(step, limit))).alias("effect"))
+    )
+
+
+def _with_effect(rows: DataFrame, label: Column, effects: DataFrame, output: str) -> DataFrame:
+    lookup = effects.select(F.col("label").alias("_label"), F.col("effect").alias("_effect"))
+    joined = rows.withColumn("_label", label).join(lookup, "_label", "left")
+    return joined.withColumn(output, F.zeroifnull("_effect")).drop("_label", "_effect")

@@ -17,7 +17,8 @@ from invoicemill.session import checkpoint
 
 HALF_LIFE_DAYS = 540
 SEASON_KNOTS = 26
-MIN_HISTORY_DAYS = 28
+# The penalty on effects fades as the history grows past this, so a short one forecasts its mean.
+PRIOR_DAYS = 10
 
 
 def daily_orders(invoices: DataFrame) -> DataFrame:
@@ -30,19 +31,18 @@ def _recency(start: date) -> Column:
     return F.pow(0.5, F.datediff(F.lit(start), "day") / HALF_LIFE_DAYS)
 
 
-def _calendar_features(start: date, with_year: bool) -> Column:
-    """Weekdays; and, given a whole year to tell them apart, trend, season and Black Friday."""
+def _calendar_features(start: date) -> Column:
+    """Weekdays, trend, Black Friday and season."""
     weekday = F.weekday("day")
-    features = [weekday == number for number in range(1, 7)]
-    if with_year:
-        features.append(F.datediff("day", F.lit(start)) / 365.25)
-        is_late_november = (F.month("day") == 11) & F.dayofmonth("day").between(23, 29)
-        features.append(is_late_november & (weekday == 4))
-        place = F.dayofyear("day") * (SEASON_KNOTS / 366)
-        half = SEASON_KNOTS / 2
-        for knot in range(SEASON_KNOTS):
-            distance = F.abs(F.pmod(place - (knot - half), F.lit(SEASON_KNOTS)) - half)
-            features.append(F.greatest(1 - distance, F.lit(0.0)))
+    features = [weekday == number for number in range(7)]
+    features.append(F.datediff("day", F.lit(start)) / 365.25)
+    is_late_november = (F.month("day") == 11) & F.dayofmonth("day").between(23, 29)
+    features.append(is_late_november & (weekday == 4))
+    place = F.dayofyear("day") * (SEASON_KNOTS / 366)
+    half = SEASON_KNOTS / 2
+    for knot in range(SEASON_KNOTS):
+        distance = F.abs(F.pmod(place - (knot - half), F.lit(SEASON_KNOTS)) - half)
+        features.append(F.greatest(1 - distance, F.lit(0.0)))
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
@@ -60,16 +60,15 @@ def _forecast_totals(history: DataFrame, first_day: date, start: date, end: date
     )
     totals = history.select("day", "orders").union(quiet_days)
     totals = totals.groupBy("day").agg(F.sum("orders").alias("label"))
-    known_days, mean_orders = totals.agg(F.count("*"), F.avg("label")).first()
-    if known_days < MIN_HISTORY_DAYS:
-        return days.withColumn("prediction", F.lit(mean_orders or 0.0))
-
-    features = _calendar_features(start, with_year=known_days > 365)
-    weighted = totals.withColumns({"features": features, "weight": _recency(start) + 1e-9})
+    features = _calendar_features(start)
+    weight = _recency(start) + 1e-9
+    weighted = checkpoint(totals.withColumns({"features": features, "weight": weight}))
+    if not (known_days := weighted.count()):
+        return days.withColumn("prediction", F.lit(0.0))
     regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=1e-4, tol=1e-3
+        family="poisson", weightCol="weight", regParam=(PRIOR_DAYS / known_days) ** 2, tol=1e-3
     )
-    model = regression.fit(checkpoint(weighted))
+    model = regression.fit(weighted)
     return model.transform(days.withColumn("features", features)).drop("features")
 
 

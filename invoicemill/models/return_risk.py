@@ -4,18 +4,15 @@ It learns from unvalidated rows, since validation removes nearly all returns. Qu
 are left out: their sign gives a credit note away.
 """
 
-import math
-
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
 from invoicemill.functions.text import folded
-from invoicemill.models.additive import AdditiveModel, Cells, magnitude
+from invoicemill.models.additive import LOGISTIC, AdditiveModel, magnitude
 
-# The penalty on squared effects, in rows' worth of evidence.
-PRIOR_STRENGTH = 50.0
+# The penalty on squared effects: the evidence of about 50 rows, at a return rate of a tenth.
+PRIOR_STRENGTH = 5.0
 RISK_STEPS = 10_000
 
 
@@ -34,17 +31,14 @@ def _features() -> dict[str, Column]:
 
 def train(invoices: DataFrame) -> AdditiveModel:
     """Fit the log-odds of a return on the rows whose `is_returned` is known."""
-    cells = Cells.gather(invoices, _features(), F.col("is_returned").cast("double"))
-    if not cells.varies:
-        returns = cells.mean * cells.rows
-        return AdditiveModel(math.log((returns + 1) / (cells.rows - returns + 1)), {})
-    penalty = PRIOR_STRENGTH / cells.rows
-    return cells.fit(GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3))
+    is_returned = F.col("is_returned").cast("double")
+    return AdditiveModel.fit(invoices, _features(), is_returned, LOGISTIC, PRIOR_STRENGTH)
 
 
 def score(invoices: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add `return_risk`, a probability, to every row."""
-    return invoices.withColumn("return_risk", 1 / (1 + F.exp(-model.predict(_features()))))
+    log_odds = model.predict(invoices, _features(), "return_risk")
+    return log_odds.withColumn("return_risk", LOGISTIC.expected(F.col("return_risk")))
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:

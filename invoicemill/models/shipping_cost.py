@@ -4,16 +4,15 @@ A tariff adds up charges for the carrier, the lane, the priority and the load, a
 linear regression. The load is told by the product's category and the quantity.
 """
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions.amounts import finite
 from invoicemill.functions.text import folded
-from invoicemill.models.additive import AdditiveModel, Cells, magnitude
+from invoicemill.models.additive import LINEAR, AdditiveModel, magnitude
 
 # The penalty on squared effects, in rows' worth of evidence.
-PRIOR_STRENGTH = 10.0
+PRIOR_STRENGTH = 1.0
 
 
 def _features() -> dict[str, Column]:
@@ -33,16 +32,13 @@ def _features() -> dict[str, Column]:
 
 def train(invoices: DataFrame) -> AdditiveModel:
     """Fit the tariff on the rows with a finite shipping cost."""
-    cells = Cells.gather(invoices, _features(), finite("shipping_cost"))
-    if not cells.varies:
-        return AdditiveModel(cells.mean, {})
-    penalty = PRIOR_STRENGTH / cells.rows
-    return cells.fit(LinearRegression(solver="normal", regParam=penalty, standardization=False))
+    return AdditiveModel.fit(invoices, _features(), finite("shipping_cost"), LINEAR, PRIOR_STRENGTH)
 
 
 def estimate(invoices: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add `estimated_cost`, which is never null or negative, to every row."""
-    return invoices.withColumn("estimated_cost", F.greatest(model.predict(_features()), F.lit(0.0)))
+    predicted = model.predict(invoices, _features(), "estimated_cost")
+    return predicted.withColumn("estimated_cost", F.greatest("estimated_cost", F.lit(0.0)))
 
 
 def quality(estimated: DataFrame, training: DataFrame) -> dict[str, float | None]:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from invoicemill.models import queries, recommendations, scoring
+from invoicemill.models import queries, recommendations, scoring, shipping_cost
 from invoicemill.models.anomalies import anomaly_scores
 from invoicemill.models.baskets import frequent_sets
 from invoicemill.models.segments import MEASURES
@@ -90,6 +90,16 @@ class TestShippingCost:
         costs = scored_later(spark, scoring.estimate_shipping, tmp_path, "estimated_cost")
         assert all(0 <= cost < math.inf for cost in costs)
 
+    def test_every_one_of_many_lanes_is_learned(self, spark):
+        costs = np.random.default_rng(0).uniform(5, 45, size=(40, 50))
+        rows = [
+            invoice(warehouse_location=f"W{origin}", country=f"C{country}", shipping_cost=cost)
+            for (origin, country), cost in np.ndenumerate(costs)
+        ]
+        invoices = frame(spark, rows).withColumn("copy", F.explode(F.lit(list(range(100)))))
+        estimated = shipping_cost.estimate(frame(spark, rows), shipping_cost.train(invoices))
+        assert estimated.where("abs(estimated_cost - shipping_cost) > 0.5").isEmpty()
+
     def test_it_does_not_see_held_out_costs(self, spark, awkward_dataset, tmp_path):
         changes = {"shipping_cost": "shipping_cost * 9", TOTAL: "0"}
         other = altered(spark, awkward_dataset, PROCESSED, tmp_path / "t", LATER, **changes)
@@ -211,7 +221,8 @@ class TestForecast:
         rows = [invoice(str(n), date_of_invoice=at("2025-09-29")) for n in range(6)]
         dataset = {PROCESSED: store(tmp_path / "processed.parquet", rows)}
         day = date(2025, 10, 1)
-        assert_rows(queries.daily_order_forecast(spark, dataset, day, day), [("home", day, 0, 3.0)])
+        [forecast] = rows_of(queries.daily_order_forecast(spark, dataset, day, day))
+        assert forecast == ("home", day, 0, pytest.approx(3, rel=0.02))
 
 
 def purchases(dataset: str, when: str) -> dict[str, set[str]]:

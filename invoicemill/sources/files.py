@@ -4,6 +4,7 @@ import json
 import secrets
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str):
@@ -47,6 +48,20 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def matches(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of any entry of a folder fits a glob pattern."""
+    system, location = resolve(spark, folder)
+    fits = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return system.isDirectory(location) and len(system.listStatus(location, fits)) > 0
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files below `path` do. Their names stay inside Spark."""
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
+    return str(listed.agg(F.sum(marks)).first()[0])
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it, unless they exist."""
     system, location = resolve(spark, path)

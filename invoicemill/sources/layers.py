@@ -1,10 +1,12 @@
 """Parquet layers: checked reads, and writes that replace all or some of what is stored."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from invoicemill.schemas import INVOICE_SCHEMA, conform
@@ -13,6 +15,8 @@ from invoicemill.sources import files, keyed
 
 log = logging.getLogger(__name__)
 
+_WRITTEN_BY_SPARK = "part-*-*-*-*-*-*c[0-9][0-9][0-9].*"
+
 
 class UnfinishedLayerError(RuntimeError):
     """A layer is still being written, or its writer stopped midway."""
@@ -23,7 +27,34 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
+def is_being_changed(spark: SparkSession, path: str) -> bool:
+    """Whether a block of `changing` has begun on a layer, and has not come to its end."""
+    note = f"{path}/_changing.json"
+    return files.exists(spark, note) and files.read_json(spark, note)
+
+
+@contextmanager
+def changing(spark: SparkSession, path: str) -> Iterator[None]:
+    """Have readers refuse a layer until this block, or a later one, has succeeded."""
+    files.write_json(spark, f"{path}/_changing.json", True)
+    yield
+    files.write_json(spark, f"{path}/_changing.json", False)
+
+
+def _lacks_its_marker(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has put files into a folder, but has not marked the write as complete.
+
+    A stream's output has a log instead, and a single partition folder never has a marker.
+    """
+    if is_finished(spark, path) or files.exists(spark, f"{path}/_spark_metadata"):
+        return False
+    is_partition = "=" in path.rstrip("/").rpartition("/")[2]
+    return not is_partition and files.matches(spark, path, _WRITTEN_BY_SPARK)
+
+
 def _has_uncommitted_write(spark: SparkSession, path: str) -> bool:
+    if _lacks_its_marker(spark, path) or is_being_changed(spark, path):
+        return True
     attempts = f"{path}/_temporary"
     if not files.exists(spark, attempts):
         return False
@@ -61,6 +92,24 @@ def write_layer(rows: DataFrame, path: str, num_files: int | None = None) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_buckets(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a layer with a folder for each `bucket` of `rows`, and return them as stored."""
+    spark = rows.sparkSession
+    writer = rows.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy="bucket")
+    if not files.matches(spark, path, "bucket=*"):
+        write_layer(rows.drop("bucket").limit(0), f"{path}/bucket=0")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_buckets(
+    spark: SparkSession, path: str, schema: StructType, buckets: Iterable[int]
+) -> DataFrame:
+    """The rows of some buckets of `write_buckets`."""
+    stored = spark.read.schema(f"{schema.toDDL()}, bucket int").parquet(path)
+    return stored.where(F.col("bucket").isin(list(buckets))).drop("bucket")
+
+
 def append_layer(rows: DataFrame, path: str, partition_columns: Sequence[str] = ()) -> None:
     """Add `rows` to a layer as further files."""
     log.info("appending to %s", path)
@@ -87,7 +136,7 @@ def replace_partitions(
         "/".join([path, *(f"{column}={value}" for column, value in zip(columns, values))])
         for values in partitions
     ]
-    old_files = [files.any_entry(spark, folder) for folder in folders]
+    old_files = run_concurrently(spark, (partial(files.any_entry, spark, x) for x in folders))
     write_partitions(rows, path, columns)
 
     def was_written(folder: str, old_file: str | None) -> bool:
@@ -95,6 +144,9 @@ def replace_partitions(
             return files.any_entry(spark, folder) is not None
         return not files.exists(spark, old_file)
 
-    nothing = rows.drop(*columns).limit(0)
-    missed = [folder for folder, old in zip(folders, old_files) if not was_written(folder, old)]
-    run_concurrently(spark, (partial(write_layer, nothing, folder) for folder in missed))
+    def empty_unless_written(folder: str, old_file: str | None) -> None:
+        if not was_written(folder, old_file):
+            write_layer(nothing, folder)
+
+    nothing = spark.read.schema(rows.drop(*columns).schema).parquet()
+    run_concurrently(spark, (partial(empty_unless_written, *x) for x in zip(folders, old_files)))

@@ -1,14 +1,19 @@
 """Warehouses that tables are published to. A reload replaces rows and keeps the table."""
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from invoicemill.functions.amounts import is_finite
+from invoicemill.operators.rules import any_of
 from invoicemill.schemas import SchemaError
 from invoicemill.sources.files import qualified
 from invoicemill.sources.layers import is_finished
@@ -41,6 +46,38 @@ def _lined_up(rows: DataFrame, target: DataFrame, name: str) -> DataFrame:
     return rows.select([held[column.lower()] for column in target.columns])
 
 
+def _misfits(source: T.StructField, target: T.StructField, name: str) -> list[Column]:
+    """The conditions under which a value of `source` cannot be stored in `target`."""
+    value, kinds = F.col(source.name), (source.dataType, target.dataType)
+    misfits = [] if target.nullable else [value.isNull()]
+    declared = target.metadata.get("__CHAR_VARCHAR_TYPE_STRING", target.dataType.simpleString())
+    if width := re.fullmatch(r"(?:var)?char\((\d+)\)", declared):
+        return [*misfits, F.length(value.cast("string")) > int(width[1])]
+    if source.dataType == target.dataType or isinstance(target.dataType, T.StringType):
+        return misfits
+    if all(isinstance(kind, T.TimestampType | T.TimestampNTZType) for kind in kinds):
+        return misfits
+    if not all(isinstance(kind, T.NumericType) for kind in kinds):
+        raise SchemaError(f"{name}.{target.name} is {declared}, not {kinds[0].simpleString()}")
+    stored = value.try_cast(target.dataType)
+    if isinstance(target.dataType, T.IntegralType):
+        return [*misfits, ~stored.eqNullSafe(value)]
+    return [*misfits, ~is_finite(stored).eqNullSafe(is_finite(value))]
+
+
+def _require_fit(rows: DataFrame, target: DataFrame, name: str) -> None:
+    """Raise unless the target can take every value. Only columns that are in doubt are read."""
+    rows = _lined_up(rows, target, name)
+    checks = [
+        F.bool_or(any_of(misfits)).alias(theirs.name)
+        for ours, theirs in zip(rows.schema, target.schema)
+        if (misfits := _misfits(ours, theirs, name))
+    ]
+    found = rows.agg(*checks).first().asDict() if checks else {}
+    if too_narrow := [column for column, fails in found.items() if fails]:
+        raise SchemaError(f"{name} cannot hold all values of {', '.join(too_narrow)}")
+
+
 @dataclass(frozen=True)
 class CatalogWarehouse:
     """Tables in a Spark catalog.
@@ -59,7 +96,7 @@ class CatalogWarehouse:
 
     def prepare(self, rows: DataFrame, schema: str, table: str) -> None:
         if self._find(schema, table):
-            _lined_up(rows, self.read(schema, table), self.table_name(schema, table))
+            _require_fit(rows, self.read(schema, table), self.table_name(schema, table))
         else:
             self._create_schema(schema)
 
@@ -109,34 +146,38 @@ class ConnectorWarehouse:
 
     `options` holds the connection settings, and may override `JDBC_LOAD_DEFAULTS`. Another
     connector needs its own switch to truncate a table instead of dropping it. The schemas must
-    exist.
+    exist. Connectors share no error for a missing table, so one that cannot be read stops the
+    load, unless `create` says to take it for new: use that for the first load only.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     connector: str = "jdbc"
     prefix: str = ""
+    create: bool = False
 
     def prepare(self, rows: DataFrame, schema: str, table: str) -> None:
-        self._fitted(rows, schema, table)
+        if (target := self._existing(schema, table)) is not None:
+            _require_fit(rows, target, f"{schema}.{table}")
 
     def replace_rows(self, rows: DataFrame, schema: str, table: str) -> None:
         defaults = JDBC_LOAD_DEFAULTS if self.connector == "jdbc" else {}
         options = defaults | self._options(schema, table)
-        writer = self._fitted(rows, schema, table).write
-        writer.format(self.connector).options(**options).save(mode="overwrite")
+        if (target := self._existing(schema, table)) is not None:
+            rows = _lined_up(rows, target, f"{schema}.{table}")
+        rows.write.format(self.connector).options(**options).save(mode="overwrite")
 
     def read(self, schema: str, table: str) -> DataFrame:
         return self.spark.read.format(self.connector).options(**self._options(schema, table)).load()
 
-    def _fitted(self, rows: DataFrame, schema: str, table: str) -> DataFrame:
+    def _existing(self, schema: str, table: str) -> DataFrame | None:
         try:
-            target = self.read(schema, table)
+            return self.read(schema, table)
         except (Py4JJavaError, PySparkException):
-            # Connectors share no error for a missing table. Any other cause stops the load, too.
+            if not self.create:
+                raise
             log.info("%s.%s cannot be read, and is taken to be new", schema, table)
-            return rows
-        return _lined_up(rows, target, f"{schema}.{table}")
+            return None
 
     def _options(self, schema: str, table: str) -> dict[str, str]:
         return {**self.options, "dbtable": f"{self.prefix}{schema}.{table}"}

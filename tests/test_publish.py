@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
@@ -113,6 +114,25 @@ def test_a_source_without_a_column_changes_no_table(spark, warehouse):
         assert_rows(warehouse.read("sales", table), old)
 
 
+@pytest.mark.parametrize("narrow", ["quantity tinyint", "country int", "country varchar(3)"])
+def test_a_target_that_is_too_narrow_changes_no_table(spark, warehouse, narrow):
+    old, new = frame(spark, [invoice("old")]), frame(spark, [invoice("new", quantity=1_000)])
+    load_tables(spark, {("sales", "a"): old}, warehouse)
+    spark.sql(f"CREATE TABLE {warehouse.table_name('sales', 'b')} ({narrow}) USING parquet")
+    spark.sql(f"INSERT INTO {warehouse.table_name('sales', 'b')} VALUES (1)")
+    with pytest.raises(SchemaError, match=narrow.split()[0]):
+        load_tables(spark, {("sales", "a"): new, ("sales", "b"): new}, warehouse)
+    assert_rows(warehouse.read("sales", "a"), old)
+    assert warehouse.read("sales", "b").count() == 1
+
+
+def test_nothing_is_published_beside_a_layer_without_its_marker(spark, layers, warehouse):
+    Path(layers[1], "sales_by_month", "_SUCCESS").unlink()
+    with pytest.raises(UnfinishedLayerError):
+        publish(spark, *layers, warehouse)
+    assert not spark.catalog.tableExists(warehouse.table_name(*INVOICES_TABLE))
+
+
 def test_nothing_is_published_beside_an_unfinished_layer(spark, layers, warehouse):
     Path(layers[1], "sales_by_month", "_temporary").mkdir()
     with pytest.raises(UnfinishedLayerError):
@@ -194,7 +214,10 @@ def test_a_connector_gets_its_options_and_the_columns_in_table_order(spark, tmp_
     spark.dataSource.register(_file_connector())
     warehouse = ConnectorWarehouse(spark, {"folder": str(tmp_path)}, "Files", prefix="shop.")
     rows = frame(spark, [invoice("1")]).coalesce(1)
-    load_tables(spark, {INVOICES_TABLE: rows.select(TOTAL, KEY)}, warehouse)
+    with pytest.raises(PySparkException):
+        load_tables(spark, {INVOICES_TABLE: rows}, warehouse)
+    assert not (tmp_path / "shop.sales.invoices").exists()
+    load_tables(spark, {INVOICES_TABLE: rows.select(TOTAL, KEY)}, replace(warehouse, create=True))
     load_tables(spark, {INVOICES_TABLE: rows}, warehouse)
     with pytest.raises(SchemaError, match=TOTAL):
         load_tables(spark, {INVOICES_TABLE: rows.select(KEY)}, warehouse)

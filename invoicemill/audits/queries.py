@@ -62,9 +62,11 @@ def invoice_number_gaps(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return raw_export.number_gaps(read_table(spark, dataset, BRONZE))
 
 
-def late_arrival_report(spark: SparkSession, dataset: Dataset) -> DataFrame:
+def late_arrival_report(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
     """How late raw rows come, per day of arrival."""
-    return raw_export.late_arrivals(read_table(spark, dataset, BRONZE))
+    return raw_export.late_arrivals(read_table(spark, dataset, BRONZE), run_time)
 
 
 def rejected_rows_with_reasons(

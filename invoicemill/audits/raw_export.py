@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import sum_or_zero
 from invoicemill.functions.groups import commonest
+from invoicemill.functions.parsing import parse_timestamp
 from invoicemill.operators.mending import MENDS, mend
 from invoicemill.operators.preprocess import READERS, typed_value
 from invoicemill.operators.running import max_before, with_running
@@ -93,7 +94,7 @@ def number_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(bronze: DataFrame, late_after_hours: int = 24) -> DataFrame:
+def late_arrivals(bronze: DataFrame, run_time: utc.Moment, late_after_hours: int = 24) -> DataFrame:
     """Per day of arrival: how many rows came early or late, and how many past months they touch."""
     delay = F.col("delay")
     is_late = delay > late_after_hours * utc.MICROS_PER_HOUR
@@ -101,7 +102,7 @@ def late_arrivals(bronze: DataFrame, late_after_hours: int = 24) -> DataFrame:
     reopened_month = F.when(is_late & (sold_in < utc.month_start("received_at")), sold_in)
     whole_hours = F.expr(f"delay div {utc.MICROS_PER_HOUR}")
     return (
-        bronze.withColumn("sold_at", typed_value("invoicedate"))
+        bronze.withColumn("sold_at", parse_timestamp(F.col("invoicedate"), run_time))
         .withColumn("delay", F.try_subtract(F.unix_micros("received_at"), F.unix_micros("sold_at")))
         .groupBy(utc.day("received_at").alias("received_day"))
         .agg(

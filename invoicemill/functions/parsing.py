@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from invoicemill.functions import utc
+
 _BLANKS = r"[\x00-\x20\x7f]*"
-_WITH_FRACTION = rf"\A{_BLANKS}([+-]?)(?=\.?\d)(\d*)\.\d*{_BLANKS}\z"
+_WITH_FRACTION = rf"\A{_BLANKS}([+-]?)(\d*)\.\d*{_BLANKS}\z"
 
 _USUAL_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d\z"
 _TEXT_AFTER_TIME = rf"\d[ T]\d+:[\d:.]++(?!{_BLANKS}\z)"
-_TIME_WITHOUT_SECONDS = r"\d[ T]\d+:\d++(?![:.])"
+_BEFORE_BARE_TIME = rf"\A(?:T|{_BLANKS}(?=\d\d?:))"
 
 
 def parse_text(raw: Column) -> Column:
@@ -35,17 +37,25 @@ def parse_double(raw: Column) -> Column:
     return raw.try_cast("double")
 
 
-def parse_timestamp(raw: Column) -> Column:
-    """Year-month-day with an optional time and zone; UTC unless a zone is named.
+def parse_timestamp(raw: Column, run_time: utc.Moment | None = None) -> Column:
+    """Year-month-day with an optional time and zone; UTC unless a zone follows the seconds.
 
-    A missing month or day is 1. Slashed and impossible dates and bare times are unreadable.
+    A missing month or day is 1, and a bare time lies on the day of `run_time`, by default today.
+    Slashed and impossible dates are unreadable, and so is a zone after a time without seconds.
     """
+
+    def naming_a_zone(text: Column) -> Column:
+        in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+        return F.when(text.rlike(_TEXT_AFTER_TIME), text).otherwise(in_utc)
+
+    now = F.current_timestamp() if run_time is None else utc.instant(run_time)
+    dated = F.concat_ws(" ", utc.day(now), F.regexp_replace(raw, _BEFORE_BARE_TIME, ""))
     # Every spelling names a zone, which keeps the session's own out of the result. The first
     # branch is only a short cut for the shape that nearly all rows have.
     with_zone = (
         F.when(raw.rlike(_USUAL_TIME), F.concat(raw, F.lit(":00Z")))
-        .when(raw.rlike(_TEXT_AFTER_TIME), F.regexp_replace(raw, _TIME_WITHOUT_SECONDS, "$0:00"))
-        .otherwise(F.concat(raw.try_cast("timestamp_ntz").cast("string"), F.lit("Z")))
+        .when(raw.rlike(_BEFORE_BARE_TIME), naming_a_zone(dated))
+        .otherwise(naming_a_zone(raw))
     )
     return with_zone.try_cast("timestamp_ltz")
 

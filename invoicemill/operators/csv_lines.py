@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from invoicemill.functions.csv_fields import is_unclosed, split_fields, split_values
 from invoicemill.functions.parsing import parse_text
-from invoicemill.operators.skew import salted_join
+from invoicemill.operators.skew import HotKeys, salted_join
 from invoicemill.schemas import RAW_COLUMNS
 
 HEADER_REPORT_COLUMNS = (
@@ -33,7 +33,8 @@ def _listed(names: Column) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its first line with content, and how that departs from the raw columns.
 
-    Beside `HEADER_REPORT_COLUMNS` there are `header_no`, `header_text` and the header's `names`.
+    Beside `HEADER_REPORT_COLUMNS` there are `header_no`, `header_text`, the header's `names`, and
+    for an accepted file the number of `header_copies` further down.
     """
     has_content = _has_content()
     expected = F.lit(list(RAW_COLUMNS))
@@ -42,15 +43,24 @@ def file_headers(lines: DataFrame) -> DataFrame:
         expected, lambda name: F.size(names) - F.size(F.array_remove(names, name)) > 1
     )
     header_names = split_values(F.coalesce("header.line_text", F.lit("")))
+    # Only a line that names the raw columns can be accepted, so only such are counted by text.
+    may_be_header = F.lower("line_text").contains(RAW_COLUMNS[0])
     return (
-        lines.groupBy("file_id")
+        lines.groupBy("file_id", F.when(may_be_header, F.col("line_text")))
         .agg(
-            F.min(F.when(has_content, F.struct("line_no", "line_text"))).alias("header"),
-            F.greatest(F.count_if(has_content) - 1, F.lit(0)).alias("data_lines"),
+            F.min(F.when(has_content, F.struct("line_no", "line_text"))).alias("first"),
+            F.count_if(has_content).alias("lines"),
+        )
+        .groupBy("file_id")
+        .agg(
+            F.min("first").alias("header"),
+            (F.min_by("lines", "first") - 1).alias("header_copies"),
+            F.greatest(F.sum("lines") - 1, F.lit(0)).alias("data_lines"),
         )
         .select(
             "file_id",
             "data_lines",
+            "header_copies",
             F.col("header.line_no").alias("header_no"),
             F.col("header.line_text").alias("header_text"),
             F.transform(header_names, lambda name: F.lower(parse_text(name))).alias("names"),
@@ -75,17 +85,31 @@ def _below_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """`file_id` and the raw columns for every data line of the accepted files.
 
-    Short lines are padded with nulls; surplus fields and unknown columns are dropped.
+    Short lines are padded with nulls; surplus fields and unknown columns are dropped. `headers`
+    should be stored. The lines are read once, and their numbers are not needed: all that equal
+    their header are left out, and its later copies put back.
     """
     positions = F.transform(
         F.lit(list(RAW_COLUMNS)), lambda name: F.array_position("names", name).cast("int")
     )
-    layouts = headers.where("accepted").select("file_id", "header_no", positions.alias("positions"))
+    accepted = headers.where("accepted").withColumn("positions", positions)
+    layouts = accepted.select("file_id", "header_text", "positions")
+    large_files = HotKeys.among(accepted, ["file_id"], "data_lines")
+    is_record = _has_content() & (F.col("line_text") != F.col("header_text"))
+    copies = accepted.where("header_copies > 0").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "header_copies"))
+    )
+    data = (
+        large_files.join(lines.drop("line_no"), layouts)
+        .where(is_record)
+        .select("file_id", "positions", "line_text")
+        .union(copies.select("file_id", "positions", "header_text"))
+    )
     columns = [
         parse_text(F.try_element_at("values", F.get("positions", index))).alias(name)
         for index, name in enumerate(RAW_COLUMNS)
     ]
-    split = _below_header(lines, layouts).withColumn("values", split_values(F.col("line_text")))
+    split = data.withColumn("values", split_values(F.col("line_text")))
     return split.select("file_id", *columns)
 
 

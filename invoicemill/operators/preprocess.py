@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoicemill.functions import parsing
+from invoicemill.functions import parsing, utc
 from invoicemill.schemas import INVOICE_COLUMNS, RAW_COLUMNS, TOTAL
 
 # The labels of the export and what they stand for.
@@ -43,9 +43,13 @@ def invoice_total() -> Column:
     return price * quantity * discount + shipping
 
 
-def type_invoices(raw: DataFrame, *carried: str) -> DataFrame:
-    """One typed invoice per raw row, batch or stream, followed by the `carried` columns."""
+def type_invoices(raw: DataFrame, *carried: str, run_time: utc.Moment | None = None) -> DataFrame:
+    """One typed invoice per raw row, batch or stream, followed by the `carried` columns.
+
+    A time without a date lies on the day of `run_time`, by default today.
+    """
     values = {name: typed_value(source) for name, source in zip(INVOICE_COLUMNS, RAW_COLUMNS)}
+    values["date_of_invoice"] = parsing.parse_timestamp(F.col("invoicedate"), run_time)
     values["order_priority"] = F.coalesce(values["order_priority"], F.lit(UNKNOWN_PRIORITY))
     values[TOTAL] = invoice_total()
     return raw.select(*values.values(), *carried).toDF(*values, *carried)

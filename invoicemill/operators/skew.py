@@ -49,6 +49,14 @@ class HotKeys:
         fingerprints = heaviest_values(rows, fingerprint)
         return cls(keys, fingerprint.isin(fingerprints) if fingerprints else None)
 
+    @classmethod
+    def among(cls, counted: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
+        """The same for rows that have been counted by key already."""
+        fingerprint = F.xxhash64(*keys)
+        heavy = counted.where(F.col(count) >= HOT_KEY_ROWS).orderBy(F.desc(count))
+        fingerprints = [row[0] for row in heavy.select(fingerprint).take(MAX_HOT_KEYS)]
+        return cls(keys, fingerprint.isin(fingerprints) if fingerprints else None)
+
     def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the few `facts` of their key. Null keys match each other.
 

@@ -80,7 +80,7 @@ def resume(
     if not files.exists(spark, lake.progress):
         raise FileNotFoundError(f"no run is recorded at {lake.progress}")
     progress = files.read_json(spark, lake.progress)
-    run_time = datetime.fromisoformat(progress["run_time"])
+    export, run_time = progress["export"], datetime.fromisoformat(progress["run_time"])
     layers = lake.preprocessed, lake.processed, lake.quarantine
 
     def aggregate_unless_too_few() -> None:
@@ -89,7 +89,7 @@ def resume(
         aggregate(spark, lake.processed, lake.gold)
 
     stages = {
-        "preprocess": lambda: preprocess(spark, progress["export"], lake.preprocessed),
+        "preprocess": lambda: preprocess(spark, export, lake.preprocessed, run_time=run_time),
         "validate": lambda: validate(spark, *layers, run_time, by_key=progress["by_key"]),
         "aggregate": aggregate_unless_too_few,
         "publish": lambda: publish(spark, lake.processed, lake.gold, warehouse),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.operators import csv_lines, mending
 from invoicemill.operators.preprocess import type_invoices
-from invoicemill.session import checkpoint
+from invoicemill.session import scratch_table
 from invoicemill.sources.exports import number_lines, read_export, read_lines
 from invoicemill.sources.files import require_apart
 from invoicemill.sources.layers import write_layer
@@ -21,6 +21,7 @@ def preprocess(
     preprocessed: str,
     num_files: int | None = None,
     mend: bool = False,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Type a CSV export and replace the preprocessed layer with it. Bad text becomes null.
 
@@ -28,7 +29,8 @@ def preprocess(
     """
     require_apart(spark, export, preprocessed)
     raw = read_export(spark, export)
-    return write_layer(type_invoices(mending.mend(raw) if mend else raw), preprocessed, num_files)
+    typed = type_invoices(mending.mend(raw) if mend else raw, run_time=run_time)
+    return write_layer(typed, preprocessed, num_files)
 
 
 def read_drop(spark: SparkSession, folder: str, refused_report: str) -> DataFrame:
@@ -39,18 +41,23 @@ def read_drop(spark: SparkSession, folder: str, refused_report: str) -> DataFram
     """
     require_apart(spark, folder, refused_report)
     lines = read_lines(spark, folder)
-    headers = checkpoint(csv_lines.file_headers(lines))
+    headers = scratch_table(csv_lines.file_headers(lines))
     refused = headers.where("NOT accepted").select(*csv_lines.HEADER_REPORT_COLUMNS)
     write_layer(refused, refused_report)
     return csv_lines.records(lines, headers)
 
 
 def preprocess_drop(
-    spark: SparkSession, folder: str, preprocessed: str, refused_report: str
+    spark: SparkSession,
+    folder: str,
+    preprocessed: str,
+    refused_report: str,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Type a folder of CSV files, each by its own header, and report the files refused."""
     require_apart(spark, folder, preprocessed)
-    return write_layer(type_invoices(read_drop(spark, folder, refused_report)), preprocessed)
+    typed = type_invoices(read_drop(spark, folder, refused_report), run_time=run_time)
+    return write_layer(typed, preprocessed)
 
 
 def quarantine_malformed(lines: DataFrame, quarantine: str, run_time: datetime) -> DataFrame:

@@ -4,9 +4,9 @@ WITH texts AS (
 ), parts AS (
     SELECT *,
         regexp_extract(
-            trim(invoicedate),
+            regexp_replace(trim(invoicedate), '^T?(\d\d?:)', '2026-01-01 \1'),
             '^(\d{4})(?:-(\d\d?)(?:-(\d\d?)'
-                || '(?:[ T](\d\d?:\d\d?)(:\d\d?(?:\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?)?)?$',
+                || '(?:[ T](\d\d?:\d\d?)(?:(:\d\d?(?:\.\d+)?)(Z|[+-]\d\d:\d\d)?)?)?)?)?$',
             ['year', 'month', 'day', 'time', 'seconds', 'zone']
         ) AS dated,
         [
@@ -25,7 +25,8 @@ SELECT
     description AS product_description,
     category,
     CASE WHEN regexp_full_match(trim(quantity), '[+-]?(\d+\.?\d*|\.\d+)')
-        THEN try_cast(trunc(try_cast(quantity AS DOUBLE)) AS INT) END AS quantity,
+        THEN try_cast(trunc(try_cast(quantity AS DOUBLE)) AS INT)
+        WHEN trim(quantity) IN ('.', '+.', '-.') THEN 0 END AS quantity,
     try_cast(
         dated.year
         || '-' || coalesce(nullif(dated.month, ''), '1')

@@ -21,21 +21,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files below a folder, as `file_id` (the path), `line_no` and `line_text`.
 
     Large files are read in parallel blocks, so `line_no` only orders a file's lines: it is a pair
-    of the block and a position. `number_lines` turns it into the number that an editor shows.
+    of the block and a position, and holds for one scan only. See `number_lines`.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True)
     place = F.struct(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
     )
-    # Positions depend on how blocks are packed into tasks, so all readers must see the same scan.
-    placed = lines.select("_metadata.file_path", place, "value")
-    return scratch_table(placed.toDF(*CSV_LINE_SCHEMA.names))
+    return lines.select("_metadata.file_path", place, "value").toDF(*CSV_LINE_SCHEMA.names)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of `read_lines` from 1 in each file, without gathering any file."""
-    blocks = lines.select("file_id", "line_no.*", "line_text")
+    # Positions depend on how blocks are packed into tasks, so all readers must see the same scan.
+    blocks = scratch_table(lines.select("file_id", "line_no.*", "line_text"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     offsets = (
         blocks.groupBy("file_id", "block")

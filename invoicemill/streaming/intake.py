@@ -18,10 +18,14 @@ from invoicemill.streaming.runtime import STATE_ON_DISK, batch_time, writer_for
 
 
 def start_preprocessing(
-    bronze: DataFrame, preprocessed: str, state: str, every: str | None = None
+    bronze: DataFrame,
+    preprocessed: str,
+    state: str,
+    run_time: datetime | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each raw row, typed and with its `received_at`, exactly once to a layer."""
-    typed = type_invoices(bronze, "received_at")
+    typed = type_invoices(bronze, "received_at", run_time=batch_time(run_time))
     return writer_for(typed, state, every).start(preprocessed, format="parquet")
 
 

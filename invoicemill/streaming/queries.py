@@ -33,10 +33,12 @@ def _open(spark: SparkSession, dataset: Dataset, table: str) -> tuple[DataFrame,
     return stream, f"{folder}/output", f"{folder}/state"
 
 
-def stream_preprocess_invoices(spark: SparkSession, dataset: Dataset) -> DataFrame:
+def stream_preprocess_invoices(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
     """The preprocessed layer, typed as the raw rows arrive."""
     bronze, layer, state = _open(spark, dataset, BRONZE)
-    intake.start_preprocessing(bronze, layer, state).awaitTermination()
+    intake.start_preprocessing(bronze, layer, state, run_time).awaitTermination()
     return spark.read.schema(concat_schemas(INVOICE_SCHEMA, ARRIVAL_SCHEMA)).parquet(layer)
 
 

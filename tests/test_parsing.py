@@ -21,13 +21,14 @@ def test_integers_are_read_as_spark_does_without_ansi_mode(spark, foreign_sessio
     fractions, endings = ["", ".", ".5", ".5.", ",5"], ["", "e2", "d", " x"]
     numbers = texts(spark, BLANKS, ["", "+", "-"], wholes, fractions, endings, BLANKS)
     text = F.col("text")
-    with_a_digit = F.when(text.rlike("[0-9]"), text.cast("int"))
-    assert_rows(numbers.select(text, parsing.parse_int(text)), numbers.select(text, with_a_digit))
+    by_spark = text.cast("int")
+    assert_rows(numbers.select(text, parsing.parse_int(text)), numbers.select(text, by_spark))
 
 
 def test_times_are_read_as_spark_does_in_utc(spark):
     days = ["2024", "2024-3", "2024-03-09", "24-03-09", "2024-02-30", "2024-", "3/9/2024"]
     times = ["", "T", " 14", "T14:05:06", " 14:5:6.1234567", " 24:00:00", " 14:05:", "  14:05"]
+    times += [" 14:05"]
     zones = ["", "Z", "+02:00", " UTC", " Europe/Paris", "x"]
     moments = texts(spark, BLANKS, days, times, zones, BLANKS)
     text = F.col("text")

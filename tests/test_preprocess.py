@@ -34,7 +34,10 @@ TYPINGS = [
     ("invoicedate", "2024-03-09 09:05:00-05:00", {}),
     ("invoicedate", "2024-02-30", {"date_of_invoice": None}),
     ("invoicedate", "3/9/2024 14:05", {"date_of_invoice": None}),
-    ("invoicedate", "10:30", {"date_of_invoice": None}),
+    ("invoicedate", "10:30", {"date_of_invoice": at("2026-01-01 10:30")}),
+    ("invoicedate", "T10:30:00+02:00", {"date_of_invoice": at("2026-01-01 08:30")}),
+    ("invoicedate", "2024-03-09 14:05+02:00", {"date_of_invoice": None}),
+    ("quantity", ".", {"quantity": 0, TOTAL: None}),
     ("returnstatus", "Returned", {"is_returned": True}),
     ("returnstatus", "returned", {"is_returned": None}),
     ("orderpriority", "High", {"order_priority": 3}),
@@ -50,7 +53,8 @@ def test_raw_text_is_typed_leniently(spark, request, session):
     request.getfixturevalue(session)
     raw = [raw_row(f"{name}={text}", **{name: text}) for name, text, _ in TYPINGS]
     expected = [invoice(f"{name}={text}", **changes) for name, text, changes in TYPINGS]
-    assert_rows(type_invoices(frame(spark, raw, RAW_SCHEMA)), frame(spark, expected))
+    typed = type_invoices(frame(spark, raw, RAW_SCHEMA), run_time=RUN_TIME)
+    assert_rows(typed, frame(spark, expected))
 
 
 def test_an_export_is_read_by_header_name_and_replaces_the_layer(spark, tmp_path):
@@ -138,6 +142,18 @@ def test_each_file_of_a_drop_is_read_by_its_own_header(spark, drop, tmp_path):
     assert_rows(refused, [("lacking.csv", "orderpriority", ""), ("repeating.csv", "", "country")])
 
 
+def test_a_large_file_is_parsed_in_place_by_many_tasks(spark, tmp_path):
+    lines = csv_text(raw_row(str(number)) for number in range(999)).splitlines()
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop/a.csv").write_text("\n".join([" ", *lines, lines[0], lines[0]]))
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    read = read_drop(small_blocks, str(tmp_path / "drop"), str(tmp_path / "refused"))
+    assert_rows(read.select("invoiceno"), zip([*map(str, range(999)), "invoiceno", "invoiceno"]))
+    assert any(path.endswith("a.csv") for path in read.inputFiles())
+    assert read.rdd.getNumPartitions() > 8
+
+
 def test_quotes_in_a_drop(spark, tmp_path):
     meanings = {
         '"a,b"': "a,b",

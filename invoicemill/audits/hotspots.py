@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import comparable
 from invoicemill.functions.text import names_where
-from invoicemill.operators.rules import row_rules
+from invoicemill.operators.rules import FUTURE_DATE, MISSING_FIELD, row_rules
 from invoicemill.session import checkpoint
 
 # What tells the system or the shift that a row came from.
@@ -25,14 +25,14 @@ def _surprise(flagged: Column, rows: Column, usual_rate: Column) -> Column:
     return term(flagged, rows * usual_rate) + term(rows - flagged, rows * (1 - usual_rate))
 
 
-def fault_hotspots(
-    invoices: DataFrame, run_time: datetime, top: int = 10, min_surprise: float = 12.0
-) -> DataFrame:
-    """For each row rule, the `top` slices by one or two `ORIGINS` that break it most beyond chance.
+def fault_hotspots(invoices: DataFrame, run_time: datetime, min_surprise: float = 12) -> DataFrame:
+    """For each row rule, all slices by one or two `ORIGINS` that break it far beyond chance.
 
-    At the rule's `usual_rate`, a slice has so many flagged rows with a probability of at most
-    exp(-`surprise`). Columns that `sliced_by` does not name are null. The invoices are scanned
-    once and summed into cells, and only the cells are multiplied into slices.
+    At its `usual_rate`, a slice has so many flagged rows with a probability of at most
+    exp(-`surprise`). That rate is the rule's own, or for a pair the rate of either of its halves if
+    it is higher. A slice whose day itself breaks the rule says nothing, and is left out. Columns
+    that `sliced_by` does not name are null. The invoices are scanned once and summed into cells,
+    and only the cells are multiplied into slices.
     """
     rules = row_rules(run_time)
     names = [rule.name for rule in rules]
@@ -47,7 +47,9 @@ def fault_hotspots(
     rates = (F.try_divide(F.sum(name), F.sum("total_rows")) for name in names)
     rate_by_rule = cells.agg(F.map_from_arrays(F.lit(names), F.array(*rates))).scalar()
     subsets = [list(subset) for size in (1, 2) for subset in combinations(ORIGINS, size)]
+    halves = (F.when(F.grouping(x) == 0, F.array(F.col(x).cast("string"))) for x in ORIGINS)
     slices = cells.groupingSets(subsets, *ORIGINS).agg(
+        F.array(*halves).alias("halves"),
         names_where({name: F.grouping(name) == 0 for name in ORIGINS}).alias("sliced_by"),
         *(F.sum(name).alias(name) for name in ("total_rows", *names)),
     )
@@ -55,12 +57,21 @@ def fault_hotspots(
     flagged, rows, usual_rate = F.col("flagged_rows"), F.col("total_rows"), F.col("usual_rate")
     identity = ["sliced_by", *ORIGINS, "total_rows"]
     by_surprise = Window.partitionBy("rule_name").orderBy(comparable("surprise").desc(), *identity)
+    rule, halves = F.col("rule_name"), F.array_compact("halves")
+    judges_day = (rule == FUTURE_DATE) | ((rule == MISSING_FIELD) & F.isnull("invoice_day"))
+    wholes = (Window.partitionBy(rule, "sliced_by", F.get(halves, half)) for half in (0, 1))
+    rates_of_halves = (
+        F.when(F.size(halves) == 2, F.sum(flagged).over(whole) / F.sum(rows).over(whole))
+        for whole in wholes
+    )
+    overall_rate = F.try_element_at(rate_by_rule, rule)
     return (
-        slices.unpivot(identity, names, "rule_name", "flagged_rows")
-        .withColumn("usual_rate", F.try_element_at(rate_by_rule, F.col("rule_name")))
+        slices.unpivot([*identity, "halves"], names, "rule_name", "flagged_rows")
+        .where(~(F.col("sliced_by").contains("invoice_day") & judges_day))
+        .withColumn("usual_rate", overall_rate)
+        .withColumn("usual_rate", F.greatest(usual_rate, *rates_of_halves))
         .withColumn("surprise", _surprise(flagged, rows, usual_rate))
         .where((flagged > rows * usual_rate) & (F.col("surprise") >= min_surprise))
         .withColumn("hotspot_rank", F.row_number().over(by_surprise))
-        .where(F.col("hotspot_rank") <= top)
         .select("rule_name", "hotspot_rank", *identity, flagged, usual_rate, "surprise")
     )

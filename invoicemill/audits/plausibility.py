@@ -9,35 +9,47 @@ from pyspark.sql import functions as F
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import comparable, finite, is_finite, sum_or_zero
 from invoicemill.operators.rules import NON_NEGATIVE_COLUMNS
+from invoicemill.operators.running import count_before, with_running
 from invoicemill.schemas import KEY, LABEL_COLUMNS
 
-NUMBERS_PER_BLOCK = 100
+_WINDOWS_PER_STRETCH = 100
+# A 32-bit price may lie below the amount that was meant by up to this share: 0.70 is 0.699999988.
+_PRICE_ROUNDING = 6.1e-8
 # Nigrini's limits (2012) on the mean absolute deviation of first digits from Benford's law.
 CONFORMITY_LIMITS = {"close": 0.006, "acceptable": 0.012, "marginal": 0.015}
 
 
-def misdated(invoices: DataFrame, max_days: int = 30, min_neighbours: int = 10) -> DataFrame:
-    """Validated invoices dated far from the median day of their block of consecutive numbers.
+def misdated(invoices: DataFrame, max_days: int = 30, neighbours: int = 5) -> DataFrame:
+    """Validated invoices dated far from the median day of the nearest numbers on either side.
 
-    Numbers are given out in order of time, so these have a mistyped or a backdated date. A block
-    holds few rows because validated numbers do not repeat.
+    Numbers are given out in order of time, so these have a mistyped or a backdated date. Numbers
+    with other text around their digits form series of their own. The invoices of a series of fewer
+    than three cannot be judged, and are returned without an `expected_day`.
     """
-    number = F.when(F.col(KEY).rlike(r"\A[0-9]{1,18}\z"), F.col(KEY).cast("long"))
-    block = Window.partitionBy(F.expr(f"number div {NUMBERS_PER_BLOCK}"))
-    day = F.unix_date(utc.day("date_of_invoice"))
+    digits = F.regexp_replace(F.regexp_replace(KEY, "[^0-9]+", ""), "^0+", "")
+    numbered = invoices.where(F.isnotnull("date_of_invoice")).select(
+        KEY,
+        "date_of_invoice",
+        F.regexp_replace(KEY, "[0-9]+", "0").alias("series"),
+        digits.alias("digits"),
+    )
+    order = [F.length("digits"), "digits", KEY]
+    # A series is cut into stretches, whose last and first rows also visit the adjoining one.
+    before, home, after = (
+        F.floor((F.col("place") + shift) / (_WINDOWS_PER_STRETCH * neighbours))
+        for shift in (-neighbours, 0, neighbours)
+    )
+    stretch = Window.partitionBy("series", "stretch").orderBy("place")
+    days = F.collect_list(utc.day("date_of_invoice"))
+    median = F.when(F.size("days") >= 3, F.get("days", F.shiftright(F.size("days") - 1, 1)))
     return (
-        invoices.select(KEY, "date_of_invoice", number.alias("number"), day.alias("day"))
-        .dropna()
-        .withColumn("neighbours", F.count("*").over(block))
-        .withColumn("usual", F.floor(F.median("day").over(block)).cast("int"))
-        .where(F.col("neighbours") >= min_neighbours)
-        .select(
-            KEY,
-            "date_of_invoice",
-            F.date_from_unix_date("usual").alias("expected_day"),
-            (F.col("day") - F.col("usual")).alias("days_off"),
-        )
-        .where(F.abs("days_off") > max_days)
+        with_running(numbered, ["series"], order, place=count_before())
+        .withColumn("stretch", F.explode(F.sequence(before, after)))
+        .withColumn("days", F.sort_array(days.over(stretch.rowsBetween(-neighbours, neighbours))))
+        .where(F.col("stretch") == home)
+        .select(KEY, "date_of_invoice", median.alias("expected_day"))
+        .withColumn("days_off", F.datediff(utc.day("date_of_invoice"), "expected_day"))
+        .where(F.isnull("days_off") | (F.abs("days_off") > max_days))
     )
 
 
@@ -47,15 +59,16 @@ def leading_digits(invoices: DataFrame, min_orders: int = 300) -> DataFrame:
     Invented or capped amounts favour some digits. With too few orders there is no `conformity`.
     """
     gross = finite("unity_price") * F.col("quantity")
-    shares = [F.avg((F.col("digit") == str(digit)).cast("int")) for digit in range(1, 10)]
+    exponent = F.log10(gross * (1 + _PRICE_ROUNDING))
+    shares = [F.avg((F.col("digit") == digit).cast("int")) for digit in range(1, 10)]
     excess = [share - math.log10(1 + 1 / digit) for digit, share in enumerate(shares, 1)]
     deviation = F.col("deviation")
     grades = (F.when(deviation <= limit, grade) for grade, limit in CONFORMITY_LIMITS.items())
     conformity = F.coalesce(*grades, F.lit("nonconforming"))
     overused = F.array_position(F.array(*excess), F.greatest(*excess)).cast("int")
     return (
-        invoices.where(gross.between(1, 1e18))
-        .withColumn("digit", F.left(F.floor(gross).cast("string"), F.lit(1)))
+        invoices.where(gross > 0)
+        .withColumn("digit", F.floor(F.pow(10.0, exponent - F.floor(exponent))))
         .groupBy("warehouse_location")
         .agg(
             F.count("*").alias("num_orders"),

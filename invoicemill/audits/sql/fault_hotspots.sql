@@ -16,6 +16,27 @@ WITH checks AS (
         count(*) FILTER (is_flagged) AS flagged_rows
     FROM checks
     GROUP BY rule_name, CUBE (invoice_day, warehouse_location, slaes_channel, payment_method)
+), telling AS (
+    SELECT *, [
+        [invoice_day::VARCHAR, warehouse_location, slaes_channel, payment_method][list_position(
+            ['invoice_day', 'warehouse_location', 'slaes_channel', 'payment_method'], origin
+        )] FOR origin IN origins
+    ] AS halves
+    FROM slices JOIN rates USING (rule_name)
+    WHERE len(origins) IN (1, 2) AND NOT ('invoice_day' IN origins AND (
+        rule_name = 'unvalid_dates' OR (rule_name = 'null_rows' AND invoice_day IS NULL)
+    ))
+), compared AS (
+    SELECT * EXCLUDE (halves) REPLACE (
+        if(len(origins) = 1, usual_rate, greatest(
+            usual_rate,
+            sum(flagged_rows) OVER one_half / sum(total_rows) OVER one_half,
+            sum(flagged_rows) OVER other_half / sum(total_rows) OVER other_half
+        )) AS usual_rate
+    )
+    FROM telling
+    WINDOW one_half AS (PARTITION BY rule_name, origins, halves[1]),
+        other_half AS (PARTITION BY rule_name, origins, halves[2])
 ), scored AS (
     SELECT
         rule_name,
@@ -26,8 +47,8 @@ WITH checks AS (
                 * ln(nullif(1 - flagged_rows / total_rows, 0) / (1 - usual_rate)),
             0
         ) AS surprise
-    FROM slices JOIN rates USING (rule_name)
-    WHERE len(origins) IN (1, 2) AND flagged_rows > total_rows * usual_rate
+    FROM compared
+    WHERE flagged_rows > total_rows * usual_rate
 )
 SELECT
     rule_name,
@@ -39,4 +60,3 @@ SELECT
     * EXCLUDE (rule_name)
 FROM scored
 WHERE surprise >= 12
-QUALIFY hotspot_rank <= 10

@@ -4,13 +4,13 @@ WITH amounts AS (
         unity_price::DOUBLE * quantity AS gross,
         unnest(range(1, 10)) AS digit
     FROM processed_invoices
-    WHERE gross BETWEEN 1 AND 1e18
+    WHERE gross > 0 AND isfinite(gross)
 ), digits AS (
     SELECT
         warehouse_location,
         digit,
         count(*) AS orders,
-        count(*) FILTER (floor(gross)::BIGINT::VARCHAR ^@ digit::VARCHAR) / orders
+        count(*) FILTER (printf('%.12e', gross * (1 + 6.1e-8)) ^@ digit::VARCHAR) / orders
             - log10(1 + 1 / digit) AS excess
     FROM amounts
     GROUP BY warehouse_location, digit

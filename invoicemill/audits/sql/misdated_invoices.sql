@@ -2,17 +2,21 @@ WITH numbered AS (
     SELECT
         pkid_invoice,
         date_of_invoice,
-        date_of_invoice::DATE - DATE '1970-01-01' AS day,
-        try_cast(pkid_invoice AS BIGINT) // 100 AS block
+        regexp_replace(pkid_invoice, '[0-9]+', '0', 'g') AS series,
+        ltrim(regexp_replace(pkid_invoice, '[^0-9]+', '', 'g'), '0') AS digits
     FROM processed_invoices
-    WHERE regexp_full_match(pkid_invoice, '[0-9]{1,18}') AND date_of_invoice IS NOT NULL
-), blocks AS (
-    SELECT block, floor(median(day))::INT AS usual FROM numbered GROUP BY ALL HAVING count(*) >= 10
+    WHERE date_of_invoice IS NOT NULL
+), surrounded AS (
+    SELECT *, list_sort(list(date_of_invoice::DATE) OVER (
+        PARTITION BY series ORDER BY length(digits), digits, pkid_invoice
+        ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING
+    )) AS days
+    FROM numbered
 )
 SELECT
     pkid_invoice,
     date_of_invoice,
-    DATE '1970-01-01' + usual AS expected_day,
-    (day - usual)::INT AS days_off
-FROM numbered JOIN blocks USING (block)
-WHERE abs(days_off) > 30
+    CASE WHEN len(days) >= 3 THEN days[(len(days) + 1) // 2] END AS expected_day,
+    (date_of_invoice::DATE - expected_day)::INT AS days_off
+FROM surrounded
+WHERE days_off IS NULL OR abs(days_off) > 30

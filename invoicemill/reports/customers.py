@@ -93,24 +93,28 @@ def retention(invoices: DataFrame) -> DataFrame:
 
 
 def overdue(
-    invoices: DataFrame, as_of: datetime, min_orders: int = 5, gaps: float = 3.0, min_days: int = 30
+    invoices: DataFrame, as_of: datetime, min_order_days: int = 5, gaps: float = 3.0
 ) -> DataFrame:
-    """Regular customers who have been silent for `gaps` times their usual pause between orders."""
-    now = utc.instant(as_of)
-    day = utc.day("date_of_invoice")
-    silence = F.col("silent_days")
+    """Regular customers who have been silent for `gaps` times their usual pause between orders.
+
+    A regular has ordered on `min_order_days` different days, and pauses lie between such days.
+    """
+    now, day = utc.instant(as_of), F.col("day")
     return (
         _dated_orders(invoices)
         .where(F.col("date_of_invoice") <= now)
+        .groupBy(CUSTOMER, utc.day("date_of_invoice").alias("day"))
+        .agg(F.count("*").alias("orders"), finite_sum(TOTAL).alias("revenue"))
         .groupBy(CUSTOMER)
         .agg(
-            F.count("*").alias("num_orders"),
-            finite_sum(TOTAL).alias("total_revenue"),
+            F.sum("orders").alias("num_orders"),
+            F.count("*").alias("order_days"),
+            F.sum("revenue").alias("total_revenue"),
             F.try_divide(F.datediff(F.max(day), F.min(day)), F.count("*") - 1).alias("usual_days"),
             F.datediff(utc.day(now), F.max(day)).alias("silent_days"),
         )
-        .where((F.col("num_orders") >= min_orders) & (silence >= min_days))
-        .where(silence > F.col("usual_days") * gaps)
+        .where(F.col("order_days") >= min_order_days)
+        .where(F.col("silent_days") > F.col("usual_days") * gaps)
     )
 
 
@@ -121,16 +125,25 @@ def active_customers(
 
     On any day a customer counts once, by their latest order. So an order day stands for the days
     until the customer's next, and those are spelled out only after the customers are counted.
+    Every day from the first order on has a row, with 0 where nobody was active.
     """
     longest, order_day, age = max(spans), F.col("order_day"), F.col("age")
+    today = utc.day(utc.instant(as_of))
     next_order_day = F.lead(order_day).over(Window.partitionBy(CUSTOMER).orderBy(order_day))
-    return (
+    standing = checkpoint(
         _dated_orders(invoices)
         .select(CUSTOMER, utc.day("date_of_invoice").alias("order_day"))
+        .where(order_day <= today)
         .distinct()
         .withColumn("days", F.least(F.datediff(next_order_day, order_day), F.lit(longest)))
         .groupBy(order_day, "days")
         .count()
+    )
+    calendar = standing.agg(F.min(order_day).alias("first")).select(
+        F.explode(F.sequence("first", today)), F.lit(1), F.lit(0)
+    )
+    return (
+        standing.union(calendar)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add(order_day, age).alias("report_day"))
         .agg(
@@ -139,5 +152,5 @@ def active_customers(
                 for span in spans
             )
         )
-        .where(F.col("report_day") <= utc.day(utc.instant(as_of)))
+        .where(F.col("report_day") <= today)
     )

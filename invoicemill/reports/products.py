@@ -8,6 +8,7 @@ from invoicemill.functions.amounts import comparable, finite, finite_sum
 from invoicemill.functions.groups import commonest
 from invoicemill.functions.text import folded
 from invoicemill.operators.components import connected_components
+from invoicemill.operators.quantiles import describe
 from invoicemill.operators.running import count_before, group_sum, sum_before, with_running
 from invoicemill.operators.skew import salted_join
 from invoicemill.schemas import KEY, PRODUCT, TOTAL
@@ -93,27 +94,27 @@ def abc_classes(invoices: DataFrame, a_share: float = 0.8, b_share: float = 0.95
     )
 
 
-def price_index(invoices: DataFrame, max_log_change: float = 0.5) -> DataFrame:
+def price_index(invoices: DataFrame) -> DataFrame:
     """Each category's price level by month, from 100, unmoved by shifts in what is bought.
 
-    It is a chained Jevons index: a month's change is the geometric mean of those of the products
-    sold in it and in the month before. A leap beyond `max_log_change` is taken for a wrong price.
-    Both windows run over one row per calendar month.
+    It is a chained Jevons index: a month's change is the geometric mean of those of all products
+    sold in it and in the month before. A product's price is its median of the month, which a
+    stray typo does not move. Both windows run over one row per calendar month.
     """
     month_no = F.col("year") * 12 + F.col("month")
     month_before = Window.partitionBy("category", PRODUCT).orderBy(month_no).rangeBetween(-1, -1)
     change = F.col("change")
-    plausible = F.when(comparable(F.abs(change)) <= max_log_change, change)
     so_far = F.sum(F.zeroifnull(change)).over(Window.partitionBy("category").orderBy(month_no))
-    return (
+    sales = (
         _with_product(invoices)
         .where(F.isnotnull("date_of_invoice") & (finite("unity_price") > 0))
         .withColumns(utc.year_and_month("date_of_invoice"))
-        .groupBy("category", PRODUCT, "year", "month")
-        .agg(F.avg(F.log(finite("unity_price"))).alias("log_price"))
-        .withColumn("change", F.col("log_price") - F.max("log_price").over(month_before))
+    )
+    return (
+        describe(sales, ["category", PRODUCT, "year", "month"], finite("unity_price"), price=0.5)
+        .withColumn("change", F.log(F.col("price") / F.max("price").over(month_before)))
         .groupBy("category", "year", "month")
-        .agg(F.count(plausible).alias("matched_products"), F.avg(plausible).alias("change"))
+        .agg(F.count(change).alias("matched_products"), F.avg(change).alias("change"))
         .withColumns({"price_ratio": F.exp(change), "price_index": 100 * F.exp(so_far)})
         .drop("change")
     )

@@ -7,6 +7,7 @@ from invoicemill.functions import utc
 from invoicemill.functions.amounts import finite, finite_sum, sum_or_zero
 from invoicemill.operators.quantiles import describe
 from invoicemill.schemas import CUSTOMER, PRODUCT, TOTAL
+from invoicemill.session import checkpoint
 
 CUBE_DIMENSIONS = ("year", "category", "country", "slaes_channel")
 ROUTE = ("shipment_provider", "warehouse_location", "country", "order_priority")
@@ -76,16 +77,20 @@ def sales_bridge(invoices: DataFrame) -> DataFrame:
     """Why each category's gross sales differ from those of the year before.
 
     The four effects add up to the difference. Of a product sold in both years, the change in
-    units at the old mean price is `volume_effect`, and the rest is `price_effect`.
+    units at the old mean price is `volume_effect`, and the rest is `price_effect`. A category that
+    appears or vanishes has sales of 0 on the other side; only the first year of all has no bridge.
     """
     price = finite("unity_price")
-    is_sale = F.isnotnull(PRODUCT) & F.isnotnull("date_of_invoice") & (F.col("quantity") > 0)
-    # A year's figures stand once in their own row, and once in that of the year after.
-    pairs = (
+    is_sale = F.isnotnull("date_of_invoice") & (F.col("quantity") > 0)
+    yearly = checkpoint(
         invoices.where(is_sale & price.isNotNull())
         .groupBy("category", PRODUCT, F.year(utc.day("date_of_invoice")).alias("year"))
         .agg(F.sum("quantity").alias("units"), F.sum(price * F.col("quantity")).alias("sales"))
-        .withColumn("lag", F.explode(F.lit([0, 1])))
+    )
+    first_year, last_year = yearly.agg(F.min("year"), F.max("year")).first()
+    # A year's figures stand once in their own row, and once in that of the year after.
+    pairs = (
+        yearly.withColumn("lag", F.explode(F.lit([0, 1])))
         .groupBy("category", PRODUCT, (F.col("year") + F.col("lag")).alias("year"))
         .agg(
             *(
@@ -100,14 +105,14 @@ def sales_bridge(invoices: DataFrame) -> DataFrame:
     return (
         pairs.groupBy("category", "year")
         .agg(
-            F.sum(before).alias("sales_before"),
+            sum_or_zero(before).alias("sales_before"),
             sum_or_zero(at_old_price - before).alias("volume_effect"),
             sum_or_zero(now - at_old_price).alias("price_effect"),
             sum_or_zero(F.when(before.isNull(), now)).alias("new_products_effect"),
             sum_or_zero(F.when(now.isNull(), -before)).alias("lost_products_effect"),
-            F.sum(now).alias("sales_now"),
+            sum_or_zero(now).alias("sales_now"),
         )
-        .where(before.isNotNull() & now.isNotNull())
+        .where((F.col("year") > F.lit(first_year)) & (F.col("year") <= F.lit(last_year)))
     )
 
 

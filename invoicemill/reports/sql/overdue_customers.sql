@@ -9,9 +9,10 @@ WITH orders AS (
 SELECT
     fkid_customer,
     count(*) AS num_orders,
+    count(DISTINCT date_of_invoice::DATE) AS order_days,
     ${finite_sales} AS total_revenue,
-    avg(pause) AS usual_days,
+    avg(pause) FILTER (pause > 0) AS usual_days,
     (DATE '2026-01-01' - max(date_of_invoice)::DATE)::INT AS silent_days
 FROM orders
 GROUP BY fkid_customer
-HAVING num_orders >= 5 AND silent_days >= 30 AND silent_days > 3 * usual_days
+HAVING order_days >= 5 AND silent_days > 3 * usual_days

@@ -3,7 +3,7 @@ WITH prices AS (
         category,
         product_sku,
         date_trunc('month', date_of_invoice) AS period,
-        avg(ln(unity_price::DOUBLE)) AS log_price
+        ln(median(unity_price::DOUBLE)) AS log_price
     FROM processed_invoices
     WHERE product_sku IS NOT NULL AND date_of_invoice IS NOT NULL
         AND isfinite(unity_price) AND unity_price > 0
@@ -19,7 +19,6 @@ WITH prices AS (
         ON earlier.category IS NOT DISTINCT FROM this.category
         AND earlier.product_sku = this.product_sku
         AND earlier.period = this.period - INTERVAL 1 MONTH
-        AND round(abs(this.log_price - earlier.log_price), 6) <= 0.5
     GROUP BY ALL
 )
 SELECT

@@ -6,10 +6,11 @@ from datetime import date, timedelta
 import pytest
 
 from invoicemill.audits.hotspots import fault_hotspots
-from invoicemill.audits.plausibility import delivery_drift, misdated
+from invoicemill.audits.plausibility import delivery_drift, leading_digits, misdated
 from invoicemill.plans.configured_rules import check_configured_rules
 from invoicemill.plans.suggested_rules import suggest_rules
-from invoicemill.reports.customers import active_customers
+from invoicemill.reports.customers import active_customers, overdue
+from invoicemill.reports.products import price_index
 from invoicemill.reports.sales import sales_bridge
 from invoicemill.schemas import KEY
 from tests.building import RUN_TIME, at, frame, invoice, store
@@ -39,10 +40,15 @@ def test_a_burst_of_faults_stands_out_and_scattered_ones_do_not(spark, usual_inv
     for row in usual_invoices[1_400:1_500]:
         if row["warehouse_location"] == "South":
             row["percentage_discount"] = 15.0
-    hotspots = fault_hotspots(frame(spark, usual_invoices), RUN_TIME, top=1)
+    for row, day in zip(usual_invoices[:200], [None, at("2099-01-01")] * 100):
+        row["date_of_invoice"] = day
+    hotspots = fault_hotspots(frame(spark, usual_invoices), RUN_TIME)
     assert_rows(
-        hotspots.select("rule_name", "sliced_by", "invoice_day", "warehouse_location"),
-        [("wrong_discount", "invoice_day,warehouse_location", date(2024, 1, 15), "South")],
+        hotspots.select("rule_name", "hotspot_rank", "invoice_day", "warehouse_location"),
+        [
+            ("wrong_discount", 1, date(2024, 1, 15), None),
+            ("wrong_discount", 2, date(2024, 1, 15), "South"),
+        ],
     )
 
 
@@ -96,5 +102,49 @@ def test_a_customer_counts_once_while_any_order_is_recent(spark):
     orders = [("a", 1), ("a", 1), ("a", 2), ("b", 2), ("a", 6)]
     rows = [invoice(fkid_customer=who, date_of_invoice=at(f"2024-01-0{n}")) for who, n in orders]
     active = active_customers(frame(spark, rows), at("2024-01-07"), spans=[3])
-    expected = {1: 1, 2: 2, 3: 2, 4: 2, 6: 1, 7: 1}
+    expected = {1: 1, 2: 2, 3: 2, 4: 2, 5: 0, 6: 1, 7: 1}
     assert_rows(active, [(date(2024, 1, day), count) for day, count in expected.items()])
+
+
+def test_sparse_and_lettered_numbers_are_judged_or_named(spark):
+    rows = [invoice(f"INV-{n * 1_000}", date_of_invoice=at(f"2024-01-{n + 10}")) for n in range(12)]
+    rows[5]["date_of_invoice"] = at("2023-01-15")
+    found = misdated(frame(spark, [*rows, invoice("alone")])).select(KEY, "expected_day")
+    assert_rows(found, [("INV-5000", date(2024, 1, 14)), ("alone", None)])
+
+
+def test_a_bridge_shows_categories_that_appear_and_vanish(spark):
+    rows = [
+        invoice(category="Old", date_of_invoice=at("2023-06-01"), quantity=40),
+        invoice(category="New", date_of_invoice=at("2024-06-01"), quantity=200),
+    ]
+    assert_rows(
+        sales_bridge(frame(spark, rows)),
+        [
+            ("Old", 2024, 100.0, 0.0, 0.0, 0.0, -100.0, 0.0),
+            ("New", 2024, 0.0, 0.0, 0.0, 500.0, 0.0, 500.0),
+        ],
+    )
+
+
+def test_the_price_index_follows_leaps_and_ignores_a_typo(spark):
+    prices = [(1, 10.0), (2, 20.0), (3, 14.0), (3, 14.0), (3, 1400.0), (4, 10.0)]
+    rows = [invoice(date_of_invoice=at(f"2024-0{n}-01"), unity_price=price) for n, price in prices]
+    index = price_index(frame(spark, rows)).select("month", "price_index")
+    assert_rows(index, [(1, 100.0), (2, 200.0), (3, 140.0), (4, 100.0)])
+
+
+def test_one_visit_is_no_habit_and_a_daily_customer_is_soon_missed(spark):
+    rows = [invoice(fkid_customer="once", date_of_invoice=at("2023-01-01"))] * 5
+    rows += [invoice(date_of_invoice=at(f"2024-01-0{day}")) for day in (1, 2, 3, 4, 5, 5)]
+    assert_rows(overdue(frame(spark, rows), at("2024-01-09")), [("7", 6, 5, 48.0, 1.0, 4)])
+
+
+def test_every_positive_amount_has_its_first_digit(spark):
+    amounts = {"7": (0.7, 10), "3": (0.03, 1), "2": (2e30, 1), "1": (0.1, 10), "9": (9.99, 1)}
+    rows = [
+        invoice(warehouse_location=digit, unity_price=price, quantity=quantity)
+        for digit, (price, quantity) in amounts.items()
+    ]
+    found = leading_digits(frame(spark, rows)).select("warehouse_location", "most_overused_digit")
+    assert_rows(found, [(digit, int(digit)) for digit in amounts])

@@ -1,5 +1,6 @@
-"""The published invoices with corrections merged in, kept in plain Parquet folders."""
+"""The published invoices with corrections merged in, at the cost of the files that they touch."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,96 +8,111 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicemill.operators import corrections
+from invoicemill.operators.frames import union_all, with_keys_of
 from invoicemill.operators.rules import fault_rules
 from invoicemill.schemas import CORRECTION_SCHEMA, INVOICE_COLUMNS, KEY
-from invoicemill.session import run_concurrently, scratch_table
+from invoicemill.session import run_concurrently, scratch_scope, scratch_table
 from invoicemill.sources import files, keyed
-from invoicemill.sources.layers import append_layer, read_layer, write_layer
+from invoicemill.sources.layers import read_layer, write_layer
 from invoicemill.sources.quarantine import Quarantine
+from invoicemill.sources.versions import Versions
 
 
 @dataclass(frozen=True)
 class CorrectedTable:
     """The invoices of the layer at `origin`, which is never changed, and their corrections.
 
-    Below `path`, a snapshot holds each invoice's latest entry, withdrawals included, so that an
-    older entry which comes later changes nothing. Snapshots take turns in two folders, and a file
-    in `versions` names a new one only once it is complete: a stop midway loses nothing. Entries
-    too few to be worth a snapshot wait beside it, and count as soon as they are added.
-    Snapshots are laid out by key if the origin is. There may be one writer at a time.
+    The table holds each invoice's latest entry, withdrawals included, so that an older entry which
+    comes later changes nothing. A merge copies the files that hold corrected invoices, with the
+    corrections, to a new folder below `path`. A version note then adds that folder and retires
+    those files in one step, so a stop midway loses nothing. There may be one writer at a time.
     """
 
     spark: SparkSession
     origin: str
     path: str
-    max_pending_share: float = 0.1
 
     def read(self) -> DataFrame:
-        """The current invoices."""
-        entries = self._entries(self.version())
+        """The current invoices, laid out by key if the origin is."""
+        entries = self._entries(**self._contents())
         return entries.where(~F.col("is_deleted")).select(*INVOICE_COLUMNS)
 
-    def merge(self, entries: DataFrame | None = None) -> None:
-        """Write a new snapshot that takes in the waiting entries and these."""
-        version = self.version()
-        merged, snapshot = self._entries(version, entries), self._snapshot(version + 1)
-        if buckets := keyed.bucket_count(self.spark, self._snapshot(version)):
-            keyed.replace(merged, snapshot, buckets)
+    def merge(self, entries: DataFrame) -> None:
+        """Store those entries that are later than what the table holds for their invoice."""
+        contents = self._contents()
+        stored = self._entries(**contents)
+        with scratch_scope(self.spark):
+            latest = scratch_table(corrections.latest_entries(entries))
+            # The large table gives only its keys and stamps, to find the files.
+            stamps = stored.select(KEY, "change_id", "changed_at", "file")
+            rivals = scratch_table(with_keys_of(stamps, latest, KEY))
+            winners = corrections.later_entries(latest, rivals)
+            touched = winners.join(rivals, KEY, "left").select("file").distinct().collect()
+            if not touched:
+                return
+            retired = [row.file for row in touched if row.file]
+            kept = stored.where(F.col("file").isin(retired)).join(winners, KEY, "left_anti")
+            folder = f"merge-{self._versions.number() + 1}"
+            self._write(winners.unionByName(kept.drop("file")), f"{self.path}/{folder}")
+        self._versions.commit(
+            {"merges": [*contents["merges"], folder], "retired": contents["retired"] + retired}
+        )
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, f"{self.path}/versions")
+
+    def _contents(self) -> dict[str, list[str]]:
+        return self._versions.latest() or {"merges": [], "retired": []}
+
+    def _entries(self, merges: Iterable[str], retired: list[str]) -> DataFrame:
+        """Each invoice's latest entry, and the name of its `file`. Retired files are not opened."""
+        # Spark never uses a file name twice, but the origin may come from another writer.
+        path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        originals = read_layer(self.spark, self.origin).withColumn("file", path)
+        parts = [corrections.as_entries(originals, "file")]
+        folders = [f"{self.path}/{merge}" for merge in merges]
+        if not folders or keyed.bucket_count(self.spark, self.origin):
+            merged = [keyed.read(self.spark, folder, CORRECTION_SCHEMA) for folder in folders]
         else:
-            write_layer(merged, snapshot)
-        files.write_json(self.spark, f"{self.path}/versions/{version + 1}", {})
-
-    def add(self, entries: DataFrame) -> None:
-        """Take in entries at the cost of their own size, and merge once enough are waiting."""
-        version = self.version()
-        append_layer(corrections.latest_entries(entries), self._pending(version))
-        pending = files.size_in_bytes(self.spark, self._pending(version))
-        snapshot = files.size_in_bytes(self.spark, self._snapshot(version))
-        if pending > self.max_pending_share * snapshot:
-            self.merge()
-
-    def version(self) -> int:
-        """The number of snapshots written so far."""
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return max((int(name) for name in names if name.isdigit()), default=0)
-
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/snapshot-{version % 2}" if version else self.origin
-
-    def _pending(self, version: int) -> str:
-        return f"{self.path}/pending-{version}"
-
-    def _entries(self, version: int, new: DataFrame | None = None) -> DataFrame:
-        snapshot, pending = self._snapshot(version), self._pending(version)
-        if version:
-            stored = keyed.read(self.spark, snapshot, CORRECTION_SCHEMA)
+            merged = [self.spark.read.schema(CORRECTION_SCHEMA).parquet(*folders)]
+        parts += [rows.withColumn("file", name) for rows in merged]
+        # Without their tables' names, Spark sees that bucketed parts are partitioned alike.
+        entries = union_all(part.toDF(*part.columns) for part in parts)
+        return entries.where(~F.col("file").isin(retired))
+
+    def _write(self, entries: DataFrame, folder: str) -> None:
+        if buckets := keyed.bucket_count(self.spark, self.origin):
+            keyed.replace(entries.repartition(buckets, KEY), folder, buckets)
         else:
-            stored = corrections.as_entries(read_layer(self.spark, snapshot))
-        if files.exists(self.spark, pending):
-            waiting = self.spark.read.schema(CORRECTION_SCHEMA).parquet(pending)
-            new = waiting if new is None else waiting.unionByName(new)
-        if new is None:
-            return stored
-        latest = scratch_table(corrections.latest_entries(new))
-        if buckets := keyed.bucket_count(self.spark, snapshot):
-            latest = latest.repartition(buckets, KEY)
-        return corrections.merge_entries(stored, latest)
+            write_layer(entries, folder)
 
 
 def upsert_corrections(
     spark: SparkSession, processed: str, log: str, table: str, quarantine: str, run_time: datetime
 ) -> DataFrame:
-    """Merge a correction log into the corrected table of a layer, and quarantine faulty entries."""
+    """Merge a correction log into the corrected table of a layer, and quarantine faulty entries.
+
+    The faulty entries of different logs stay side by side, and those of a repeated log once.
+    """
     files.require_apart(spark, processed, table)
     entries = read_layer(spark, log, CORRECTION_SCHEMA)
     corrected = CorrectedTable(spark, processed, table)
     refused = corrections.refused_entries(entries, run_time)
-    set_names = [corrections.REFUSED_PREFIX + rule.name for rule in fault_rules(run_time)]
+    names = [corrections.REFUSED_PREFIX + rule.name for rule in fault_rules(run_time)]
+    sets = Quarantine(spark, quarantine)
     run_concurrently(
         spark,
         [
-            lambda: Quarantine(spark, quarantine).replace_sets(refused, run_time, set_names),
+            lambda: sets.of_delivery(entries).replace_sets(refused, run_time, names),
             lambda: corrected.merge(corrections.sound_entries(entries, run_time)),
         ],
     )
     return corrected.read()
+
+
+def store_corrected(spark: SparkSession, processed: str, table: str, layer: str) -> DataFrame:
+    """Write the current invoices of a corrected table as a plain layer, for any reader."""
+    files.require_apart(spark, processed, layer)
+    files.require_apart(spark, table, layer)
+    return write_layer(CorrectedTable(spark, processed, table).read(), layer)

@@ -11,7 +11,7 @@ from invoicemill.operators.rules import row_rules
 from invoicemill.operators.validation import repeated_keys, valid_invoices
 from invoicemill.plans.validate import screen
 from invoicemill.schemas import INT, INVOICE_SCHEMA, KEY, concat_schemas, schema_of
-from invoicemill.session import run_concurrently, scratch_table
+from invoicemill.session import run_concurrently, scratch_scope, scratch_table
 from invoicemill.sources import files, keyed
 from invoicemill.sources.layers import append_layer, read_layer, replace_partitions
 from invoicemill.sources.quarantine import Quarantine
@@ -46,24 +46,25 @@ def append_delivery(
     """Validate a delivery and add its new invoices to the processed layer as further files.
 
     Offenders are quarantined by rule, and valid rows whose number is stored go to the set
-    `already_stored`. Returns the layer afterwards.
+    `already_stored`, beside those of the day's other deliveries. Returns the layer afterwards.
     """
-    sets = Quarantine(spark, quarantine)
     stored = read_layer(spark, processed, finished=False)
     delivered = read_layer(spark, delivery)
+    sets = Quarantine(spark, quarantine).of_delivery(delivered)
     # Only the keys of the large layer are read, and only once: the few clashes serve both writes.
-    clashing_keys = stored.select(KEY).join(delivered.select(KEY).distinct(), KEY, "left_semi")
-    valid, clashes = run_concurrently(
-        spark, [lambda: screen(delivered, sets, run_time), lambda: scratch_table(clashing_keys)]
-    )
-    known, new = (valid.join(clashes, KEY, how) for how in ("left_semi", "left_anti"))
-    run_concurrently(
-        spark,
-        [
-            lambda: sets.replace_set(known, run_time, ALREADY_STORED),
-            lambda: add_invoices(new, processed),
-        ],
-    )
+    clashing = stored.select(KEY).join(delivered.select(KEY).distinct(), KEY, "left_semi")
+    with scratch_scope(spark):
+        valid, clashes = run_concurrently(
+            spark, [lambda: screen(delivered, sets, run_time), lambda: scratch_table(clashing)]
+        )
+        known, new = (valid.join(clashes, KEY, how) for how in ("left_semi", "left_anti"))
+        run_concurrently(
+            spark,
+            [
+                lambda: sets.replace_set(known, run_time, ALREADY_STORED),
+                lambda: add_invoices(new, processed),
+            ],
+        )
     return read_layer(spark, processed, finished=False)
 
 

@@ -1,46 +1,69 @@
 """Bringing the gold tables up to date after corrections, without summing the invoices again.
 
-Beside the tables lie ledgers: counts and sums per group, from which an invoice can be taken out
-as well as put in. Subtracting from a single sum could neither undo a NaN nor restore the digits
-that a huge wrong total has pushed out. So a group has a ledger line for each band of magnitude,
-and for NaN, the infinities and null; a line that loses its last invoice goes as a whole.
+The tables lie in buckets by a hash of their group. Beside them are the ledgers of the uncorrected
+layer, in the same buckets, and a journal of the invoices that each refresh took out and put in. A
+refresh reads and replaces only the buckets of the groups that it touches.
 """
 
-import hashlib
+import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicemill.functions.amounts import finite, is_finite, sum_or_zero
-from invoicemill.operators import corrections
-from invoicemill.operators.frames import join_on, union_all
-from invoicemill.operators.gold import GOLD_INPUTS, TABLES_BY_KEYS, with_group_keys
-from invoicemill.schemas import CORRECTION_SCHEMA, KEY, TOTAL
-from invoicemill.session import checkpoint, run_concurrently, scratch_table
-from invoicemill.sources import files
-from invoicemill.sources.layers import is_finished, read_layer, write_layer
+from invoicemill.operators import corrections, ledger
+from invoicemill.operators.frames import join_on, with_keys_of
+from invoicemill.operators.gold import (
+    GOLD_INPUTS,
+    GOLD_TABLES,
+    TABLES_BY_KEYS,
+    GoldTable,
+    with_group_keys,
+)
+from invoicemill.schemas import CORRECTION_SCHEMA, KEY
+from invoicemill.session import run_concurrently, scratch_scope, scratch_table, shuffle_partitions
+from invoicemill.sources import files, layers
+from invoicemill.sources.versions import Versions
 
-# The totals of one band are within a factor of e**4, about 55, of each other.
-BAND_WIDTH = 4
+_ENTRY_COLUMNS = ("change_id", "changed_at", "is_deleted", KEY, *GOLD_INPUTS)
+
+
+@dataclass(frozen=True)
+class _State:
+    """The fingerprint of the layer, the journal's pages, and how many of them the tables show."""
+
+    source: str
+    buckets: int
+    journal: str
+    pages: int = 0
+    shown: int = 0
+
+    def bucket(self, keys: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
 
 
 def build_refreshable_gold(spark: SparkSession, processed: str, gold: str) -> None:
-    """Replace the five gold tables, and the ledgers from which they can be refreshed."""
+    """Replace the five gold tables and their ledgers, and begin an empty journal."""
     files.require_apart(spark, processed, gold)
-    invoices = read_layer(spark, processed)
-    counted = _weighted(invoices, 1)
+    counted = ledger.weighted(layers.read_layer(spark, processed), 1)
+    source = files.fingerprint(spark, processed)
+    state = _State(source, shuffle_partitions(spark), f"journal-{uuid.uuid4().hex}")
 
     def build(keys: tuple[str, ...]) -> None:
-        measured = _measure(write_layer(_ledger(counted, keys), _ledger_path(gold, keys)), keys)
+        def store(rows: DataFrame, path: str) -> DataFrame:
+            return layers.write_buckets(rows.withColumn("bucket", state.bucket(keys)), path)
+
+        lines = store(ledger.lines_of(counted, keys), _ledger_path(gold, keys))
         for table in TABLES_BY_KEYS[keys]:
-            write_layer(table.select(measured), f"{gold}/{table.name}")
+            store(table.select(ledger.measure(lines, keys)), f"{gold}/{table.name}")
 
-    files.write_json(spark, _source_path(gold), None)
+    versions = Versions(spark, f"{gold}/ledgers/versions")
+    versions.commit({})
     run_concurrently(spark, (partial(build, keys) for keys in TABLES_BY_KEYS))
-    files.write_json(spark, _source_path(gold), _fingerprint(invoices))
+    versions.commit(asdict(state))
 
 
 def refresh_gold(
@@ -48,107 +71,84 @@ def refresh_gold(
 ) -> dict[str, DataFrame]:
     """Update the groups of the gold tables that a correction enters or leaves.
 
-    `log` holds all corrections since `build_refreshable_gold`. The layer is scanned once, for the
-    old values of the corrected invoices. The ledgers are never changed, so a second refresh gives
-    the same tables. Untouched rows are carried over as stored, unless a stopped refresh left
-    their table unfinished. Returns the tables as stored, by name.
+    Logs may follow each other, overlap or come again: an entry counts only if it is later than
+    the one that stands for its invoice. A refresh also completes one that was stopped. Returns
+    the tables as stored, by name.
     """
-    invoices = read_layer(spark, processed)
-    source = _source_path(gold)
-    if not files.exists(spark, source) or files.read_json(spark, source) != _fingerprint(invoices):
+    versions = Versions(spark, f"{gold}/ledgers/versions")
+    noted = versions.latest() or {}
+    if noted.get("source") != files.fingerprint(spark, processed):
         raise ValueError(f"{gold} has no ledgers of the present {processed}; build them first")
-    moves = _moves(invoices, read_layer(spark, log, CORRECTION_SCHEMA), run_time)
-
-    def refresh(keys: tuple[str, ...]) -> dict[str, DataFrame]:
-        changes = scratch_table(_ledger(moves, keys))
-        ledger = spark.read.schema(changes.schema).parquet(_ledger_path(gold, keys))
-        touched = changes.select(*keys)
-        refreshed = {}
-        for table in TABLES_BY_KEYS[keys]:
-            path = f"{gold}/{table.name}"
-            if is_finished(spark, path):
-                lines = join_on(ledger, touched, keys, "left_semi").union(changes)
-                stored = spark.read.schema(table.schema).parquet(path)
-                others = join_on(stored, touched, keys, "left_anti")
-                rows = checkpoint(others.union(table.select(_measure(lines, keys))))
-            else:
-                rows = table.select(_measure(ledger.union(changes), keys))
-            refreshed[table.name] = write_layer(rows, path)
-        return refreshed
-
-    written = run_concurrently(spark, (partial(refresh, keys) for keys in TABLES_BY_KEYS))
-    return {name: rows for tables in written for name, rows in tables.items()}
+    state = _State(**noted)
+    entries = corrections.sound_entries(layers.read_layer(spark, log, CORRECTION_SCHEMA), run_time)
+    folder = f"{gold}/ledgers/{state.journal}"
+    with scratch_scope(spark):
+        latest = scratch_table(corrections.latest_entries(entries.select(*_ENTRY_COLUMNS)))
+        reader = spark.read.schema(f"{latest.schema.toDDL()}, weight long, page int")
+        files.make_folder(spark, folder)
+        earlier = reader.parquet(folder).where(F.col("page") < state.pages)
+        moves = _moves(layers.read_layer(spark, processed), earlier, latest)
+        layers.write_layer(moves, f"{folder}/page={state.pages}")
+        state = replace(state, pages=state.pages + 1)
+        versions.commit(asdict(state))
+        _show_journal(reader.parquet(folder), gold, state)
+    versions.commit(asdict(replace(state, shown=state.pages)))
+    return {
+        table.name: spark.read.schema(table.schema).parquet(f"{gold}/{table.name}").drop("bucket")
+        for table in GOLD_TABLES
+    }
 
 
 def _ledger_path(gold: str, keys: Sequence[str]) -> str:
     return f"{gold}/ledgers/by_{'_and_'.join(keys)}"
 
 
-def _source_path(gold: str) -> str:
-    return f"{gold}/ledgers/source.json"
-
-
-def _fingerprint(layer: DataFrame) -> str:
-    """Changes whenever Spark writes to the layer, as it never uses a file name twice."""
-    return hashlib.sha256("\n".join(sorted(layer.inputFiles())).encode()).hexdigest()
-
-
-def _weighted(invoices: DataFrame, weight: int) -> DataFrame:
-    return invoices.select(*GOLD_INPUTS, F.lit(weight).cast("long").alias("weight"))
-
-
-def _moves(invoices: DataFrame, log: DataFrame, run_time: datetime) -> DataFrame:
-    """The corrected invoices as they were, with weight -1, and as they are, with weight 1.
-
-    An entry that has been overruled weighs 0. It marks the groups to which an earlier refresh may
-    have moved its invoice.
-    """
-    entries = corrections.sound_entries(log, run_time)
-    entries = entries.select("change_id", "changed_at", "is_deleted", KEY, *GOLD_INPUTS)
-    latest = scratch_table(corrections.latest_entries(entries))
-    stands = ~F.col("is_deleted")
-    moves = [
-        _weighted(invoices.join(latest, KEY, "left_semi"), -1),
-        _weighted(latest.where(stands), 1),
-        _weighted(entries.where(stands), 0),
-    ]
-    return scratch_table(union_all(moves))
-
-
-def _ledger(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The lines of each group. A total that is not a finite number is its own `band`."""
-    weight = F.col("weight")
-    band = F.coalesce(F.rint(F.log1p(F.abs(finite(TOTAL))) / BAND_WIDTH), TOTAL)
+def _moves(invoices: DataFrame, journal: DataFrame, latest: DataFrame) -> DataFrame:
+    """The entries that take effect, with weight 1, and what they overrule, with weight -1."""
+    known = corrections.as_entries(invoices).select(*_ENTRY_COLUMNS)
+    known = known.union(journal.where(F.col("weight") > 0).select(*_ENTRY_COLUMNS))
+    entry, is_new = F.struct(*_ENTRY_COLUMNS), F.col("is_new")
+    old_stamp, new_stamp = (F.when(side, corrections.stamp()) for side in (~is_new, is_new))
+    one = F.lit(1).cast("long")
+    moves = F.array(F.col("old").withField("weight", -one), F.col("new").withField("weight", one))
     return (
-        with_group_keys(weighted)
-        .groupBy(*keys, band.alias("band"))
+        with_keys_of(known, latest, KEY)
+        .withColumn("is_new", F.lit(False))
+        .unionByName(latest.withColumn("is_new", F.lit(True)))
+        .groupBy(KEY)
         .agg(
-            F.sum(weight).alias("orders"),
-            F.sum(weight * finite(TOTAL)).alias("sales"),
-            F.sum(F.when(F.isnotnull("quantity"), weight)).alias("orders_with_units"),
-            F.sum(weight * F.col("quantity")).alias("units"),
-            F.sum(F.when(F.col("is_returned"), weight)).alias("returns"),
+            F.max_by(entry, old_stamp).alias("old"),
+            F.max_by(entry, new_stamp).alias("new"),
+            (F.max(new_stamp) <= F.max(old_stamp)).alias("is_stale"),
         )
+        .where("is_stale IS NOT TRUE")
+        .select(F.inline(F.array_compact(moves)))
     )
 
 
-def _measure(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ledger lines as `measure_groups` would give them. A group has a few hundred at most."""
-    sums = [F.sum(name).alias(name) for name in lines.columns if name not in (*keys, "band")]
-    sales = F.sum(F.when(is_finite("band"), F.col("sales")).otherwise(F.col("band")))
-    orders_with_total = F.sum(F.when(F.isnotnull("band"), F.col("orders")))
-    return (
-        lines.repartition(*keys)
-        .groupBy(*keys, "band")
-        .agg(*sums)
-        .where(F.col("orders") > 0)
-        .groupBy(*keys)
-        .agg(
-            sales.alias("sales_total"),
-            F.try_divide(sales, orders_with_total).alias("sales_mean"),
-            F.when(F.sum("orders_with_units") > 0, F.sum("units")).alias("units"),
-            F.sum("orders").alias("num_orders"),
-            sum_or_zero("returns").alias("returns"),
-        )
-        .withColumn("return_rate", F.try_divide("returns", "num_orders"))
-    )
+def _show_journal(journal: DataFrame, gold: str, state: _State) -> None:
+    """Bring the tables in line with the pages of the journal that they do not show yet."""
+    spark = journal.sparkSession
+    moves = with_group_keys(journal.where(~F.col("is_deleted")))
+    unshown = moves.where(F.col("page") >= state.shown)
+    touched_buckets = unshown.agg(*(F.collect_set(state.bucket(k)) for k in TABLES_BY_KEYS)).first()
+
+    def update(table: GoldTable, buckets: list[int]) -> None:
+        keys, path = table.keys, f"{gold}/{table.name}"
+        changes = ledger.lines_of(moves.where(state.bucket(keys).isin(buckets)), keys)
+        lines = layers.read_buckets(spark, _ledger_path(gold, keys), changes.schema, buckets)
+        lines = lines.union(changes)
+        if layers.is_being_changed(spark, path):
+            rows = table.select(ledger.measure(lines, keys))
+        else:
+            touched = unshown.select(*keys).distinct()
+            stored = layers.read_buckets(spark, path, table.schema, buckets)
+            updated = ledger.measure(join_on(lines, touched, keys, "left_semi"), keys)
+            rows = join_on(stored, touched, keys, "left_anti").union(table.select(updated))
+        rows = rows.withColumn("bucket", state.bucket(keys)).hint("rebalance", "bucket")
+        with layers.changing(spark, path):
+            layers.replace_partitions(rows, path, ["bucket"], zip(buckets))
+
+    by_keys = dict(zip(TABLES_BY_KEYS, touched_buckets))
+    stale = [table for table in GOLD_TABLES if by_keys[table.keys]]
+    run_concurrently(spark, (partial(update, table, by_keys[table.keys]) for table in stale))

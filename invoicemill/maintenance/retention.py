@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
-from invoicemill.operators.skew import salted_join
+from invoicemill.operators.skew import HotKeys
 from invoicemill.schemas import CUSTOMER, INVOICE_COLUMNS
 from invoicemill.sources.files import require_apart
 from invoicemill.sources.layers import read_layer, write_layer
 
-# Stands in for all forgotten customers. A null would put their rows into quarantine.
-FORGOTTEN = "forgotten"
-
 
 def forget_lapsed(
     spark: SparkSession, layer: str, target: str, run_time: datetime, after_days: int = 730
 ) -> DataFrame:
     """Write a layer anew without the numbers of customers who have long stopped ordering.
 
-    Their invoices all stay, so no total changes. A customer none of whose orders is dated cannot
-    be shown to have lapsed, and is kept. Returns the new layer as stored.
+    Their invoices all stay, with a null customer, so no total changes. The forgotten numbers are
+    written to no table on the way. A customer none of whose orders is dated cannot be shown to
+    have lapsed, and is kept. Returns the new layer as stored.
     """
     require_apart(spark, layer, target)
     invoices = read_layer(spark, layer)
@@ -30,8 +28,8 @@ def forget_lapsed(
         .groupBy(CUSTOMER)
         .agg(F.max("date_of_invoice").alias("last_order"))
         .where(F.col("last_order") < utc.instant(run_time - timedelta(days=after_days)))
-        .select(CUSTOMER, F.lit(FORGOTTEN).alias("stand_in"))
+        .select(CUSTOMER, F.lit(True).alias("has_lapsed"))
     )
-    marked = salted_join(invoices, lapsed, [CUSTOMER], "left")
-    rewritten = marked.withColumn(CUSTOMER, F.coalesce("stand_in", CUSTOMER))
+    marked = HotKeys.find(invoices, [CUSTOMER]).join(invoices, lapsed, "left")
+    rewritten = marked.withColumn(CUSTOMER, F.when(F.isnull("has_lapsed"), F.col(CUSTOMER)))
     return write_layer(rewritten.select(*INVOICE_COLUMNS), target)

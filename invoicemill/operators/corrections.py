@@ -23,14 +23,14 @@ def stamp() -> Column:
     return F.struct("changed_at", "change_id")
 
 
-def as_entries(invoices: DataFrame) -> DataFrame:
-    """Uncorrected invoices in the shape of log entries."""
+def as_entries(invoices: DataFrame, *carried: str) -> DataFrame:
+    """Uncorrected invoices in the shape of log entries, followed by the `carried` columns."""
     original = {
         "change_id": F.lit(None).cast("long"),
         "changed_at": F.lit(None).cast("timestamp_ltz"),
         "is_deleted": F.lit(False),
     }
-    return invoices.withColumns(original).select(CORRECTION_SCHEMA.names)
+    return invoices.withColumns(original).select(*CORRECTION_SCHEMA.names, *carried)
 
 
 def sound_entries(log: DataFrame, run_time: utc.Moment) -> DataFrame:
@@ -51,16 +51,11 @@ def latest_entries(log: DataFrame) -> DataFrame:
     return latest.select(KEY, "entry.*").select(log.columns)
 
 
-def merge_entries(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Of two tables with one entry per invoice, the later entry for each; ties go to `stored`."""
-
-    def unbeaten(entries: DataFrame, rivals: DataFrame, beaten: Column) -> DataFrame:
-        rivals = rivals.select(F.col(KEY).alias("rival_key"), stamp().alias("rival"))
-        return entries.join(rivals, (F.col(KEY) == F.col("rival_key")) & beaten, "left_anti")
-
-    kept = unbeaten(stored, latest, F.col("rival") > stamp())
-    added = unbeaten(latest, stored.where(F.isnotnull("change_id")), F.col("rival") >= stamp())
-    return kept.unionByName(added)
+def later_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The entries that come after the stored one of their invoice, if it has one."""
+    rivals = stored.select(F.col(KEY).alias("rival_key"), stamp().alias("rival"))
+    is_beaten = (F.col(KEY) == F.col("rival_key")) & (F.col("rival") >= stamp())
+    return entries.join(rivals, is_beaten, "left_anti")
 
 
 def differences(invoices: DataFrame, latest: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_KEYS_IN_A_FILTER = 100
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same columns."""
@@ -19,3 +21,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     theirs = {name: f"_their_{name}" for name in keys}
     same_key = [F.equal_null(ours, their) for ours, their in theirs.items()]
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def with_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key the stored table `wanted` has.
+
+    The scan is also told these keys, or their range if they are many, and so passes over the
+    files and pages that cannot hold them.
+    """
+    keys = [row[0] for row in wanted.select(key).take(_KEYS_IN_A_FILTER + 1)]
+    if len(keys) <= _KEYS_IN_A_FILTER:
+        return rows.where(F.col(key).isin(keys))
+    in_range = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+    return rows.where(in_range).join(wanted.select(key), key, "left_semi")

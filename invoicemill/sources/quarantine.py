@@ -1,7 +1,7 @@
 """The quarantine: offending rows in `<root>/data_date=<run date>/rule_name=<rule>`."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +18,11 @@ from invoicemill.schemas import (
     concat_schemas,
     schema_of,
 )
-from invoicemill.sources.files import list_names
+from invoicemill.sources import files
 from invoicemill.sources.layers import replace_partitions, write_layer, write_partitions
 
 LABEL_SCHEMA = schema_of(data_date=STRING, rule_name=STRING)
+_HOLDS_DELIVERIES = "_holds_deliveries"
 
 
 def run_date(run_time: datetime) -> str:
@@ -40,16 +41,30 @@ class Quarantine:
 
     spark: SparkSession
     root: str
+    delivery: str | None = None
+
+    def of_delivery(self, delivered: DataFrame) -> "Quarantine":
+        """The part of each set that belongs to one delivery, in a folder that only it replaces.
+
+        A delivery is known by its rows, wherever they lie. A full validation of the same day still
+        replaces whole sets, as it does the whole layer.
+        """
+        row = F.xxhash64(*delivered.columns, *map(F.isnull, delivered.columns))
+        checksum = delivered.agg(F.sum(row.cast("decimal(38, 0)"))).first()[0] or 0
+        files.make_folder(self.spark, f"{self.root}/{_HOLDS_DELIVERIES}")
+        return replace(self, delivery=f"d{int(checksum) % 2**64:016x}")
 
     def day_path(self, run_time: datetime) -> str:
         return f"{self.root}/data_date={run_date(run_time)}"
 
     def set_path(self, run_time: datetime, rule_name: str) -> str:
-        return f"{self.day_path(run_time)}/rule_name={rule_name}"
+        path = f"{self.day_path(run_time)}/rule_name={rule_name}"
+        return f"{path}/delivery={self.delivery}" if self.delivery else path
 
     def set_names(self, run_time: datetime) -> list[str]:
         """The rules that have a set on that day."""
-        folders = (name.partition("=") for name in list_names(self.spark, self.day_path(run_time)))
+        names = files.list_names(self.spark, self.day_path(run_time))
+        folders = (name.partition("=") for name in names)
         return sorted(value for column, _, value in folders if column == "rule_name")
 
     def replace_set(self, rows: DataFrame, run_time: datetime, rule_name: str) -> DataFrame:
@@ -58,8 +73,10 @@ class Quarantine:
 
     def replace_sets(self, rows: DataFrame, run_time: datetime, rule_names: Iterable[str]) -> None:
         """Write several sets in one pass, by the `rule_name` of each row. A set may end empty."""
-        sets = [(name,) for name in rule_names]
-        replace_partitions(rows, self.day_path(run_time), ["rule_name"], sets)
+        part = {"delivery": self.delivery} if self.delivery else {}
+        sets = [(name, *part.values()) for name in rule_names]
+        rows = rows.withColumns({column: F.lit(value) for column, value in part.items()})
+        replace_partitions(rows, self.day_path(run_time), ["rule_name", *part], sets)
 
     def replace_batch(self, rows: DataFrame, batch: int) -> None:
         """Add one batch of a stream to the sets, by `rule_name` and the day of `checked_at`.
@@ -72,12 +89,18 @@ class Quarantine:
 
     def read_set(self, run_time: datetime, rule_name: str) -> DataFrame:
         """One day's set for one rule, with the columns that it was written with."""
-        return self.spark.read.parquet(self.set_path(run_time, rule_name))
+        return self.spark.read.parquet(self.set_path(run_time, rule_name), recursiveFileLookup=True)
 
     def read_columns(self, schema: StructType) -> DataFrame:
         """Run date, rule and the given columns of all sets; null where a set lacks a column."""
         labelled = concat_schemas(LABEL_SCHEMA, schema)
-        return self.spark.read.schema(labelled).parquet(self.root).select(labelled.names)
+        if not files.exists(self.spark, f"{self.root}/{_HOLDS_DELIVERIES}"):
+            return self.spark.read.schema(labelled).parquet(self.root).select(labelled.names)
+        # Spark finds no partitions in folders of mixed depth, but it prunes files by their path.
+        stored = self.spark.read.schema(labelled).parquet(self.root, recursiveFileLookup=True)
+        pattern = r".*/data_date=([^/]*)/rule_name=([^/]*)/"
+        day, rule = (F.regexp_extract("_metadata.file_path", pattern, group) for group in (1, 2))
+        return stored.withColumns({"data_date": day, "rule_name": rule})
 
     def read_invoices(self) -> DataFrame:
         """All sets as invoices. A set of bare numbers fills `pkid_invoice` and nothing else."""

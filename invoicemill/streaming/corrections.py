@@ -22,7 +22,7 @@ def start_correcting(
     run_time: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add arriving entries to the corrected table of a layer, and quarantine the faulty ones.
+    """Merge arriving entries into the corrected table of a layer, and quarantine faulty ones.
 
     The table orders entries by their own stamps, so a late or repeated batch does no harm.
     """
@@ -35,7 +35,7 @@ def start_correcting(
             spark,
             [
                 lambda: Quarantine(spark, quarantine).replace_batch(refused, batch),
-                lambda: corrected.add(sound_entries(entries, now).drop("checked_at")),
+                lambda: corrected.merge(sound_entries(entries, now).drop("checked_at")),
             ],
         )
 

@@ -1,68 +1,63 @@
 """Typing, validation and category sales as one stream.
 
-An accepted invoice is taken back when its number turns up again, however much later. To keep that
-cheap, every layer has a folder per batch, and only the folders of batches that lose an invoice are
-rebuilt, from the typed rows, which never change. Every write replaces a folder with what earlier,
-finished writes determine, so a batch that stops at any point can simply run again.
+An accepted invoice is taken back when its number turns up again, however much later. The stream's
+state store counts each number and remembers when it arrived, so a batch reads no history: it adds
+its own invoices, rewrites the files that lose one, and moves both through a ledger of sales. Every
+write follows from finished earlier ones, so a batch that stops at any point can simply run again.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from invoicemill.operators.frames import join_on
+from invoicemill.operators import ledger
+from invoicemill.operators.frames import join_on, with_keys_of
 from invoicemill.operators.preprocess import type_invoices
 from invoicemill.operators.rules import REPEATED_KEY, offenders, row_rules
 from invoicemill.operators.validation import valid_invoices
 from invoicemill.schemas import (
-    BOOLEAN,
+    INT,
     INVALID_KEY,
+    INVOICE_COLUMNS,
     INVOICE_SCHEMA,
     KEY,
     LONG,
-    STRING,
-    TIMESTAMP,
-    TOTAL,
     concat_schemas,
     schema_of,
 )
-from invoicemill.session import run_concurrently
+from invoicemill.session import run_concurrently, scratch_table, unless_set
 from invoicemill.sources import files
 from invoicemill.sources.layers import replace_partitions, write_layer
 from invoicemill.sources.quarantine import Quarantine
-from invoicemill.streaming.runtime import batch_time, for_each_batch
+from invoicemill.streaming.runtime import STATE_ON_DISK, batch_time, for_each_batch
 
-SIGHTING_SCHEMA = schema_of(
-    pkid_invoice=STRING, first_batch=LONG, is_repeated=BOOLEAN, checked_at=TIMESTAMP
-)
-SALES_COLUMNS = ("total_sales", "total_quantity", "num_orders")
+# The processed layer has a folder for each batch, by its time in milliseconds, and for each file.
+PLACE = ("arrival", "part")
+_PLACED_SCHEMA = concat_schemas(INVOICE_SCHEMA, schema_of(arrival=LONG, part=INT))
 
 
 @dataclass(frozen=True)
 class LiveLake:
-    """Where the stream keeps its layers."""
+    """Where the stream keeps its layers, and the `books` from which it can redo its last batch."""
 
     preprocessed: str
-    sightings: str
     quarantine: str
     processed: str
-    batch_sales: str
     category_sales: str
+    books: str
 
     @classmethod
     def under(cls, root: str) -> "LiveLake":
         """The usual layout below one folder."""
         return cls(
             preprocessed=f"{root}/silver/preprocessed",
-            sightings=f"{root}/silver/sightings",
             quarantine=f"{root}/quarantine",
             processed=f"{root}/silver/processed",
-            batch_sales=f"{root}/silver/batch_sales",
             category_sales=f"{root}/gold/total_sales_by_category",
+            books=f"{root}/books",
         )
 
 
@@ -74,88 +69,96 @@ def start_live_lake(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the quarantine, the processed layer and the sales per category current."""
-    typed = type_invoices(bronze).withColumn("checked_at", batch_time(run_time))
-    return for_each_batch(typed, lambda rows, batch: load_batch(rows, batch, lake), state, every)
-
-
-def load_batch(typed: DataFrame, batch: int, lake: LiveLake) -> None:
-    """Take in one batch of typed invoices, each with the `checked_at` to judge its date by."""
-    spark = typed.sparkSession
-    rows = write_layer(typed, f"{lake.preprocessed}/batch={batch}")
-    quarantine = Quarantine(spark, lake.quarantine)
-    flagged = offenders(rows, row_rules(F.col("checked_at")))
-    news, _ = run_concurrently(
-        spark,
-        [
-            lambda: _record_sightings(rows, batch, lake),
-            lambda: quarantine.replace_batch(flagged, batch),
-        ],
+    now = batch_time(run_time)
+    stamps = {"checked_at": now, "arrival": F.unix_millis(batch_time(None))}
+    typed = type_invoices(bronze, run_time=now).withColumns(stamps)
+    tallies = typed.groupBy(KEY).agg(
+        F.count("*").alias("sightings"),
+        F.min("arrival").alias("first_arrival"),
+        F.max("arrival").alias("last_arrival"),
     )
-
-    repeats = news.where("is_repeated")
-    reopened = repeats.select("first_batch").distinct().collect()
-    batches = sorted({batch, *(row.first_batch for row in reopened)})
-    repeated_keys = repeats.select(
+    news = typed.unionByName(tallies, allowMissingColumns=True)
+
+    def load(rows: DataFrame, batch: int) -> None:
+        _load_batch(scratch_table(rows), batch, lake)
+
+    with unless_set(bronze.sparkSession, STATE_ON_DISK):
+        return for_each_batch(news, load, state, every, mode="update")
+
+
+def _load_batch(news: DataFrame, batch: int, lake: LiveLake) -> None:
+    """Take in a batch's typed rows, and the tallies of their numbers over all batches so far."""
+    spark = news.sparkSession
+    rows = news.where(F.isnull("sightings")).select(*INVOICE_COLUMNS, "checked_at")
+    arrival = news.agg(F.max("arrival")).first()[0] or 0
+    own = rows.groupBy(KEY).agg(F.count("*").alias("own"), F.max("checked_at").alias("checked_at"))
+    # Of a number seen in just one other batch, this is that batch, whichever way the clock went.
+    other_arrival = F.col("first_arrival") + F.col("last_arrival") - arrival
+    tallies = news.where("sightings > 1").select(KEY, "sightings", other_arrival.alias("arrival"))
+    repeats = scratch_table(join_on(tallies, own, [KEY], "inner"))
+    before = F.col("sightings") - F.col("own")
+    newly_repeated = repeats.where(before <= 1).select(
         F.lit(REPEATED_KEY).alias("rule_name"), F.col(KEY).alias(INVALID_KEY), "checked_at"
     )
-    run_concurrently(
+    rules, quarantine = row_rules(F.col("checked_at")), Quarantine(spark, lake.quarantine)
+
+    def quarantine_offenders() -> None:
+        quarantine.replace_batch(offenders(rows, rules), batch)
+        quarantine.replace_batch(newly_repeated, batch)
+
+    accepted, withdrawn, *_ = run_concurrently(
         spark,
         [
-            lambda: quarantine.replace_batch(repeated_keys, batch),
-            lambda: _validate(spark, rows.schema, batches, lake),
+            lambda: _accept(valid_invoices(rows, rules, repeats.select(KEY)), arrival, lake),
+            lambda: _withdraw(repeats.where((before == 1) & F.isnotnull(KEY)), batch, lake),
+            lambda: write_layer(rows, f"{lake.preprocessed}/batch={batch}"),
+            quarantine_offenders,
         ],
     )
-    _sum_sales(spark, batches, lake)
+    _sum_sales(ledger.weighted(accepted, 1).union(ledger.weighted(withdrawn, -1)), batch, lake)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(concat_schemas(schema, schema_of(batch=LONG))).parquet(path)
+def _accept(valid: DataFrame, arrival: int, lake: LiveLake) -> DataFrame:
+    """Store a batch's valid invoices, each task's file in a folder that can be replaced alone."""
+    folder = f"{lake.processed}/arrival={arrival}"
+    writer = valid.select(*INVOICE_COLUMNS, F.spark_partition_id().alias("part")).write
+    writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "part")
+    return valid.sparkSession.read.schema(INVOICE_SCHEMA).parquet(folder)
 
 
-def _record_sightings(rows: DataFrame, batch: int, lake: LiveLake) -> DataFrame:
-    """Note the numbers that this batch shows for the first time, or shows to be repeated.
+def _withdraw(numbers: DataFrame, batch: int, lake: LiveLake) -> DataFrame:
+    """Remove invoices, known by number and `arrival`, from their files, and return them.
 
-    A number is noted twice at most, so the record is narrow and free of hot keys.
+    The files are first copied to the books, from which a batch that runs again takes them.
     """
-    spark = rows.sparkSession
-    news = rows.groupBy(KEY).agg(
-        F.lit(batch).cast("long").alias("first_batch"),
-        (F.count("*") > 1).alias("is_repeated"),
-        F.max("checked_at").alias("checked_at"),
-    )
-    if files.exists(spark, lake.sightings):
-        before = _read_batches(spark, lake.sightings, SIGHTING_SCHEMA).where(F.col("batch") < batch)
-        known = (
-            join_on(before, news.select(KEY), [KEY], "left_semi")
-            .groupBy(KEY)
-            .agg(F.min("first_batch").alias("since"), F.bool_or("is_repeated").alias("rejected"))
-        )
-        news = (
-            join_on(news, known, [KEY], "left")
-            .where("rejected IS NOT TRUE")
-            .withColumn("first_batch", F.coalesce("since", "first_batch"))
-            .withColumn("is_repeated", F.col("is_repeated") | F.isnotnull("since"))
-        )
-    return write_layer(news.select(SIGHTING_SCHEMA.names), f"{lake.sightings}/batch={batch}")
-
-
-def _validate(spark: SparkSession, schema: StructType, batches: list[int], lake: LiveLake) -> None:
-    rows = _read_batches(spark, lake.preprocessed, schema).where(F.col("batch").isin(batches))
-    repeated = _read_batches(spark, lake.sightings, SIGHTING_SCHEMA).where("is_repeated")
-    valid = valid_invoices(rows, row_rules(F.col("checked_at")), repeated.select(KEY))
-    replace_partitions(valid.drop("checked_at"), lake.processed, ["batch"], zip(batches))
-
-
-def _sum_sales(spark: SparkSession, batches: list[int], lake: LiveLake) -> None:
-    """Sum the rebuilt batches anew, as a NaN cannot be subtracted, and add up all batches."""
-    sales = (
-        _read_batches(spark, lake.processed, INVOICE_SCHEMA)
-        .where(F.col("batch").isin(batches))
-        .groupBy("category", "batch")
-        .agg(F.sum(TOTAL), F.sum("quantity"), F.count("*"))
-        .toDF("category", "batch", *SALES_COLUMNS)
-    )
-    replace_partitions(sales, lake.batch_sales, ["batch"], zip(batches))
-    all_sales = spark.read.schema(sales.schema).parquet(lake.batch_sales)
-    totals = all_sales.groupBy("category").agg(*(F.sum(name).alias(name) for name in SALES_COLUMNS))
-    write_layer(totals, lake.category_sales)
+    spark = numbers.sparkSession
+    copy, note = f"{lake.books}/reopened", f"{lake.books}/reopened/_batch_{batch}"
+    reader = spark.read.schema(_PLACED_SCHEMA)
+    if not files.exists(spark, note):
+        arrivals = numbers.select("arrival").distinct().collect()
+        folders = [f"{lake.processed}/arrival={row.arrival}" for row in arrivals]
+        if not folders:
+            return reader.parquet()
+        stored = spark.read.schema(_PLACED_SCHEMA).option("basePath", lake.processed)
+        stored = stored.parquet(*folders)
+        place = F.concat_ws("/", *PLACE)
+        touched = with_keys_of(stored, numbers, KEY).select(place).distinct().collect()
+        write_layer(stored.where(place.isin([name for (name,) in touched])), copy)
+        files.write_json(spark, note, {})
+    reopened = reader.parquet(copy)
+    places = reopened.select(*PLACE).distinct().collect()
+    replace_partitions(reopened.join(numbers, KEY, "left_anti"), lake.processed, PLACE, places)
+    return reopened.join(numbers, KEY, "left_semi")
+
+
+def _sum_sales(moves: DataFrame, batch: int, lake: LiveLake) -> None:
+    """Advance the ledger, which takes turns in two folders, and write the sales that it shows."""
+    keys = ["category"]
+    lines = ledger.lines_of(moves, keys)
+    if batch:
+        reader = moves.sparkSession.read.schema(lines.schema)
+        lines = lines.union(reader.parquet(f"{lake.books}/ledger-{(batch - 1) % 2}"))
+    lines = write_layer(ledger.balance(lines, keys), f"{lake.books}/ledger-{batch % 2}")
+    sales = ledger.measure(lines, keys).select(*keys, "sales_total", "units", "num_orders")
+    names = {"sales_total": "total_sales", "units": "total_quantity"}
+    write_layer(sales.withColumnsRenamed(names), lake.category_sales)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from invoicemill.functions import utc
 from invoicemill.schemas import RAW_SCHEMA
-from invoicemill.session import shuffle_partitions, with_settings
+from invoicemill.session import scratch_scope, shuffle_partitions, with_settings
 from invoicemill.sources import files
 from invoicemill.sources.layers import write_layer
 
@@ -66,10 +66,22 @@ def writer_for(rows: DataFrame, state: str, every: str | None) -> DataStreamWrit
 
 
 def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, int], object], state: str, every: str | None
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    state: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch and its number to `handle`, which may see the last one twice."""
-    return writer_for(rows, state, every).foreachBatch(handle).start()
+    """Hand each batch and its number to `handle`, which may see the last one twice.
+
+    The scratch tables that it makes are removed after each batch.
+    """
+
+    def handle_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+        with scratch_scope(batch_rows.sparkSession):
+            handle(batch_rows, batch)
+
+    return writer_for(rows, state, every).outputMode(mode).foreachBatch(handle_and_tidy).start()
 
 
 def keep_table(totals: DataFrame, table: str, state: str, every: str | None) -> StreamingQuery:

@@ -50,6 +50,13 @@ def empty_dataset(tmp_path_factory) -> str:
     return write_empty_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def own_shared_folder(tmp_path, monkeypatch):
+    """A shared folder that holds only what this test leaves in it."""
+    monkeypatch.setattr("invoicemill.session.shared_folder", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture
 def foreign_session(spark):
     """A session far from UTC and without ANSI mode."""

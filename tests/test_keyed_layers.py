@@ -73,8 +73,8 @@ def test_corrections_keep_the_layout(spark, awkward_dataset, tmp_path, layer, sh
     assert_matches_sql(merged, definition("upsert_invoice_corrections"), awkward_dataset)
     assert shuffles(merged.groupBy(KEY).count()) == 0
 
-    corrected = CorrectedTable(spark, layer, table, max_pending_share=1.0)
-    corrected.add(frame(spark, [correction(9_000, "1", day=20, quantity=77)], CORRECTION_SCHEMA))
+    corrected = CorrectedTable(spark, layer, table)
+    corrected.merge(frame(spark, [correction(9_000, "1", day=20, quantity=77)], CORRECTION_SCHEMA))
     assert_rows(corrected.read().where(f"{KEY} = '1'").select("quantity"), [(77,)])
 
 

@@ -14,9 +14,10 @@ from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh
 from invoicemill.maintenance.rebalance import rebalance
 from invoicemill.maintenance.replay import replay_rejected
 from invoicemill.maintenance.restatements import restated_sales
-from invoicemill.maintenance.retention import FORGOTTEN, forget_lapsed
+from invoicemill.maintenance.retention import forget_lapsed
 from invoicemill.operators.gold import GOLD_TABLES, SALES_BY_CATEGORY
 from invoicemill.schemas import CORRECTION_SCHEMA, KEY
+from invoicemill.sources import layers
 from invoicemill.sources.quarantine import Quarantine
 from tests.building import RUN_TIME, at, correction, frame, invoice, store, withdrawal
 from tests.comparing import assert_rows
@@ -47,6 +48,27 @@ def test_a_delivery_is_appended_once_beside_the_old_files(spark, tmp_path, quara
     assert before.items() <= data_files(layer).items()
 
 
+def test_the_deliveries_of_one_day_keep_their_offenders(spark, tmp_path, quarantine):
+    layer = str(Path(store(tmp_path / "processed/old.parquet", [])).parent)
+    quarantine.replace_set(frame(spark, [invoice("earlier")]), at("2025-12-31"), "negative_values")
+    for key in "aba":
+        delivery = store(tmp_path / "delivery.parquet", [invoice(key, quantity=-1)])
+        append_delivery(spark, delivery, layer, quarantine.root, RUN_TIME)
+    assert_rows(
+        quarantine.read_invoices().select("data_date", KEY),
+        [("25-12-31", "earlier"), ("26-01-01", "a"), ("26-01-01", "b")],
+    )
+    assert_rows(quarantine.read_set(RUN_TIME, "negative_values").select(KEY), ["a", "b"])
+
+
+def test_the_logs_of_one_day_keep_their_faulty_entries(spark, tmp_path, quarantine):
+    layer, table = store(tmp_path / "processed.parquet", []), str(tmp_path / "corrected")
+    for key in "aba":
+        log = store(tmp_path / "log.parquet", [correction(1, key, quantity=-1)], CORRECTION_SCHEMA)
+        upsert_corrections(spark, layer, log, table, quarantine.root, RUN_TIME)
+    assert_rows(quarantine.read_invoices().select(KEY), ["a", "b"])
+
+
 def test_the_leftovers_of_a_killed_append_are_not_added_too(spark, tmp_path, quarantine):
     layer = tmp_path / "processed"
     store(layer / "old.parquet", [invoice("1")])
@@ -123,7 +145,6 @@ CORRECTED = [invoice("kept"), invoice("changed", quantity=5), invoice("added")]
 
 def test_a_merge_that_stops_loses_nothing(spark, tmp_path, quarantine, monkeypatch):
     processed = store(tmp_path / "processed.parquet", ORIGINALS)
-    log = store(tmp_path / "log.parquet", LOG, CORRECTION_SCHEMA)
     table = CorrectedTable(spark, processed, str(tmp_path / "corrected"))
 
     def merge():
@@ -133,25 +154,29 @@ def test_a_merge_that_stops_loses_nothing(spark, tmp_path, quarantine, monkeypat
         rows.limit(1).write.parquet(path, mode="overwrite")
         raise InterruptedError
 
-    for so_far in (ORIGINALS, CORRECTED, CORRECTED):
+    later = [*LOG, correction(8, "added", day=9)]
+    for so_far, entries in ((ORIGINALS, LOG), (CORRECTED, later)):
+        log = store(tmp_path / "log.parquet", entries, CORRECTION_SCHEMA)
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(corrected_table, "write_layer", stop_midway)
             merge()
         assert_rows(table.read(), frame(spark, so_far))
         assert_rows(merge(), frame(spark, CORRECTED))
+    assert_rows(merge(), frame(spark, CORRECTED))
     refused = quarantine.read_invoices().select("rule_name", KEY)
-    assert_rows(refused, [("correction_negative_values", "changed")])
+    assert_rows(refused, [("correction_negative_values", "changed")] * 2)
 
 
-def test_entries_count_while_they_wait_for_a_merge(spark, tmp_path):
-    processed = store(tmp_path / "processed.parquet", ORIGINALS)
-    table = CorrectedTable(spark, processed, str(tmp_path / "corrected"), max_pending_share=100)
-    table.add(frame(spark, LOG[:1] + LOG[3:4], CORRECTION_SCHEMA))
-    table.add(frame(spark, LOG[1:2] + LOG[4:], CORRECTION_SCHEMA))
-    assert table.version() == 0
-    assert_rows(table.read(), frame(spark, CORRECTED))
-    table.merge()
+def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+    store(tmp_path / "processed/a.parquet", ORIGINALS[:1])
+    store(tmp_path / "processed/b.parquet", ORIGINALS[1:])
+    table = CorrectedTable(spark, str(tmp_path / "processed"), str(tmp_path / "corrected"))
+    for entries in (LOG[:1] + LOG[3:4], LOG[1:2] + LOG[4:], LOG[3:]):
+        table.merge(frame(spark, entries, CORRECTION_SCHEMA))
     assert_rows(table.read(), frame(spark, CORRECTED))
+    first, second = (spark.read.parquet(str(x)) for x in sorted(Path(table.path).glob("merge-*")))
+    assert_rows(first.select(KEY), [("changed",), ("withdrawn",)])
+    assert_rows(second.select(KEY), [("added",), ("unknown",)])
 
 
 def test_a_replay_releases_nothing_twice(spark, tmp_path, quarantine):
@@ -211,16 +236,37 @@ class TestGoldRefresh:
     def test_untouched_groups_are_carried_over(self, spark, tmp_path, refresh):
         path = str(tmp_path / "gold" / SALES_BY_CATEGORY.name)
         marked = spark.read.parquet(path).withColumn("total_sales", F.lit(-1.0)).toArrow()
-        spark.createDataFrame(marked).write.parquet(path, mode="overwrite")
+        spark.createDataFrame(marked).write.parquet(path, mode="overwrite", partitionBy="bucket")
         sales = refresh([withdrawal(1, "7")])[SALES_BY_CATEGORY.name]
         assert_rows(sales.where("total_sales != -1"), [("Drowned", 0.1, 4)])
 
-    def test_an_unfinished_table_is_made_whole(self, spark, tmp_path, refresh):
-        folder = tmp_path / "gold" / SALES_BY_CATEGORY.name
-        for path in folder.iterdir():
-            path.unlink()
-        sales = refresh([])[SALES_BY_CATEGORY.name]
-        assert_rows(sales, SALES_BY_CATEGORY.build(frame(spark, self.UNCHANGED + self.WITHDRAWN)))
+    def test_separate_logs_add_up_and_an_older_entry_does_nothing(self, spark, refresh):
+        refresh([correction(1, "new", total_cost_invoice=100.0), withdrawal(2, "6", day=5)])
+        tables = refresh([correction(3, "newer"), correction(4, "6", day=4)])
+        added = [invoice("new", total_cost_invoice=100.0), invoice("newer")]
+        invoices = frame(spark, self.UNCHANGED + self.WITHDRAWN[1:] + added)
+        for table in GOLD_TABLES:
+            assert_rows(tables[table.name], table.build(invoices))
+
+    def test_untouched_buckets_keep_their_files(self, tmp_path, refresh):
+        before = data_files(tmp_path / "gold" / SALES_BY_CATEGORY.name)
+        refresh([withdrawal(1, "7")])
+        after = data_files(tmp_path / "gold" / SALES_BY_CATEGORY.name)
+        assert len(before) > 2 and len(before.items() - after.items()) == 1
+
+    def test_an_unfinished_table_is_made_whole(self, spark, tmp_path, refresh, monkeypatch):
+        def stop_midway(rows, path, columns, buckets):
+            for (bucket,) in buckets:
+                layers.write_layer(rows.drop("bucket").limit(0), f"{path}/bucket={bucket}")
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(layers, "replace_partitions", stop_midway)
+            refresh([withdrawal(1, "6")])
+        with pytest.raises(layers.UnfinishedLayerError):
+            layers.read_layer(spark, str(tmp_path / "gold" / SALES_BY_CATEGORY.name))
+        remaining = frame(spark, self.UNCHANGED + self.WITHDRAWN[1:])
+        assert_rows(refresh([])[SALES_BY_CATEGORY.name], SALES_BY_CATEGORY.build(remaining))
 
     def test_ledgers_of_an_earlier_layer_are_refused(self, tmp_path, refresh):
         store(tmp_path / "processed/b.parquet", [invoice("11")])
@@ -247,10 +293,10 @@ def test_a_moved_invoice_restates_both_its_months(spark):
     )
 
 
-def test_only_customers_who_have_lapsed_are_forgotten(spark, tmp_path):
+def test_only_customers_who_have_lapsed_are_forgotten(spark, tmp_path, own_shared_folder):
     orders = [
-        ("gone", at("2020-01-01"), FORGOTTEN),
-        ("gone", None, FORGOTTEN),
+        ("gone", at("2020-01-01"), None),
+        ("gone", None, None),
         ("back", at("2020-01-01"), "back"),
         ("back", at("2025-01-01"), "back"),
         ("undated", None, "undated"),
@@ -260,3 +306,4 @@ def test_only_customers_who_have_lapsed_are_forgotten(spark, tmp_path):
     after = [invoice(fkid_customer=who, date_of_invoice=when) for _, when, who in orders]
     layer = store(tmp_path / "layer.parquet", before)
     assert_rows(forget_lapsed(spark, layer, str(tmp_path / "kept"), RUN_TIME), frame(spark, after))
+    assert not data_files(own_shared_folder)

@@ -14,7 +14,15 @@ from invoicemill.operators.rules import offenders, row_rules
 from invoicemill.operators.validation import candidates, valid_invoices
 from invoicemill.reports.sales import cube
 from invoicemill.schemas import KEY
-from invoicemill.session import SHARED_FOLDER_SETTING, checkpoint, shared_folder
+from invoicemill.session import (
+    SHARED_FOLDER_SETTING,
+    checkpoint,
+    run_concurrently,
+    scratch_result,
+    scratch_table,
+    shared_folder,
+)
+from invoicemill.sources import files
 from invoicemill.sources.datasets import BRONZE, CORRECTIONS, PREPROCESSED, PROCESSED, read_table
 from invoicemill.sources.quarantine import Quarantine
 from tests.building import RUN_TIME
@@ -100,6 +108,18 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_scratch_tables_end_with_their_owner(spark):
+    made = []
+
+    def build() -> DataFrame:
+        [step] = run_concurrently(spark, [lambda: scratch_table(spark.range(3))])
+        made.extend(step.inputFiles())
+        return step
+
+    assert scratch_result(spark, build).count() == 3
+    assert made and not any(files.exists(spark, path) for path in made)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

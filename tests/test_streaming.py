@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -30,6 +31,8 @@ from invoicemill.streaming.runtime import STATE_ON_DISK, arriving, arriving_expo
 from tests.building import RUN_TIME, csv_text, frame, invoice, raw_row, store
 from tests.comparing import assert_matches_sql, assert_rows
 
+AT_RUN_TIME = {"run_time": RUN_TIME}
+
 
 def forget_last_commit(state: Path) -> None:
     """Leave the state as a stop would, after a batch was written but before that was recorded."""
@@ -57,7 +60,7 @@ def feed(spark, awkward_dataset, tmp_path):
 @pytest.mark.parametrize(
     "name, table, start",
     [
-        ("stream_preprocess_invoices", BRONZE, intake.start_preprocessing),
+        ("stream_preprocess_invoices", BRONZE, partial(intake.start_preprocessing, **AT_RUN_TIME)),
         ("stream_drop_resent_rows", BRONZE, intake.start_dropping_resent_rows),
         ("stream_quality_alerts", BRONZE, totals.start_quality_alerts),
         ("stream_sales_by_month", PROCESSED, totals.start_monthly_sales),
@@ -107,7 +110,7 @@ def test_the_live_lake_survives_restarts(spark, feed, awkward_dataset, tmp_path)
 
     typed = f"SELECT * EXCLUDE (received_at) FROM ({definition('typed_invoices')})"
     of_export = f"WITH preprocessed_invoices AS ({typed}) "
-    processed = spark.read.parquet(lake.processed).drop("batch")
+    processed = spark.read.parquet(lake.processed).drop(*live_lake.PLACE)
     assert_matches_sql(processed, of_export + definition("validate_invoices"), awkward_dataset)
     sets = Quarantine(spark, lake.quarantine).read_invoices()
     assert_matches_sql(sets, of_export + definition("quarantine_sets"), awkward_dataset)
@@ -136,6 +139,24 @@ def test_an_invoice_is_taken_back_even_if_that_batch_fails_once(spark, tmp_path,
     assert_rows(spark.read.parquet(lake.category_sales), [("Home", 16.0, 8, 2)])
 
 
+def test_a_batch_opens_only_the_files_that_lose_an_invoice(spark, tmp_path, own_shared_folder):
+    lake = LiveLake.under(str(tmp_path / "lake"))
+
+    def deliver(*keys: str) -> set[Path]:
+        store(tmp_path / f"landing/{keys[0]}.parquet", map(raw_row, keys), BRONZE_SCHEMA)
+        bronze = arriving(spark, str(tmp_path / "landing"), BRONZE_SCHEMA)
+        start_live_lake(bronze, lake, str(tmp_path / "state"), RUN_TIME).awaitTermination()
+        return set((tmp_path / "lake/silver").rglob("*.parquet"))
+
+    first = deliver("1", "2")
+    # The second batch's files are deliberately corrupted, so that any read of them would fail.
+    for path in deliver("3", "4") - first:
+        path.write_bytes(b"unreadable")
+    deliver("5", "1")
+    assert_rows(spark.read.parquet(lake.category_sales), [("Home", 32.0, 16, 4)])
+    assert not any(own_shared_folder.rglob("*.parquet"))
+
+
 def test_csv_exports_stream_with_their_time_of_arrival(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     export = tmp_path / "landing/a.csv"

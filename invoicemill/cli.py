@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from invoicemill import schemas
 from invoicemill.catalog import all_queries
-from invoicemill.maintenance.corrected_table import upsert_corrections
+from invoicemill.maintenance.corrected_table import store_corrected, upsert_corrections
 from invoicemill.maintenance.deliveries import (
     append_delivery,
     backfill,
@@ -27,6 +27,7 @@ from invoicemill.models import scoring
 from invoicemill.plans.aggregate import aggregate
 from invoicemill.plans.configured_rules import check_configured_rules
 from invoicemill.plans.full_run import Lake, TooManyRejectedError, resume, run_all
+from invoicemill.plans.policies import compare_policies
 from invoicemill.plans.preprocess import inspect_drop, preprocess, preprocess_drop
 from invoicemill.plans.publish import publish
 from invoicemill.plans.star_schema import build_star
@@ -57,11 +58,13 @@ JOBS = {
     "inspect-drop": inspect_drop,
     "suggest-rules": suggest_rules,
     "check-rules": check_configured_rules,
+    "compare-policies": compare_policies,
     "append": append_delivery,
     "store-by-key": store_by_key,
     "store-by-month": store_by_month,
     "backfill": backfill,
     "correct": upsert_corrections,
+    "store-corrected": store_corrected,
     "replay": replay_rejected,
     "build-gold": build_refreshable_gold,
     "refresh-gold": refresh_gold,
@@ -133,6 +136,7 @@ def _add_warehouse(command: argparse.ArgumentParser) -> None:
     command.add_argument("--prefix", default="", help="goes before each schema name")
     command.add_argument("--location", help="the folder for new tables of the Spark catalog")
     command.add_argument("--connector", help="load through jdbc or another Spark connector instead")
+    command.add_argument("--create", action="store_true", help="let the connector make the tables")
     _add_pairs(command, "--option", "NAME=VALUE", "a setting of the connector")
     _add_pairs(command, "--secret", "NAME=VARIABLE", "one that an environment variable holds")
 
@@ -179,7 +183,8 @@ def _warehouse(spark: SparkSession, given: argparse.Namespace) -> Warehouse:
     if not given.connector:
         return CatalogWarehouse(spark, given.prefix, given.location)
     secrets = {name: os.environ[variable] for name, variable in given.secret}
-    return ConnectorWarehouse(spark, dict(given.option) | secrets, given.connector, given.prefix)
+    options = dict(given.option) | secrets
+    return ConnectorWarehouse(spark, options, given.connector, given.prefix, given.create)
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, given: argparse.Namespace):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from invoicemill.operators.frames import union_all
 from invoicemill.operators.gold import GOLD_INPUTS, GOLD_TABLES, TABLES_BY_KEYS, measure_groups
-from invoicemill.session import cached, checkpoint, run_concurrently
+from invoicemill.session import cached, run_concurrently
 from invoicemill.sources.files import require_apart
 from invoicemill.sources.layers import read_layer, write_layer
 
@@ -28,14 +28,13 @@ def aggregate(
 
 
 def _write_tables(invoices: DataFrame, keys: tuple[str, ...], gold: str) -> dict[str, DataFrame]:
-    """Write the tables with these keys out of one aggregation."""
+    """Write the tables with these keys out of one aggregation, which several share in memory."""
     tables = TABLES_BY_KEYS[keys]
-    measured = measure_groups(invoices, keys)
-    if len(tables) > 1:
-        measured = checkpoint(measured)
-    return {
-        table.name: write_layer(table.select(measured), f"{gold}/{table.name}") for table in tables
-    }
+    with cached(measure_groups(invoices, keys), len(tables) > 1) as measured:
+        return {
+            table.name: write_layer(table.select(measured), f"{gold}/{table.name}")
+            for table in tables
+        }
 
 
 def stack_gold_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

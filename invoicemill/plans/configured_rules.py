@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from invoicemill.operators.rules import Rule, any_of, is_rejected, offenders
 from invoicemill.schemas import BOOLEAN, RULE_SCHEMA, STRING, schema_of
-from invoicemill.session import run_concurrently
+from invoicemill.session import run_concurrently, scratch_scope, scratch_table
 from invoicemill.sources import files
 from invoicemill.sources.layers import read_layer, write_layer
 from invoicemill.sources.quarantine import Quarantine
 
-# Every rule becomes an expression of one query plan, so a table of far more is a mistake.
-MAX_RULES = 2_000
+# Every rule becomes an expression of a query plan, so a long table is checked in several passes.
+RULES_PER_PASS = 500
 SET_PREFIX = "configured_"
 
 
@@ -48,13 +48,10 @@ def _violation(setting: Row, column_types: dict[str, str]) -> Column | None:
 
 def configured_rules(settings: DataFrame, invoices: DataFrame) -> dict[int, Rule]:
     """The rules of a rule table that apply to the columns of `invoices`, by rule id."""
-    rows = settings.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule table may hold {MAX_RULES} rules at most")
     column_types = dict(invoices.dtypes)
     return {
         row.rule_id: Rule(f"{SET_PREFIX}{row.rule_id}", broken, rejects=bool(row.rejects))
-        for row in rows
+        for row in settings.toLocalIterator()
         if (broken := _violation(row, column_types)) is not None
     }
 
@@ -71,20 +68,25 @@ def check_configured_rules(
     invoices = read_layer(spark, layer)
     settings = read_layer(spark, rule_table, RULE_SCHEMA)
     rules = configured_rules(settings, invoices)
-    is_kept = ~is_rejected(rules.values())
-    flagged = offenders(invoices.withColumn("is_kept", is_kept), list(rules.values()))
-
+    listed = list(rules.values())
+    passes = [listed[at : at + RULES_PER_PASS] for at in range(0, len(listed) or 1, RULES_PER_PASS)]
     sets = Quarantine(spark, quarantine)
-    names = {rule.name for rule in rules.values()}
     # A rule may have left the table since an earlier run of the same day.
-    names |= {name for name in sets.set_names(run_time) if name.startswith(SET_PREFIX)}
-    run_concurrently(
-        spark,
-        [
-            lambda: sets.replace_sets(flagged, run_time, names),
-            lambda: write_layer(invoices.where(is_kept), kept),
-        ],
-    )
+    left = {name for name in sets.set_names(run_time) if name.startswith(SET_PREFIX)}
+    left -= {rule.name for rule in listed}
+
+    def quarantine_offenders() -> None:
+        for number, group in enumerate(passes):
+            names = {rule.name for rule in group} | (set() if number else left)
+            sets.replace_sets(offenders(marked, group), run_time, names)
+
+    with scratch_scope(spark):
+        marked = invoices.withColumn("is_kept", ~is_rejected(passes[0]))
+        for group in passes[1:]:
+            is_still_kept = F.col("is_kept") & ~is_rejected(group)
+            marked = scratch_table(marked).withColumn("is_kept", is_still_kept)
+        rows_kept = marked.where("is_kept").drop("is_kept")
+        run_concurrently(spark, [quarantine_offenders, lambda: write_layer(rows_kept, kept)])
 
     counts = (
         spark.read.schema(schema_of(rule_name=STRING, is_kept=BOOLEAN))

@@ -9,6 +9,7 @@ from invoicemill.operators import gold, rules
 from invoicemill.operators.validation import invalid_keys
 from invoicemill.plans.aggregate import aggregate, stack_gold_tables
 from invoicemill.plans.configured_rules import check_configured_rules
+from invoicemill.plans.policies import compare_policies
 from invoicemill.plans.publish import control_totals, publish
 from invoicemill.plans.star_schema import build_star
 from invoicemill.plans.suggested_rules import suggest_rules
@@ -150,6 +151,14 @@ def configured_rule_checks(
     )
 
 
+def compare_validation_policies(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
+    """What each category would keep if one quality rule were waived or enforced."""
+    source = table_path(dataset, PREPROCESSED)
+    return compare_policies(spark, source, work_folder(spark, "policies"), run_time)
+
+
 def suggested_quality_rules(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """A draft of the users' rule table, learned from the validated invoices."""
     return suggest_rules(spark, table_path(dataset, PROCESSED), work_folder(spark, "rules"))

@@ -156,10 +156,12 @@ def test_hundreds_of_rules_are_checked_in_one_pass(spark, tmp_path, quarantine):
     assert_rows(counts, [(n, True, int(n < 3), 0) for n in range(300)])
 
 
-def test_an_oversized_rule_table_is_refused_not_cut(spark, tmp_path, quarantine, monkeypatch):
-    monkeypatch.setattr(configured_rules, "MAX_RULES", 1)
-    with pytest.raises(ValueError, match="at most"):
-        _check(spark, tmp_path, quarantine, [AT_MOST_100, HAS_COUNTRY])
+def test_a_long_rule_table_is_checked_in_several_passes(spark, tmp_path, quarantine, monkeypatch):
+    monkeypatch.setattr(configured_rules, "RULES_PER_PASS", 1)
+    settings = [HAS_COUNTRY, AT_MOST_100, HAS_COUNTRY | {"rule_id": 3}]
+    counts = _check(spark, tmp_path, quarantine, settings)
+    assert_rows(counts, [(1, True, 1, 0), (2, True, 2, 1), (3, True, 2, 1)])
+    assert_rows(spark.read.parquet(str(tmp_path / "kept")).select(KEY), [("1",), ("3",)])
 
 
 def test_whole_invoices_are_accepted_or_quarantined_together(spark, tmp_path, quarantine):

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from invoicemill.functions import ColumnOrName
 from invoicemill.llm.tasks import packed, unpacked, whole_text
 from invoicemill.operators.running import count_before, sum_before, with_running
-from invoicemill.operators.skew import salted_join
-from invoicemill.session import scratch_table
+from invoicemill.operators.skew import HotKeys, salted_join
+from invoicemill.session import scratch_table, shuffle_partitions
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -93,7 +93,7 @@ class Mix:
         sources = _with_targets(_with_weights(totals, weights), budget, max_epochs)
         quotas = _with_quotas(sources, max_epochs, block_tokens)
         slots = _slots(_draws(quotas, shard_blocks, seed), block_tokens, seed)
-        pieces = _pieces_of_blocks(documents, block_tokens, seed)
+        pieces = _pieces_of_blocks(documents, quotas, block_tokens, seed)
         length = F.least("length", F.col("room") - F.col("offset"))
         segments = (
             slots.join(pieces, ["origin", "block"])
@@ -202,10 +202,11 @@ def _with_quotas(sources: DataFrame, max_epochs: float, block_tokens: int) -> Da
     rounded = F.least(F.round("target").cast("long"), F.floor(size * max_epochs))
     quotas = (
         sources.select("origin", size, rounded.alias("wanted"), blocks_for(size).alias("blocks"))
-        .where(wanted > 0)
+        .where(size > 0)
         .withColumn("quota", _quotient(wanted, size) * F.col("blocks") + blocks_for(wanted % size))
     )
-    return scratch_table(with_running(quotas, [], ["origin"], first_ticket=sum_before("quota")))
+    starts = {"first_ticket": sum_before("quota"), "first_token": sum_before(size)}
+    return scratch_table(with_running(quotas, [], ["origin"], **starts).where(wanted > 0))
 
 
 def _draws(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
@@ -235,6 +236,7 @@ def _draws(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     return (
         salted_join(counts, quotas, ["origin"])
         .where(F.col("before") < end)
+        .repartition(shuffle_partitions(quotas.sparkSession), "shard", "origin")
         .withColumn("draw", F.explode(F.sequence("before", end - 1)))
         .withColumn("shard", F.when(F.col("shard") < shards, F.col("shard")).otherwise(closing))
     )
@@ -258,12 +260,17 @@ def _slots(draws: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     )
 
 
-def _pieces_of_blocks(documents: DataFrame, block_tokens: int, seed: int) -> DataFrame:
+def _pieces_of_blocks(
+    documents: DataFrame, quotas: DataFrame, block_tokens: int, seed: int
+) -> DataFrame:
     """Where each document's tokens lie in the blocks of its source."""
     lot = F.xxhash64(F.lit(seed), "row.doc_id").alias("lot")
     rows = documents.where(F.col("size") > 0).select("origin", "number", "size", lot)
-    laid = with_running(rows, ["origin"], ["lot", "size", "number"], first=sum_before("size"))
-    first, end = F.col("first"), F.col("first") + F.col("size")
+    # All sources form one sequence, which is summed in even slices whatever their sizes.
+    laid = with_running(rows, [], ["origin", "lot", "size", "number"], before=sum_before("size"))
+    laid = HotKeys.find(rows, ["origin"]).join(laid, quotas.select("origin", "first_token"))
+    first = F.col("before") - F.col("first_token")
+    end = first + F.col("size")
     blocks = F.sequence(_quotient(first, block_tokens), _quotient(end - 1, block_tokens))
     block_start = F.col("block") * block_tokens
     piece_start = F.greatest(first, block_start)

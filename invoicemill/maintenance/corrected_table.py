@@ -1,6 +1,5 @@
 """The published invoices with corrections merged in, at the cost of the files that they touch."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +19,7 @@ from invoicemill.sources.versions import Versions
 
 @dataclass(frozen=True)
 class CorrectedTable:
-    """The invoices of the layer at `origin`, which is never changed, and their corrections.
+    """The invoices of the layer at `origin`, which must stay as it is, and their corrections.
 
     The table holds each invoice's latest entry, withdrawals included, so that an older entry which
     comes later changes nothing. A merge copies the files that hold corrected invoices, with the
@@ -34,13 +33,13 @@ class CorrectedTable:
 
     def read(self) -> DataFrame:
         """The current invoices, laid out by key if the origin is."""
-        entries = self._entries(**self._contents())
+        entries = self._entries(self._contents())
         return entries.where(~F.col("is_deleted")).select(*INVOICE_COLUMNS)
 
     def merge(self, entries: DataFrame) -> None:
         """Store those entries that are later than what the table holds for their invoice."""
         contents = self._contents()
-        stored = self._entries(**contents)
+        stored = self._entries(contents)
         with scratch_scope(self.spark):
             latest = scratch_table(corrections.latest_entries(entries))
             # The large table gives only its keys and stamps, to find the files.
@@ -54,24 +53,29 @@ class CorrectedTable:
             kept = stored.where(F.col("file").isin(retired)).join(winners, KEY, "left_anti")
             folder = f"merge-{self._versions.number() + 1}"
             self._write(winners.unionByName(kept.drop("file")), f"{self.path}/{folder}")
-        self._versions.commit(
-            {"merges": [*contents["merges"], folder], "retired": contents["retired"] + retired}
-        )
+        contents["merges"].append(folder)
+        contents["retired"].extend(retired)
+        self._versions.commit(contents)
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, f"{self.path}/versions")
 
-    def _contents(self) -> dict[str, list[str]]:
-        return self._versions.latest() or {"merges": [], "retired": []}
+    def _contents(self) -> dict:
+        """The folders of the `merges` so far, and the files that they have `retired`."""
+        origin = files.fingerprint(self.spark, self.origin)
+        contents = self._versions.latest() or {"origin": origin, "merges": [], "retired": []}
+        if contents.get("origin") != origin:
+            raise ValueError(f"{self.origin} has changed since {self.path} was begun")
+        return contents
 
-    def _entries(self, merges: Iterable[str], retired: list[str]) -> DataFrame:
+    def _entries(self, contents: dict) -> DataFrame:
         """Each invoice's latest entry, and the name of its `file`. Retired files are not opened."""
         # Spark never uses a file name twice, but the origin may come from another writer.
         path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
         originals = read_layer(self.spark, self.origin).withColumn("file", path)
         parts = [corrections.as_entries(originals, "file")]
-        folders = [f"{self.path}/{merge}" for merge in merges]
+        folders = [f"{self.path}/{merge}" for merge in contents["merges"]]
         if not folders or keyed.bucket_count(self.spark, self.origin):
             merged = [keyed.read(self.spark, folder, CORRECTION_SCHEMA) for folder in folders]
         else:
@@ -79,7 +83,7 @@ class CorrectedTable:
         parts += [rows.withColumn("file", name) for rows in merged]
         # Without their tables' names, Spark sees that bucketed parts are partitioned alike.
         entries = union_all(part.toDF(*part.columns) for part in parts)
-        return entries.where(~F.col("file").isin(retired))
+        return entries.where(~F.col("file").isin(contents["retired"]))
 
     def _write(self, entries: DataFrame, folder: str) -> None:
         if buckets := keyed.bucket_count(self.spark, self.origin):

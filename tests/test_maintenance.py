@@ -178,6 +178,10 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     assert_rows(first.select(KEY), [("changed",), ("withdrawn",)])
     assert_rows(second.select(KEY), [("added",), ("unknown",)])
 
+    store(tmp_path / "processed/c.parquet", [invoice("added")])
+    with pytest.raises(ValueError, match="has changed"):
+        table.read()
+
 
 def test_a_replay_releases_nothing_twice(spark, tmp_path, quarantine):
     keys = ["mended", "mended", "waits", "waits", "worse", "gone"]

@@ -57,6 +57,18 @@ class HotKeys:
         fingerprints = [row[0] for row in heavy.select(fingerprint).take(MAX_HOT_KEYS)]
         return cls(keys, fingerprint.isin(fingerprints) if fingerprints else None)
 
+    def parts(self, rows: DataFrame) -> list[tuple[DataFrame, "HotKeys"]]:
+        """The ordinary and the hot rows apart, each with its own hot keys: none, and all.
+
+        Several steps by key then share one shuffle of the ordinary rows.
+        """
+        if self.is_hot is None:
+            return [(rows, self)]
+        return [
+            (rows.where(~self.is_hot), HotKeys(self.keys, None)),
+            (rows.where(self.is_hot), HotKeys(self.keys, F.lit(True))),
+        ]
+
     def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the few `facts` of their key. Null keys match each other.
 

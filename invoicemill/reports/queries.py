@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemill.reports import customers, products, sales
+from invoicemill.reports import countries, customers, products, sales
 from invoicemill.session import work_folder
-from invoicemill.sources.datasets import AS_OF, PROCESSED, Dataset, read_table
+from invoicemill.sources.datasets import AS_OF, PROCESSED, Dataset, read_table, table_path
 from invoicemill.sources.layers import write_layer
 
 
@@ -89,3 +89,9 @@ def rolling_active_customers(
 ) -> DataFrame:
     """For each day, the exact numbers of customers of the last 1, 7 and 30 days."""
     return customers.active_customers(read_table(spark, dataset, PROCESSED), run_time)
+
+
+def customer_country_history(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """The stored periods in which each customer's orders went to one country."""
+    history = work_folder(spark, "country_history")
+    return countries.build_country_history(spark, table_path(dataset, PROCESSED), history)

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from invoicemill.functions import utc
 from invoicemill.functions.amounts import finite
 from invoicemill.functions.text import folded
-from invoicemill.models import categories, forecast, recommendations, return_risk, shipping_cost
+from invoicemill.models import (
+    categories,
+    churn,
+    forecast,
+    recommendations,
+    return_risk,
+    shipping_cost,
+)
 from invoicemill.models.anomalies import anomaly_scores
 from invoicemill.models.baskets import frequent_sets
 from invoicemill.models.segments import Segmentation, customer_measures
 from invoicemill.models.storage import report_quality
-from invoicemill.schemas import KEY
+from invoicemill.schemas import CUSTOMER, KEY
 from invoicemill.session import checkpoint, run_concurrently, work_folder
 from invoicemill.sources.datasets import AS_OF, PREPROCESSED, PROCESSED, Dataset, read_table
 from invoicemill.sources.layers import write_layer
@@ -105,6 +112,24 @@ def customer_segments(
     return segmentation.assign(customers)
 
 
+def customer_churn_model(
+    spark: SparkSession,
+    dataset: Dataset,
+    start: date = date(2025, 7, 1),
+    end: date = date(2025, 12, 31),
+    folder: str | None = None,
+) -> DataFrame:
+    """Each customer's risk of buying nothing for half a year, and whether that came true."""
+    folder = folder or work_folder(spark, "churn")
+    days = checkpoint(churn.order_days(read_table(spark, dataset, PROCESSED)))
+    model = churn.ChurnModel.fit(days, start, horizon_days=(end - start).days + 1)
+    model.save(spark, folder)
+    columns = [CUSTOMER, "last_order", "num_orders", "churned", "churn_risk"]
+    scored = write_layer(model.score(days, start).select(columns), f"{folder}/scores")
+    report_quality(spark, folder, churn.quality(scored))
+    return scored
+
+
 def daily_order_forecast(
     spark: SparkSession,
     dataset: Dataset,

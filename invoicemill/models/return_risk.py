@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from invoicemill.functions import utc
 from invoicemill.functions.text import folded
 from invoicemill.models.additive import LOGISTIC, AdditiveModel, magnitude
+from invoicemill.models.metrics import area_under_roc
 
 # The penalty on squared effects: the evidence of about 50 rows, at a return rate of a tenth.
 PRIOR_STRENGTH = 5.0
-RISK_STEPS = 10_000
 
 
 def _features() -> dict[str, Column]:
@@ -43,24 +43,10 @@ def score(invoices: DataFrame, model: AdditiveModel) -> DataFrame:
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
     """Area under the ROC curve, mean risk and actual return rate of labelled, scored rows."""
-    steps = (
-        scored.groupBy(F.floor(F.col("return_risk") * RISK_STEPS).alias("step"))
-        .agg(
-            F.count_if("is_returned").alias("returns"),
-            F.count_if(~F.col("is_returned")).alias("sales"),
-            F.sum("return_risk").alias("risk"),
-        )
-        .collect()
-    )
-    returns = sales = ordered_pairs = 0
-    for step in sorted(steps):
-        ordered_pairs += step.returns * (sales + step.sales / 2)
-        returns += step.returns
-        sales += step.sales
-    rows = returns + sales
-    return {
-        "scored_rows": rows,
-        "area_under_roc": ordered_pairs / (returns * sales) if returns and sales else None,
-        "mean_risk": sum(step.risk for step in steps) / rows if rows else None,
-        "return_rate": returns / rows if rows else None,
-    }
+    figures = scored.agg(
+        F.count("*").alias("scored_rows"),
+        F.avg("return_risk").alias("mean_risk"),
+        F.avg(F.col("is_returned").cast("double")).alias("return_rate"),
+    ).first()
+    area = area_under_roc(scored, "return_risk", "is_returned")
+    return figures.asDict() | {"area_under_roc": area}

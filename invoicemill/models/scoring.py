@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemill.models import categories, return_risk, shipping_cost
+from invoicemill.functions import utc
+from invoicemill.models import categories, churn, return_risk, shipping_cost
 from invoicemill.models.additive import AdditiveModel
 from invoicemill.models.segments import Segmentation, customer_measures
 from invoicemill.sources.files import require_apart
@@ -39,3 +40,13 @@ def assign_segments(
     require_apart(spark, layer, output)
     customers = customer_measures(read_layer(spark, layer), run_time)
     return write_layer(Segmentation.load(spark, model).assign(customers), output)
+
+
+def score_churn(
+    spark: SparkSession, model: str, layer: str, output: str, run_time: datetime
+) -> DataFrame:
+    """Write the customers of a layer with their `churn_risk` from the day of the run on."""
+    require_apart(spark, layer, output)
+    days = churn.order_days(read_layer(spark, layer))
+    scored = churn.ChurnModel.load(spark, model).score(days, utc.aware(run_time).date())
+    return write_layer(scored.drop("churned"), output)

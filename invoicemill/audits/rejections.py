@@ -9,25 +9,18 @@ from invoicemill.functions import utc
 from invoicemill.functions.amounts import finite_sum
 from invoicemill.functions.groups import disagrees
 from invoicemill.functions.text import names_where
-from invoicemill.operators.rules import REPEATED_KEY, RULE_NAMES, Rule, is_rejected, row_rules
+from invoicemill.operators.rules import REPEATED_KEY, RULE_NAMES, is_rejected, reasons, row_rules
 from invoicemill.operators.skew import salted_join
-from invoicemill.operators.validation import mark_repeated, repeated_keys
+from invoicemill.operators.validation import all_rules, mark_repeated, repeated_keys
 from invoicemill.schemas import INVOICE_COLUMNS, KEY, PRODUCT, TOTAL
 from invoicemill.session import checkpoint
 
 
-def _all_rules(run_time: datetime) -> list[Rule]:
-    """The seven rules in report order, for rows that went through `mark_repeated`."""
-    rules = [*row_rules(run_time), Rule(REPEATED_KEY, F.col("is_repeated"))]
-    return sorted(rules, key=lambda rule: RULE_NAMES.index(rule.name))
-
-
 def rejected_rows(invoices: DataFrame, run_time: datetime) -> DataFrame:
     """Every row that validation removes, with all the rules it breaks in `reasons`."""
-    rules = _all_rules(run_time)
-    reasons = names_where({rule.name: rule.broken for rule in rules})
+    rules = all_rules(run_time)
     rejected = mark_repeated(invoices).where(is_rejected(rules))
-    return rejected.select(*INVOICE_COLUMNS, reasons.alias("reasons"))
+    return rejected.select(*INVOICE_COLUMNS, reasons(rules))
 
 
 def reconciliation(invoices: DataFrame, run_time: datetime) -> DataFrame:
@@ -64,7 +57,7 @@ def rule_scorecard(invoices: DataFrame, run_time: datetime) -> DataFrame:
         .groupBy(groups)
         .agg(
             F.count("*").alias("total_rows"),
-            *(F.count_if(rule.broken).alias(rule.name) for rule in _all_rules(run_time)),
+            *(F.count_if(rule.broken).alias(rule.name) for rule in all_rules(run_time)),
         )
     )
     by_rule = counts.unpivot([*groups, "total_rows"], list(RULE_NAMES), "rule_name", "flagged_rows")
@@ -78,7 +71,7 @@ def return_rates_before_and_after(invoices: DataFrame, run_time: datetime) -> Da
     A return needs a negative quantity to pass one rule and a non-negative one to pass another,
     so only returns of unknown quantity reach the gold tables. This shows by how much they err.
     """
-    is_valid = ~is_rejected(_all_rules(run_time))
+    is_valid = ~is_rejected(all_rules(run_time))
     returned = F.col("is_returned")
     measures = []
     for scope, counted in (("all", F.lit(True)), ("valid", is_valid)):

@@ -82,6 +82,21 @@ def _below_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return salted_join(lines, headers, ["file_id"]).where(is_data)
 
 
+def _positions() -> Column:
+    """Where each raw column stands among a header's `names`, from 1."""
+    expected = F.lit(list(RAW_COLUMNS))
+    return F.transform(expected, lambda name: F.array_position("names", name).cast("int"))
+
+
+def _with_raw_columns(lines: DataFrame, *carried: str) -> DataFrame:
+    """The `carried` columns, and the fields at the `positions` of each line."""
+    columns = [
+        parse_text(F.try_element_at("values", F.get("positions", index))).alias(name)
+        for index, name in enumerate(RAW_COLUMNS)
+    ]
+    return lines.withColumn("values", split_values(F.col("line_text"))).select(*carried, *columns)
+
+
 def records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """`file_id` and the raw columns for every data line of the accepted files.
 
@@ -89,10 +104,7 @@ def records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     should be stored. The lines are read once, and their numbers are not needed: all that equal
     their header are left out, and its later copies put back.
     """
-    positions = F.transform(
-        F.lit(list(RAW_COLUMNS)), lambda name: F.array_position("names", name).cast("int")
-    )
-    accepted = headers.where("accepted").withColumn("positions", positions)
+    accepted = headers.where("accepted").withColumn("positions", _positions())
     layouts = accepted.select("file_id", "header_text", "positions")
     large_files = HotKeys.among(accepted, ["file_id"], "data_lines")
     is_record = _has_content() & (F.col("line_text") != F.col("header_text"))
@@ -105,12 +117,24 @@ def records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .select("file_id", "positions", "line_text")
         .union(copies.select("file_id", "positions", "header_text"))
     )
-    columns = [
-        parse_text(F.try_element_at("values", F.get("positions", index))).alias(name)
-        for index, name in enumerate(RAW_COLUMNS)
-    ]
-    split = data.withColumn("values", split_values(F.col("line_text")))
-    return split.select("file_id", *columns)
+    return _with_raw_columns(data, "file_id")
+
+
+def read_every_line(lines: DataFrame) -> DataFrame:
+    """Every line with the raw columns that `records` reads in it, or why it is no record.
+
+    `skipped_as` is the first that applies of `blank`, `refused_file` and `header`; else null.
+    """
+    layouts = file_headers(lines).select(
+        "file_id", "header_no", F.when(F.col("accepted"), _positions()).alias("positions")
+    )
+    skipped_as = (
+        F.when(~_has_content().eqNullSafe(True), "blank")
+        .when(F.isnull("positions"), "refused_file")
+        .when(F.col("line_no") == F.col("header_no"), "header")
+    )
+    placed = salted_join(lines, layouts, ["file_id"]).withColumn("skipped_as", skipped_as)
+    return _with_raw_columns(placed, *lines.columns, "skipped_as")
 
 
 def malformed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

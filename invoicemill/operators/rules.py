@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
+from invoicemill.functions.text import names_where
 
 # The names of the quarantine sets, spelled as their readers know them.
 MISSING_KEY = "null_invoice"
@@ -94,6 +95,11 @@ def is_faulty(run_time: utc.Moment) -> Column:
     return is_rejected(fault_rules(run_time))
 
 
+def reasons(rules: Iterable[Rule]) -> Column:
+    """The column `reasons`: the names of the rules that a row breaks, joined by commas."""
+    return names_where({rule.name: rule.broken for rule in rules}).alias("reasons")
+
+
 def offenders(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once for every rule that it breaks, named in `rule_name`, in a single scan."""
     names = F.array(*(F.when(rule.broken, rule.name) for rule in rules)).cast("array<string>")

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.functions import utc
-from invoicemill.operators.rules import Rule, is_faulty, is_rejected
+from invoicemill.operators.rules import (
+    REPEATED_KEY,
+    RULE_NAMES,
+    Rule,
+    is_faulty,
+    is_rejected,
+    row_rules,
+)
 from invoicemill.operators.skew import heaviest_values, salted_join
 from invoicemill.schemas import KEY
 
@@ -54,3 +61,9 @@ def mark_repeated(invoices: DataFrame) -> DataFrame:
     """Add `is_repeated`: true where a row's non-null number stands on another row, else null."""
     repeated = repeated_keys(invoices).dropna().withColumn("is_repeated", F.lit(True))
     return salted_join(invoices, repeated, [KEY], "left")
+
+
+def all_rules(run_time: utc.Moment) -> list[Rule]:
+    """The seven rules in report order, for rows that went through `mark_repeated`."""
+    rules = [*row_rules(run_time), Rule(REPEATED_KEY, F.col("is_repeated"))]
+    return sorted(rules, key=lambda rule: RULE_NAMES.index(rule.name))

@@ -9,6 +9,7 @@ from invoicemill.operators import gold, rules
 from invoicemill.operators.validation import invalid_keys
 from invoicemill.plans.aggregate import aggregate, stack_gold_tables
 from invoicemill.plans.configured_rules import check_configured_rules
+from invoicemill.plans.lineage import load_lines
 from invoicemill.plans.policies import compare_policies
 from invoicemill.plans.publish import control_totals, publish
 from invoicemill.plans.star_schema import build_star
@@ -20,6 +21,7 @@ from invoicemill.schemas import INVALID_KEY, KEY
 from invoicemill.session import work_folder
 from invoicemill.sources.datasets import (
     AS_OF,
+    CSV_LINES,
     PREPROCESSED,
     PROCESSED,
     QUALITY_RULES,
@@ -172,6 +174,14 @@ def validate_multi_line_invoices(
     return validate_whole_invoices(spark, source, work_folder(spark, "quarantine"), run_time)
 
 
+def trace_export_lines(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
+    """What reading, typing and validation make of every line of the export files."""
+    lake, lines = work_folder(spark, "lake"), read_table(spark, dataset, CSV_LINES)
+    return load_lines(lines, f"{lake}/processed", f"{lake}/quarantine", run_time)
+
+
 def _one_gold_table(spark: SparkSession, dataset: Dataset, table: gold.GoldTable) -> DataFrame:
     invoices = read_table(spark, dataset, PROCESSED)
     return write_layer(table.build(invoices), work_folder(spark, table.name))

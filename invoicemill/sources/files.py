@@ -2,6 +2,7 @@
 
 import json
 import secrets
+from itertools import combinations
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,12 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"the target {target} overlaps the source {source}")
 
 
+def require_all_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse paths of which any two overlap. Sources go first."""
+    for source, target in combinations(paths, 2):
+        require_apart(spark, source, target)
+
+
 def own_attempt() -> dict[str, str]:
     """The options with which an append commits no files but its own.
 

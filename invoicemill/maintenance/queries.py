@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from invoicemill.maintenance.backlog import catch_up
 from invoicemill.maintenance.corrected_table import upsert_corrections
 from invoicemill.maintenance.deliveries import append_delivery, backfill, store_by_month
 from invoicemill.maintenance.gold_refresh import build_refreshable_gold, refresh_gold
@@ -16,6 +17,7 @@ from invoicemill.plans.aggregate import stack_gold_tables
 from invoicemill.session import scratch_table, work_folder
 from invoicemill.sources.datasets import (
     AS_OF,
+    BRONZE,
     CORRECTIONS,
     PREPROCESSED,
     PROCESSED,
@@ -42,6 +44,21 @@ def append_new_invoices(
     return append_delivery(spark, delivery, f"{lake}/processed", f"{lake}/quarantine", run_time)
 
 
+def catch_up_deliveries(
+    spark: SparkSession, dataset: Dataset, run_time: datetime = AS_OF
+) -> DataFrame:
+    """The ledger of all hourly exports, once they are loaded in turn into an empty layer."""
+    lake = work_folder(spark, "lake")
+    return catch_up(
+        spark,
+        backlog=table_path(dataset, BRONZE),
+        processed=f"{lake}/processed",
+        quarantine=f"{lake}/quarantine",
+        ledger=f"{lake}/ledger",
+        run_time=run_time,
+    )
+
+
 def backfill_months(
     spark: SparkSession,
     dataset: Dataset,

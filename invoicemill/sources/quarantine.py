@@ -51,8 +51,12 @@ class Quarantine:
         """
         row = F.xxhash64(*delivered.columns, *map(F.isnull, delivered.columns))
         checksum = delivered.agg(F.sum(row.cast("decimal(38, 0)"))).first()[0] or 0
+        return self.part(f"d{int(checksum) % 2**64:016x}")
+
+    def part(self, name: str) -> "Quarantine":
+        """The part of each set that lies in a folder of this name."""
         files.make_folder(self.spark, f"{self.root}/{_HOLDS_DELIVERIES}")
-        return replace(self, delivery=f"d{int(checksum) % 2**64:016x}")
+        return replace(self, delivery=name)
 
     def day_path(self, run_time: datetime) -> str:
         return f"{self.root}/data_date={run_date(run_time)}"

@@ -98,7 +98,7 @@ class CatalogWarehouse:
         if self._find(schema, table):
             _require_fit(rows, self.read(schema, table), self.table_name(schema, table))
         else:
-            self._create_schema(schema)
+            self.create_schema(schema)
 
     def replace_rows(self, rows: DataFrame, schema: str, table: str) -> None:
         name = self.table_name(schema, table)
@@ -121,7 +121,7 @@ class CatalogWarehouse:
             return True
         if not (self.location and is_finished(self.spark, f"{self.location}/{schema}/{table}")):
             return False
-        self._create_schema(schema)
+        self.create_schema(schema)
         self.spark.catalog.createTable(name, f"{self._folder(schema)}/{table}")
         return True
 
@@ -129,7 +129,8 @@ class CatalogWarehouse:
         # The catalog would take a relative path to lie in its own warehouse folder.
         return qualified(self.spark, f"{self.location}/{schema}")
 
-    def _create_schema(self, schema: str) -> None:
+    def create_schema(self, schema: str) -> None:
+        """Enter a schema in the catalog, unless it is there."""
         if self.spark.catalog.databaseExists(self.prefix + schema):
             return
         statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)"

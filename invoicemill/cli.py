@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from invoicemill import schemas
 from invoicemill.catalog import all_queries
+from invoicemill.maintenance.backlog import catch_up
 from invoicemill.maintenance.corrected_table import store_corrected, upsert_corrections
 from invoicemill.maintenance.deliveries import (
     append_delivery,
@@ -27,17 +28,21 @@ from invoicemill.models import scoring
 from invoicemill.plans.aggregate import aggregate
 from invoicemill.plans.configured_rules import check_configured_rules
 from invoicemill.plans.full_run import Lake, TooManyRejectedError, resume, run_all
+from invoicemill.plans.lineage import trace_drop
 from invoicemill.plans.policies import compare_policies
 from invoicemill.plans.preprocess import inspect_drop, preprocess, preprocess_drop
 from invoicemill.plans.publish import publish
+from invoicemill.plans.release import publish_release, roll_back_release
 from invoicemill.plans.star_schema import build_star
 from invoicemill.plans.suggested_rules import suggest_rules
 from invoicemill.plans.validate import validate
 from invoicemill.plans.verify import WarehouseMismatchError, verify_published
+from invoicemill.reports.countries import build_country_history
 from invoicemill.session import build_session
 from invoicemill.sources.datasets import TABLE_SCHEMAS, table_path
 from invoicemill.sources.files import require_apart
 from invoicemill.sources.layers import UnfinishedLayerError, write_layer
+from invoicemill.sources.releases import NoEarlierReleaseError
 from invoicemill.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, Warehouse
 from invoicemill.streaming import intake, totals
 from invoicemill.streaming.corrections import start_correcting
@@ -53,13 +58,18 @@ JOBS = {
     "run": run_all,
     "resume": resume,
     "verify": verify_published,
+    "release": publish_release,
+    "roll-back": roll_back_release,
     "build-star": build_star,
+    "build-country-history": build_country_history,
     "preprocess-drop": preprocess_drop,
     "inspect-drop": inspect_drop,
+    "trace-drop": trace_drop,
     "suggest-rules": suggest_rules,
     "check-rules": check_configured_rules,
     "compare-policies": compare_policies,
     "append": append_delivery,
+    "catch-up": catch_up,
     "store-by-key": store_by_key,
     "store-by-month": store_by_month,
     "backfill": backfill,
@@ -71,6 +81,7 @@ JOBS = {
     "rebalance": rebalance,
     "forget-lapsed": forget_lapsed,
     "score-returns": scoring.score_returns,
+    "score-churn": scoring.score_churn,
     "estimate-shipping": scoring.estimate_shipping,
     "predict-categories": scoring.predict_categories,
     "assign-segments": scoring.assign_segments,
@@ -85,7 +96,13 @@ JOBS = {
 }
 
 # Findings about the data, which end a command with their message and no traceback.
-REFUSALS = (schemas.SchemaError, TooManyRejectedError, UnfinishedLayerError, WarehouseMismatchError)
+REFUSALS = (
+    NoEarlierReleaseError,
+    schemas.SchemaError,
+    TooManyRejectedError,
+    UnfinishedLayerError,
+    WarehouseMismatchError,
+)
 
 # What a stream reads, by the name of its parameter.
 STREAM_SCHEMAS = {

@@ -19,9 +19,11 @@ from invoicemill.llm.arrays import (
 from invoicemill.session import scratch_result, scratch_scope, shuffle_partitions, unless_set
 
 _CELLS_PER_BLOCK = 1 << 15
-_SPARING_DISK = {
+_SPARING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch on its way to Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 
 
@@ -90,13 +92,13 @@ def scratch_steps(spark: SparkSession) -> Iterator[None]:
 
     A step's shuffle files go as soon as its table is written, and the tables at the end.
     """
-    with unless_set(spark, _SPARING_DISK), scratch_scope(spark):
+    with unless_set(spark, _SPARING_SETTINGS), scratch_scope(spark):
         yield
 
 
 def in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Run `build` as `scratch_steps`, and keep only what it returns, as a scratch table."""
-    with unless_set(spark, _SPARING_DISK):
+    with unless_set(spark, _SPARING_SETTINGS):
         return scratch_result(spark, build)
 
 

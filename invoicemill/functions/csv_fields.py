@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Possessive repeats never backtrack, so time is linear and the stack flat on fields of any length.
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\.?+)*+'
 _FIELD = rf'"{_INSIDE_QUOTES}(?:"[^,]*+)?|[^,]*+'
+# For lines without a backslash: steps over a quote that encloses its field, and captures the value.
+_UNESCAPED_VALUE = r',(?:"(?=[^"]*+(?:",|"?\z)))?+((?<=")[^"]*+|(?:"[^"]*+")?+[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -21,8 +23,12 @@ def split_fields(line: Column) -> Column:
 
 def split_values(line: Column) -> Column:
     """What the line's fields hold, without enclosing quotes and escapes."""
-    unquoted = F.transform(split_fields(line), _unquoted)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    values = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_UNESCAPED_VALUE))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(~line.contains("\\"), values)
+        .otherwise(F.transform(split_fields(line), _unquoted))
+    )
 
 
 def _unquoted(field: Column) -> Column:

@@ -44,7 +44,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
     header_names = split_values(F.coalesce("header.line_text", F.lit("")))
     # Only a line that names the raw columns can be accepted, so only such are counted by text.
-    may_be_header = F.lower("line_text").contains(RAW_COLUMNS[0])
+    has_room = F.octet_length("line_text") >= len(",".join(RAW_COLUMNS))
+    may_be_header = has_room & F.lower("line_text").contains(RAW_COLUMNS[0])
     return (
         lines.groupBy("file_id", F.when(may_be_header, F.col("line_text")))
         .agg(

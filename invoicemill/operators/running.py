@@ -110,7 +110,7 @@ def _in_slices(
         ranges = marked.repartitionByRange(*order, "_slice")
     # The checkpoint pins the boundaries, which Spark draws from a sample.
     sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
-    # One row per slice and group: no more than the shuffle partitions plus `MAX_HOT_KEYS`.
+    # One row per slice and group: no more than the shuffle partitions plus the hot keys.
     across = Window.partitionBy("_group").orderBy("_slice")
     carried = (
         sliced.groupBy("_group", "_slice")

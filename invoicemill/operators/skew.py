@@ -10,15 +10,20 @@ from invoicemill.operators.frames import join_on
 from invoicemill.session import run_concurrently, scratch_table, shuffle_partitions
 
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_024
+HOT_KEY_PLACES = 1_024
 _SIGHTINGS_OF_A_HOT_KEY = 20
 
 
+def _places(rows: DataFrame) -> int:
+    """So many hot keys that any further one has fewer rows than an average shuffle partition."""
+    return max(HOT_KEY_PLACES, shuffle_partitions(rows.sparkSession))
+
+
 def heaviest_values(rows: DataFrame, value: Column) -> list:
     """Values that stand on very many rows, judged by a thin sample as range partitions are.
 
-    Each was seen many times, so it certainly repeats. At most `MAX_HOT_KEYS` are fetched; a value
-    beyond them holds less than that fraction of the rows.
+    Each was seen many times, so it certainly repeats. At most `HOT_KEY_PLACES` are fetched, or one
+    per shuffle partition if that is more.
     """
     heaviest = (
         rows.select(value.alias("value"))
@@ -27,7 +32,7 @@ def heaviest_values(rows: DataFrame, value: Column) -> list:
         .count()
         .where(F.isnotnull("value") & (F.col("count") >= _SIGHTINGS_OF_A_HOT_KEY))
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(_places(rows))
     )
     return [row.value for row in heaviest]
 
@@ -54,7 +59,7 @@ class HotKeys:
         """The same for rows that have been counted by key already."""
         fingerprint = F.xxhash64(*keys)
         heavy = counted.where(F.col(count) >= HOT_KEY_ROWS).orderBy(F.desc(count))
-        fingerprints = [row[0] for row in heavy.select(fingerprint).take(MAX_HOT_KEYS)]
+        fingerprints = [row[0] for row in heavy.select(fingerprint).take(_places(counted))]
         return cls(keys, fingerprint.isin(fingerprints) if fingerprints else None)
 
     def parts(self, rows: DataFrame) -> list[tuple[DataFrame, "HotKeys"]]:

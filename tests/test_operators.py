@@ -14,6 +14,7 @@ from invoicemill.operators.components import connected_components
 from invoicemill.operators.frames import join_on
 from invoicemill.operators.quantiles import describe
 from invoicemill.operators.skew import HotKeys
+from invoicemill.session import with_settings
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -43,6 +44,16 @@ def test_a_salted_join_spreads_even_exact_copies(skewed):
     assert joined.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("partitions", [3, 6])
+def test_there_is_room_for_a_hot_key_per_shuffle_partition(spark, monkeypatch, partitions):
+    monkeypatch.setattr("invoicemill.operators.skew.HOT_KEY_PLACES", 1)
+    rows = spark.range(1200).selectExpr("id % 8 AS key")
+    counted = rows.groupBy("key").count()
+    with with_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for hot_keys in (HotKeys.find(rows, ["key"]), HotKeys.among(counted, ["key"], "count")):
+            assert counted.where(hot_keys.is_hot).count() == partitions
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_aggregates_equal_those_of_one_window(skewed, keys):
     order = [F.desc("value"), "id"]

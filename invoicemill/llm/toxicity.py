@@ -11,7 +11,8 @@ fitting the machine to them (Andrews, Tsochantaridis and Hofmann, 2002).
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicemill.llm import arrays, tasks
+from invoicemill.llm.jitter import Jitter
 from invoicemill.llm.string_kernel import SubsequenceKernel
 from invoicemill.llm.training import Calibration, labelled_sample
 
@@ -74,9 +76,16 @@ class Machine:
     kernel: SubsequenceKernel
     coefficients: np.ndarray
     bias: float
+    jitter: Jitter = Jitter()
 
     def word_values(self, words: pa.Array) -> np.ndarray:
-        """What each word adds to the margin of a sentence."""
+        """What each word adds to the margin of a sentence, as written or, if more, jittered."""
+        values = self._as_written(words)
+        numbers, jittered = self.jitter.apply(words)
+        values[numbers] = np.maximum(values[numbers], self._as_written(jittered))
+        return values
+
+    def _as_written(self, words: pa.Array) -> np.ndarray:
         values = (np.einsum("ij,j", x, self.coefficients) for x in self.kernel.blocks(words))
         return np.concatenate([np.empty(0), *values])
 
@@ -116,6 +125,7 @@ class ToxicityClassifier:
         with tasks.scratch_steps(documents.sparkSession):
             sample = labelled_sample(documents, labels, documents_per_label)
             chosen = _telling_words(sample, landmarks // 2)
+            jitter = _harmless_jitter(sample, chosen)
             machine = Machine(SubsequenceKernel(chosen, degree), np.ones(len(chosen)), 0.0)
             examples = {(1, (word,)) for word in chosen}
             for _ in range(passes):
@@ -124,6 +134,7 @@ class ToxicityClassifier:
                 clean = [words for label, words in examples if label == 0]
                 chosen = chosen + _lookalikes(machine, clean, landmarks // 2 // passes)
                 machine = _train(SubsequenceKernel(chosen, degree), sorted(examples), cost)
+            machine = replace(machine, jitter=jitter)
             found = _worst_sentences(sample, machine).select(["margin", "label", "weight"])
         return cls(machine, Calibration.fit(*(column.to_numpy() for column in found.columns)))
 
@@ -236,6 +247,19 @@ def _word_uses(texts: pa.Array) -> pa.Array:
     return arrays.as_lists(uses, np.searchsorted(text[first], np.arange(len(texts) + 1)))
 
 
+def _harmless_jitter(sample: DataFrame, insults: list[str]) -> Jitter:
+    """The gaps of the insults that no word of a clean text fills."""
+    jitter = Jitter.within(insults)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.bounded_batches(batches, "text", _BATCH_BYTES):
+            words = Sentences.of(batch["text"]).words
+            yield pa.record_batch({"word": words.take(jitter.apply(words)[0])})
+
+    harmless = sample.where(F.col("label") == 0).select("text").mapInArrow(find, "word string")
+    return jitter.sparing(row.word for row in harmless.distinct().collect())
+
+
 def _worst_sentences(sample: DataFrame, machine: Machine) -> pa.Table:
     """For each text of the sample its label and weight, and its worst `margin` and `words`."""
     schema = "margin double, words array<string>"

@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from invoicemill.llm.jitter import Jitter
 from invoicemill.llm.string_kernel import DECAY, MAX_SKIPPED, SubsequenceKernel
 from invoicemill.llm.toxicity import ToxicityClassifier
 from tests.llm import corpora
@@ -59,6 +61,26 @@ def test_insults_are_found_disguised_and_at_the_end_of_a_long_text(spark, classi
     assert {row.doc_id for row in scored if row.score >= 0.5} == set(range(len(toxic)))
 
 
+def test_a_short_insult_survives_a_foreign_letter_in_any_place(spark):
+    dice, insults = random.Random(2), ["twit", "dolt", "chump"]
+    planted = [f"{dice.choice(insults)} " if n % 4 == 0 else "" for n in range(240)]
+    rows = [(n, prose(dice, 20) + word + prose(dice, 20)) for n, word in enumerate(planted)]
+    marks = [(n, int(bool(word))) for n, word in enumerate(planted)]
+    model = ToxicityClassifier.fit(documents(spark, rows), labels(spark, marks), passes=2)
+    disguised = [f"{word[:cut]}q{word[cut:]}" for word in insults for cut in range(1, len(word))]
+    toxic = [f"{prose(dice, 9)}{word} {prose(dice, 9)}" for word in disguised]
+    clean = [prose(dice, 200) for _ in range(30)]
+    scored = model.score(documents(spark, enumerate(toxic + clean))).collect()
+    assert {row.doc_id for row in scored if row.score >= 0.5} == set(range(len(toxic)))
+
+
+def test_jitter_drops_one_inner_letter_unless_a_harmless_word_has_one_there():
+    words = pa.array(["dxolt", "doélt", "dolxt", "xdolt", "dolts", "dolt", "dxoxlt", "oxaf", ""])
+    numbers, jittered = Jitter.within(["dolt", "oaf"]).sparing(["dolet"]).apply(words)
+    assert (numbers.tolist(), jittered.to_pylist()) == ([0, 1], ["dolt", "dolt"])
+    assert Jitter().apply(words)[0].tolist() == []
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, classifier):
     rows = [*corpora.odd_rows(), (7, INSULTS[1])]
     given = corpora.with_clashing_columns(documents(spark, rows), "score")

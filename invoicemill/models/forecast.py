@@ -17,8 +17,12 @@ from invoicemill.session import checkpoint
 
 HALF_LIFE_DAYS = 540
 SEASON_KNOTS = 26
+# Before this the trend is level, or a single date in a mistyped century would set its slope.
+TREND_YEARS = 10
 # The penalty on effects fades as the history grows past this, so a short one forecasts its mean.
 PRIOR_DAYS = 10
+# A steady history needs few steps. On a sparse one the first overshoots, and the way back is slow.
+MAX_FITTING_STEPS = 200
 
 
 def daily_orders(invoices: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def _calendar_features(start: date) -> Column:
     """Weekdays, trend, Black Friday and season."""
     weekday = F.weekday("day")
     features = [weekday == number for number in range(7)]
-    features.append(F.datediff("day", F.lit(start)) / 365.25)
+    features.append(F.greatest(F.datediff("day", F.lit(start)) / 365.25, F.lit(-TREND_YEARS)))
     is_late_november = (F.month("day") == 11) & F.dayofmonth("day").between(23, 29)
     features.append(is_late_november & (weekday == 4))
     place = F.dayofyear("day") * (SEASON_KNOTS / 366)
@@ -66,7 +70,11 @@ def _forecast_totals(history: DataFrame, first_day: date, start: date, end: date
     if not (known_days := weighted.count()):
         return days.withColumn("prediction", F.lit(0.0))
     regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=(PRIOR_DAYS / known_days) ** 2, tol=1e-3
+        family="poisson",
+        weightCol="weight",
+        regParam=(PRIOR_DAYS / known_days) ** 2,
+        tol=1e-3,
+        maxIter=MAX_FITTING_STEPS,
     )
     model = regression.fit(weighted)
     return model.transform(days.withColumn("features", features)).drop("features")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from invoicemill.models import queries, recommendations, scoring, shipping_cost
 from invoicemill.models.anomalies import anomaly_scores
 from invoicemill.models.baskets import frequent_sets
+from invoicemill.models.forecast import forecast
 from invoicemill.models.segments import MEASURES
 from invoicemill.schemas import KEY, TOTAL
+from invoicemill.session import with_settings
 from invoicemill.sources.datasets import PREPROCESSED, PROCESSED, read_table, table_path
 from tests.building import RUN_TIME, at, frame, invoice, store
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -217,6 +219,18 @@ class TestForecast:
         usable = days[0].where("forecast_orders BETWEEN 0 AND 1e9").drop("forecast_orders")
         assert_rows(usable, rows_of(run_sql(statement, awkward_dataset)))
 
+    def test_the_order_of_summing_does_not_matter(self, spark, awkward_dataset):
+        in_one_task = queries.daily_order_forecast(spark, awkward_dataset)
+        with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            assert_rows(queries.daily_order_forecast(spark, awkward_dataset), in_one_task)
+
+    def test_a_mistyped_century_does_not_hide_a_decline(self, spark):
+        start = date(2025, 10, 1)
+        falling = [("home", start - timedelta(n), round(100 * 1.001**n)) for n in range(1, 1_000)]
+        rows = [*falling, ("home", date(1025, 3, 1), 1)]
+        orders = spark.createDataFrame(rows, ["category", "day", "orders"])
+        assert forecast(orders, start, start).first().forecast_orders == pytest.approx(100, abs=1)
+
     def test_a_short_history_gives_its_mean(self, spark, tmp_path):
         rows = [invoice(str(n), date_of_invoice=at("2025-09-29")) for n in range(6)]
         dataset = {PROCESSED: store(tmp_path / "processed.parquet", rows)}

@@ -1,5 +1,7 @@
 """Sales by period, category and route."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,26 @@ from invoicemill.functions import utc
 from invoicemill.functions.amounts import finite, finite_sum, sum_or_zero
 from invoicemill.operators.quantiles import describe
 from invoicemill.schemas import CUSTOMER, PRODUCT, TOTAL
-from invoicemill.session import checkpoint
+from invoicemill.session import checkpoint, shuffle_partitions
 
 CUBE_DIMENSIONS = ("year", "category", "country", "slaes_channel")
+CUBE_INVOICES_PER_TASK = 100_000
 ROUTE = ("shipment_provider", "warehouse_location", "country", "order_priority")
 
 
+def _spread_by_customer(cells: DataFrame, num_invoices: int) -> DataFrame:
+    """Each customer's cells in one task, with more tasks for more invoices instead of larger ones.
+
+    Spark would size the tasks by the cells as they are shuffled, before they grow 16-fold. It is
+    left to do so only where one task could hold them all.
+    """
+    if num_invoices <= CUBE_INVOICES_PER_TASK:
+        return cells.repartition(CUSTOMER)
+    spark = cells.sparkSession
+    cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return cells.repartition(max(cores, math.ceil(num_invoices / CUBE_INVOICES_PER_TASK)), CUSTOMER)
+
+
 def cube(invoices: DataFrame) -> DataFrame:
     """Orders, exact distinct customers and sales for every subset of `CUBE_DIMENSIONS`.
 
@@ -33,7 +49,7 @@ def cube(invoices: DataFrame) -> DataFrame:
         invoices.withColumns(utc.year_and_month("date_of_invoice"))
         .groupBy(CUSTOMER, *CUBE_DIMENSIONS)
         .agg(F.count("*").alias("orders"), finite_sum(TOTAL).alias("sales"))
-        .repartition(CUSTOMER)
+        .transform(_spread_by_customer, invoices.count())
         .withColumn("subset", F.explode(F.lit(list(range(len(subset_names))))))
         .withColumns(in_subset)
         .groupBy(CUSTOMER, "subset", *CUBE_DIMENSIONS)
